@@ -202,7 +202,8 @@ def approx_monthly_customers_by_region(fct_orders: DataFrame,
                                      .alias("metric_time__month"), "customer_key").distinct()
     return (per_customer.join(regions, "customer_key", "left")
             .groupBy("metric_time__month", "customer_region")
-            .agg(F.approx_count_distinct("customer_key", 0.01).alias("total_customers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_key", 14))
+                 .cast("bigint").alias("total_customers")))
 
 
 def monthly_revenue_summary(fct_orders: DataFrame, since: dt.date) -> DataFrame:

@@ -38,6 +38,20 @@ def refuse_duplicate_keys(batch: DataFrame, key: list[str] | str) -> None:
         raise DuplicateKeyError(f"key {found[0].asDict()} occurs more than once in the batch")
 
 
+def delta_profile(delta: DataFrame, key: str, cursor: str) -> tuple[int, object]:
+    """(most rows sharing one key, greatest cursor value) of a delta, in one aggregation."""
+    row = (delta.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.max(cursor).alias("_c"))
+           .agg(F.max("_n"), F.max("_c")).first())
+    return (row[0] or 0), row[1]
+
+
+def replace_keys(target: DataFrame | None, delta: DataFrame, key: str) -> DataFrame:
+    """Target rows whose key is not in the delta, plus every delta row."""
+    if target is None:
+        return delta
+    return target.join(delta.select(key), key, "left_anti").unionByName(delta)
+
+
 def cursor_value(target: DataFrame, cursor: str):
     """The greatest cursor value already loaded: one scalar, computed by Spark."""
     return target.agg(F.max(cursor)).first()[0]

@@ -16,6 +16,7 @@ an object store.
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -111,13 +112,22 @@ class SnapshotTable:
         path = self.latest_path()
         return self.spark.read.parquet(path) if path else None
 
-    def write(self, df: DataFrame, sort_by: list[str] | None = None) -> str:
-        """Commit ``df`` as the next version and return its path."""
+    def write(self, df: DataFrame, sort_by: list[str] | None = None,
+              meta: dict | None = None) -> str:
+        """Commit ``df`` as the next version, with optional metadata, and return its path."""
         versions = self.versions()
         path = _part_path(self.root, (versions[-1] + 1) if versions else 1)
         publish_table(df, path, sort_by)
+        if meta is not None:
+            write_text(self.spark, f"{path}/_meta.json", json.dumps(meta))
         return path
 
+    def read_meta(self) -> dict:
+        """Metadata stored with the newest version ({} when none was stored)."""
+        path = self.latest_path()
+        text = read_text(self.spark, f"{path}/_meta.json") if path else None
+        return json.loads(text) if text else {}
+
 
 class AppendTable:
     """A table of committed batches; readers see the union of all of them."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import (
@@ -19,25 +19,31 @@ ORDER_ITEM_COLUMNS = [
 ]
 
 
-def price_lines(df: DataFrame) -> DataFrame:
-    """Add the pricing chain to rows with extended_price, quantity, discount and tax.
+def pricing_columns(price: Column, qty: Column, discount: Column, tax: Column) -> dict:
+    """The pricing chain as column expressions, keyed by output name.
 
     Each amount is rounded to three decimals, and later steps use the rounded earlier ones,
     so the net amount is not the unrounded product rounded once.
     """
-    price, qty = F.col("extended_price"), F.col("quantity")
-    discount, tax = F.col("discount_percentage"), F.col("tax_rate")
-    return (df
-            .withColumn("base_price", F.when(qty != 0, money(price / qty)))
-            .withColumn("discounted_price", money(F.col("base_price") * (F.lit(1) - discount)))
-            .withColumn("gross_item_sales_amount", price)
-            .withColumn("discounted_item_sales_amount", money(price * (F.lit(1) - discount)))
-            .withColumn("item_discount_amount", money(-price * discount))
-            .withColumn("item_tax_amount",
-                        money((F.col("gross_item_sales_amount") + F.col("item_discount_amount")) * tax))
-            .withColumn("net_item_sales_amount",
-                        money(F.col("gross_item_sales_amount") + F.col("item_discount_amount")
-                              + F.col("item_tax_amount"))))
+    base = F.when(qty != 0, money(price / qty))
+    discount_amount = money(-price * discount)
+    tax_amount = money((price + discount_amount) * tax)
+    return {
+        "base_price": base,
+        "discounted_price": money(base * (F.lit(1) - discount)),
+        "gross_item_sales_amount": price,
+        "discounted_item_sales_amount": money(price * (F.lit(1) - discount)),
+        "item_discount_amount": discount_amount,
+        "item_tax_amount": tax_amount,
+        "net_item_sales_amount": money(price + discount_amount + tax_amount),
+    }
+
+
+def price_lines(df: DataFrame) -> DataFrame:
+    """Add the pricing chain to rows with extended_price, quantity, discount and tax."""
+    priced = pricing_columns(F.col("extended_price"), F.col("quantity"),
+                             F.col("discount_percentage"), F.col("tax_rate"))
+    return df.select("*", *[c.alias(n) for n, c in priced.items()])
 
 
 def order_items(stg_orders: DataFrame, stg_line_items: DataFrame) -> DataFrame:
@@ -52,6 +58,31 @@ def order_items(stg_orders: DataFrame, stg_line_items: DataFrame) -> DataFrame:
     return price_lines(lines.join(orders, "order_key", "inner")).select(*ORDER_ITEM_COLUMNS)
 
 
+def order_items_since(raw_orders: DataFrame, raw_lineitem: DataFrame, since) -> DataFrame:
+    """``order_items`` rows with ``order_date >= since``, planned for a recent ``since``.
+
+    Only order keys with some version dated on or after ``since`` can qualify; those keys are
+    found with a filter that reaches the scan, and only their versions are reduced to the
+    current one (then filtered again on the current date, which keeps the result exact when a
+    correction moves a date). Lines are kept for the surviving keys before their own
+    reduction, which is exact because all versions of a line share its order key.
+    With no ``since`` this is ``order_items`` over everything.
+    """
+    from starloom.plans.staging import stage_line_rows, stage_orders_rows
+    from starloom.sources.current import current_lines, current_orders
+
+    if since is None:
+        orders = stage_orders_rows(current_orders(raw_orders))
+        return order_items(orders, stage_line_rows(current_lines(raw_lineitem)))
+    candidates = raw_orders.filter(F.col("o_orderdate") >= F.lit(since)).select("o_orderkey")
+    versions = raw_orders.join(candidates.distinct(), "o_orderkey", "left_semi")
+    orders = stage_orders_rows(current_orders(versions)) \
+        .filter(F.col("order_date") >= F.lit(since))
+    keys = orders.select(F.col("order_key").alias("l_orderkey"))
+    lines = raw_lineitem.join(keys, "l_orderkey", "left_semi")
+    return order_items(orders, stage_line_rows(current_lines(lines)))
+
+
 def customer_order_value(stg_customers: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """Sum of order totals per known customer with at least one order.
 

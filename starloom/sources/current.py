@@ -17,16 +17,17 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str] | str) -> DataFrame:
     """One row per key: the row with the greatest ``order_by`` value(s).
 
-    Ties between rows that differ are broken by the remaining columns, so the result is
-    deterministic; ties between identical rows are immaterial.
+    Rows that tie on the ordering are copies of each other by the sources' promise, so any
+    of them may be kept.
     """
     order_cols = [order_by] if isinstance(order_by, str) else list(order_by)
     values = [c for c in df.columns if c not in keys]
-    rest = [c for c in values if c not in order_cols]
-    ordering = F.struct(*[F.col(c) for c in order_cols + rest])
+    ordering = (F.col(order_cols[0]) if len(order_cols) == 1
+                else F.struct(*[F.col(c) for c in order_cols]))
     picked = F.max_by(F.struct(*[F.col(c) for c in values]), ordering).alias("_row")
-    return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]) \
-        .select(*df.columns)
+    rows = df.groupBy(*keys).agg(picked)
+    return rows.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c)
+                         for c in df.columns])
 
 
 def current_orders(raw_orders: DataFrame) -> DataFrame:

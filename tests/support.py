@@ -19,12 +19,14 @@ def data_dir(scale: str) -> str:
     return os.path.join(root, scale)
 
 
-def duckdb_rows(location: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(location: str, sql: str, where: dict | None = None) -> tuple[list[str], list[tuple]]:
+    """Run DuckDB SQL over the raw tables of a folder; ``where`` filters named tables."""
     con = duckdb.connect()
     for name in TABLES:
         path = os.path.join(location, f"{name}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+            cond = (where or {}).get(name, "TRUE")
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}') WHERE {cond}")
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]
     return columns, cur.fetchall()
@@ -57,7 +59,12 @@ def assert_same_rows(spark_df, location: str, sql: str, ordered: bool = False) -
     """Assert the DataFrame holds exactly the rows of the DuckDB query (as a multiset)."""
     columns, expected = duckdb_rows(location, sql)
     assert spark_df.columns == columns, (spark_df.columns, columns)
-    actual = [tuple(_norm(v) if v is not None else None for v in r) for r in spark_df.collect()]
+    return assert_rows_equal(spark_df.collect(), expected, ordered)
+
+
+def assert_rows_equal(actual, expected, ordered: bool = False) -> int:
+    """Assert two row lists hold the same rows (as multisets unless ``ordered``)."""
+    actual = [tuple(_norm(v) if v is not None else None for v in r) for r in actual]
     expected = [tuple(_norm(v) if v is not None else None for v in r) for r in expected]
     assert len(actual) == len(expected), (len(actual), len(expected))
     if not ordered:

@@ -64,10 +64,10 @@ def stg_part_suppliers(raw_partsupp: DataFrame) -> DataFrame:
         F.col("ps_comment").alias("comment"))
 
 
-def stage_orders_rows(orders: DataFrame) -> DataFrame:
-    """Rename and decode order rows that are already one per key."""
+def stage_orders_rows(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rename and decode order rows that are already one per key (``keep`` passes through)."""
     code = F.col("o_orderpriority")
-    return orders.select(
+    return orders.select(*keep,
         F.col("o_orderkey").alias("order_key"), F.col("o_custkey").alias("customer_key"),
         F.col("o_orderstatus").alias("status_code"),
         order_status_label(F.col("o_orderstatus")).alias("status_label"),
@@ -85,10 +85,11 @@ def stg_orders(raw_orders: DataFrame) -> DataFrame:
     return stage_orders_rows(current_orders(raw_orders))
 
 
-def stage_line_rows(lines: DataFrame) -> DataFrame:
-    """Rename and decode line rows that are already one per (order, line number)."""
+def stage_line_rows(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rename and decode line rows that are one per (order, line number); ``keep`` passes
+    columns through."""
     flag = return_flag_label(F.col("l_returnflag"))
-    return lines.select(
+    return lines.select(*keep,
         surrogate_key("l_orderkey", "l_linenumber").alias("order_item_key"),
         F.col("l_orderkey").alias("order_key"), F.col("l_partkey").alias("part_key"),
         F.col("l_suppkey").alias("supplier_key"),

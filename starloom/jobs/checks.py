@@ -145,9 +145,10 @@ def check_source_freshness(spark: SparkSession, location: str,
     return _stack(frames)
 
 
-def declared_checks(spark: SparkSession, location: str) -> list[q.Check]:
-    """Every declared data test of the sources and models."""
-    m = StarModels(spark, location)
+def declared_checks(spark: SparkSession, location: str,
+                    models: StarModels | None = None) -> list[q.Check]:
+    """Every declared data test of the sources and models (of ``models`` when given)."""
+    m = models or StarModels(spark, location)
 
     def raw(t):
         return read_raw(spark, location, t)

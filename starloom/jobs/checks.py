@@ -108,8 +108,7 @@ def supplier_order_cap_failures(models: StarModels) -> DataFrame:
 def check_supplier_order_cap(spark: SparkSession, location: str) -> DataFrame:
     """Suppliers above the order cap; an error-severity test whose failures are stored."""
     path = f"{warehouse_dir(spark)}/test_failures/check_supplier_order_cap"
-    publish_table(supplier_order_cap_failures(StarModels(spark, location)), path)
-    return spark.read.parquet(path)
+    return q.store_failures(supplier_order_cap_failures(StarModels(spark, location)), path)
 
 
 def reconciliation_failures(models: StarModels) -> DataFrame:

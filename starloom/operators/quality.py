@@ -176,6 +176,13 @@ def block_on_checks(queries: list[DataFrame]) -> None:
             raise GateError(index, value)
 
 
+def store_failures(failures: DataFrame, path: str) -> DataFrame:
+    """Persist a check's failing rows as a table (replacing the last run's) and return it."""
+    from starloom.operators.storage import publish_table
+    publish_table(failures, path)
+    return failures.sparkSession.read.parquet(path)
+
+
 FAILURE_LOG_SCHEMA = T.StructType([
     T.StructField("test_name", T.StringType()), T.StructField("model_name", T.StringType()),
     T.StructField("test_failures_json", T.StringType()),

@@ -20,6 +20,7 @@ from starloom.operators.loads import (
 )
 from starloom.operators.snapshot import midnight, snapshot_scd2
 from starloom.operators.storage import AppendTable, SnapshotTable
+from starloom.plans.backfill import LOAD_MONTH, monthly_deltas, target_after
 from starloom.plans.intermediate import order_items_since
 from starloom.plans.revisions import ORDER_VALUE_COLUMNS, revised_orders
 from starloom.sources.current import current_orders, loaded_before
@@ -81,34 +82,26 @@ def load_order_items_incremental(spark: SparkSession, location: str,
     return table.read()
 
 
-def _month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
-    months, current = [], first.replace(day=1)
-    while current <= last:
-        months.append(current)
-        current = (current.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    return months
-
-
 def backfill_order_items_by_month(spark: SparkSession, location: str,
                                   root: str | None = None) -> DataFrame:
-    """Repeat the incremental run once per landing month, as a monthly job would have.
+    """Replay the incremental run once per landing month, as a monthly job would have.
 
-    Version k of the target is the state after month k, so a restart resumes after the last
-    committed month.
+    All monthly deltas are computed in one pass and stored partitioned by load month, so the
+    target after any month is the newest row per key over the months up to it; a stopped
+    run is rerun whole and rewrites the same deltas.
     """
     table = SnapshotTable(spark, _run_root(spark, "order_items_backfill", root))
-    orders, lines = read_raw(spark, location, "raw_orders"), read_raw(spark, location, "raw_lineitem")
-    newest = orders.select("loaded_at").unionByName(lines.select("loaded_at")) \
-        .agg(F.max("loaded_at")).first()[0]
-    months = _month_starts(BACKFILL_START, newest.date()) if newest else []
-    for index, month in enumerate(months, start=1):
-        if index <= len(table.versions()):
-            continue
-        cut = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-        cut_ts = F.lit(dt.datetime.combine(cut, dt.time())).cast("timestamp_ntz")
-        upsert_order_items(spark, table, loaded_before(orders, cut_ts),
-                           loaded_before(lines, cut_ts))
-    return table.read()
+    if not table.versions():
+        orders = read_raw(spark, location, "raw_orders")
+        lines = read_raw(spark, location, "raw_lineitem")
+        newest = orders.select("loaded_at").unionByName(lines.select("loaded_at")) \
+            .agg(F.max("loaded_at")).first()[0]
+        if newest is None:
+            return StarModels(spark, location).order_items.limit(0)
+        deltas = monthly_deltas(orders, lines, BACKFILL_START, newest.date())
+        path = table.write(deltas.repartition(LOAD_MONTH))
+        log.info("monthly deltas written to %s", path)
+    return target_after(table.read())
 
 
 def insert_only_load(spark: SparkSession, table: AppendTable, batch: DataFrame,

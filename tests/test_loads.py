@@ -57,21 +57,31 @@ def test_incremental_upsert_two_runs(spark, request, data, tmp_path):
     assert_rows_equal(table.read().select(*columns).collect(), list(expected.values()))
 
 
-def test_backfill_by_month(spark, small, tmp_path):
-    _, newest = duckdb_rows(small, "SELECT max(loaded_at) FROM (SELECT loaded_at FROM raw_orders "
-                                   "UNION ALL SELECT loaded_at FROM raw_lineitem)")
+@pytest.mark.parametrize("data", ["small", "odd"])
+def test_backfill_by_month(spark, request, data, tmp_path):
+    location = request.getfixturevalue(data)
+    _, newest = duckdb_rows(location, "SELECT max(loaded_at) FROM (SELECT loaded_at FROM raw_orders "
+                                      "UNION ALL SELECT loaded_at FROM raw_lineitem)")
     last = newest[0][0].date()
-    state, columns, month = None, None, dt.date(2020, 1, 1)
+    state, columns, month, states = None, None, dt.date(2020, 1, 1), {}
     while month <= last:
         nxt = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-        columns, rows = order_items_rows(small, f"{nxt} 00:00:00")
-        if rows or state is not None:
-            state = upsert(state, rows, columns) if state is not None else (
-                {r[0]: r for r in rows} if rows else None)
+        columns, rows = order_items_rows(location, f"{nxt} 00:00:00")
+        if state is not None:
+            state = upsert(state, rows, columns)
+        elif rows:
+            state = {r[0]: r for r in rows}
+        states[month] = dict(state or {})
         month = nxt
     root = str(tmp_path / "backfill")
-    result = loads.backfill_order_items_by_month(spark, small, root=root)
+    result = loads.backfill_order_items_by_month(spark, location, root=root)
     assert_rows_equal(result.collect(), list((state or {}).values()))
+    # The stored deltas also give the target after an intermediate month.
+    from starloom.operators.storage import SnapshotTable
+    from starloom.plans.backfill import target_after
+    middle = dt.date(2023, 6, 1)
+    after = target_after(SnapshotTable(spark, root).read(), middle)
+    assert_rows_equal(after.collect(), list(states[middle].values()))
 
 
 def test_insert_only_keeps_first_values(spark):

@@ -17,17 +17,16 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str] | str) -> DataFrame:
     """One row per key: the row with the greatest ``order_by`` value(s).
 
-    Rows that tie on the ordering are copies of each other by the sources' promise, so any
-    of them may be kept.
+    Each column is its own ``max_by`` aggregate, so columns a later step does not use are
+    pruned from the aggregation and from the Parquet scan. Rows that tie on the ordering are
+    copies of each other by the sources' promise, so the columns agree on one row.
     """
     order_cols = [order_by] if isinstance(order_by, str) else list(order_by)
-    values = [c for c in df.columns if c not in keys]
     ordering = (F.col(order_cols[0]) if len(order_cols) == 1
                 else F.struct(*[F.col(c) for c in order_cols]))
-    picked = F.max_by(F.struct(*[F.col(c) for c in values]), ordering).alias("_row")
-    rows = df.groupBy(*keys).agg(picked)
-    return rows.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c)
-                         for c in df.columns])
+    values = [c for c in df.columns if c not in keys]
+    rows = df.groupBy(*keys).agg(*[F.max_by(F.col(c), ordering).alias(c) for c in values])
+    return rows.select(*df.columns)
 
 
 def current_orders(raw_orders: DataFrame) -> DataFrame:

@@ -229,31 +229,13 @@ def declared_checks(spark: SparkSession, location: str,
     return checks
 
 
-# Models read by several declared tests, in dependency order.
-SHARED_MODELS = ["stg_orders", "stg_line_items", "stg_customers", "stg_suppliers",
-                 "stg_part_suppliers", "order_items", "customer_value", "part_suppliers_v2",
-                 "dim_customers", "dim_suppliers", "fct_order_items", "fct_orders",
-                 "agg_supplier_orders", "agg_returned_orders_by_month"]
-
-
 def run_data_tests(spark: SparkSession, location: str) -> DataFrame:
     """One row per declared data test: failure count, severity and status.
 
-    Models that several tests read are kept cached while the tests run, so each is computed
-    once; the result (one row per test) is returned once the tests have run.
+    The tests' counts are one union of aggregates, so they run as one Spark job in which
+    identical inputs are shared.
     """
-    models = StarModels(spark, location)
-    cached = []
-    for name in SHARED_MODELS:
-        df = getattr(models, name).persist()
-        models.__dict__[name] = df
-        cached.append(df)
-    try:
-        rows = q.run_checks(spark, declared_checks(spark, location, models)).collect()
-    finally:
-        for df in cached:
-            df.unpersist()
-    return spark.createDataFrame(rows, q.RESULT_SCHEMA)
+    return q.run_checks(spark, declared_checks(spark, location))
 
 
 GATE_SCHEMA = "failed_index int, failed_value bigint"

@@ -68,9 +68,8 @@ def cumulative_revenue_month_start(spark: SparkSession, location: str) -> DataFr
 
 def cumulative_revenue_ttm_by_region(spark: SparkSession, location: str) -> DataFrame:
     models = StarModels(spark, location)
-    orders = m.with_customer(models.fct_orders, models.dim_customers) \
-        .withColumnRenamed("customer__region", "customer_region")
-    return m.cumulative_revenue_ttm(orders, models.daily_spine, by=["customer_region"])
+    return m.cumulative_revenue_ttm_by_region(models.fct_orders, models.dim_customers,
+                                              models.daily_spine)
 
 
 def weekly_customers(spark: SparkSession, location: str) -> DataFrame:

@@ -159,6 +159,26 @@ def cumulative_revenue_ttm(fct_orders: DataFrame, spine: DataFrame,
         F.col("revenue").cast("decimal(38,2)").alias("cumulative_revenue_ttm"))
 
 
+def cumulative_revenue_ttm_by_region(fct_orders: DataFrame, dim_customers: DataFrame,
+                                     spine: DataFrame) -> DataFrame:
+    """Trailing twelve-month revenue per spine day and customer region.
+
+    Revenue is summed per (customer, day) before the region lookup, so a customer with a large
+    share of orders reaches the join as one row per day.
+    """
+    per_customer = daily_revenue(fct_orders, ["customer_key"])
+    regions = dim_customers.select("customer_key", F.col("region").alias("customer_region"))
+    daily = (per_customer.join(regions, "customer_key", "left")
+             .groupBy("customer_region", "day")
+             .agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+                  F.sum("orders").alias("orders")))
+    sums = trailing_sums(daily, "day", ["revenue", "orders"], spine, "date_day", months_lower(12),
+                         ["customer_region"])
+    return sums.filter(F.col("orders") > 0).select(
+        F.col("date_day").alias("metric_time"), "customer_region",
+        F.col("revenue").cast("decimal(38,2)").alias("cumulative_revenue_ttm"))
+
+
 def with_customer(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Add customer region, nation, market segment and balance segment to a fact.
 

@@ -18,7 +18,7 @@ from starloom.operators.loads import (
     DuplicateKeyError, SchemaChangeError, cursor_value, delta_profile, insert_new_rows,
     refuse_schema_change, replace_keys,
 )
-from starloom.operators.snapshot import midnight, snapshot_scd2
+from starloom.operators.snapshot import HistoryTable, midnight
 from starloom.operators.storage import AppendTable, SnapshotTable
 from starloom.plans.backfill import LOAD_MONTH, monthly_deltas, target_after
 from starloom.plans.intermediate import order_items_since
@@ -142,32 +142,29 @@ def reject_schema_change(spark: SparkSession, location: str,
 SNAPSHOT_KEY = "o_orderkey"
 
 
-def snapshot_run(spark: SparkSession, table: SnapshotTable, extract: DataFrame,
-                 run_at: dt.datetime) -> None:
+def snapshot_run(history: HistoryTable, extract: DataFrame, run_at: dt.datetime) -> None:
     """Merge one complete order extract into the stored history and commit it."""
-    history = table.read()
-    merged = snapshot_scd2(history, extract.select(*ORDER_VALUE_COLUMNS), SNAPSHOT_KEY,
-                           midnight("o_orderdate"), run_at, invalidate_deletes=True)
-    table.write(merged)
+    history.merge(extract.select(*ORDER_VALUE_COLUMNS), SNAPSHOT_KEY, midnight("o_orderdate"),
+                  run_at, invalidate_deletes=True)
 
 
 def snapshot_orders_history(spark: SparkSession, location: str,
                             root: str | None = None) -> DataFrame:
     """Two snapshot runs: current orders, then current orders with the change feed applied."""
-    table = SnapshotTable(spark, _run_root(spark, "orders_snapshot", root))
+    history = HistoryTable(spark, _run_root(spark, "orders_snapshot", root))
     raw_orders = read_raw(spark, location, "raw_orders")
     revisions = read_raw(spark, location, "order_revisions")
     extracts = [current_orders(raw_orders), revised_orders(raw_orders, revisions)]
     for index, (extract, run_at) in enumerate(zip(extracts, SNAPSHOT_RUNS), start=1):
-        if index > len(table.versions()):
-            snapshot_run(spark, table, extract, run_at)
-    return table.read()
+        if index > history.runs():
+            snapshot_run(history, extract, run_at)
+    return history.read()
 
 
 def replay_order_snapshots(spark: SparkSession, location: str,
                            root: str | None = None) -> DataFrame:
     """One snapshot run per day over the change feed, resuming after the last stored run."""
-    table = SnapshotTable(spark, _run_root(spark, "orders_snapshot_replay", root))
+    history = HistoryTable(spark, _run_root(spark, "orders_snapshot_replay", root))
     raw_orders = read_raw(spark, location, "raw_orders")
     revisions = read_raw(spark, location, "order_revisions")
     runs = [(REPLAY_FIRST_RUN, None)]
@@ -177,9 +174,9 @@ def replay_order_snapshots(spark: SparkSession, location: str,
         runs.append((run_at, F.lit(run_at).cast("timestamp_ntz")))
         day += dt.timedelta(days=1)
     for index, (run_at, before) in enumerate(runs, start=1):
-        if index <= len(table.versions()):
+        if index <= history.runs():
             continue
         extract = (current_orders(raw_orders) if before is None
                    else revised_orders(raw_orders, revisions, before))
-        snapshot_run(spark, table, extract, run_at)
-    return table.read()
+        snapshot_run(history, extract, run_at)
+    return history.read()

@@ -5,6 +5,8 @@ Columns added to the source's: ``scd_id`` (hash of key and ``valid_from``), ``up
 
 Only the open versions take part in a run: they are full-outer joined with the extract on the
 key, and closed versions pass through untouched, so a run shuffles one row per live key.
+``HistoryTable`` stores the two parts apart: closed versions are appended once, per run, and
+only the open versions (one per live key) are rewritten.
 """
 
 from __future__ import annotations
@@ -25,51 +27,109 @@ def _versioned(rows: DataFrame, key: str, valid_from: Column) -> DataFrame:
             .withColumn("valid_to", F.lit(None).cast("timestamp_ntz")))
 
 
-def snapshot_scd2(history: DataFrame | None, source: DataFrame, key: str, updated_at: Column,
-                  run_at: dt.datetime, invalidate_deletes: bool = True) -> DataFrame:
-    """The history after merging one complete extract of the source taken at ``run_at``.
+def scd2_step(current: DataFrame | None, closed: DataFrame | None, source: DataFrame, key: str,
+              updated_at: Column, run_at: dt.datetime,
+              invalidate_deletes: bool = True) -> tuple[DataFrame, DataFrame | None]:
+    """One run of the history: (open versions after the run, versions closed by the run).
 
-    * a new key opens a version at its ``updated_at``;
-    * a strictly later ``updated_at`` closes the open version at that time and opens another;
-      an equal or earlier one changes nothing, whatever else changed;
-    * with ``invalidate_deletes``, an open key missing from the extract is closed at ``run_at``;
-    * a key that returns after being closed opens a version at the later of its
-      ``updated_at`` and its last ``valid_to``, so versions never overlap.
+    ``current`` holds the open versions (one per key) and ``closed`` the closed ones; only the
+    open versions are joined with the extract, and ``closed`` is read for the last
+    ``valid_to`` of keys that return after being closed.
     """
     values = source.columns
     extract = source.withColumn("updated_at", updated_at.cast("timestamp_ntz"))
     columns = values + META
-    if history is None:
-        return _versioned(extract, key, F.col("updated_at")).select(*columns)
-
-    closed = history.filter(F.col("valid_to").isNotNull())
-    current = history.filter(F.col("valid_to").isNull())
+    if current is None:
+        return _versioned(extract, key, F.col("updated_at")).select(*columns), None
     run_ts = F.lit(run_at).cast("timestamp_ntz")
 
     o = current.select(*[F.col(c).alias(f"o_{c}") for c in columns])
     s = extract.select(*[F.col(c).alias(f"s_{c}") for c in values + ["updated_at"]])
     joined = o.join(s, F.col(f"o_{key}") == F.col(f"s_{key}"), "full_outer")
     has_open, has_src = F.col(f"o_{key}").isNotNull(), F.col(f"s_{key}").isNotNull()
-    newer = has_open & has_src & (F.col("s_updated_at") > F.col("o_updated_at"))
+    # A null time on either side is never newer.
+    newer = has_open & has_src & F.coalesce(F.col("s_updated_at") > F.col("o_updated_at"),
+                                            F.lit(False))
+    closing = newer | (has_open & ~has_src & F.lit(invalidate_deletes))
 
-    # Open versions that stay open or get closed now.
-    close_at = (F.when(newer, F.col("s_updated_at"))
-                .when(~has_src & F.lit(invalidate_deletes), run_ts))
-    old = (joined.filter(has_open)
-           .select(*[F.col(f"o_{c}").alias(c) for c in values + ["scd_id", "updated_at",
-                                                                 "valid_from"]],
-                   close_at.alias("valid_to")))
+    old_cols = [F.col(f"o_{c}").alias(c) for c in values + ["scd_id", "updated_at", "valid_from"]]
+    still_open = joined.filter(has_open & ~closing).select(*old_cols, F.col("o_valid_to")
+                                                           .alias("valid_to"))
+    closed_now = joined.filter(closing).select(
+        *old_cols, F.when(newer, F.col("s_updated_at")).otherwise(run_ts).alias("valid_to"))
 
-    # New versions: changed keys, and keys with no open version (new or returning).
     opened = joined.filter(newer | (has_src & ~has_open)).select(
         *[F.col(f"s_{c}").alias(c) for c in values + ["updated_at"]])
-    last_close = closed.groupBy(key).agg(F.max("valid_to").alias("_last_valid_to"))
-    opened = opened.join(last_close, key, "left")
+    if closed is not None:
+        returning = opened.select(key).join(closed.select(key, "valid_to"), key, "inner")
+        last_close = returning.groupBy(key).agg(F.max("valid_to").alias("_last_valid_to"))
+        opened = opened.join(last_close, key, "left")
+    else:
+        opened = opened.withColumn("_last_valid_to", F.lit(None).cast("timestamp_ntz"))
     start = F.greatest(F.col("updated_at"), F.coalesce(F.col("_last_valid_to"),
                                                        F.col("updated_at")))
-    fresh = _versioned(opened.drop(), key, start).drop("_last_valid_to")
-    return closed.select(*columns).unionByName(old.select(*columns)).unionByName(
-        fresh.select(*columns))
+    fresh = _versioned(opened, key, start).drop("_last_valid_to")
+    return (still_open.select(*columns).unionByName(fresh.select(*columns)),
+            closed_now.select(*columns))
+
+
+def snapshot_scd2(history: DataFrame | None, source: DataFrame, key: str, updated_at: Column,
+                  run_at: dt.datetime, invalidate_deletes: bool = True) -> DataFrame:
+    """The history after merging one complete extract of the source taken at ``run_at``.
+
+    * a new key opens a version at its ``updated_at``;
+    * a strictly later ``updated_at`` closes the open version at that time and opens another;
+      an equal or earlier one changes nothing, whatever else changed;
+    * with ``invalidate_deletes``, an open key missing from the extract is closed at ``run_at``;
+    * a key that returns after being closed opens a version at the later of its
+      ``updated_at`` and its last ``valid_to``, so versions never overlap.
+    """
+    if history is None:
+        return scd2_step(None, None, source, key, updated_at, run_at, invalidate_deletes)[0]
+    closed = history.filter(F.col("valid_to").isNotNull())
+    current = history.filter(F.col("valid_to").isNull())
+    still_open, closed_now = scd2_step(current, closed, source, key, updated_at, run_at,
+                                       invalidate_deletes)
+    return closed.unionByName(closed_now).unionByName(still_open)
+
+
+class HistoryTable:
+    """Stored type-2 history: closed versions appended per run, open versions per run.
+
+    Run n commits closed batch n first and open version n last; readers take closed batches
+    up to the newest open version, so a run stopped in between is simply run again.
+    """
+
+    def __init__(self, spark, root: str):
+        from starloom.operators.storage import AppendTable, SnapshotTable
+        self.closed = AppendTable(spark, f"{root.rstrip('/')}/closed")
+        self.open = SnapshotTable(spark, f"{root.rstrip('/')}/open")
+
+    def runs(self) -> int:
+        versions = self.open.versions()
+        return versions[-1] if versions else 0
+
+    def _closed(self, runs: int) -> DataFrame | None:
+        return self.closed.read(upto=runs)
+
+    def read(self) -> DataFrame | None:
+        runs = self.runs()
+        if runs == 0:
+            return None
+        current, closed = self.open.read(), self._closed(runs)
+        return current if closed is None else closed.unionByName(current)
+
+    def merge(self, source: DataFrame, key: str, updated_at: Column, run_at: dt.datetime,
+              invalidate_deletes: bool = True) -> int:
+        """Merge one extract as the next run and commit it; returns the run number."""
+        runs = self.runs()
+        current = self.open.read() if runs else None
+        new_open, closed_now = scd2_step(current, self._closed(runs), source, key, updated_at,
+                                         run_at, invalidate_deletes)
+        if closed_now is not None:
+            self.closed.append(closed_now, batch=runs + 1)
+        self.open.write(new_open, version=runs + 1)
+        return runs + 1
 
 
 def midnight(date_col: str) -> Column:

@@ -113,10 +113,13 @@ class SnapshotTable:
         return self.spark.read.parquet(path) if path else None
 
     def write(self, df: DataFrame, sort_by: list[str] | None = None,
-              meta: dict | None = None) -> str:
-        """Commit ``df`` as the next version, with optional metadata, and return its path."""
-        versions = self.versions()
-        path = _part_path(self.root, (versions[-1] + 1) if versions else 1)
+              meta: dict | None = None, version: int | None = None) -> str:
+        """Commit ``df`` as the next (or the given) version, with optional metadata, and
+        return its path."""
+        if version is None:
+            versions = self.versions()
+            version = (versions[-1] + 1) if versions else 1
+        path = _part_path(self.root, version)
         publish_table(df, path, sort_by)
         if meta is not None:
             write_text(self.spark, f"{path}/_meta.json", json.dumps(meta))
@@ -138,8 +141,8 @@ class AppendTable:
     def batches(self) -> list[int]:
         return committed_parts(self.spark, self.root)
 
-    def read(self, schema=None) -> DataFrame | None:
-        batches = self.batches()
+    def read(self, schema=None, upto: int | None = None) -> DataFrame | None:
+        batches = [b for b in self.batches() if upto is None or b <= upto]
         if not batches:
             return self.spark.createDataFrame([], schema) if schema is not None else None
         paths = [_part_path(self.root, b) for b in batches]

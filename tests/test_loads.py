@@ -176,3 +176,32 @@ def test_replay_daily_snapshots(spark, small, tmp_path):
     result = loads.replay_order_snapshots(spark, small, root=str(tmp_path / "r"))
     keys = ORDER_COLUMNS + ["updated_at", "valid_from", "valid_to"]
     assert_rows_equal(result.select(*keys).collect(), history_rows(history))
+
+
+def test_history_two_batches_and_restart(spark, tmp_path):
+    """a, b, c on Jan 1; then a moved to Jan 5, b with a new status only, c gone, d new."""
+    from pyspark.sql import functions as F
+
+    from starloom.operators.snapshot import HistoryTable, scd2_step
+
+    schema = "k bigint, status string, d date"
+    first = spark.createDataFrame([(1, "O", dt.date(2025, 1, 1)), (2, "O", dt.date(2025, 1, 1)),
+                                   (3, "O", dt.date(2025, 1, 1))], schema)
+    second = spark.createDataFrame([(1, "O", dt.date(2025, 1, 5)), (2, "F", dt.date(2025, 1, 1)),
+                                    (4, "O", dt.date(2025, 1, 3))], schema)
+    when = F.col("d").cast("timestamp_ntz")
+    history = HistoryTable(spark, str(tmp_path / "h"))
+    history.merge(first, "k", when, dt.datetime(2025, 1, 1))
+    # A run that stopped after committing its closed versions but before its open ones.
+    _, closed_now = scd2_step(history.open.read(), None, second, "k", when, dt.datetime(2025, 1, 9))
+    history.closed.append(closed_now, batch=2)
+    assert history.read().count() == 3
+    history.merge(second, "k", when, dt.datetime(2025, 1, 9))
+    rows = {(r.k, r.valid_from.day, r.valid_to.day if r.valid_to else None, r.status)
+            for r in history.read().collect()}
+    assert rows == {(1, 1, 5, "O"), (1, 5, None, "O"), (2, 1, None, "O"), (3, 1, 9, "O"),
+                    (4, 3, None, "O")}
+    # Merging the same extract again changes nothing.
+    history.merge(second, "k", when, dt.datetime(2025, 1, 9))
+    assert {(r.k, r.valid_from.day, r.valid_to.day if r.valid_to else None, r.status)
+            for r in history.read().collect()} == rows

@@ -5,12 +5,10 @@ plain Python, one key at a time.
 """
 
 import datetime as dt
-import os
 
 import pytest
 
 from starloom.jobs import loads, models
-from starloom.jobs.oracle import star_sql
 from starloom.operators.loads import SchemaChangeError, insert_new_rows
 from tests.support import assert_rows_equal, assert_same_rows, duckdb_rows
 

@@ -104,12 +104,13 @@ class SnapshotTable:
     def versions(self) -> list[int]:
         return committed_parts(self.spark, self.root)
 
-    def latest_path(self) -> str | None:
-        versions = self.versions()
+    def latest_path(self, upto: int | None = None) -> str | None:
+        versions = [v for v in self.versions() if upto is None or v <= upto]
         return _part_path(self.root, versions[-1]) if versions else None
 
-    def read(self) -> DataFrame | None:
-        path = self.latest_path()
+    def read(self, upto: int | None = None) -> DataFrame | None:
+        """The newest committed version (or the newest at or before ``upto``)."""
+        path = self.latest_path(upto)
         return self.spark.read.parquet(path) if path else None
 
     def write(self, df: DataFrame, sort_by: list[str] | None = None,

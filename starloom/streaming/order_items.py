@@ -8,8 +8,10 @@ Each pair carries the landing times of its line and order versions.
 Every micro-batch is written, under its batch id, to a keyed log; a replayed batch overwrites
 its own files, so a restart neither loses nor doubles rows. The current table is the log
 reduced to the newest (line, order) version pair per key, so an older version that arrives
-late never replaces a newer one. Month totals are recomputed from the reduced log after each
-batch, which stays exact when a correction moves a line to another month.
+late never replaces a newer one. Month totals are updated after each batch by difference: for
+the keys in the batch, their newest rows before the batch are subtracted and their newest rows
+after it are added, which stays exact when a correction moves a line to another month and
+touches only the log rows of those keys.
 """
 
 from __future__ import annotations
@@ -59,11 +61,8 @@ class OrderItemsStream:
         self.totals = SnapshotTable(spark, f"{self.root}/monthly_gross_revenue")
         self.checkpoint = f"{self.root}/_checkpoint"
 
-    def read_log(self) -> DataFrame | None:
-        parts = committed_parts(self.spark, self.log.root)
-        if not parts:
-            return None
-        return self.spark.read.parquet(*[f"{self.log.root}/part-{p:06d}" for p in parts])
+    def read_log(self, upto: int | None = None) -> DataFrame | None:
+        return self.log.read(upto=upto)
 
     def current(self) -> DataFrame:
         log = self.read_log()
@@ -71,11 +70,37 @@ class OrderItemsStream:
             return self.spark.createDataFrame([], _ITEMS_SCHEMA)
         return current_order_items(log)
 
+    def _month_sums(self, log: DataFrame | None, keys: DataFrame, sign: int) -> DataFrame | None:
+        if log is None:
+            return None
+        newest = current_order_items(log.join(keys, "order_item_key", "left_semi"))
+        sums = monthly_gross_revenue(newest)
+        return sums.select("order_month", (F.col("gross_revenue") * sign).alias("gross_revenue"),
+                           (F.col("line_count") * sign).alias("line_count"))
+
     def write_batch(self, batch: DataFrame, batch_id: int, keep_totals: bool) -> None:
-        """Append one micro-batch to the log, then publish the month totals."""
-        self.log.append(batch, batch=batch_id + 1)
-        if keep_totals:
-            self.totals.write(monthly_gross_revenue(self.current()))
+        """Append one micro-batch to the log, then publish the month totals it changes.
+
+        Everything is read as of the previous batch, so a replayed batch rewrites the same
+        log part and the same totals version.
+        """
+        number = batch_id + 1
+        self.log.append(batch, batch=number)
+        if not keep_totals:
+            return
+        keys = batch.select("order_item_key").distinct()
+        parts = [self._month_sums(self.read_log(upto=number - 1), keys, -1),
+                 self._month_sums(self.read_log(upto=number), keys, 1),
+                 self.totals.read(upto=number - 1)]
+        changes = [p for p in parts if p is not None]
+        stacked = changes[0]
+        for more in changes[1:]:
+            stacked = stacked.unionByName(more)
+        totals = (stacked.groupBy("order_month")
+                  .agg(F.sum("gross_revenue").cast("decimal(22,2)").alias("gross_revenue"),
+                       F.sum("line_count").cast("bigint").alias("line_count"))
+                  .filter(F.col("line_count") != 0))
+        self.totals.write(totals, version=number)
 
     def run(self, orders: DataFrame, lines: DataFrame, keep_totals: bool = False):
         """Start the stream; with the available-now trigger it stops once all files are read."""

@@ -54,3 +54,21 @@ def test_stream_out_of_order_arrival(spark, odd, tmp_path):
     orders.filter(F.col("loaded_at") < cut).write.mode("append").parquet(orders_dir)
     final = run_order_items_stream(spark, str(landing), root).current()
     assert_same_rows(final, odd, streams.STREAM_ORDER_ITEMS_UPSERT_SQL)
+
+
+def test_stream_month_totals_across_batches(spark, odd, tmp_path):
+    """Totals updated by difference over several batches equal the batch answer."""
+    from pyspark.sql import functions as F
+    from starloom.sources.raw import read_raw
+
+    landing = tmp_path / "landing"
+    orders_dir, lines_dir = str(landing / "raw_orders.parquet"), str(landing / "raw_lineitem.parquet")
+    orders, lines = read_raw(spark, odd, "raw_orders"), read_raw(spark, odd, "raw_lineitem")
+    cut = lines.agg(F.percentile_approx("loaded_at", 0.5)).first()[0]
+    root = str(tmp_path / "stream")
+    lines.filter(F.col("loaded_at") >= cut).write.parquet(lines_dir)
+    orders.write.parquet(orders_dir)
+    run_order_items_stream(spark, str(landing), root, keep_totals=True)
+    lines.filter(F.col("loaded_at") < cut).write.mode("append").parquet(lines_dir)
+    stream = run_order_items_stream(spark, str(landing), root, keep_totals=True)
+    assert_same_rows(stream.totals.read(), odd, streams.STREAM_MONTHLY_GROSS_REVENUE_SQL)

@@ -20,7 +20,7 @@ from starloom.jobs.context import StarModels, warehouse_dir
 from starloom.jobs.oracle import star_sql
 from starloom.jobs.models import publish_model
 from starloom.operators.quality import run_checks
-from starloom.operators.storage import publish_table, publish_view
+from starloom.operators.storage import publish_view, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,7 @@ def build_star_schema(spark: SparkSession, location: str, run_tests: bool = True
         test(attribute)
     publish_view(models.part_suppliers_v2, "int_part_suppliers")
     if results:
-        publish_table(spark.createDataFrame(results), f"{warehouse_dir(spark)}/test_results")
+        replace_table(spark, f"{warehouse_dir(spark)}/test_results", spark.createDataFrame(results))
     rows = [df.select(F.lit(name).alias("model_name"), F.count(F.lit(1)).alias("row_count"))
             for name, df in counts]
     return reduce(DataFrame.unionByName, rows)

@@ -12,7 +12,7 @@ from starloom.jobs.context import StarModels, warehouse_dir
 from starloom.jobs.oracle import star_sql
 from starloom.operators import quality as q
 from starloom.operators.contracts import CONTRACTS, contract_violations
-from starloom.operators.storage import AppendTable, path_exists, publish_table
+from starloom.operators.storage import AppendTable, path_exists, replace_table
 from starloom.sources.raw import RAW_SCHEMAS, SOURCE_TABLES, read_raw, table_path
 
 # Declared source keys tested for uniqueness: (table, column).
@@ -270,11 +270,9 @@ def log_test_failures(spark: SparkSession, location: str, target: str = "dev") -
               "check_non_negative": non_negative_failures(models)}
     central = q.centralize_failures(spark, stored, FAILURE_LOG_RUN_AT)
     root = warehouse_dir(spark)
-    central_path = f"{root}/elementary/test_failures_central"
-    publish_table(central, central_path)
-    result = spark.read.parquet(central_path)
+    result = replace_table(spark, f"{root}/test_failures/central", central)
     if target != "default":
-        AppendTable(spark, f"{root}/elementary/test_failures_history").append(
+        AppendTable(spark, f"{root}/test_failures/history").append(
             q.with_history_key(result))
     return result
 
@@ -299,9 +297,7 @@ def land_raw_sources(spark: SparkSession, location: str) -> DataFrame:
     for name, schema in RAW_SCHEMAS.items():
         if not path_exists(spark, table_path(location, name)):
             continue
-        landed_path = f"{root}/sources/{name}"
-        publish_table(read_raw(spark, location, name), landed_path)
-        landed = spark.read.schema(schema).parquet(landed_path)
+        landed = replace_table(spark, f"{root}/sources/{name}", read_raw(spark, location, name))
         first = schema.fieldNames()[0]
         per_row = landed.groupBy(*schema.fieldNames()).agg(F.count(F.lit(1)).alias("copies"))
         frames.append(per_row.agg(

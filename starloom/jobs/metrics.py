@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs.context import StarModels, warehouse_dir
 from starloom.jobs.oracle import star_sql
-from starloom.operators.storage import publish_table, publish_view
+from starloom.operators.storage import publish_view, replace_table
 from starloom.plans import metrics as m
 
 # Start of the monthly revenue summary.
@@ -21,9 +21,7 @@ SUMMARY_SINCE = dt.date(2024, 1, 1)
 
 def export_table(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Replace table ``semantic_layer.<name>`` and return the stored table."""
-    path = f"{warehouse_dir(spark)}/semantic_layer/{name}"
-    publish_table(df, path)
-    stored = spark.read.parquet(path)
+    stored = replace_table(spark, f"{warehouse_dir(spark)}/semantic_layer/{name}", df)
     publish_view(stored, f"semantic_layer__{name}")
     return stored
 

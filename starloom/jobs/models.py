@@ -14,22 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.jobs.context import StarModels, warehouse_dir
 from starloom.jobs.oracle import star_sql
 from starloom.operators.contracts import CONTRACTS, enforce_contract, width_counts
-from starloom.operators.storage import publish_table, publish_view
+from starloom.operators.storage import publish_view, replace_table
 
 log = logging.getLogger(__name__)
 
 
 def publish_model(spark: SparkSession, name: str, df: DataFrame, sort_by=None,
                   contract: str | None = None, check_widths: bool = False) -> DataFrame:
-    """Check the contract (if any), replace the stored table and expose it as a view."""
+    """Check the contract (if any), replace the stored table and expose it as a view.
+
+    The table is replaced by committing a new version beside the old one, so readers always
+    see a whole table, and a stop mid-write leaves the previous version in place.
+    """
     if contract:
         df = enforce_contract(df, CONTRACTS[contract])
         if check_widths:
             for row in width_counts(df, CONTRACTS[contract]).filter("n_records > 0").collect():
                 log.warning("%s.%s: %d values %s", name, row.column_name, row.n_records, row.detail)
-    path = f"{warehouse_dir(spark)}/{name}"
-    publish_table(df, path, sort_by)
-    stored = spark.read.parquet(path)
+    stored = replace_table(spark, f"{warehouse_dir(spark)}/{name}", df, sort_by)
     publish_view(stored, name)
     return stored
 

@@ -178,9 +178,8 @@ def block_on_checks(queries: list[DataFrame]) -> None:
 
 def store_failures(failures: DataFrame, path: str) -> DataFrame:
     """Persist a check's failing rows as a table (replacing the last run's) and return it."""
-    from starloom.operators.storage import publish_table
-    publish_table(failures, path)
-    return failures.sparkSession.read.parquet(path)
+    from starloom.operators.storage import replace_table
+    return replace_table(failures.sparkSession, path, failures)
 
 
 FAILURE_LOG_SCHEMA = T.StructType([

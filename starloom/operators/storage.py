@@ -157,3 +157,14 @@ class AppendTable:
             batch = (batches[-1] + 1) if batches else 1
         df.write.mode("overwrite").parquet(_part_path(self.root, batch))
         return batch
+
+
+def replace_table(spark: SparkSession, path: str, df: DataFrame,
+                  sort_by: list[str] | None = None) -> DataFrame:
+    """Replace the table at ``path`` by committing a new version; return the stored table.
+
+    Readers always see a whole version, and a stop mid-write leaves the previous one.
+    """
+    table = SnapshotTable(spark, path)
+    table.write(df, sort_by)
+    return table.read()

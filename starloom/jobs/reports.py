@@ -48,6 +48,16 @@ def returns_by_supplier_nation_monthly(spark: SparkSession, location: str) -> Da
     return r.returns_by_supplier_nation_monthly(m.fct_order_items, m.stg_nations)
 
 
+def profit_by_customer_region_monthly(spark: SparkSession, location: str) -> DataFrame:
+    m = StarModels(spark, location)
+    return r.profit_by_customer_region_monthly(m.fct_orders, m.fct_order_items, m.dim_customers)
+
+
+def supplier_offer_coverage(spark: SparkSession, location: str) -> DataFrame:
+    m = StarModels(spark, location)
+    return r.supplier_offer_coverage(m.order_items, m.part_suppliers_v2)
+
+
 _BALANCE_SEGMENT = """CASE WHEN c.customer_key IS NULL THEN NULL
      WHEN c.account_balance < 0 THEN 'Bad Debt' WHEN c.account_balance < 2500 THEN 'Low'
      WHEN c.account_balance < 7500 THEN 'Medium' ELSE 'High' END"""
@@ -122,3 +132,25 @@ SELECT date_trunc('month', f.order_date)::DATE AS order_month, n.name AS supplie
        CAST(count(*) FILTER (WHERE f.is_return) AS DOUBLE) / count(*) AS return_rate
 FROM fct_order_items f LEFT JOIN stg_nations n ON f.nation_key = n.nation_key
 GROUP BY 1, 2""")
+PROFIT_BY_CUSTOMER_REGION_MONTHLY_SQL = star_sql("""
+, r AS (SELECT date_trunc('month', f.order_date)::DATE AS m, c.region,
+               CAST(sum(f.gross_item_sales_amount) AS DECIMAL(38,2)) AS total_revenue
+        FROM fct_orders f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+        GROUP BY 1, 2),
+  e AS (SELECT date_trunc('month', f.order_date)::DATE AS m, c.region,
+               sum(f.supplier_cost) AS total_expense
+        FROM fct_order_items f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+        GROUP BY 1, 2)
+SELECT coalesce(r.m, e.m) AS metric_time__month, coalesce(r.region, e.region) AS customer__region,
+       r.total_revenue, e.total_expense,
+       CAST(r.total_revenue - e.total_expense AS DECIMAL(38,2)) AS total_profit
+FROM r FULL OUTER JOIN e ON r.m = e.m AND r.region IS NOT DISTINCT FROM e.region""")
+SUPPLIER_OFFER_COVERAGE_SQL = star_sql("""
+SELECT i.supplier_key, count(*) AS order_lines,
+       count(*) FILTER (WHERE o.part_key IS NOT NULL) AS lines_with_offer,
+       count(*) FILTER (WHERE o.part_key IS NULL) AS lines_without_offer,
+       CAST(count(*) FILTER (WHERE o.part_key IS NOT NULL) AS DOUBLE) / count(*) AS coverage
+FROM order_items i
+LEFT JOIN (SELECT DISTINCT supplier_key, part_key FROM part_suppliers_v2) o
+  ON i.supplier_key = o.supplier_key AND i.part_key = o.part_key
+GROUP BY 1""")

@@ -141,3 +141,48 @@ def returns_by_supplier_nation_monthly(fct_order_items: DataFrame,
                  F.sum("returned").cast("bigint").alias("returned_lines"))
             .withColumn("return_rate", (F.col("returned_lines") / F.col("line_count"))
                         .cast("double")))
+
+
+def profit_by_customer_region_monthly(fct_orders: DataFrame, fct_order_items: DataFrame,
+                                      dim_customers: DataFrame) -> DataFrame:
+    """Order revenue minus line expense per order month and customer region.
+
+    Each fact is summed per (month, customer) before the region lookup, then per region, and
+    the two are combined only after aggregation; a side without the group gives nulls.
+    """
+    from starloom.operators.drill import drill_across
+
+    regions = dim_customers.select("customer_key", F.col("region").alias("customer__region"))
+    keys = ["metric_time__month", "customer__region"]
+
+    def per_region(fact: DataFrame, name: str, value) -> DataFrame:
+        per_customer = fact.groupBy(F.trunc("order_date", "month").alias("metric_time__month"),
+                                    "customer_key").agg(value.alias(name))
+        return (per_customer.join(regions, "customer_key", "left").groupBy(*keys)
+                .agg(F.sum(name).cast(per_customer.schema[name].dataType).alias(name)))
+
+    revenue = per_region(fct_orders, "total_revenue",
+                         F.sum("gross_item_sales_amount").cast("decimal(38,2)"))
+    expense = per_region(fct_order_items, "total_expense", F.sum("supplier_cost"))
+    return drill_across(revenue, expense, keys).withColumn(
+        "total_profit", (F.col("total_revenue") - F.col("total_expense")).cast("decimal(38,2)"))
+
+
+def supplier_offer_coverage(order_items: DataFrame, part_suppliers: DataFrame) -> DataFrame:
+    """Per supplier on priced lines: lines with and without a part-supplier offer.
+
+    Lines without an offer are the ones the line fact drops. Lines are counted per
+    (supplier, part) before the offer lookup.
+    """
+    per_pair = order_items.groupBy("supplier_key", "part_key").agg(
+        F.count(F.lit(1)).alias("lines"))
+    offers = part_suppliers.select("supplier_key", "part_key").distinct() \
+        .withColumn("_offered", F.lit(True))
+    flagged = per_pair.join(offers, ["supplier_key", "part_key"], "left")
+    return (flagged.groupBy("supplier_key")
+            .agg(F.sum("lines").cast("bigint").alias("order_lines"),
+                 F.sum(F.when(F.col("_offered"), F.col("lines")).otherwise(0)).cast("bigint")
+                 .alias("lines_with_offer"))
+            .withColumn("lines_without_offer", F.col("order_lines") - F.col("lines_with_offer"))
+            .withColumn("coverage", (F.col("lines_with_offer") / F.col("order_lines"))
+                        .cast("double")))

@@ -58,6 +58,10 @@ def supplier_offer_coverage(spark: SparkSession, location: str) -> DataFrame:
     return r.supplier_offer_coverage(m.order_items, m.part_suppliers_v2)
 
 
+def fulfilment_lag_by_ship_mode(spark: SparkSession, location: str) -> DataFrame:
+    return r.fulfilment_lag_by_ship_mode(StarModels(spark, location).fct_order_items)
+
+
 _BALANCE_SEGMENT = """CASE WHEN c.customer_key IS NULL THEN NULL
      WHEN c.account_balance < 0 THEN 'Bad Debt' WHEN c.account_balance < 2500 THEN 'Low'
      WHEN c.account_balance < 7500 THEN 'Medium' ELSE 'High' END"""
@@ -154,3 +158,12 @@ FROM order_items i
 LEFT JOIN (SELECT DISTINCT supplier_key, part_key FROM part_suppliers_v2) o
   ON i.supplier_key = o.supplier_key AND i.part_key = o.part_key
 GROUP BY 1""")
+FULFILMENT_LAG_BY_SHIP_MODE_SQL = star_sql("""
+SELECT date_trunc('month', ship_date)::DATE AS ship_month, ship_mode, count(*) AS line_count,
+       avg(ship_date - order_date) AS avg_days_to_ship,
+       count(receipt_date) AS received_lines,
+       avg(receipt_date - ship_date) AS avg_days_to_receipt,
+       count(*) FILTER (WHERE receipt_date > commit_date) AS late_lines,
+       CAST(count(*) FILTER (WHERE receipt_date > commit_date) AS DOUBLE)
+         / nullif(count(receipt_date), 0) AS late_share
+FROM fct_order_items GROUP BY 1, 2""")

@@ -186,3 +186,21 @@ def supplier_offer_coverage(order_items: DataFrame, part_suppliers: DataFrame) -
             .withColumn("lines_without_offer", F.col("order_lines") - F.col("lines_with_offer"))
             .withColumn("coverage", (F.col("lines_with_offer") / F.col("order_lines"))
                         .cast("double")))
+
+
+def fulfilment_lag_by_ship_mode(fct_order_items: DataFrame) -> DataFrame:
+    """Delivery lag per ship month and ship mode: mean days from order to ship and from ship
+    to receipt (received lines only), and the share of received lines that arrived late."""
+    lines = fct_order_items.select(
+        F.trunc("ship_date", "month").alias("ship_month"), "ship_mode",
+        F.datediff("ship_date", "order_date").alias("_to_ship"),
+        F.datediff("receipt_date", "ship_date").alias("_to_receipt"),
+        (F.col("receipt_date") > F.col("commit_date")).alias("_late"))
+    return (lines.groupBy("ship_month", "ship_mode")
+            .agg(F.count(F.lit(1)).alias("line_count"),
+                 F.avg("_to_ship").alias("avg_days_to_ship"),
+                 F.count("_to_receipt").alias("received_lines"),
+                 F.avg("_to_receipt").alias("avg_days_to_receipt"),
+                 F.count_if(F.col("_late")).cast("bigint").alias("late_lines"))
+            .withColumn("late_share", F.try_divide(F.col("late_lines").cast("double"),
+                                                   F.col("received_lines").cast("double"))))

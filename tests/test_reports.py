@@ -9,7 +9,7 @@ CASES = [
     "revenue_by_customer_segment", "customer_value_profile", "supplier_scorecard",
     "inventory_by_stock_status", "sales_by_ship_month_and_mode", "line_sales_by_order_priority",
     "supplier_revenue_by_balance_band", "returns_by_supplier_nation_monthly",
-    "profit_by_customer_region_monthly", "supplier_offer_coverage",
+    "profit_by_customer_region_monthly", "supplier_offer_coverage", "fulfilment_lag_by_ship_mode",
 ]
 
 

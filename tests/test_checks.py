@@ -70,3 +70,20 @@ def test_log_test_failures_appends_history(spark, small):
 def test_contract_violations_report_overlong_addresses(spark, odd):
     violations = checks.enforce_model_contracts(spark, odd).collect()
     assert all(v.check == "width" for v in violations)
+
+
+@pytest.mark.parametrize("data", ["small", "odd"])
+def test_reconciliation_flags_exactly_orders_that_lost_lines(spark, request, data):
+    """Orders whose net sales differ between the facts are those with a line lacking an offer."""
+    from pyspark.sql import functions as F
+
+    from starloom.jobs.context import StarModels
+    location = request.getfixturevalue(data)
+    m = StarModels(spark, location)
+    mismatched = {r.order_key for r in checks.reconcile_order_net_sales(spark, location).collect()}
+    dropped = m.order_items.join(m.fct_order_items.select("order_item_key"), "order_item_key",
+                                 "left_anti")
+    lost = {r.order_key for r in dropped.filter(F.col("net_item_sales_amount") != 0)
+            .select("order_key").distinct().collect()}
+    assert mismatched <= {r.order_key for r in dropped.select("order_key").distinct().collect()}
+    assert lost <= mismatched

@@ -1,14 +1,17 @@
 """Publishing tables and keeping table state across runs without a transactional format.
 
 A state folder holds numbered sub-folders, each written by one Spark job and committed by the
-``_SUCCESS`` marker that Spark's file committer writes last. A run that stops mid-write leaves
-an uncommitted folder that readers ignore, so a restart simply writes it again.
+``_SUCCESS`` marker that Spark's file committer writes last. Every write attempt gets a folder
+of its own (number plus attempt id), so nothing is ever overwritten or removed: a run that stops
+mid-write leaves an uncommitted folder that readers ignore, and a restart writes a new attempt.
+Readers take the first committed attempt of each number; attempts of one number are written
+from the same inputs, so any of them holds the same rows.
 
 * ``SnapshotTable``: each committed folder is a full version; readers take the newest.
   Used where a run replaces keys (upserts, type-2 history).
 * ``AppendTable``: every committed folder is a batch; readers take them all. Used where rows
-  are only ever added (insert-only loads, streaming change logs). A batch written under a
-  fixed number replaces its own earlier attempt, which makes replays idempotent.
+  are only ever added (insert-only loads, streaming change logs). A batch written again under
+  its fixed number (a replayed micro-batch) counts once, which makes replays idempotent.
 
 Paths go through the Hadoop file system API, so the same code works on local disk, HDFS or
 an object store.
@@ -18,10 +21,11 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PART = re.compile(r"^part-(\d{6})$")
+_PART = re.compile(r"^part-(\d{6})-([0-9a-f]{12})$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -62,32 +66,41 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def committed_parts(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the committed sub-folders of a state folder, ascending."""
+def committed_paths(spark: SparkSession, root: str) -> dict[int, str]:
+    """Number -> folder of the first committed attempt, for each committed number."""
     if not path_exists(spark, root):
-        return []
+        return {}
     fs, jpath = _fs(spark, root)
-    numbers = []
-    for status in fs.listStatus(jpath):
+    found: dict[int, str] = {}
+    for status in sorted(fs.listStatus(jpath), key=lambda st: st.getPath().getName()):
         match = _PART.match(status.getPath().getName())
-        if status.isDirectory() and match and path_exists(spark, f"{status.getPath()}/_SUCCESS"):
-            numbers.append(int(match.group(1)))
-    return sorted(numbers)
+        if not (status.isDirectory() and match):
+            continue
+        number, path = int(match.group(1)), str(status.getPath())
+        if number not in found and path_exists(spark, f"{path}/_SUCCESS"):
+            found[number] = path
+    return found
+
+
+def committed_parts(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the committed sub-folders of a state folder, ascending."""
+    return sorted(committed_paths(spark, root))
 
 
-def _part_path(root: str, number: int) -> str:
-    return f"{root.rstrip('/')}/part-{number:06d}"
+def _new_attempt(root: str, number: int) -> str:
+    return f"{root.rstrip('/')}/part-{number:06d}-{uuid.uuid4().hex[:12]}"
 
 
-def publish_table(df: DataFrame, path: str, sort_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` in full, optionally stored sorted by ``sort_by``.
+def publish_table(df: DataFrame, path: str, sort_by: list[str] | None = None,
+                  mode: str = "overwrite") -> None:
+    """Write the table at ``path`` (replacing it by default), optionally sorted by ``sort_by``.
 
     Sorting uses a range shuffle so files hold disjoint, ordered key ranges; it is done only
     here, at write time.
     """
     if sort_by:
         df = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode(mode).parquet(path)
 
 
 def publish_view(df: DataFrame, name: str) -> None:
@@ -105,8 +118,9 @@ class SnapshotTable:
         return committed_parts(self.spark, self.root)
 
     def latest_path(self, upto: int | None = None) -> str | None:
-        versions = [v for v in self.versions() if upto is None or v <= upto]
-        return _part_path(self.root, versions[-1]) if versions else None
+        paths = committed_paths(self.spark, self.root)
+        versions = [v for v in sorted(paths) if upto is None or v <= upto]
+        return paths[versions[-1]] if versions else None
 
     def read(self, upto: int | None = None) -> DataFrame | None:
         """The newest committed version (or the newest at or before ``upto``)."""
@@ -120,8 +134,8 @@ class SnapshotTable:
         if version is None:
             versions = self.versions()
             version = (versions[-1] + 1) if versions else 1
-        path = _part_path(self.root, version)
-        publish_table(df, path, sort_by)
+        path = _new_attempt(self.root, version)
+        publish_table(df, path, sort_by, mode="errorifexists")
         if meta is not None:
             write_text(self.spark, f"{path}/_meta.json", json.dumps(meta))
         return path
@@ -143,19 +157,20 @@ class AppendTable:
         return committed_parts(self.spark, self.root)
 
     def read(self, schema=None, upto: int | None = None) -> DataFrame | None:
-        batches = [b for b in self.batches() if upto is None or b <= upto]
+        found = committed_paths(self.spark, self.root)
+        batches = [b for b in sorted(found) if upto is None or b <= upto]
         if not batches:
             return self.spark.createDataFrame([], schema) if schema is not None else None
-        paths = [_part_path(self.root, b) for b in batches]
+        paths = [found[b] for b in batches]
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(*paths)
 
     def append(self, df: DataFrame, batch: int | None = None) -> int:
-        """Commit ``df`` as a batch. A fixed ``batch`` number replaces that batch's attempt."""
+        """Commit ``df`` as a batch (the next number, or a fixed one for a replayed batch)."""
         if batch is None:
             batches = self.batches()
             batch = (batches[-1] + 1) if batches else 1
-        df.write.mode("overwrite").parquet(_part_path(self.root, batch))
+        df.write.mode("errorifexists").parquet(_new_attempt(self.root, batch))
         return batch
 
 

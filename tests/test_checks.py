@@ -41,6 +41,7 @@ def test_run_data_tests_reports_every_check(spark, small):
 
 
 def test_gate_raises_with_index(spark):
+    # Counting queries made up for the test.
     ok = spark.range(1).selectExpr("0 AS n")
     bad = spark.range(1).selectExpr("3 AS n")
     q.block_on_checks([ok, ok])
@@ -50,6 +51,7 @@ def test_gate_raises_with_index(spark):
 
 
 def test_failure_log_keeps_nulls_and_is_typed_when_empty(spark):
+    # Failing rows made up for the test.
     rows = spark.createDataFrame([(1, None, Decimal("-1.50"))], "k bigint, s string, v decimal(12,2)")
     other = spark.createDataFrame([("x",)], "name string")
     run_at = dt.datetime(2025, 7, 1)

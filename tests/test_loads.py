@@ -83,6 +83,7 @@ def test_backfill_by_month(spark, request, data, tmp_path):
 
 
 def test_insert_only_keeps_first_values(spark):
+    # Offer rows made up for the test.
     first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, cost int")
     second = spark.createDataFrame([("a", 9), ("c", 3)], "k string, cost int")
     added = insert_new_rows(first, second, "k").collect()
@@ -177,7 +178,10 @@ def test_replay_daily_snapshots(spark, small, tmp_path):
 
 
 def test_history_two_batches_and_restart(spark, tmp_path):
-    """a, b, c on Jan 1; then a moved to Jan 5, b with a new status only, c gone, d new."""
+    """a, b, c on Jan 1; then a moved to Jan 5, b with a new status only, c gone, d new.
+
+    The order rows are made up for the test.
+    """
     from pyspark.sql import functions as F
 
     from starloom.operators.snapshot import HistoryTable, scd2_step

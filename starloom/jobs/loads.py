@@ -19,7 +19,7 @@ from starloom.operators.loads import (
     refuse_schema_change, replace_keys,
 )
 from starloom.operators.snapshot import HistoryTable, midnight
-from starloom.operators.storage import AppendTable, SnapshotTable
+from starloom.operators.storage import AppendTable, KeyedTable, SnapshotTable
 from starloom.plans.backfill import LOAD_MONTH, monthly_deltas, target_after
 from starloom.plans.intermediate import order_items_since
 from starloom.plans.revisions import ORDER_VALUE_COLUMNS, revised_orders
@@ -45,39 +45,43 @@ def _run_root(spark: SparkSession, job: str, root: str | None) -> str:
     return f"{warehouse_dir(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def upsert_order_items(spark: SparkSession, table: SnapshotTable, raw_orders: DataFrame,
+def upsert_order_items(spark: SparkSession, table: KeyedTable, raw_orders: DataFrame,
                        raw_lineitem: DataFrame) -> None:
     """One incremental run: re-read from the target's newest order day, replace those keys.
 
-    The cursor of each committed version is kept beside it, so a run reads it without
-    scanning the target; the delta's duplicate check yields the next cursor in the same pass.
+    The run appends only its delta: the cursor is stored with each run, so the target is not
+    read, and the delta's duplicate check yields the next cursor in the same pass.
     """
-    target = table.read()
+    done = table.runs()
     cursor = None
-    if target is not None:
-        stored = table.read_meta().get("cursor")
-        cursor = (dt.date.fromisoformat(stored) if stored
-                  else cursor_value(target, "order_date"))
+    if done:
+        stored = table.run_meta(done).get("cursor")
+        if stored:
+            cursor = dt.date.fromisoformat(stored)
+        else:
+            current = table.read()
+            cursor = cursor_value(current, "order_date") if current is not None else None
     delta = order_items_since(raw_orders, raw_lineitem, cursor)
-    if target is not None:
-        refuse_schema_change(target, delta)
+    if done:
+        previous = table.deltas.read(upto=done) if table.deltas.batches() else table.base.read()
+        refuse_schema_change(previous.drop(KeyedTable.RUN), delta)
     repeats, newest = delta_profile(delta, "order_item_key", "order_date")
     if repeats > 1:
         raise DuplicateKeyError("the delta holds an order_item_key more than once")
     next_cursor = max([d for d in (cursor, newest) if d is not None], default=None)
-    table.write(replace_keys(target, delta, "order_item_key"),
-                meta={"cursor": next_cursor.isoformat() if next_cursor else None})
+    table.append_run(delta, done + 1,
+                     meta={"cursor": next_cursor.isoformat() if next_cursor else None})
 
 
 def load_order_items_incremental(spark: SparkSession, location: str,
                                  root: str | None = None) -> DataFrame:
     """Two runs: rows landed before the first cut, then everything."""
-    table = SnapshotTable(spark, _run_root(spark, "order_items_incremental", root))
+    table = KeyedTable(spark, _run_root(spark, "order_items_incremental", root), "order_item_key")
     orders, lines = read_raw(spark, location, "raw_orders"), read_raw(spark, location, "raw_lineitem")
-    if not table.versions():
+    if table.runs() < 1:
         upsert_order_items(spark, table, loaded_before(orders, FIRST_LOAD_CUT),
                            loaded_before(lines, FIRST_LOAD_CUT))
-    if len(table.versions()) < 2:
+    if table.runs() < 2:
         upsert_order_items(spark, table, orders, lines)
     return table.read()
 

@@ -156,23 +156,88 @@ class AppendTable:
     def batches(self) -> list[int]:
         return committed_parts(self.spark, self.root)
 
-    def read(self, schema=None, upto: int | None = None) -> DataFrame | None:
+    def read(self, schema=None, upto: int | None = None,
+             after: int | None = None) -> DataFrame | None:
         found = committed_paths(self.spark, self.root)
-        batches = [b for b in sorted(found) if upto is None or b <= upto]
+        batches = [b for b in sorted(found)
+                   if (upto is None or b <= upto) and (after is None or b > after)]
         if not batches:
             return self.spark.createDataFrame([], schema) if schema is not None else None
         paths = [found[b] for b in batches]
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(*paths)
 
-    def append(self, df: DataFrame, batch: int | None = None) -> int:
+    def append(self, df: DataFrame, batch: int | None = None, meta: dict | None = None) -> int:
         """Commit ``df`` as a batch (the next number, or a fixed one for a replayed batch)."""
         if batch is None:
             batches = self.batches()
             batch = (batches[-1] + 1) if batches else 1
-        df.write.mode("errorifexists").parquet(_new_attempt(self.root, batch))
+        path = _new_attempt(self.root, batch)
+        df.write.mode("errorifexists").parquet(path)
+        if meta is not None:
+            write_text(self.spark, f"{path}/_meta.json", json.dumps(meta))
         return batch
 
+    def read_meta(self, batch: int) -> dict:
+        """Metadata stored with a committed batch ({} when none)."""
+        path = committed_paths(self.spark, self.root).get(batch)
+        text = read_text(self.spark, f"{path}/_meta.json") if path else None
+        return json.loads(text) if text else {}
+
+
+class KeyedTable:
+    """A keyed table kept as a compacted base plus one appended delta per run.
+
+    Run n appends its delta rows as batch n; the table is the newest row per key, the base
+    (the state after run b) counting as run b. A run therefore writes only its delta, and
+    ``compact`` folds the deltas into a new base when reads should get cheaper.
+    """
+
+    RUN = "_run"
+
+    def __init__(self, spark: SparkSession, root: str, key: str):
+        self.spark, self.key = spark, key
+        self.base = SnapshotTable(spark, f"{root.rstrip('/')}/base")
+        self.deltas = AppendTable(spark, f"{root.rstrip('/')}/deltas")
+
+    def base_run(self) -> int:
+        versions = self.base.versions()
+        return versions[-1] if versions else 0
+
+    def runs(self) -> int:
+        batches = self.deltas.batches()
+        return max([self.base_run()] + batches)
+
+    def read(self) -> DataFrame | None:
+        from pyspark.sql import functions as F
+
+        from starloom.sources.current import latest_per_key
+
+        base_run = self.base_run()
+        parts = []
+        if base_run:
+            parts.append(self.base.read().withColumn(self.RUN, F.lit(base_run)))
+        deltas = self.deltas.read(after=base_run)
+        if deltas is not None:
+            parts.append(deltas)
+        if not parts:
+            return None
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return latest_per_key(rows, [self.key], self.RUN).drop(self.RUN)
+
+    def append_run(self, delta: DataFrame, run: int, meta: dict | None = None) -> None:
+        from pyspark.sql import functions as F
+        self.deltas.append(delta.withColumn(self.RUN, F.lit(run)), batch=run, meta=meta)
+
+    def run_meta(self, run: int) -> dict:
+        return self.deltas.read_meta(run)
+
+    def compact(self) -> None:
+        """Store the current state as the base of the newest run."""
+        runs = self.runs()
+        if runs and runs > self.base_run():
+            self.base.write(self.read(), version=runs)
+
 
 def replace_table(spark: SparkSession, path: str, df: DataFrame,
                   sort_by: list[str] | None = None) -> DataFrame:

@@ -46,10 +46,14 @@ def test_incremental_upsert_two_runs(spark, request, data, tmp_path):
     result = loads.load_order_items_incremental(spark, location, root=root)
     assert result.columns == columns
     assert_rows_equal(result.collect(), list(expected.values()))
-    # A rerun of the second run leaves the same state.
-    from starloom.operators.storage import SnapshotTable
+    # A rerun of the second run leaves the same state, before and after compaction.
+    from starloom.operators.storage import KeyedTable
     from starloom.sources.raw import read_raw
-    table = SnapshotTable(spark, root)
+    table = KeyedTable(spark, root, "order_item_key")
+    loads.upsert_order_items(spark, table, read_raw(spark, location, "raw_orders"),
+                             read_raw(spark, location, "raw_lineitem"))
+    assert_rows_equal(table.read().select(*columns).collect(), list(expected.values()))
+    table.compact()
     loads.upsert_order_items(spark, table, read_raw(spark, location, "raw_orders"),
                              read_raw(spark, location, "raw_lineitem"))
     assert_rows_equal(table.read().select(*columns).collect(), list(expected.values()))

@@ -51,11 +51,13 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame,
                         field_name: str) -> DataFrame:
     """Non-null child values with no parent row: (value, n_records).
 
-    The child is counted per value first, so the anti join sees each value once.
+    Both sides are reduced to distinct values first (combined map-side), so the anti join sees
+    each value once however often it repeats.
     """
     values = (child.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("value"))
               .agg(F.count(F.lit(1)).alias("n_records")))
-    parents = parent.select(F.col(field_name).alias("value")).filter(F.col("value").isNotNull())
+    parents = (parent.select(F.col(field_name).alias("value")).filter(F.col("value").isNotNull())
+               .distinct())
     return values.join(parents, "value", "left_anti")
 
 

@@ -9,7 +9,7 @@ from starloom.sources.raw import RAW_SCHEMAS
 
 
 def read_raw_stream(spark: SparkSession, location: str, name: str,
-                    max_files_per_trigger: int | None = 1) -> DataFrame:
+                    max_files_per_trigger: int | None = 100) -> DataFrame:
     """Stream a raw table's files with its declared schema.
 
     A table is either a folder of Parquet files that grows as files land, or a single

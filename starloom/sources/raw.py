@@ -86,11 +86,13 @@ def read_raw(spark: SparkSession, location: str, name: str, check: bool = True)
     """
     declared = RAW_SCHEMAS[name]
     path = table_path(location, name)
-    if check:
-        problems = schema_differences(spark.read.parquet(path).schema, declared)
-        if problems:
-            raise SchemaMismatchError(f"{name}: " + "; ".join(problems))
-    return spark.read.schema(declared).parquet(path)
+    if not check:
+        return spark.read.schema(declared).parquet(path)
+    df = spark.read.parquet(path)
+    problems = schema_differences(df.schema, declared)
+    if problems:
+        raise SchemaMismatchError(f"{name}: " + "; ".join(problems))
+    return df.select(*declared.fieldNames())
 
 
 def load_raw_sources(spark: SparkSession, location: str, names=RAW_TABLES,

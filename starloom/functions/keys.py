@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text hashed in place of a null value, so that a null part differs from an empty string;
-# it is the placeholder used by the conventional surrogate-key macro.
-NULL_PLACEHOLDER = "_dbt_utils_surrogate_key_null_"
+# Text hashed in place of a null value, so that a null part differs from an empty string.
+NULL_PLACEHOLDER = "_surrogate_key_null_"
 
 
 def _as_column(c) -> Column:

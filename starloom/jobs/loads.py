@@ -22,7 +22,9 @@ from starloom.operators.snapshot import HistoryTable, midnight
 from starloom.operators.storage import AppendTable, KeyedTable, SnapshotTable
 from starloom.plans.backfill import LOAD_MONTH, monthly_deltas, target_after
 from starloom.plans.intermediate import order_items_since
-from starloom.plans.revisions import ORDER_VALUE_COLUMNS, revised_orders
+from starloom.plans.revisions import (
+    ORDER_VALUE_COLUMNS, apply_revisions, latest_revisions, revised_orders,
+)
 from starloom.sources.current import current_orders, loaded_before
 from starloom.sources.raw import read_raw
 
@@ -167,10 +169,18 @@ def snapshot_orders_history(spark: SparkSession, location: str,
 
 def replay_order_snapshots(spark: SparkSession, location: str,
                            root: str | None = None) -> DataFrame:
-    """One snapshot run per day over the change feed, resuming after the last stored run."""
-    history = HistoryTable(spark, _run_root(spark, "orders_snapshot_replay", root))
-    raw_orders = read_raw(spark, location, "raw_orders")
+    """One snapshot run per day over the change feed, resuming after the last stored run.
+
+    The current orders are reduced once and stored in the run folder; every run reads that
+    table and applies the revisions changed before its day.
+    """
+    folder = _run_root(spark, "orders_snapshot_replay", root)
+    history = HistoryTable(spark, folder)
     revisions = read_raw(spark, location, "order_revisions")
+    start = SnapshotTable(spark, f"{folder}/current_orders")
+    if not start.versions():
+        start.write(current_orders(read_raw(spark, location, "raw_orders")))
+    orders = start.read()
     runs = [(REPLAY_FIRST_RUN, None)]
     day = REPLAY_FIRST_RUN.date() + dt.timedelta(days=1)
     while day <= REPLAY_LAST_DAY:
@@ -180,7 +190,7 @@ def replay_order_snapshots(spark: SparkSession, location: str,
     for index, (run_at, before) in enumerate(runs, start=1):
         if index <= history.runs():
             continue
-        extract = (current_orders(raw_orders) if before is None
-                   else revised_orders(raw_orders, revisions, before))
+        extract = (orders if before is None
+                   else apply_revisions(orders, latest_revisions(revisions, before)))
         snapshot_run(history, extract, run_at)
     return history.read()

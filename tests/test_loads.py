@@ -170,13 +170,15 @@ def test_snapshot_two_runs(spark, request, data, tmp_path):
     assert result.select("scd_id").distinct().count() == result.count()
 
 
-def test_replay_daily_snapshots(spark, small, tmp_path):
+@pytest.mark.parametrize("data", ["small", "odd"])
+def test_replay_daily_snapshots(spark, request, data, tmp_path):
+    location = request.getfixturevalue(data)
     history = [{**r, "valid_from": r["updated_at"], "valid_to": None}
-               for r in extract_at(small).values()]
+               for r in extract_at(location).values()]
     for day in range(2, 10):
         run_at = dt.datetime(2025, 7, day)
-        history = scd2(history, extract_at(small, run_at.isoformat(sep=" ")), run_at)
-    result = loads.replay_order_snapshots(spark, small, root=str(tmp_path / "r"))
+        history = scd2(history, extract_at(location, run_at.isoformat(sep=" ")), run_at)
+    result = loads.replay_order_snapshots(spark, location, root=str(tmp_path / "r"))
     keys = ORDER_COLUMNS + ["updated_at", "valid_from", "valid_to"]
     assert_rows_equal(result.select(*keys).collect(), history_rows(history))
 

@@ -47,6 +47,8 @@ SOURCE_RELATIONSHIPS = [
 FRESHNESS_DAYS = {"orders": (180, 60), "lineitem": (180, 60), "customer": (180, None)}
 DEFAULT_FRESHNESS_DAYS = (180, 360)
 FRESHNESS_AS_OF = dt.datetime(2026, 1, 1)
+# Region names a customer's region may take (a warning otherwise).
+CUSTOMER_REGIONS = ["AFRICA", "MIDDLE EAST", "ASIA", "EUROPE", "AMERICA"]
 # Upper bound on a supplier's distinct orders.
 SUPPLIER_ORDER_CAP = 650
 # Return rate above which the newest month alerts.
@@ -177,7 +179,10 @@ def declared_checks(spark: SparkSession, location: str,
                   ("stg_orders", "order_key"), ("stg_line_items", "order_item_key"),
                   ("part_suppliers_v2", "part_supplier_key"), ("customer_flags", "customer_key"),
                   ("dim_customers", "customer_key"), ("dim_suppliers", "supplier_key"),
-                  ("fct_orders", "order_key"), ("fct_order_items", "order_item_key")]
+                  ("fct_orders", "order_key"), ("fct_order_items", "order_item_key"),
+                  ("agg_customer_orders", "customer_key"), ("agg_supplier_orders", "supplier_key"),
+                  ("agg_monthly_gross_revenue", "order_month"),
+                  ("agg_returned_orders_by_month", "order_month")]
     for model, key in model_keys:
         checks.append(q.Check(f"unique_{model}_{key}", model,
                               lambda model=model, key=key: q.check_unique(getattr(m, model), key),
@@ -206,7 +211,12 @@ def declared_checks(spark: SparkSession, location: str,
         q.Check("relationships_fct_orders_customer_key", "fct_orders",
                 lambda: q.check_relationships(m.fct_orders, "customer_key", m.dim_customers,
                                               "customer_key"),
-                severity="warn", column="customer_key", counted="n_records"),
+                column="customer_key", counted="n_records"),
+        q.Check("not_null_fct_order_items_nation_key", "fct_order_items",
+                lambda: q.check_not_null(m.fct_order_items, "nation_key"), column="nation_key"),
+        q.Check("accepted_values_dim_customers_region", "dim_customers",
+                lambda: q.check_accepted_values(m.dim_customers, "region", CUSTOMER_REGIONS),
+                severity="warn", column="region", counted="n_records"),
         q.Check("accepted_range_fct_agg_supplier_orders_total_orders", "agg_supplier_orders",
                 lambda: supplier_order_cap_failures(m), column="total_orders", store=True),
         q.Check("accepted_range_fct_agg_customer_orders_total_orders", "agg_customer_orders",
@@ -216,10 +226,10 @@ def declared_checks(spark: SparkSession, location: str,
                 "agg_monthly_gross_revenue",
                 lambda: q.check_between(m.agg_monthly_gross_revenue, "gross_revenue", 0),
                 column="gross_revenue"),
-        q.Check("accepted_range_fct_agg_returned_orders_by_month_return_rate",
+        q.Check("accepted_range_fct_agg_returned_orders_by_month_returned_orders",
                 "agg_returned_orders_by_month",
-                lambda: q.check_between(m.agg_returned_orders_by_month, "return_rate", 0, 1),
-                column="return_rate"),
+                lambda: q.check_between(m.agg_returned_orders_by_month, "returned_orders", 0),
+                column="returned_orders"),
         q.Check("equal_net_sales_fct_order_items_fct_orders", "fct_order_items",
                 lambda: reconciliation_failures(m), column="net_item_sales_amount"),
         q.Check("agg_returned_orders_by_month_threshold", "agg_returned_orders_by_month",

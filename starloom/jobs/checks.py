@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.times import ntz
 from starloom.jobs.context import StarModels, warehouse_dir
 from starloom.jobs.oracle import star_sql
 from starloom.operators import quality as q
@@ -138,7 +139,7 @@ def check_source_freshness(spark: SparkSession, location: str,
         if "loaded_at" in RAW_SCHEMAS[table].fieldNames():
             newest = raw.agg(F.max("loaded_at").alias("max_loaded_at"))
         else:
-            newest = spark.range(1).select(F.lit(as_of).cast("timestamp_ntz")
+            newest = spark.range(1).select(ntz(as_of)
                                            .alias("max_loaded_at"))
         frames.append(newest.select(F.lit(source).alias("source_name"), "max_loaded_at",
                                     q.freshness_status(F.col("max_loaded_at"), as_of, warn, error)

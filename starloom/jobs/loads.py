@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.times import ntz
 from starloom.jobs.context import StarModels, warehouse_dir
 from starloom.operators.loads import (
     DuplicateKeyError, SchemaChangeError, cursor_value, delta_profile, insert_new_rows,
@@ -185,7 +186,7 @@ def replay_order_snapshots(spark: SparkSession, location: str,
     day = REPLAY_FIRST_RUN.date() + dt.timedelta(days=1)
     while day <= REPLAY_LAST_DAY:
         run_at = dt.datetime.combine(day, dt.time())
-        runs.append((run_at, F.lit(run_at).cast("timestamp_ntz")))
+        runs.append((run_at, ntz(run_at)))
         day += dt.timedelta(days=1)
     for index, (run_at, before) in enumerate(runs, start=1):
         if index <= history.runs():

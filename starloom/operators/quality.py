@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions import row_to_json, surrogate_key
+from starloom.functions.times import ntz
 
 
 def _col(c) -> Column:
@@ -103,7 +104,7 @@ def check_latest_above(monthly: DataFrame, period: str, value: str,
 def freshness_status(max_loaded_at: Column, as_of: dt.datetime, warn_after_days: int | None,
                      error_after_days: int | None) -> Column:
     """'error', 'warn' or 'pass' from the age of the newest row; error is tested first."""
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = ntz(as_of)
     status = None
     for name, days in (("error", error_after_days), ("warn", warn_after_days)):
         if days is None:
@@ -197,7 +198,7 @@ def centralize_failures(spark: SparkSession, stored: dict[str, DataFrame],
 
     The model name column holds the test's name. With no tests the table is empty but typed.
     """
-    ts = F.lit(run_at).cast("timestamp_ntz")
+    ts = ntz(run_at)
     frames = [df.select(F.lit(name).alias("test_name"), F.lit(name).alias("model_name"),
                         row_to_json().alias("test_failures_json"), ts.alias("_timestamp"))
               for name, df in stored.items()]

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import surrogate_key
+from starloom.functions.times import ntz
 
 META = ["scd_id", "updated_at", "valid_from", "valid_to"]
 
@@ -41,7 +42,7 @@ def scd2_step(current: DataFrame | None, closed: DataFrame | None, source: DataF
     columns = values + META
     if current is None:
         return _versioned(extract, key, F.col("updated_at")).select(*columns), None
-    run_ts = F.lit(run_at).cast("timestamp_ntz")
+    run_ts = ntz(run_at)
 
     o = current.select(*[F.col(c).alias(f"o_{c}") for c in columns])
     s = extract.select(*[F.col(c).alias(f"s_{c}") for c in values + ["updated_at"]])

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.times import ntz
 from starloom.plans.intermediate import customer_flags_from_value, customer_tiers_from_value
 
 ACCOUNT_FIELDS = ["gross_item_sales_amount", "item_discount_amount", "item_tax_amount",
@@ -119,7 +120,7 @@ def time_spine_hourly(spark: SparkSession, as_of: dt.date, years_back: int = 5,
     """One ``date_hour`` per hour from ``years_back`` years before ``as_of`` up to, not
     including, ``days_ahead`` days after it."""
     start, hours = _spine_bounds(as_of, years_back, days_ahead)
-    base = F.lit(start).cast("timestamp_ntz")
+    base = ntz(start)
     return spark.range(hours).select(
         (base + F.make_dt_interval(hours=F.col("id").cast("int"))).alias("date_hour"))
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.times import ntz
+
 
 def latest_per_key(df: DataFrame, keys: list[str], order_by: list[str] | str) -> DataFrame:
     """One row per key: the row with the greatest ``order_by`` value(s).
@@ -41,5 +43,5 @@ def current_lines(raw_lineitem: DataFrame) -> DataFrame:
 
 def loaded_before(df: DataFrame, cut: str | Column) -> DataFrame:
     """Rows that had landed before ``cut`` (a timestamp literal or column)."""
-    bound = F.lit(cut).cast("timestamp_ntz") if isinstance(cut, str) else cut
+    bound = cut if isinstance(cut, Column) else ntz(cut)
     return df.filter(F.col("loaded_at") < bound)

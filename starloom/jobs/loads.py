@@ -17,7 +17,7 @@ from starloom.functions.times import ntz
 from starloom.jobs.context import StarModels, warehouse_dir
 from starloom.operators.loads import (
     DuplicateKeyError, SchemaChangeError, cursor_value, delta_profile, insert_new_rows,
-    refuse_schema_change, replace_keys,
+    refuse_schema_change,
 )
 from starloom.operators.snapshot import HistoryTable, midnight
 from starloom.operators.storage import AppendTable, KeyedTable, SnapshotTable

@@ -24,7 +24,7 @@ from starloom.operators.storage import AppendTable, KeyedTable, SnapshotTable
 from starloom.plans.backfill import LOAD_MONTH, monthly_deltas, target_after
 from starloom.plans.intermediate import order_items_since
 from starloom.plans.revisions import (
-    ORDER_VALUE_COLUMNS, apply_revisions, latest_revisions, revised_orders,
+    ORDER_VALUE_COLUMNS, apply_revisions, latest_revisions,
 )
 from starloom.sources.current import current_orders, loaded_before
 from starloom.sources.raw import read_raw
@@ -33,6 +33,8 @@ log = logging.getLogger(__name__)
 
 # Landing time before which the first incremental run sees the raw rows.
 FIRST_LOAD_CUT = "2025-01-01 00:00:00"
+# Runs of the keyed incremental table between compactions of its deltas into the base.
+COMPACT_EVERY = 10
 # First month of the monthly backfill.
 BACKFILL_START = dt.date(2020, 1, 1)
 # Run times of the two-run snapshot, and first and last day of the daily replay.
@@ -74,6 +76,8 @@ def upsert_order_items(spark: SparkSession, table: KeyedTable, raw_orders: DataF
     next_cursor = max([d for d in (cursor, newest) if d is not None], default=None)
     table.append_run(delta, done + 1,
                      meta={"cursor": next_cursor.isoformat() if next_cursor else None})
+    if done + 1 - table.base_run() >= COMPACT_EVERY:
+        table.compact()
 
 
 def load_order_items_incremental(spark: SparkSession, location: str,
@@ -158,10 +162,14 @@ def snapshot_run(history: HistoryTable, extract: DataFrame, run_at: dt.datetime)
 def snapshot_orders_history(spark: SparkSession, location: str,
                             root: str | None = None) -> DataFrame:
     """Two snapshot runs: current orders, then current orders with the change feed applied."""
-    history = HistoryTable(spark, _run_root(spark, "orders_snapshot", root))
-    raw_orders = read_raw(spark, location, "raw_orders")
+    folder = _run_root(spark, "orders_snapshot", root)
+    history = HistoryTable(spark, folder)
     revisions = read_raw(spark, location, "order_revisions")
-    extracts = [current_orders(raw_orders), revised_orders(raw_orders, revisions)]
+    start = SnapshotTable(spark, f"{folder}/current_orders")
+    if not start.versions():
+        start.write(current_orders(read_raw(spark, location, "raw_orders")))
+    orders = start.read()
+    extracts = [orders, apply_revisions(orders, latest_revisions(revisions))]
     for index, (extract, run_at) in enumerate(zip(extracts, SNAPSHOT_RUNS), start=1):
         if index > history.runs():
             snapshot_run(history, extract, run_at)

@@ -213,3 +213,19 @@ def test_history_two_batches_and_restart(spark, tmp_path):
     history.merge(second, "k", when, dt.datetime(2025, 1, 9))
     assert {(r.k, r.valid_from.day, r.valid_to.day if r.valid_to else None, r.status)
             for r in history.read().collect()} == rows
+
+
+def test_keyed_table_compaction_keeps_the_state(spark, tmp_path):
+    """Deltas folded into a base give the same table; rows made up for the test."""
+    from starloom.operators.storage import KeyedTable
+
+    table = KeyedTable(spark, str(tmp_path / "k"), "k")
+    schema = "k string, v int"
+    table.append_run(spark.createDataFrame([("a", 1), ("b", 1)], schema), 1)
+    table.append_run(spark.createDataFrame([("a", 2), ("c", 2)], schema), 2)
+    before = sorted(map(tuple, table.read().collect()))
+    table.compact()
+    table.append_run(spark.createDataFrame([("c", 3)], schema), 3)
+    assert before == [("a", 2), ("b", 1), ("c", 2)]
+    assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 1), ("c", 3)]
+    assert table.base_run() == 2 and table.runs() == 3

@@ -89,3 +89,19 @@ def test_reconciliation_flags_exactly_orders_that_lost_lines(spark, request, dat
             .select("order_key").distinct().collect()}
     assert mismatched <= {r.order_key for r in dropped.select("order_key").distinct().collect()}
     assert lost <= mismatched
+
+
+def test_raw_reader_refuses_mismatching_files(spark, small, tmp_path):
+    """A landed file with a changed type or a missing column is refused (files made up here)."""
+    from pyspark.sql import functions as F
+
+    from starloom.sources.raw import SchemaMismatchError, read_raw
+    region = read_raw(spark, small, "raw_region")
+    folder = tmp_path / "landing"
+    region.withColumn("r_regionkey", F.col("r_regionkey").cast("int")) \
+        .write.parquet(str(folder / "raw_region.parquet"))
+    with pytest.raises(SchemaMismatchError, match="r_regionkey"):
+        read_raw(spark, str(folder), "raw_region")
+    region.drop("r_comment").write.parquet(str(folder / "raw_nation.parquet"))
+    with pytest.raises(SchemaMismatchError):
+        read_raw(spark, str(folder), "raw_nation")

@@ -21,6 +21,23 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, cores: int, shuffle_partition_bytes: int = 512 << 20,
+                scan_partition_bytes: int = 256 << 20) -> dict:
+    """Partition settings for an expected input size, so shuffle partitions fit in memory.
+
+    Adaptive execution only merges small shuffle partitions, it never splits large ones, so
+    the starting number must come from the data size: about one partition per
+    ``shuffle_partition_bytes`` of input, and at least two per core.
+    """
+    partitions = max(2 * cores, -(-input_bytes // shuffle_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(shuffle_partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(scan_partition_bytes),
+    }
+
+
 def build_session(app_name: str = "starloom", master: str | None = None,
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or get a session with the settings the jobs rely on."""

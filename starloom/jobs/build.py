@@ -10,8 +10,6 @@ published; their results are kept in the ``test_results`` table.
 from __future__ import annotations
 
 import logging
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,7 @@ from starloom.jobs.checks import declared_checks
 from starloom.jobs.context import StarModels, warehouse_dir
 from starloom.jobs.oracle import star_sql
 from starloom.jobs.models import publish_model
-from starloom.operators.quality import run_checks
+from starloom.operators.quality import run_checks, union_all
 from starloom.operators.storage import publish_view, replace_table
 
 log = logging.getLogger(__name__)
@@ -79,7 +77,7 @@ def build_star_schema(spark: SparkSession, location: str, run_tests: bool = True
         replace_table(spark, f"{warehouse_dir(spark)}/test_results", spark.createDataFrame(results))
     rows = [df.select(F.lit(name).alias("model_name"), F.count(F.lit(1)).alias("row_count"))
             for name, df in counts]
-    return reduce(DataFrame.unionByName, rows)
+    return union_all(rows)
 
 
 _COUNTED = [("stg_regions", "stg_regions"), ("stg_nations", "stg_nations"),

@@ -151,10 +151,7 @@ def declared_checks(spark: SparkSession, location: str,
                     models: StarModels | None = None) -> list[q.Check]:
     """Every declared data test of the sources and models (of ``models`` when given)."""
     m = models or StarModels(spark, location)
-
-    def raw(t):
-        return read_raw(spark, location, t)
-
+    raw = m.raw
     checks = []
     for t, c in UNIQUE_SOURCE_KEYS:
         checks.append(q.Check(f"source_unique_{t}_{c}", t,

@@ -138,6 +138,18 @@ RESULT_SCHEMA = T.StructType([
 ])
 
 
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Stack frames with the same columns, pairing them up level by level.
+
+    Each union is analysed as it is built, so a balanced tree keeps the analysis of many
+    branches close to linear where a left-deep chain would grow quadratically.
+    """
+    while len(frames) > 1:
+        frames = [frames[i].unionByName(frames[i + 1]) if i + 1 < len(frames) else frames[i]
+                  for i in range(0, len(frames), 2)]
+    return frames[0]
+
+
 def run_checks(spark: SparkSession, checks: list[Check]) -> DataFrame:
     """One row per check: its failure count and status (pass, or its severity).
 
@@ -156,7 +168,7 @@ def run_checks(spark: SparkSession, checks: list[Check]) -> DataFrame:
             .otherwise(F.lit("warn" if check.severity == "warn" else "fail")).alias("status")))
     if not frames:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    return reduce(DataFrame.unionByName, frames)
+    return union_all(frames)
 
 
 class GateError(RuntimeError):

@@ -78,21 +78,41 @@ def schema_differences(actual: T.StructType, declared: T.StructType) -> list[str
     return problems
 
 
+# Files whose schema was already checked in this process: (path, size, newest change).
+_CHECKED: set[tuple[str, int, int]] = set()
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple[str, int, int]:
+    """Path, total size and newest modification time of a file or folder (no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(jpath, True)
+    size, newest = 0, 0
+    while files.hasNext():
+        status = files.next()
+        size += status.getLen()
+        newest = max(newest, status.getModificationTime())
+    return path, size, newest
+
+
 def read_raw(spark: SparkSession, location: str, name: str, check: bool = True) -> DataFrame:
     """Read one raw table with its declared schema.
 
     With ``check`` the file footer is compared with the declaration first, and a file whose
-    columns or types differ is refused rather than silently cast or filled with nulls.
+    columns or types differ is refused rather than silently cast or filled with nulls. A file
+    is checked once per process while its size and modification time stay the same.
     """
     declared = RAW_SCHEMAS[name]
     path = table_path(location, name)
-    if not check:
-        return spark.read.schema(declared).parquet(path)
-    df = spark.read.parquet(path)
-    problems = schema_differences(df.schema, declared)
-    if problems:
-        raise SchemaMismatchError(f"{name}: " + "; ".join(problems))
-    return df.select(*declared.fieldNames())
+    if check:
+        fingerprint = _fingerprint(spark, path)
+        if fingerprint not in _CHECKED:
+            problems = schema_differences(spark.read.parquet(path).schema, declared)
+            if problems:
+                raise SchemaMismatchError(f"{name}: " + "; ".join(problems))
+            _CHECKED.add(fingerprint)
+    return spark.read.schema(declared).parquet(path)
 
 
 def load_raw_sources(spark: SparkSession, location: str, names=RAW_TABLES,

@@ -1,0 +1,40 @@
+"""Encode texts by the parts between spaces, so that each distinct part is encoded once.
+
+The byte-level tokenizers' split pattern starts a new match at every space that a
+non-white-space character follows. A text in which every space is such a space can therefore be
+cut there, and its ids are those of its parts, one after the other.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+from typing import Any
+
+SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+                 r"|\s+(?!\S)|\s+")
+
+_wide_space = re.compile(r" [\s\x85]")
+
+
+class PartCache:
+    """What ``work`` made of each distinct part; emptied when it holds ``limit`` parts."""
+
+    def __init__(self, work: Callable[[list[str]], list[Any]], limit: int = 300_000):
+        self.work, self.limit, self.known = work, limit, {}
+
+    def parts(self, texts: list[str]) -> list[list[Any]]:
+        """For each text, the results of its parts in order."""
+        cut = [[t] if _wide_space.search(t) else _parts(t) for t in texts]
+        new = list({p for parts in cut for p in parts if p not in self.known})
+        if len(self.known) + len(new) > self.limit:
+            self.known = {}
+            new = list({p for parts in cut for p in parts})
+        self.known.update(zip(new, self.work(new)))
+        known = self.known
+        return [[known[p] for p in parts] for parts in cut]
+
+
+def _parts(text: str) -> list[str]:
+    """The text cut before every space."""
+    return text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]

@@ -100,6 +100,8 @@ def exact_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def digest(texts: pd.Series) -> pd.Series:
         return pd.Series([hashlib.sha256(normalised(t)).digest() for t in texts], dtype=object)
 
+    # Nondeterministic only in name: else the join's null filter would run it a second time.
+    digest = digest.asNondeterministic()
     record = f"digest binary, content binary, n bigint, chars bigint, doc_id {id_type}"
 
     def records_to_arrow(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -83,7 +84,8 @@ FROM ids i JOIN vocabulary v USING (id) GROUP BY i.row
 class Codec:
     """Encodes and decodes with one vocabulary; made once per task."""
 
-    def __init__(self, ranks: dict[bytes, int], memory: str = "400MB", long_word: int = 64):
+    def __init__(self, ranks: dict[bytes, int], memory: str = "300MB", long_word: int = 64,
+                 word_limit: int = 300_000):
         import duckdb
         import regex
 
@@ -98,6 +100,8 @@ class Codec:
         self._table("merges", left_id=left, right_id=right, merged=merged,
                     stepwise=[m in stepwise for m in merged])
         self._table("vocabulary", id=list(ranks.values()), hex=[t.hex() for t in ranks])
+        self.words: dict[bytes, tuple[bytes, bytes]] = {}
+        self.word_limit = word_limit
         self.parts = PartCache(self._encode_parts)
 
     def _table(self, name: str, **columns) -> None:
@@ -106,49 +110,69 @@ class Codec:
         self.con.execute(f"CREATE OR REPLACE TEMP TABLE {name} AS SELECT * FROM arriving")
         self.con.unregister("arriving")
 
-    def _encode_words(self, words: list[bytes]) -> dict[bytes, list[int]]:
-        """The ids of each distinct match, in batches of bounded size."""
-        out = {w: [self.ranks[w]] for w in words if w in self.ranks}
+    def _encode_words(self, words: list[bytes]) -> None:
+        """Add distinct matches to ``self.words`` with their ids and the bytes these decode to."""
+        whole = [w for w in words if w in self.ranks]
+        self._keep(whole, np.array([self.ranks[w] for w in whole]), np.arange(len(whole) + 1))
         rest = [w for w in words if w not in self.ranks]
         for query, some in ((CONTRACT, [w for w in rest if len(w) <= self.long_word]),
                             (CONTRACT_LONG, [w for w in rest if len(w) > self.long_word])):
-            for at in range(0, len(some), 20_000):
-                batch = some[at:at + 20_000]
-                lengths = np.array([len(w) for w in batch])
-                ends = np.cumsum(lengths)
-                self._table("start", word=np.repeat(np.arange(len(batch)), lengths),
-                            pos=np.arange(ends[-1]) - np.repeat(ends - lengths, lengths),
+            for at in range(0, len(some), 40_000):
+                batch = some[at:at + 40_000]
+                word, pos = _positions(np.array([0, *np.cumsum([len(w) for w in batch])]))
+                self._table("start", word=word, pos=pos,
                             id=self.byte_ids[np.frombuffer(b"".join(batch), "uint8")])
-                out.update((batch[k], ids) for k, ids in self.con.execute(query).fetchall())
-        return out
+                found = self.con.sql(query).to_arrow_table().combine_chunks()
+                ids = found["ids"].chunk(0)
+                self._keep([batch[k] for k in found["word"].to_pylist()],
+                           ids.values.to_numpy(), ids.offsets.to_numpy())
+
+    def _keep(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+        raw, packed, cuts = self._decode(ids, ends), ids.astype("<i4").tobytes(), (ends * 4).tolist()
+        self.words.update(zip(words, zip([packed[a:b] for a, b in zip(cuts, cuts[1:])], raw)))
 
-    def _encode_parts(self, parts: list[str]) -> list[tuple[list[int], bytes]]:
+    def _encode_parts(self, parts: list[str]) -> list[tuple[bytes, bytes]]:
         """The ids of each part, and the bytes that these ids decode to."""
         split = [[w.encode("utf-8", "surrogatepass") for w in self.split(p)] for p in parts]
-        ids = self._encode_words(list({w for words in split for w in words}))
-        rows = [[i for w in words for i in ids[w]] for words in split]
-        return list(zip(rows, self.decode(rows)))
+        needed = set(chain.from_iterable(split))
+        if len(self.words) > self.word_limit:
+            self.words = {}
+        self._encode_words([w for w in needed if w not in self.words])
+        return [_joined([self.words[w] for w in words]) for words in split]
 
-    def round_trip(self, texts: list[str]) -> list[tuple[list[int], bytes]]:
+    def round_trip(self, texts: list[str]) -> list[tuple[np.ndarray, bytes]]:
         """For each text, its ids and the bytes they decode to."""
-        return [([i for ids, _ in parts for i in ids], b"".join(raw for _, raw in parts))
-                for parts in self.parts.parts(texts)]
-
-    def decode(self, rows: list[list[int]]) -> list[bytes]:
-        """The bytes of each list of ids; unknown ids stand for nothing."""
-        if not any(rows):
-            return [b""] * len(rows)
-        lengths = np.array([len(r) for r in rows])
-        ends = np.cumsum(lengths)
-        self._table("ids", row=np.repeat(np.arange(len(rows)), lengths),
-                    pos=np.arange(ends[-1]) - np.repeat(ends - lengths, lengths),
-                    id=np.array([i for r in rows for i in r], "int64"))
-        out = [b""] * len(rows)
-        for row, text in self.con.execute(DECODE).fetchall():
-            out[row] = bytes.fromhex(text)
+        coded = map(_joined, self.parts.parts(texts))
+        return [(np.frombuffer(ids, "<i4"), raw) for ids, raw in coded]
+
+    def decode(self, rows: list[np.ndarray]) -> list[bytes]:
+        """The bytes of each array of ids; unknown ids stand for nothing."""
+        return self._decode(np.concatenate([np.zeros(0, "int64"), *rows]),
+                            np.array([0, *np.cumsum([len(r) for r in rows], dtype="int64")]))
+
+    def _decode(self, ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        out = [b""] * (len(ends) - 1)
+        if len(ids):
+            row, pos = _positions(ends)
+            self._table("ids", row=row, pos=pos, id=ids)
+            found = self.con.sql(DECODE).to_arrow_table()
+            for k, text in zip(found["row"].to_pylist(), found["hex"].to_pylist()):
+                out[k] = bytes.fromhex(text)
         return out
 
 
+def _positions(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Group number and place in the group of each element, from the groups' boundaries."""
+    lengths = np.diff(ends)
+    return np.repeat(np.arange(len(lengths)), lengths), np.arange(ends[-1]) - np.repeat(ends[:-1], lengths)
+
+
+def _joined(coded: list[tuple[bytes, bytes]]) -> tuple[bytes, bytes]:
+    if len(coded) == 1:
+        return coded[0]
+    return b"".join([ids for ids, _ in coded]), b"".join([raw for _, raw in coded])
+
+
 def encode_and_decode(docs: DataFrame, ranks_path: str, text: str = "text",
                       output: str = "tokens") -> DataFrame:
     """Add a struct of ``ids`` (array of int) and ``decoded`` (binary) made from each whole text.
@@ -159,9 +183,9 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, text: str = "text",
         codec = Codec(read_ranks(ranks_path))
         for batch in texts:
             rows = []
-            for at in range(0, len(batch), 500):
-                rows += codec.round_trip([t or "" for t in batch[at:at + 500]])
-            yield pd.DataFrame({"ids": [np.array(ids, "int32") for ids, _ in rows],
+            for at in range(0, len(batch), 2000):
+                rows += codec.round_trip([t or "" for t in batch[at:at + 2000]])
+            yield pd.DataFrame({"ids": [ids for ids, _ in rows],
                                 "decoded": [raw for _, raw in rows]})
 
     coded = F.pandas_udf(code, "ids array<int>, decoded binary").asNondeterministic()
@@ -173,7 +197,7 @@ def decode(rows: DataFrame, ranks_path: str, ids: str = "ids", output: str = "de
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = Codec(read_ranks(ranks_path))
         for batch in batches:
-            yield pd.Series(codec.decode([[] if r is None else list(r) for r in batch]), dtype=object)
+            yield pd.Series(codec.decode([() if r is None else r for r in batch]), dtype=object)
 
     return rows.withColumn(output, F.pandas_udf(run, "binary")(F.col(ids)))
 

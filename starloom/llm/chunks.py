@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import chain
 from typing import Any
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -26,13 +27,13 @@ class PartCache:
     def parts(self, texts: list[str]) -> list[list[Any]]:
         """For each text, the results of its parts in order."""
         cut = [[t] if _wide_space.search(t) else _parts(t) for t in texts]
-        new = list({p for parts in cut for p in parts if p not in self.known})
+        wanted = set(chain.from_iterable(cut))
+        new = [p for p in wanted if p not in self.known]
         if len(self.known) + len(new) > self.limit:
-            self.known = {}
-            new = list({p for parts in cut for p in parts})
+            self.known, new = {}, list(wanted)
         self.known.update(zip(new, self.work(new)))
         known = self.known
-        return [[known[p] for p in parts] for parts in cut]
+        return [list(map(known.__getitem__, parts)) for parts in cut]
 
 
 def _parts(text: str) -> list[str]:

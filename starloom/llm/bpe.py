@@ -84,8 +84,8 @@ FROM ids i JOIN vocabulary v USING (id) GROUP BY i.row
 class Codec:
     """Encodes and decodes with one vocabulary; made once per task."""
 
-    def __init__(self, ranks: dict[bytes, int], memory: str = "300MB", long_word: int = 64,
-                 word_limit: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], memory: str = "200MB", long_word: int = 64,
+                 word_limit: int = 150_000):
         import duckdb
         import regex
 
@@ -102,7 +102,7 @@ class Codec:
         self._table("vocabulary", id=list(ranks.values()), hex=[t.hex() for t in ranks])
         self.words: dict[bytes, tuple[bytes, bytes]] = {}
         self.word_limit = word_limit
-        self.parts = PartCache(self._encode_parts)
+        self.parts = PartCache(self._encode_parts, word_limit)
 
     def _table(self, name: str, **columns) -> None:
         arriving = pa.table({k: pa.array(v) for k, v in columns.items()})
@@ -117,8 +117,8 @@ class Codec:
         rest = [w for w in words if w not in self.ranks]
         for query, some in ((CONTRACT, [w for w in rest if len(w) <= self.long_word]),
                             (CONTRACT_LONG, [w for w in rest if len(w) > self.long_word])):
-            for at in range(0, len(some), 40_000):
-                batch = some[at:at + 40_000]
+            for at in range(0, len(some), 20_000):
+                batch = some[at:at + 20_000]
                 word, pos = _positions(np.array([0, *np.cumsum([len(w) for w in batch])]))
                 self._table("start", word=word, pos=pos,
                             id=self.byte_ids[np.frombuffer(b"".join(batch), "uint8")])
@@ -183,8 +183,8 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, text: str = "text",
         codec = Codec(read_ranks(ranks_path))
         for batch in texts:
             rows = []
-            for at in range(0, len(batch), 2000):
-                rows += codec.round_trip([t or "" for t in batch[at:at + 2000]])
+            for at in range(0, len(batch), 800):
+                rows += codec.round_trip([t or "" for t in batch[at:at + 800]])
             yield pd.DataFrame({"ids": [ids for ids, _ in rows],
                                 "decoded": [raw for _, raw in rows]})
 

@@ -29,14 +29,14 @@ STAGING_VIEWS = ["stg_regions", "stg_nations", "stg_customers", "stg_suppliers",
 STORED_MODELS = [
     ("int_customer_flags", "customer_flags", None, None),
     ("int_customer_tier", "customer_tiers", None, None),
-    ("int_order_items", "order_items", ["order_date"], None),
+    ("int_order_items", "order_items", ["order_date", "order_item_key"], None),
     ("int_part_suppliers_v1", "part_suppliers_v1", None, "int_part_suppliers_v1"),
     ("int_part_suppliers_v2", "part_suppliers_v2", None, "int_part_suppliers_v2"),
     ("dim_customers", "dim_customers", ["customer_key"], "dim_customers"),
     ("dim_suppliers", "dim_suppliers", ["supplier_key"], "dim_suppliers"),
     ("dim_parts", "dim_parts", ["part_key"], None),
-    ("fct_order_items", "fct_order_items", ["order_date"], "fct_order_items"),
-    ("fct_orders", "fct_orders", ["order_date"], "fct_orders"),
+    ("fct_order_items", "fct_order_items", ["order_date", "order_item_key"], "fct_order_items"),
+    ("fct_orders", "fct_orders", ["order_date", "order_key"], "fct_orders"),
     ("time_spine_hourly", "time_spine_hourly", ["date_hour"], None),
     ("time_spine_daily", "time_spine_daily", ["date_day"], None),
     ("fct_agg_customer_orders", "agg_customer_orders", None, None),

@@ -14,7 +14,7 @@ from starloom.jobs.oracle import star_sql
 from starloom.operators import quality as q
 from starloom.operators.contracts import CONTRACTS, contract_violations
 from starloom.operators.storage import AppendTable, path_exists, replace_table
-from starloom.sources.raw import RAW_SCHEMAS, SOURCE_TABLES, read_raw, table_path
+from starloom.sources.raw import RAW_SCHEMAS, check_every_file, SOURCE_TABLES, read_raw, table_path
 
 # Declared source keys tested for uniqueness: (table, column).
 UNIQUE_SOURCE_KEYS = [("raw_region", "r_regionkey"), ("raw_nation", "n_nationkey"),
@@ -29,6 +29,12 @@ NOT_NULL_SOURCE_COLUMNS = {
     "raw_part": ["p_partkey"],
     "raw_partsupp": ["ps_partkey", "ps_suppkey"],
 }
+# Keys of the lookup tables, tested for nulls in the full run only.
+NOT_NULL_LOOKUP_KEYS = {"raw_region": ["r_regionkey"], "raw_nation": ["n_nationkey"]}
+# Failures on these source keys are warnings; the models built on them have tests of their own.
+WARNING_KEYS = {("raw_region", "r_regionkey"), ("raw_nation", "n_nationkey"),
+                ("raw_customer", "c_custkey"), ("raw_supplier", "s_suppkey"),
+                ("raw_part", "p_partkey")}
 # Accepted code lists: (table, column, values).
 ACCEPTED_SOURCE_VALUES = [("raw_lineitem", "l_returnflag", ["R", "A"]),
                           ("raw_lineitem", "l_linestatus", ["O", "F"]),
@@ -147,6 +153,10 @@ def check_source_freshness(spark: SparkSession, location: str,
     return _stack(frames)
 
 
+def source_key_severity(table: str, column: str) -> str:
+    return "warn" if (table, column) in WARNING_KEYS else "error"
+
+
 def declared_checks(spark: SparkSession, location: str,
                     models: StarModels | None = None) -> list[q.Check]:
     """Every declared data test of the sources and models (of ``models`` when given)."""
@@ -156,11 +166,12 @@ def declared_checks(spark: SparkSession, location: str,
     for t, c in UNIQUE_SOURCE_KEYS:
         checks.append(q.Check(f"source_unique_{t}_{c}", t,
                               lambda t=t, c=c: q.check_unique(raw(t), c), column=c,
-                              counted="n_records"))
-    for t, cols in NOT_NULL_SOURCE_COLUMNS.items():
+                              severity=source_key_severity(t, c), counted="n_records"))
+    for t, cols in (NOT_NULL_SOURCE_COLUMNS | NOT_NULL_LOOKUP_KEYS).items():
         for c in cols:
             checks.append(q.Check(f"source_not_null_{t}_{c}", t,
-                                  lambda t=t, c=c: q.check_not_null(raw(t), c), column=c))
+                                  lambda t=t, c=c: q.check_not_null(raw(t), c),
+                                  severity=source_key_severity(t, c), column=c))
     for t, c, v in ACCEPTED_SOURCE_VALUES:
         severity = "warn" if c == "l_returnflag" else "error"
         checks.append(q.Check(f"source_accepted_values_{t}_{c}", t,
@@ -304,7 +315,8 @@ def land_raw_sources(spark: SparkSession, location: str) -> DataFrame:
     frames = []
     for name, schema in RAW_SCHEMAS.items():
         if not path_exists(spark, table_path(location, name)):
-            continue
+            raise FileNotFoundError(f"raw table {name} is missing in {location}")
+        check_every_file(spark, location, name)
         landed = replace_table(spark, f"{root}/sources/{name}", read_raw(spark, location, name))
         first = schema.fieldNames()[0]
         per_row = landed.groupBy(*schema.fieldNames()).agg(F.count(F.lit(1)).alias("copies"))

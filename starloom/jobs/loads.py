@@ -97,7 +97,7 @@ def backfill_order_items_by_month(spark: SparkSession, location: str,
                                   root: str | None = None) -> DataFrame:
     """Replay the incremental run once per landing month, as a monthly job would have.
 
-    All monthly deltas are computed in one pass and stored partitioned by load month, so the
+    All monthly deltas are computed in one pass and stored with their load month, so the
     target after any month is the newest row per key over the months up to it; a stopped
     run is rerun whole and rewrites the same deltas.
     """
@@ -110,7 +110,7 @@ def backfill_order_items_by_month(spark: SparkSession, location: str,
         if newest is None:
             return StarModels(spark, location).order_items.limit(0)
         deltas = monthly_deltas(orders, lines, BACKFILL_START, newest.date())
-        path = table.write(deltas.repartition(LOAD_MONTH))
+        path = table.write(deltas)
         log.info("monthly deltas written to %s", path)
     return target_after(table.read())
 

@@ -142,12 +142,13 @@ def dim_parts(spark: SparkSession, location: str) -> DataFrame:
 
 def fct_order_items(spark: SparkSession, location: str) -> DataFrame:
     return publish_model(spark, "fct_order_items", StarModels(spark, location).fct_order_items,
-                         sort_by=["order_date"], contract="fct_order_items")
+                         sort_by=["order_date", "order_item_key"],
+                         contract="fct_order_items")
 
 
 def fct_orders(spark: SparkSession, location: str) -> DataFrame:
     return publish_model(spark, "fct_orders", StarModels(spark, location).fct_orders,
-                         sort_by=["order_date"], contract="fct_orders")
+                         sort_by=["order_date", "order_key"], contract="fct_orders")
 
 
 DIM_CUSTOMERS_SQL = star_sql("SELECT * FROM dim_customers")

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions import surrogate_key
 from starloom.functions.times import ntz
+from starloom.operators.storage import (AppendTable, SnapshotTable, committed_paths, new_attempt_id,
+                                        path_exists)
 
 META = ["scd_id", "updated_at", "valid_from", "valid_to"]
 
@@ -97,12 +99,12 @@ def snapshot_scd2(history: DataFrame | None, source: DataFrame, key: str, update
 class HistoryTable:
     """Stored type-2 history: closed versions appended per run, open versions per run.
 
-    Run n commits closed batch n first and open version n last; readers take closed batches
-    up to the newest open version, so a run stopped in between is simply run again.
+    Run n commits closed batch n first and open version n last, both under one attempt id.
+    Readers take only the closed batches whose attempt also committed its open version, so
+    what a stopped run left behind never mixes with a later run on another extract.
     """
 
     def __init__(self, spark, root: str):
-        from starloom.operators.storage import AppendTable, SnapshotTable
         self.closed = AppendTable(spark, f"{root.rstrip('/')}/closed")
         self.open = SnapshotTable(spark, f"{root.rstrip('/')}/open")
 
@@ -111,7 +113,11 @@ class HistoryTable:
         return versions[-1] if versions else 0
 
     def _closed(self, runs: int) -> DataFrame | None:
-        return self.closed.read(upto=runs)
+        found = committed_paths(self.open.spark, self.open.root)
+        paths = [f"{self.closed.root}/{path.rsplit('/', 1)[1]}"
+                 for run, path in sorted(found.items()) if run <= runs]
+        paths = [p for p in paths if path_exists(self.open.spark, f"{p}/_SUCCESS")]
+        return self.open.spark.read.parquet(*paths) if paths else None
 
     def read(self) -> DataFrame | None:
         runs = self.runs()
@@ -127,9 +133,10 @@ class HistoryTable:
         current = self.open.read() if runs else None
         new_open, closed_now = scd2_step(current, self._closed(runs), source, key, updated_at,
                                          run_at, invalidate_deletes)
+        attempt = new_attempt_id()
         if closed_now is not None:
-            self.closed.append(closed_now, batch=runs + 1)
-        self.open.write(new_open, version=runs + 1)
+            self.closed.append(closed_now, batch=runs + 1, attempt=attempt)
+        self.open.write(new_open, version=runs + 1, attempt=attempt)
         return runs + 1
 
 

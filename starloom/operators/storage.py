@@ -25,7 +25,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PART = re.compile(r"^part-(\d{6})-([0-9a-f]{12})$")
+_PART = re.compile(r"^part-(\d{6,})-([0-9a-f]{12})$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -87,8 +87,13 @@ def committed_parts(spark: SparkSession, root: str) -> list[int]:
     return sorted(committed_paths(spark, root))
 
 
-def _new_attempt(root: str, number: int) -> str:
-    return f"{root.rstrip('/')}/part-{number:06d}-{uuid.uuid4().hex[:12]}"
+def new_attempt_id() -> str:
+    return uuid.uuid4().hex[:12]
+
+
+def attempt_path(root: str, number: int, attempt: str | None = None) -> str:
+    """Folder of one write attempt, a new one unless its id is given."""
+    return f"{root.rstrip('/')}/part-{number:06d}-{attempt or new_attempt_id()}"
 
 
 def publish_table(df: DataFrame, path: str, sort_by: list[str] | None = None,
@@ -128,13 +133,14 @@ class SnapshotTable:
         return self.spark.read.parquet(path) if path else None
 
     def write(self, df: DataFrame, sort_by: list[str] | None = None,
-              meta: dict | None = None, version: int | None = None) -> str:
+              meta: dict | None = None, version: int | None = None,
+              attempt: str | None = None) -> str:
         """Commit ``df`` as the next (or the given) version, with optional metadata, and
         return its path."""
         if version is None:
             versions = self.versions()
             version = (versions[-1] + 1) if versions else 1
-        path = _new_attempt(self.root, version)
+        path = attempt_path(self.root, version, attempt)
         publish_table(df, path, sort_by, mode="errorifexists")
         if meta is not None:
             write_text(self.spark, f"{path}/_meta.json", json.dumps(meta))
@@ -167,12 +173,13 @@ class AppendTable:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(*paths)
 
-    def append(self, df: DataFrame, batch: int | None = None, meta: dict | None = None) -> int:
+    def append(self, df: DataFrame, batch: int | None = None, meta: dict | None = None,
+               attempt: str | None = None) -> int:
         """Commit ``df`` as a batch (the next number, or a fixed one for a replayed batch)."""
         if batch is None:
             batches = self.batches()
             batch = (batches[-1] + 1) if batches else 1
-        path = _new_attempt(self.root, batch)
+        path = attempt_path(self.root, batch, attempt)
         df.write.mode("errorifexists").parquet(path)
         if meta is not None:
             write_text(self.spark, f"{path}/_meta.json", json.dumps(meta))

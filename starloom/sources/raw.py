@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -78,11 +80,28 @@ def schema_differences(actual: T.StructType, declared: T.StructType) -> list[str
     return problems
 
 
+def check_every_file(spark: SparkSession, location: str, name: str) -> None:
+    """Refuse a table if any of its files differs from the declared schema.
+
+    Reading a folder takes the columns from one file and fills what another lacks with nulls,
+    so each footer is read on its own, several at a time.
+    """
+    def differences(file: str) -> list[str]:
+        return [f"{file}: {p}" for p in schema_differences(spark.read.parquet(file).schema,
+                                                           RAW_SCHEMAS[name])]
+
+    with ThreadPool(16) as pool:
+        files = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(location, name)).inputFiles()
+        problems = [p for found in pool.imap(differences, files) for p in found]
+    if problems:
+        raise SchemaMismatchError(f"{name}: " + "; ".join(problems[:20]))
+
+
 def read_raw(spark: SparkSession, location: str, name: str, check: bool = True) -> DataFrame:
     """Read one raw table with its declared schema.
 
-    With ``check`` the file footer is compared with the declaration first, and a file whose
-    columns or types differ is refused rather than silently cast or filled with nulls.
+    With ``check`` the columns and types Spark finds are compared with the declaration first, and
+    a difference is refused rather than silently cast. Landing checks every file of a folder.
     """
     declared = RAW_SCHEMAS[name]
     path = table_path(location, name)

@@ -71,7 +71,7 @@ def test_log_test_failures_appends_history(spark, small):
 
 def test_contract_violations_report_overlong_addresses(spark, odd):
     violations = checks.enforce_model_contracts(spark, odd).collect()
-    assert all(v.check == "width" for v in violations)
+    assert violations and all(v.check == "width" for v in violations)
 
 
 @pytest.mark.parametrize("data", ["small", "odd"])
@@ -105,3 +105,26 @@ def test_raw_reader_refuses_mismatching_files(spark, small, tmp_path):
     region.drop("r_comment").write.parquet(str(folder / "raw_nation.parquet"))
     with pytest.raises(SchemaMismatchError):
         read_raw(spark, str(folder), "raw_nation")
+
+
+def test_landing_checks_every_file_and_needs_every_table(spark, small, tmp_path):
+    """One file without a column is refused wherever it is listed (files made up here)."""
+    from starloom.sources.raw import SchemaMismatchError, check_every_file, read_raw
+
+    region = read_raw(spark, small, "raw_region").coalesce(1)
+    folder = str(tmp_path / "raw_region.parquet")
+    region.write.parquet(folder)
+    check_every_file(spark, str(tmp_path), "raw_region")
+    for _ in range(3):
+        region.drop("r_comment").write.mode("append").parquet(folder)
+        with pytest.raises(SchemaMismatchError, match="missing column r_comment"):
+            check_every_file(spark, str(tmp_path), "raw_region")
+    with pytest.raises(FileNotFoundError, match="is missing"):
+        checks.land_raw_sources(spark, str(tmp_path / "nowhere"))
+
+
+def test_source_key_failures_are_warnings(spark, small):
+    severity = {c.name: c.severity for c in checks.declared_checks(spark, small)}
+    assert severity["source_unique_raw_customer_c_custkey"] == "warn"
+    assert severity["source_not_null_raw_nation_n_nationkey"] == "warn"
+    assert severity["source_unique_raw_orders_o_orderkey"] == "error"

@@ -215,6 +215,48 @@ def test_history_two_batches_and_restart(spark, tmp_path):
             for r in history.read().collect()} == rows
 
 
+@pytest.mark.parametrize("attempt", range(3))
+def test_history_survives_a_stop_and_a_newer_extract(spark, tmp_path, attempt):
+    """A key deleted between a stopped run and its rerun stays in the history (made-up rows)."""
+    from pyspark.sql import functions as F
+
+    from starloom.operators.snapshot import HistoryTable, scd2_step
+
+    rows = lambda *keys: spark.createDataFrame([(k, dt.date(2025, 1, 1)) for k in keys], "k int, d date")
+    when = F.col("d").cast("timestamp_ntz")
+    history = HistoryTable(spark, str(tmp_path / "h"))
+    history.merge(rows(1, 2, 3), "k", when, dt.datetime(2025, 1, 1))
+    _, closed_now = scd2_step(history.open.read(), None, rows(1, 2), "k", when, dt.datetime(2025, 1, 2))
+    history.closed.append(closed_now, batch=2)
+    history.merge(rows(1), "k", when, dt.datetime(2025, 1, 3))
+    assert sorted((r.k, r.valid_to is None) for r in history.read().collect()) \
+        == [(1, True), (2, False), (3, False)]
+
+
+def test_batch_numbers_past_six_digits_are_read(spark, tmp_path):
+    from starloom.operators.storage import AppendTable
+
+    table = AppendTable(spark, str(tmp_path / "a"))
+    table.append(spark.range(1), batch=999_999)
+    assert table.append(spark.range(5)) == 1_000_000
+    assert table.read().count() == 6
+
+
+def test_one_busy_day_spreads_over_files(spark, tmp_path):
+    """Sorting by date and key lets the rows of a single date fill several files."""
+    from pyspark.sql import functions as F
+
+    from starloom.operators.storage import publish_table
+
+    busy = spark.range(20_000).select(F.lit(dt.date(2025, 1, 1)).alias("order_date"), "id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        publish_table(busy, str(tmp_path / "t"), ["order_date", "id"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list((tmp_path / "t").glob("part-*.parquet"))) > 3
+
+
 def test_keyed_table_compaction_keeps_the_state(spark, tmp_path):
     """Deltas folded into a base give the same table; rows made up for the test."""
     from starloom.operators.storage import KeyedTable

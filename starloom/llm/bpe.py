@@ -182,11 +182,10 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, text: str = "text",
     def code(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = Codec(read_ranks(ranks_path))
         for batch in texts:
-            rows = []
-            for at in range(0, len(batch), 800):
-                rows += codec.round_trip([t or "" for t in batch[at:at + 800]])
-            yield pd.DataFrame({"ids": [ids for ids, _ in rows],
-                                "decoded": [raw for _, raw in rows]})
+            for at in range(0, len(batch), 1000):
+                rows = codec.round_trip([t or "" for t in batch[at:at + 1000]])
+                yield pd.DataFrame({"ids": [ids for ids, _ in rows],
+                                    "decoded": [raw for _, raw in rows]})
 
     coded = F.pandas_udf(code, "ids array<int>, decoded binary").asNondeterministic()
     return docs.withColumn(output, coded(F.col(text)))

@@ -21,7 +21,7 @@ from starloom.operators.loads import (
 )
 from starloom.operators.snapshot import HistoryTable, midnight
 from starloom.operators.storage import AppendTable, KeyedTable, SnapshotTable
-from starloom.plans.backfill import LOAD_MONTH, monthly_deltas, target_after
+from starloom.plans.backfill import monthly_deltas, target_after
 from starloom.plans.intermediate import order_items_since
 from starloom.plans.revisions import (
     ORDER_VALUE_COLUMNS, apply_revisions, latest_revisions,

@@ -9,7 +9,7 @@ merge. Decoding joins ids to their bytes and puts them together in position orde
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -43,9 +43,7 @@ WITH RECURSIVE tokens(step, word, pos, id, right_pos, right_id) AS (
                 ELSE t.right_id END
     FROM tokens t JOIN chosen c ON t.word = c.word WHERE t.pos <> c.eaten)
 )
-SELECT word, list(id ORDER BY pos) AS ids FROM tokens
-WHERE (word, step) IN (SELECT (word, max(step)) FROM tokens GROUP BY word)
-GROUP BY word
+SELECT word, step, pos, id FROM tokens
 """
 
 # For long matches: tokens are replaced in place, and all places of the lowest pair contract in
@@ -72,12 +70,12 @@ WITH RECURSIVE tokens(word, pos, id) USING KEY (word, pos) AS (
     SELECT word, unnest([pos, right_pos]), unnest([merged, -1])
     FROM chosen WHERE in_run % 2 = 1 AND (nth = 1 OR NOT stepwise))
 )
-SELECT word, list(id ORDER BY pos) AS ids FROM tokens WHERE id >= 0 GROUP BY word
+SELECT word, 0 AS step, pos, id FROM tokens WHERE id >= 0
 """
 
 DECODE = """
-SELECT i.row, string_agg(v.hex, '' ORDER BY i.pos) AS hex
-FROM ids i JOIN vocabulary v USING (id) GROUP BY i.row
+SELECT pos // 4096 AS block, string_agg(v.hex, '' ORDER BY i.pos) AS hex
+FROM ids i JOIN vocabulary v USING (id) GROUP BY block ORDER BY block
 """
 
 
@@ -85,7 +83,7 @@ class Codec:
     """Encodes and decodes with one vocabulary; made once per task."""
 
     def __init__(self, ranks: dict[bytes, int], memory: str = "200MB", long_word: int = 64,
-                 word_limit: int = 150_000):
+                 word_limit: int = 400_000, part_limit: int = 150_000):
         import duckdb
         import regex
 
@@ -100,9 +98,11 @@ class Codec:
         self._table("merges", left_id=left, right_id=right, merged=merged,
                     stepwise=[m in stepwise for m in merged])
         self._table("vocabulary", id=list(ranks.values()), hex=[t.hex() for t in ranks])
-        self.words: dict[bytes, tuple[bytes, bytes]] = {}
+        self.lengths = np.zeros(max(ranks.values()) + 1, "int64")
+        self.lengths[list(ranks.values())] = [len(t) for t in ranks]
+        self.words: dict[str, tuple[bytes, bytes]] = {}
         self.word_limit = word_limit
-        self.parts = PartCache(self._encode_parts, word_limit)
+        self.parts = PartCache(self._encode_parts, part_limit)
 
     def _table(self, name: str, **columns) -> None:
         arriving = pa.table({k: pa.array(v) for k, v in columns.items()})
@@ -110,35 +110,36 @@ class Codec:
         self.con.execute(f"CREATE OR REPLACE TEMP TABLE {name} AS SELECT * FROM arriving")
         self.con.unregister("arriving")
 
-    def _encode_words(self, words: list[bytes]) -> None:
+    def _encode_words(self, words: list[str]) -> None:
         """Add distinct matches to ``self.words`` with their ids and the bytes these decode to."""
-        whole = [w for w in words if w in self.ranks]
-        self._keep(whole, np.array([self.ranks[w] for w in whole]), np.arange(len(whole) + 1))
-        rest = [w for w in words if w not in self.ranks]
-        for query, some in ((CONTRACT, [w for w in rest if len(w) <= self.long_word]),
-                            (CONTRACT_LONG, [w for w in rest if len(w) > self.long_word])):
+        coded = [(w, w.encode("utf-8", "surrogatepass")) for w in words]
+        whole = [(w, self.ranks[raw]) for w, raw in coded if raw in self.ranks]
+        self._keep([w for w, _ in whole], np.array([rank for _, rank in whole], "int64"),
+                   np.arange(len(whole) + 1))
+        rest = [c for c in coded if c[1] not in self.ranks]
+        for query, some in ((CONTRACT, [c for c in rest if len(c[1]) <= self.long_word]),
+                            (CONTRACT_LONG, [c for c in rest if len(c[1]) > self.long_word])):
             for at in range(0, len(some), 20_000):
-                batch = some[at:at + 20_000]
+                names, batch = zip(*some[at:at + 20_000])
                 word, pos = _positions(np.array([0, *np.cumsum([len(w) for w in batch])]))
                 self._table("start", word=word, pos=pos,
                             id=self.byte_ids[np.frombuffer(b"".join(batch), "uint8")])
-                found = self.con.sql(query).to_arrow_table().combine_chunks()
-                ids = found["ids"].chunk(0)
-                self._keep([batch[k] for k in found["word"].to_pylist()],
-                           ids.values.to_numpy(), ids.offsets.to_numpy())
+                self._keep(names, *_last_step(self.con.sql(query).to_arrow_table(), len(batch)))
 
-    def _keep(self, words: list[bytes], ids: np.ndarray, ends: np.ndarray) -> None:
+    def _keep(self, words: Sequence[str], ids: np.ndarray, ends: np.ndarray) -> None:
         raw, packed, cuts = self._decode(ids, ends), ids.astype("<i4").tobytes(), (ends * 4).tolist()
         self.words.update(zip(words, zip([packed[a:b] for a, b in zip(cuts, cuts[1:])], raw)))
 
     def _encode_parts(self, parts: list[str]) -> list[tuple[bytes, bytes]]:
         """The ids of each part, and the bytes that these ids decode to."""
-        split = [[w.encode("utf-8", "surrogatepass") for w in self.split(p)] for p in parts]
+        split = list(map(self.split, parts))
         needed = set(chain.from_iterable(split))
         if len(self.words) > self.word_limit:
             self.words = {}
         self._encode_words([w for w in needed if w not in self.words])
-        return [_joined([self.words[w] for w in words]) for words in split]
+        known = self.words
+        return [known[words[0]] if len(words) == 1 else _joined([known[w] for w in words])
+                for words in split]
 
     def round_trip(self, texts: list[str]) -> list[tuple[np.ndarray, bytes]]:
         """For each text, its ids and the bytes they decode to."""
@@ -151,14 +152,25 @@ class Codec:
                             np.array([0, *np.cumsum([len(r) for r in rows], dtype="int64")]))
 
     def _decode(self, ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
-        out = [b""] * (len(ends) - 1)
+        """The bytes of each run of ids; all are put together in order, then cut by length."""
+        known = (ids >= 0) & (ids < len(self.lengths))
+        lengths = np.where(known, self.lengths[np.where(known, ids, 0)], 0)
+        cuts = np.concatenate([[0], np.cumsum(lengths)])[ends].tolist()
+        raw = b""
         if len(ids):
-            row, pos = _positions(ends)
-            self._table("ids", row=row, pos=pos, id=ids)
-            found = self.con.sql(DECODE).to_arrow_table()
-            for k, text in zip(found["row"].to_pylist(), found["hex"].to_pylist()):
-                out[k] = bytes.fromhex(text)
-        return out
+            self._table("ids", pos=np.arange(len(ids)), id=ids)
+            raw = bytes.fromhex("".join(h for _, h in self.con.sql(DECODE).fetchall()))
+        return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
+def _last_step(tokens: pa.Table, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids that each word ended with, word after word, and the words' boundaries."""
+    word, step, pos, ids = (tokens[c].to_numpy().astype("int64") for c in ("word", "step", "pos", "id"))
+    last = np.zeros(n_words, "int64")
+    np.maximum.at(last, word, step)
+    final = np.flatnonzero(step == last[word])
+    final = final[np.lexsort((pos[final], word[final]))]
+    return ids[final], np.concatenate([[0], np.cumsum(np.bincount(word[final], minlength=n_words))])
 
 
 def _positions(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

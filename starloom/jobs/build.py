@@ -13,11 +13,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.checks import declared_checks
-from starloom.jobs.context import StarModels, warehouse_dir
+from starloom.jobs.checks import declared_checks, reconciliation_failures
+from starloom.jobs.context import StarModels, replace_named_table, warehouse_dir
 from starloom.jobs.oracle import star_sql
-from starloom.jobs.models import publish_model
-from starloom.operators.quality import run_checks, union_all
+from starloom.jobs.models import MODEL_SCHEMA, publish_model
+from starloom.operators.quality import (
+    RESULT_SCHEMA, Check, check_non_negative, check_not_null, check_relationships, check_unique,
+    run_checks, union_all,
+)
 from starloom.operators.storage import publish_view, replace_table
 
 log = logging.getLogger(__name__)
@@ -80,6 +83,99 @@ def build_star_schema(spark: SparkSession, location: str, run_tests: bool = True
     return union_all(rows)
 
 
+# Key of each model, tested to be unique and never null; the spines have no test.
+MODEL_KEYS = {
+    "stg_regions": "region_key", "stg_nations": "nation_key", "stg_customers": "customer_key",
+    "stg_suppliers": "supplier_key", "stg_parts": "part_key",
+    "stg_part_suppliers": "part_supplier_key", "stg_orders": "order_key",
+    "stg_line_items": "order_item_key", "int_customer_flags": "customer_key",
+    "int_customer_tier": "customer_key", "int_order_items": "order_item_key",
+    "int_part_suppliers_v1": "part_supplier_key", "int_part_suppliers_v2": "part_supplier_key",
+    "dim_customers": "customer_key", "dim_suppliers": "supplier_key", "dim_parts": "part_key",
+    "fct_order_items": "order_item_key", "fct_orders": "order_key",
+    "fct_agg_customer_orders": "customer_key", "fct_agg_supplier_orders": "supplier_key",
+    "fct_agg_monthly_gross_revenue": "order_month",
+    "fct_agg_returned_orders_by_month": "order_month",
+}
+# The models that each model reads.
+MODEL_READS = {
+    "int_customer_flags": ["stg_customers", "stg_orders"],
+    "int_customer_tier": ["stg_customers", "stg_orders"],
+    "int_order_items": ["stg_orders", "stg_line_items"],
+    "int_part_suppliers_v1": ["stg_parts", "stg_suppliers", "stg_part_suppliers"],
+    "int_part_suppliers_v2": ["stg_parts", "stg_suppliers", "stg_part_suppliers"],
+    "dim_customers": ["stg_customers", "stg_nations", "stg_regions", "int_customer_flags",
+                      "int_customer_tier"],
+    "dim_suppliers": ["stg_suppliers", "stg_nations", "stg_regions"],
+    "dim_parts": ["stg_parts"],
+    "fct_order_items": ["int_order_items", "int_part_suppliers_v2"],
+    "fct_orders": ["stg_orders", "int_order_items"],
+    "time_spine_daily": ["time_spine_hourly"],
+    "fct_agg_customer_orders": ["fct_order_items", "dim_customers"],
+    "fct_agg_supplier_orders": ["fct_order_items", "dim_suppliers"],
+    "fct_agg_monthly_gross_revenue": ["fct_order_items"],
+    "fct_agg_returned_orders_by_month": ["fct_order_items"],
+}
+
+
+class FailedTestsError(RuntimeError):
+    """Error-level tests failed during a build."""
+
+
+def blocking_checks(models: StarModels, name: str, stored: DataFrame) -> list[Check]:
+    """The tests of a built model that hold back the models reading it."""
+    checks = []
+    if key := MODEL_KEYS.get(name):
+        checks = [Check(f"unique_{name}_{key}", name, lambda: check_unique(stored, key),
+                        column=key, counted="n_records"),
+                  Check(f"not_null_{name}_{key}", name, lambda: check_not_null(stored, key), column=key)]
+    for model, column in (("stg_orders", "total_price"),
+                          ("fct_agg_monthly_gross_revenue", "gross_revenue")):
+        if name == model:
+            checks.append(Check(f"non_negative_{name}_{column}", name,
+                                lambda column=column: check_non_negative(stored, column), column=column))
+    if name == "fct_orders":
+        checks.append(Check("relationships_fct_orders_customer_key", name, lambda: check_relationships(
+            stored, "customer_key", models.dim_customers, "customer_key"),
+            column="customer_key", counted="n_records"))
+    if name == "fct_order_items":
+        checks.append(Check("equal_net_sales_fct_order_items_fct_orders", name,
+                            lambda: reconciliation_failures(models), column="net_item_sales_amount"))
+    return checks
+
+
+def stop_build_on_failed_tests(spark: SparkSession, location: str, raise_on_failure: bool = False,
+                               models: StarModels | None = None) -> DataFrame:
+    """Build and test model by model, skipping every model that reads a failed or skipped one.
+
+    Returns (model_name, status, row_count). Skipped models keep their stored tables. Test results
+    are kept in table ``star_schema.build_test_results``; with ``raise_on_failure`` the build ends
+    with an error that names the failed tests.
+    """
+    models = models or StarModels(spark, location)
+    rows, status, results = [], {}, []
+    for name, attribute, sort_by, contract in [(v, v, None, None) for v in STAGING_VIEWS] + STORED_MODELS:
+        if any(status[read] != "passed" for read in MODEL_READS.get(name, [])):
+            status[name] = "skipped"
+            rows.append((name, "skipped", None))
+            continue
+        stored = publish_model(spark, name, getattr(models, attribute), sort_by=sort_by,
+                               contract=contract)
+        models.__dict__[attribute] = stored
+        outcome = run_checks(spark, blocking_checks(models, name, stored)).collect()
+        results.extend(outcome)
+        status[name] = "failed" if any(r.failures for r in outcome) else "passed"
+        rows.append((name, status[name], stored.count()))
+    replace_named_table(spark, MODEL_SCHEMA, "build_test_results",
+                        spark.createDataFrame(results, RESULT_SCHEMA))
+    failed = [f"{r.test_name} ({r.failures} violations)" for r in results if r.failures]
+    for test in failed:
+        log.warning("failed test: %s", test)
+    if failed and raise_on_failure:
+        raise FailedTestsError(", ".join(failed))
+    return spark.createDataFrame(rows, "model_name string, status string, row_count bigint")
+
+
 _COUNTED = [("stg_regions", "stg_regions"), ("stg_nations", "stg_nations"),
             ("stg_customers", "stg_customers"), ("stg_suppliers", "stg_suppliers"),
             ("stg_parts", "stg_parts"), ("stg_part_suppliers", "stg_part_suppliers"),

@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.storage import SnapshotTable, name_table
 from starloom.plans import intermediate as inter
 from starloom.plans import marts, staging
 from starloom.session import shared_dir
@@ -29,13 +30,24 @@ def warehouse_dir(spark: SparkSession) -> str:
     return f"{shared_dir(spark).rstrip('/')}/starloom/warehouse-{spark.sparkContext.applicationId}"
 
 
+def replace_named_table(spark: SparkSession, schema: str, name: str, df: DataFrame,
+                        sort_by: list[str] | None = None) -> DataFrame:
+    """Replace the catalog table ``schema.name``, kept in the warehouse folder, and return it."""
+    folder = f"{warehouse_dir(spark)}/{schema}"
+    path = SnapshotTable(spark, f"{folder}/{name}").write(df, sort_by)
+    name_table(spark, schema, name, path, folder)
+    return spark.read.parquet(path)
+
+
 class StarModels:
     """Staging, intermediate and mart models over raw tables read from ``location``
     (or given directly as DataFrames)."""
 
     def __init__(self, spark: SparkSession, location: str | None = None,
-                 raw: dict[str, DataFrame] | None = None, check_schema: bool = True):
+                 raw: dict[str, DataFrame] | None = None, check_schema: bool = True,
+                 as_of: dt.date = SPINE_AS_OF):
         self.spark, self.location, self.check_schema = spark, location, check_schema
+        self.as_of = as_of
         self._raw = dict(raw or {})
 
     def raw(self, name: str) -> DataFrame:
@@ -127,7 +139,7 @@ class StarModels:
 
     @cached_property
     def time_spine_hourly(self) -> DataFrame:
-        return marts.time_spine_hourly(self.spark, SPINE_AS_OF)
+        return marts.time_spine_hourly(self.spark, self.as_of)
 
     @cached_property
     def time_spine_daily(self) -> DataFrame:
@@ -135,7 +147,7 @@ class StarModels:
 
     @cached_property
     def daily_spine(self) -> DataFrame:
-        return marts.daily_spine(self.spark, SPINE_AS_OF)
+        return marts.daily_spine(self.spark, self.as_of)
 
     @cached_property
     def agg_customer_orders(self) -> DataFrame:

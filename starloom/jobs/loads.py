@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import ntz
 from starloom.jobs.context import StarModels, warehouse_dir
+from starloom.jobs.oracle import star_sql
 from starloom.operators.loads import (
     DuplicateKeyError, SchemaChangeError, cursor_value, delta_profile, insert_new_rows,
     refuse_schema_change,
@@ -22,11 +23,13 @@ from starloom.operators.loads import (
 from starloom.operators.snapshot import HistoryTable, midnight
 from starloom.operators.storage import AppendTable, KeyedTable, SnapshotTable
 from starloom.plans.backfill import monthly_deltas, target_after
-from starloom.plans.intermediate import order_items_since
+from starloom.plans import marts
+from starloom.plans.intermediate import order_items, order_items_since
 from starloom.plans.revisions import (
     ORDER_VALUE_COLUMNS, apply_revisions, latest_revisions,
 )
-from starloom.sources.current import current_orders, loaded_before
+from starloom.plans.staging import stage_line_rows, stage_orders_rows
+from starloom.sources.current import current_lines, current_orders, loaded_before
 from starloom.sources.raw import read_raw
 
 log = logging.getLogger(__name__)
@@ -203,3 +206,81 @@ def replay_order_snapshots(spark: SparkSession, location: str,
                    else apply_revisions(orders, latest_revisions(revisions, before)))
         snapshot_run(history, extract, run_at)
     return history.read()
+
+
+def repair_order_items(spark: SparkSession, table: KeyedTable, correct: DataFrame,
+                       report_root: str) -> DataFrame:
+    """Write the missing and outdated lines into the stored table; return what was wrong.
+
+    The differences are stored before the table changes, as one run of it; a stop in between
+    changes nothing, and the next call finds the same differences.
+    """
+    stored = table.read().alias("s")
+    same = F.struct(*[F.col(f"c.{c}") for c in correct.columns]).eqNullSafe(
+        F.struct(*[F.col(f"s.{c}") for c in correct.columns]))
+    missing = F.col("s.order_item_key").isNull()
+    drifted = (correct.alias("c")
+               .join(stored, F.col("c.order_item_key") == F.col("s.order_item_key"), "left")
+               .filter(missing | ~same)
+               .select("c.*", F.when(missing, "missing").otherwise("stale").alias("drift"),
+                       F.col("s.net_item_sales_amount").alias("stored_net_amount")))
+    reports = SnapshotTable(spark, report_root)
+    report = spark.read.parquet(reports.write(drifted))
+    if not report.isEmpty():
+        done = table.runs()
+        table.append_run(report.select(*correct.columns), done + 1, meta=table.run_meta(done))
+    return report.select("order_item_key", "order_key", "order_date", "drift", "stored_net_amount",
+                         F.col("net_item_sales_amount").alias("correct_net_amount"))
+
+
+def repair_missed_order_items(spark: SparkSession, location: str,
+                              root: str | None = None) -> DataFrame:
+    """Mend the incrementally loaded order lines and list those that were missing or outdated."""
+    root = _run_root(spark, "order_items_repair", root)
+    load_order_items_incremental(spark, location, root)
+    return repair_order_items(spark, KeyedTable(spark, root, "order_item_key"),
+                              StarModels(spark, location).order_items, f"{root}/repairs")
+
+
+DELETED = "is_deleted"
+
+
+def apply_changes_to_order_fact(table: KeyedTable, revisions: DataFrame,
+                                raw_lineitem: DataFrame) -> None:
+    """Rebuild the fact rows of revised orders only and append them to the stored fact.
+
+    An order that was deleted or has no lines is marked as gone. The rows are one committed run,
+    so readers see all of a feed's changes or none, and applying a feed again changes nothing.
+    """
+    latest = latest_revisions(revisions)
+    orders = stage_orders_rows(latest.filter(F.col("op") != "D"))
+    keys = orders.select(F.col("order_key").alias("l_orderkey"))
+    lines = stage_line_rows(current_lines(raw_lineitem.join(keys, "l_orderkey", "left_semi")))
+    facts = marts.fct_orders(orders, order_items(orders, lines))
+    revised = latest.select(F.col("o_orderkey").alias("order_key"))
+    table.append_run(revised.join(facts, "order_key", "left")
+                     .withColumn(DELETED, F.col("order_count").isNull()), table.runs() + 1)
+
+
+def refresh_order_fact_from_changes(spark: SparkSession, location: str,
+                                    root: str | None = None) -> DataFrame:
+    """The stored order fact with the order change feed carried through."""
+    table = KeyedTable(spark, _run_root(spark, "order_fact", root), "order_key")
+    models = StarModels(spark, location)
+    if not table.base.versions():
+        table.base.write(models.fct_orders.withColumn(DELETED, F.lit(False)), version=1)
+    apply_changes_to_order_fact(table, models.raw("order_revisions"), models.raw("raw_lineitem"))
+    return table.read().filter(~F.col(DELETED)).drop(DELETED)
+
+
+_REVISED_ORDERS = """
+WITH newest AS (
+  SELECT * FROM order_revisions
+  QUALIFY row_number() OVER (PARTITION BY o_orderkey ORDER BY changed_at DESC, revision_id DESC) = 1
+), revised_orders AS (
+  SELECT * FROM raw_orders WHERE o_orderkey NOT IN (SELECT o_orderkey FROM newest)
+  UNION ALL BY NAME
+  SELECT * EXCLUDE (op, changed_at, revision_id), changed_at AS loaded_at FROM newest WHERE op <> 'D'
+), """
+REFRESH_ORDER_FACT_FROM_CHANGES_SQL = star_sql("SELECT * FROM fct_orders") \
+    .replace("FROM raw_orders", "FROM revised_orders").replace("WITH ", _REVISED_ORDERS.lstrip(), 1)

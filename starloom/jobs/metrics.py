@@ -9,11 +9,13 @@ import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.jobs.context import StarModels, warehouse_dir
+from starloom.jobs.context import SPINE_AS_OF, StarModels, replace_named_table
 from starloom.jobs.oracle import star_sql
-from starloom.operators.storage import publish_view, replace_table
 from starloom.plans import metrics as m
+from starloom.plans.marts import daily_spine
+from starloom.session import shared_dir
 
 # Start of the monthly revenue summary.
 SUMMARY_SINCE = dt.date(2024, 1, 1)
@@ -21,9 +23,7 @@ SUMMARY_SINCE = dt.date(2024, 1, 1)
 
 def export_table(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Replace table ``semantic_layer.<name>`` and return the stored table."""
-    stored = replace_table(spark, f"{warehouse_dir(spark)}/semantic_layer/{name}", df)
-    publish_view(stored, f"semantic_layer__{name}")
-    return stored
+    return replace_named_table(spark, "semantic_layer", name, df)
 
 
 def metric_total_revenue_daily(spark: SparkSession, location: str) -> DataFrame:
@@ -90,6 +90,16 @@ def approx_monthly_customers_by_region(spark: SparkSession, location: str) -> Da
     return m.approx_monthly_customers_by_region(models.fct_orders, models.dim_customers)
 
 
+def cumulative_metrics_by_dimension(spark: SparkSession, location: str,
+                                    as_of: dt.date | None = None) -> DataFrame:
+    """Cumulative metrics per dimension value, reported around ``as_of`` (the newest order day)."""
+    models = StarModels(spark, location)
+    shared_dir(spark)  # the slices are read several times, so they are stored once
+    slices = m.dimension_slices(models.fct_orders, models.dim_customers).checkpoint()
+    as_of = as_of or slices.agg(F.max("order_date")).first()[0] or SPINE_AS_OF
+    return m.cumulative_metrics_by_dimension(slices, daily_spine(spark, as_of))
+
+
 def export_monthly_revenue_summary(spark: SparkSession, location: str) -> DataFrame:
     summary = m.monthly_revenue_summary(StarModels(spark, location).fct_orders, SUMMARY_SINCE)
     return export_table(spark, "monthly_revenue_summary", summary)
@@ -212,3 +222,24 @@ SELECT s.d AS metric_time__day, CAST(sum(f.gross_item_sales_amount) AS DECIMAL(3
 FROM spine s JOIN fct_orders f
   ON f.order_date <= s.d AND f.order_date > CAST(s.d - INTERVAL 12 MONTH AS DATE)
 GROUP BY 1""")
+CUMULATIVE_METRICS_BY_DIMENSION_SQL = star_sql("""
+, spine AS (
+  SELECT CAST(unnest(generate_series(CAST(max(order_date) - INTERVAL 5 YEAR AS TIMESTAMP),
+    CAST(max(order_date) + 29 AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS d FROM fct_orders
+), o AS (
+  SELECT f.order_date, f.customer_key, f.gross_item_sales_amount AS gross,
+         unnest([{'n': 'customer_region', 'v': c.region}, {'n': 'customer_nation', 'v': c.nation},
+                 {'n': 'customer_market_segment', 'v': c.market_segment},
+                 {'n': 'order_status_code', 'v': f.status_code}]) AS s
+  FROM fct_orders f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key
+)
+SELECT d AS metric_time, s.n AS dimension_name, s.v AS dimension_value,
+       CAST(sum(gross) AS DECIMAL(38,2)) AS cumulative_revenue_total,
+       CAST(sum(gross) FILTER (WHERE order_date > CAST(d - INTERVAL 12 MONTH AS DATE))
+         AS DECIMAL(38,2)) AS cumulative_revenue_ttm,
+       CASE WHEN max(order_date) > d - 7
+         THEN count(DISTINCT customer_key) FILTER (WHERE order_date > d - 7) END AS weekly_customers,
+       CASE WHEN max(order_date) > CAST(d - INTERVAL 1 MONTH AS DATE)
+         THEN count(DISTINCT customer_key)
+              FILTER (WHERE order_date > CAST(d - INTERVAL 1 MONTH AS DATE)) END AS monthly_customers
+FROM spine JOIN o ON order_date <= d GROUP BY ALL""")

@@ -11,13 +11,16 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs.context import StarModels, warehouse_dir
+from starloom.jobs.context import StarModels, replace_named_table
 from starloom.jobs.oracle import star_sql
 from starloom.operators.contracts import CONTRACTS, enforce_contract, width_counts
-from starloom.operators.storage import publish_view, replace_table
+from starloom.operators.storage import publish_view
 
 log = logging.getLogger(__name__)
 
+# Catalog schema of the stored models.
+MODEL_SCHEMA = "star_schema"
+
 
 def publish_model(spark: SparkSession, name: str, df: DataFrame, sort_by=None,
                   contract: str | None = None, check_widths: bool = False) -> DataFrame:
@@ -31,7 +34,7 @@ def publish_model(spark: SparkSession, name: str, df: DataFrame, sort_by=None,
         if check_widths:
             for row in width_counts(df, CONTRACTS[contract]).filter("n_records > 0").collect():
                 log.warning("%s.%s: %d values %s", name, row.column_name, row.n_records, row.detail)
-    stored = replace_table(spark, f"{warehouse_dir(spark)}/{name}", df, sort_by)
+    stored = replace_named_table(spark, MODEL_SCHEMA, name, df, sort_by)
     publish_view(stored, name)
     return stored
 

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.jobs.context import StarModels
 from starloom.jobs.oracle import star_sql
+from starloom.plans import customers, restatement
 from starloom.plans import reports as r
 
+# First month whose end revenue is restated at.
+RESTATED_FROM = dt.date(2020, 1, 1)
+
 
 def revenue_by_customer_segment(spark: SparkSession, location: str) -> DataFrame:
     m = StarModels(spark, location)
@@ -62,6 +69,34 @@ def fulfilment_lag_by_ship_mode(spark: SparkSession, location: str) -> DataFrame
     return r.fulfilment_lag_by_ship_mode(StarModels(spark, location).fct_order_items)
 
 
+def sourcing_savings_by_part(spark: SparkSession, location: str) -> DataFrame:
+    m = StarModels(spark, location)
+    return r.sourcing_savings_by_part(m.fct_order_items, m.part_suppliers_v2)
+
+
+def active_orders_by_supplier_region(spark: SparkSession, location: str) -> DataFrame:
+    m = StarModels(spark, location)
+    return r.active_orders_by_supplier_region(m.order_items, m.dim_suppliers, m.daily_spine)
+
+
+def customer_order_gaps(spark: SparkSession, location: str) -> DataFrame:
+    m = StarModels(spark, location)
+    return customers.customer_order_gaps(m.fct_orders, m.dim_customers)
+
+
+def customer_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
+    return customers.customer_cohort_retention(StarModels(spark, location).fct_orders)
+
+
+def restate_monthly_revenue(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue per order month as known at each month's end, up to the newest landed row."""
+    m = StarModels(spark, location)
+    orders, lines = m.raw("raw_orders"), m.raw("raw_lineitem")
+    newest = orders.select("loaded_at").unionByName(lines.select("loaded_at")) \
+        .agg(F.max("loaded_at")).first()[0] or RESTATED_FROM
+    return restatement.restate_monthly_revenue(orders, lines, RESTATED_FROM, newest)
+
+
 _BALANCE_SEGMENT = """CASE WHEN c.customer_key IS NULL THEN NULL
      WHEN c.account_balance < 0 THEN 'Bad Debt' WHEN c.account_balance < 2500 THEN 'Low'
      WHEN c.account_balance < 7500 THEN 'Medium' ELSE 'High' END"""
@@ -167,3 +202,66 @@ SELECT date_trunc('month', ship_date)::DATE AS ship_month, ship_mode, count(*) A
        CAST(count(*) FILTER (WHERE receipt_date > commit_date) AS DOUBLE)
          / nullif(count(receipt_date), 0) AS late_share
 FROM fct_order_items GROUP BY 1, 2""")
+SOURCING_SAVINGS_BY_PART_SQL = star_sql("""
+, best AS (SELECT part_key, supplier_key, cost FROM part_suppliers_v2 WHERE cost IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY part_key ORDER BY cost, supplier_key) = 1)
+SELECT f.part_key, CAST(sum(f.quantity) AS BIGINT) AS quantity,
+       CAST(sum(f.supplier_cost * f.quantity) AS DECIMAL(38,2)) AS actual_cost,
+       any_value(b.supplier_key) AS cheapest_supplier_key,
+       CAST(sum(b.cost * f.quantity) AS DECIMAL(38,2)) AS cheapest_cost,
+       CAST(sum((f.supplier_cost - b.cost) * f.quantity) AS DECIMAL(38,2)) AS saving
+FROM fct_order_items f JOIN best b ON f.part_key = b.part_key
+WHERE f.supplier_cost IS NOT NULL GROUP BY 1""")
+ACTIVE_ORDERS_BY_SUPPLIER_REGION_SQL = star_sql("""
+, spine AS (SELECT CAST(range AS DATE) AS d
+            FROM range(TIMESTAMP '2020-07-01', TIMESTAMP '2025-07-31', INTERVAL 1 DAY))
+SELECT d AS metric_time, s.region AS supplier_region, count(DISTINCT i.order_key) AS active_orders,
+       count(*) AS outstanding_lines,
+       CAST(sum(i.gross_item_sales_amount) AS DECIMAL(38,2)) AS outstanding_amount
+FROM spine JOIN order_items i ON i.order_date <= d AND coalesce(i.receipt_date > d, TRUE)
+LEFT JOIN dim_suppliers s ON i.supplier_key = s.supplier_key GROUP BY 1, 2""")
+CUSTOMER_ORDER_GAPS_SQL = star_sql("""
+, steps AS (SELECT customer_key, lead(order_date) OVER w - order_date AS gap, row_number() OVER w AS nth
+            FROM fct_orders WHERE customer_key IS NOT NULL
+            WINDOW w AS (PARTITION BY customer_key ORDER BY order_date, order_key)),
+  gaps AS (SELECT customer_key, count(*) AS order_count, avg(gap) AS mean_gap_days,
+                  CAST(min(gap) AS INTEGER) AS shortest_gap_days,
+                  CAST(max(gap) AS INTEGER) AS longest_gap_days,
+                  coalesce(bool_or(gap <= 90) FILTER (WHERE nth = 1), FALSE) AS ordered_again_90d
+           FROM steps GROUP BY 1)
+SELECT g.customer_key, c.region AS customer_region, order_count, mean_gap_days, shortest_gap_days,
+       longest_gap_days, ordered_again_90d,
+       avg(CAST(ordered_again_90d AS INTEGER)) OVER (PARTITION BY c.region) AS region_reorder_share
+FROM gaps g LEFT JOIN dim_customers c ON g.customer_key = c.customer_key""")
+CUSTOMER_COHORT_RETENTION_SQL = star_sql("""
+, o AS (SELECT customer_key, date_trunc('month', order_date) AS m, gross_item_sales_amount AS gross,
+               date_trunc('month', min(order_date) OVER (PARTITION BY customer_key)) AS cohort
+        FROM fct_orders WHERE customer_key IS NOT NULL),
+  sizes AS (SELECT cohort, count(DISTINCT customer_key) AS n FROM o GROUP BY 1),
+  grid AS (SELECT cohort, n, unnest(generate_series(0, date_diff('month', cohort,
+                  (SELECT max(m) FROM o)))) AS k FROM sizes)
+SELECT CAST(g.cohort AS DATE) AS cohort_month, CAST(k AS INTEGER) AS months_since,
+       any_value(n) AS cohort_customers, count(DISTINCT o.customer_key) AS active_customers,
+       count(DISTINCT o.customer_key) / any_value(n) AS retention_rate,
+       CAST(coalesce(sum(o.gross), 0) AS DECIMAL(38,2)) AS revenue
+FROM grid g LEFT JOIN o ON o.cohort = g.cohort AND date_diff('month', g.cohort, o.m) = k
+GROUP BY 1, 2""")
+# Written without the models above, as each month end has its own current rows.
+RESTATE_MONTHLY_REVENUE_SQL = """
+WITH landed AS (SELECT loaded_at FROM raw_orders UNION ALL SELECT loaded_at FROM raw_lineitem),
+ends AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2020-02-01', date_trunc('month',
+           (SELECT max(loaded_at) FROM landed)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE) AS k),
+o AS (SELECT k, o_orderkey, o_orderdate FROM ends JOIN raw_orders ON loaded_at < k
+      QUALIFY row_number() OVER (PARTITION BY k, o_orderkey ORDER BY loaded_at DESC) = 1),
+l AS (SELECT k, l_orderkey, l_extendedprice AS price, l_tax,
+             CAST(-l_extendedprice * l_discount AS DECIMAL(16,3)) AS discount
+      FROM ends JOIN raw_lineitem ON loaded_at < k
+      QUALIFY row_number() OVER (PARTITION BY k, l_orderkey, l_linenumber ORDER BY loaded_at DESC) = 1),
+known AS (
+  SELECT o.k AS known_at, CAST(date_trunc('month', o_orderdate) AS DATE) AS order_month,
+         count(*) AS line_count, CAST(coalesce(sum(price + discount
+           + CAST((price + discount) * l_tax AS DECIMAL(16,3))), 0) AS DECIMAL(38,3)) AS net_revenue
+  FROM o JOIN l ON o.k = l.k AND o_orderkey = l_orderkey GROUP BY 1, 2)
+SELECT n.*, CAST(n.net_revenue - coalesce(p.net_revenue, 0) AS DECIMAL(38,3)) AS restated_by
+FROM known n LEFT JOIN known p
+  ON p.order_month = n.order_month AND p.known_at = CAST(n.known_at - INTERVAL 1 MONTH AS DATE)"""

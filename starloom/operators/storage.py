@@ -246,6 +246,22 @@ class KeyedTable:
             self.base.write(self.read(), version=runs)
 
 
+def name_table(spark: SparkSession, schema: str, name: str, path: str, location: str) -> None:
+    """Point the catalog table ``schema.name`` at the stored version at ``path``.
+
+    Any session on the same catalog can then query it. While the columns stay the same the table
+    moves to the new version in one step. ``location`` is the folder of a new schema.
+    """
+    table, columns = f"{schema}.{name}", spark.read.parquet(path).schema
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
+    if spark.catalog.tableExists(table) and spark.table(table).schema == columns:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.createTable(table, path=path, source="parquet", schema=columns)
+
+
 def replace_table(spark: SparkSession, path: str, df: DataFrame,
                   sort_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``path`` by committing a new version; return the stored table.

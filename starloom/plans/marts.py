@@ -8,6 +8,7 @@ dimension wherever the grouping key is the dimension key.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,7 +110,7 @@ def fct_orders(stg_orders: DataFrame, order_items: DataFrame) -> DataFrame:
 def _spine_bounds(as_of: dt.date, years_back: int, days_ahead: int) -> tuple[dt.datetime, int]:
     start_month = as_of.month - 1 - 12 * years_back
     year, month = as_of.year + start_month // 12, start_month % 12 + 1
-    day = min(as_of.day, 28) if month == 2 else as_of.day
+    day = min(as_of.day, calendar.monthrange(year, month)[1])
     start = dt.datetime(year, month, day)
     end = dt.datetime.combine(as_of, dt.time()) + dt.timedelta(days=days_ahead)
     return start, int((end - start).total_seconds() // 3600)

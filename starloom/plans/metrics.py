@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import customer_balance_segment
-from starloom.operators.drill import drill_across
+from starloom.operators.drill import drill_across, null_safe_join
 from starloom.operators.windows import (
     months_lower, rolling_distinct, running_totals, sketch_distinct, trailing_sums,
 )
@@ -263,3 +263,47 @@ def sales_metrics_by_region(fct_orders: DataFrame, fct_order_items: DataFrame,
     both = drill_across(per_fact(fct_orders, "total_revenue"),
                         per_fact(fct_order_items, "total_expense"), keys)
     return profit(both)
+
+
+def dimension_slices(fct_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Revenue per day and customer for each value of the customer and order dimensions.
+
+    Orders are summed per (customer, day, status) before the lookup. An order without a customer
+    row counts under a null value.
+    """
+    daily = fct_orders.groupBy("customer_key", "order_date", "status_code").agg(
+        F.sum("gross_item_sales_amount").cast("decimal(38,2)").alias("revenue"))
+    customers = dim_customers.select("customer_key", "region", "nation", "market_segment")
+    values = {"customer_region": "region", "customer_nation": "nation",
+              "customer_market_segment": "market_segment", "order_status_code": "status_code"}
+    pairs = F.array(*[F.struct(F.lit(name).alias("dimension_name"),
+                               F.col(column).alias("dimension_value"))
+                      for name, column in values.items()])
+    return (daily.join(customers, "customer_key", "left")
+            .select("customer_key", "order_date", "revenue", F.explode(pairs).alias("_d"))
+            .groupBy("_d.dimension_name", "_d.dimension_value", "customer_key", "order_date")
+            .agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue")))
+
+
+def cumulative_metrics_by_dimension(slices: DataFrame, spine: DataFrame) -> DataFrame:
+    """All-time and trailing twelve-month revenue, and weekly and monthly customers, per spine day
+    and dimension value; null where the window holds no order."""
+    by = ["dimension_name", "dimension_value"]
+    daily = slices.groupBy(*by, F.col("order_date").alias("day")).agg(
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"), F.count(F.lit(1)).alias("orders"))
+    total = running_totals(daily, "day", ["revenue"], spine, "date_day", by) \
+        .withColumnRenamed("revenue", "cumulative_revenue_total")
+    year = trailing_sums(daily, "day", ["revenue", "orders"], spine, "date_day", months_lower(12), by) \
+        .filter(F.col("orders") > 0).drop("orders") \
+        .withColumnRenamed("revenue", "cumulative_revenue_ttm")
+    result = null_safe_join(total, year, [*by, "date_day"], "left")
+    for name, last_day in (("weekly_customers", lambda d: F.date_add(d, 6)),
+                           ("monthly_customers", month_window_last_day)):
+        counted = rolling_distinct(slices, "order_date", "customer_key", spine, "date_day",
+                                   last_day, name, by)
+        result = null_safe_join(result, counted, [*by, "date_day"], "left")
+    return result.select(
+        F.col("date_day").alias("metric_time"), *by,
+        *[F.col(c).cast("decimal(38,2)").alias(c)
+          for c in ("cumulative_revenue_total", "cumulative_revenue_ttm")],
+        "weekly_customers", "monthly_customers")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import customer_balance_segment, supplier_balance_band
+from starloom.operators.windows import running_totals
 
 
 def revenue_by_customer_segment(fct_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
@@ -204,3 +205,64 @@ def fulfilment_lag_by_ship_mode(fct_order_items: DataFrame) -> DataFrame:
                  F.count_if(F.col("_late")).cast("bigint").alias("late_lines"))
             .withColumn("late_share", F.try_divide(F.col("late_lines").cast("double"),
                                                    F.col("received_lines").cast("double"))))
+
+
+def sourcing_savings_by_part(fct_order_items: DataFrame, part_suppliers: DataFrame) -> DataFrame:
+    """What each part's lines cost at the suppliers used, against its cheapest supplier.
+
+    Lines and offers without a cost do not count; of equally cheap suppliers the lowest key is
+    named.
+    """
+    bought = (fct_order_items.filter(F.col("supplier_cost").isNotNull()).groupBy("part_key")
+              .agg(F.sum("quantity").cast("bigint").alias("quantity"),
+                   F.sum(F.col("supplier_cost") * F.col("quantity")).cast("decimal(38,2)")
+                   .alias("actual_cost")))
+    cheapest = (part_suppliers.filter(F.col("cost").isNotNull()).groupBy("part_key")
+                .agg(F.min(F.struct("cost", "supplier_key")).alias("_best")))
+    return (bought.join(cheapest, "part_key", "inner")
+            .withColumn("cheapest_supplier_key", F.col("_best.supplier_key"))
+            .withColumn("cheapest_cost", (F.col("_best.cost") * F.col("quantity"))
+                        .cast("decimal(38,2)"))
+            .withColumn("saving", (F.col("actual_cost") - F.col("cheapest_cost"))
+                        .cast("decimal(38,2)")).drop("_best"))
+
+
+def active_orders_by_supplier_region(order_items: DataFrame, dim_suppliers: DataFrame,
+                                     spine: DataFrame) -> DataFrame:
+    """Orders awaiting goods on each spine day, and the value outstanding, by supplier region.
+
+    A line is outstanding from its order date to the day before its receipt, or to the end when
+    it has none. Lines are gathered per order (a handful each) and turned into daily changes; the
+    running sum of those gives every day's state.
+    """
+    suppliers = dim_suppliers.select("supplier_key", F.col("region").alias("supplier_region"))
+    open_lines = order_items.filter(F.col("receipt_date").isNull()
+                                    | (F.col("receipt_date") > F.col("order_date")))
+
+    def change(day, orders, lines, amount):
+        return F.struct(day.alias("day"), orders.cast("bigint").alias("active_orders"),
+                        lines.cast("bigint").alias("outstanding_lines"),
+                        amount.cast("decimal(38,2)").alias("outstanding_amount"))
+
+    zero = F.lit(0)
+    received = F.when(F.col("receipt_date").isNotNull(), change(
+        F.col("receipt_date"), zero, F.lit(-1), -F.col("gross_item_sales_amount")))
+    orders = (open_lines.join(suppliers, "supplier_key", "left")
+              .groupBy("supplier_region", "order_key")
+              .agg(F.min("order_date").alias("_start"), F.count(F.lit(1)).alias("_lines"),
+                   F.sum("gross_item_sales_amount").alias("_amount"),
+                   F.when(F.count("receipt_date") == F.count(F.lit(1)), F.max("receipt_date"))
+                   .alias("_end"), F.collect_list(received).alias("_received")))
+    opened = change(F.col("_start"), F.lit(1), F.col("_lines"), F.col("_amount"))
+    closed = change(F.col("_end"), F.lit(-1), zero, zero)
+    values = ["active_orders", "outstanding_lines", "outstanding_amount"]
+    daily = (orders.select("supplier_region", F.explode(
+        F.concat(F.array(opened, closed), "_received")).alias("_c"))
+        .select("supplier_region", "_c.*").filter(F.col("day").isNotNull())
+        .groupBy("supplier_region", "day").agg(*[F.sum(v).alias(v) for v in values]))
+    state = running_totals(daily, "day", values, spine, "date_day", ["supplier_region"])
+    return state.filter(F.col("outstanding_lines") > 0).select(
+        F.col("date_day").alias("metric_time"), "supplier_region",
+        F.col("active_orders").cast("bigint").alias("active_orders"),
+        F.col("outstanding_lines").cast("bigint").alias("outstanding_lines"),
+        F.col("outstanding_amount").cast("decimal(38,2)").alias("outstanding_amount"))

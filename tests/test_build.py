@@ -1,9 +1,25 @@
 """The full build publishes every model with the row count its definition gives."""
 
 from starloom.jobs import build
+from starloom.jobs.context import StarModels
 from tests.support import assert_same_rows
 
 
 def test_build_counts_match_reference_sql(spark, odd):
     assert_same_rows(build.build_star_schema(spark, odd), odd, build.BUILD_STAR_SCHEMA_SQL)
     assert spark.table("int_part_suppliers").columns == spark.table("int_part_suppliers_v2").columns
+
+
+def test_build_skips_what_reads_a_failed_model(spark, small):
+    models = StarModels(spark, small)
+    models.__dict__["stg_suppliers"] = models.stg_suppliers.unionByName(models.stg_suppliers.limit(1))
+    result = {r.model_name: r for r in
+              build.stop_build_on_failed_tests(spark, small, models=models).collect()}
+    assert len(result) == 24 and result["stg_suppliers"].status == "failed"
+    skipped = {"int_part_suppliers_v1", "int_part_suppliers_v2", "dim_suppliers", "fct_order_items",
+               "fct_agg_customer_orders", "fct_agg_supplier_orders",
+               "fct_agg_monthly_gross_revenue", "fct_agg_returned_orders_by_month"}
+    assert {n for n, r in result.items() if r.status == "skipped"} == skipped
+    assert all((r.row_count is None) == (r.status == "skipped") for r in result.values())
+    tests = spark.newSession().table("star_schema.build_test_results")
+    assert tests.filter("test_name = 'unique_stg_suppliers_supplier_key'").first().failures == 2

@@ -9,6 +9,7 @@ import datetime as dt
 import pytest
 
 from starloom.jobs import loads, models
+from starloom.jobs.context import StarModels
 from starloom.operators.loads import SchemaChangeError, insert_new_rows
 from tests.support import assert_rows_equal, assert_same_rows, duckdb_rows
 
@@ -271,3 +272,24 @@ def test_keyed_table_compaction_keeps_the_state(spark, tmp_path):
     assert before == [("a", 2), ("b", 1), ("c", 2)]
     assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 1), ("c", 3)]
     assert table.base_run() == 2 and table.runs() == 3
+
+
+def test_repair_mends_the_incremental_table(spark, odd, tmp_path):
+    root = str(tmp_path / "lines")
+    before = {r.order_item_key: r for r in
+              loads.load_order_items_incremental(spark, odd, root).collect()}
+    correct = {r.order_item_key: r for r in StarModels(spark, odd).order_items.collect()}
+    found = {r.order_item_key: r.drift for r in
+             loads.repair_missed_order_items(spark, odd, root).collect()}
+    assert found == {k: "stale" if k in before else "missing"
+                     for k, r in correct.items() if before.get(k) != r}
+    assert found
+    assert loads.repair_missed_order_items(spark, odd, root).isEmpty()
+
+
+@pytest.mark.parametrize("data", ["small", "odd"])
+def test_order_fact_follows_the_change_feed(spark, request, data, tmp_path):
+    location, root = request.getfixturevalue(data), str(tmp_path / "fact")
+    for _ in range(2):
+        fact = loads.refresh_order_fact_from_changes(spark, location, root)
+        assert_same_rows(fact, location, loads.REFRESH_ORDER_FACT_FROM_CHANGES_SQL)

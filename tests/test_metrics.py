@@ -12,7 +12,7 @@ CASES = [
     "cumulative_revenue_total", "cumulative_revenue_month_start",
     "cumulative_revenue_ttm_by_region", "weekly_customers", "monthly_customers",
     "export_monthly_revenue_summary", "export_sales_metrics_by_region",
-    "export_cumulative_revenue",
+    "export_cumulative_revenue", "cumulative_metrics_by_dimension",
 ]
 
 
@@ -47,3 +47,10 @@ FROM fct_orders f LEFT JOIN dim_customers c ON f.customer_key = c.customer_key G
     assert set(approx) == {(m, r) for m, r, _ in exact}
     for month, region, count in exact:
         assert abs(approx[(month, region)] - count) <= 0.05 * count
+
+
+def test_export_is_a_table_that_other_sessions_query_and_is_replaced(spark, small, odd):
+    for location in (small, odd):
+        stored = metrics.export_cumulative_revenue(spark, location)
+        other = spark.newSession().table("semantic_layer.cumulative_revenue")
+        assert sorted(other.collect()) == sorted(stored.collect())

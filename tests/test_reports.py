@@ -10,6 +10,8 @@ CASES = [
     "inventory_by_stock_status", "sales_by_ship_month_and_mode", "line_sales_by_order_priority",
     "supplier_revenue_by_balance_band", "returns_by_supplier_nation_monthly",
     "profit_by_customer_region_monthly", "supplier_offer_coverage", "fulfilment_lag_by_ship_mode",
+    "sourcing_savings_by_part", "active_orders_by_supplier_region", "customer_order_gaps",
+    "customer_cohort_retention", "restate_monthly_revenue",
 ]
 
 

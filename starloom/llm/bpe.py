@@ -1,15 +1,17 @@
-"""Byte-level BPE encoding and decoding as recursive SQL in an embedded DuckDB per task.
+"""Byte-level BPE encoding and decoding as recursive SQL in an embedded DuckDB per worker.
 
-Texts are split by the tokenizer's pattern; a task encodes every distinct match once. Its bytes
-become token-position rows, and each step of a recursive query joins neighbouring tokens to the
-merge table and contracts the pair of lowest rank, leftmost first, until no pair of a match can
-merge. Decoding joins ids to their bytes and puts them together in position order.
+Texts are split by the tokenizer's pattern; a worker encodes each distinct match once, as long as
+its bounded cache holds it. The match's bytes become token-position rows, and each step of a
+recursive query joins neighbouring tokens to the merge table and contracts the pair of lowest
+rank, leftmost first, until no pair of a match can merge. Decoding joins ids to their bytes and
+puts them together in position order.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -80,10 +82,10 @@ FROM ids i JOIN vocabulary v USING (id) GROUP BY block ORDER BY block
 
 
 class Codec:
-    """Encodes and decodes with one vocabulary; made once per task."""
+    """Encodes and decodes with one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int], memory: str = "200MB", long_word: int = 64,
-                 word_limit: int = 400_000, part_limit: int = 150_000):
+                 word_limit: int = 400_000):
         import duckdb
         import regex
 
@@ -102,7 +104,7 @@ class Codec:
         self.lengths[list(ranks.values())] = [len(t) for t in ranks]
         self.words: dict[str, tuple[bytes, bytes]] = {}
         self.word_limit = word_limit
-        self.parts = PartCache(self._encode_parts, part_limit)
+        self.parts = PartCache(self._encode_parts, word_limit)
 
     def _table(self, name: str, **columns) -> None:
         arriving = pa.table({k: pa.array(v) for k, v in columns.items()})
@@ -163,6 +165,12 @@ class Codec:
         return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
+@lru_cache(maxsize=1)
+def worker_codec(ranks_path: str) -> Codec:
+    """The codec of this Python worker, which the tasks it runs one after the other share."""
+    return Codec(read_ranks(ranks_path))
+
+
 def _last_step(tokens: pa.Table, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids that each word ended with, word after word, and the words' boundaries."""
     word, step, pos, ids = (tokens[c].to_numpy().astype("int64") for c in ("word", "step", "pos", "id"))
@@ -192,7 +200,7 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, text: str = "text",
     A null or empty text has no ids. A column named ``output`` is replaced; all others stay.
     """
     def code(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = Codec(read_ranks(ranks_path))
+        codec = worker_codec(ranks_path)
         for batch in texts:
             for at in range(0, len(batch), 1000):
                 rows = codec.round_trip([t or "" for t in batch[at:at + 1000]])
@@ -206,7 +214,7 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, text: str = "text",
 def decode(rows: DataFrame, ranks_path: str, ids: str = "ids", output: str = "decoded") -> DataFrame:
     """Add the bytes that each array of ids stands for; a null array decodes to nothing."""
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = Codec(read_ranks(ranks_path))
+        codec = worker_codec(ranks_path)
         for batch in batches:
             yield pd.Series(codec.decode([() if r is None else r for r in batch]), dtype=object)
 

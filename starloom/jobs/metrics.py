@@ -242,4 +242,4 @@ SELECT d AS metric_time, s.n AS dimension_name, s.v AS dimension_value,
        CASE WHEN max(order_date) > CAST(d - INTERVAL 1 MONTH AS DATE)
          THEN count(DISTINCT customer_key)
               FILTER (WHERE order_date > CAST(d - INTERVAL 1 MONTH AS DATE)) END AS monthly_customers
-FROM spine JOIN o ON order_date <= d GROUP BY ALL""")
+FROM spine JOIN o ON order_date <= d GROUP BY d, s.n, s.v""")

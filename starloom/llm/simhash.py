@@ -94,7 +94,7 @@ def fingerprint_links(nodes: DataFrame, distance: int = 2, segments: int = 16,
     fingerprints are compared pair by pair inside the key. Fingerprints under more crowded keys
     are linked without pairs: two of them are within ``distance`` bits exactly when flipping up
     to half of it in one and the rest in the other makes them equal, so each joins the smallest
-    node of every such flipped value.
+    node of every such flipped value. For a single bit, only one of the two is flipped.
     """
     if distance not in (1, 2):
         raise ValueError("crowded keys are linked for one or two differing bits")
@@ -127,8 +127,9 @@ def fingerprint_links(nodes: DataFrame, distance: int = 2, segments: int = 16,
     flipped = F.array(F.col("fingerprint"), *[F.col("fingerprint").bitwiseXOR(F.lit(v)) for v in
                                               [1 << i for i in range(63)] + [-(1 << 63)]])
     near = (candidates.where(F.col("n") > crowd).select("node", "fingerprint").distinct()
-            .select("node", F.explode(flipped).alias("value")))
-    lowest = near.groupBy("value").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
+            .select("node", "fingerprint", F.explode(flipped).alias("value")))
+    hub = F.col("node") if distance == 2 else F.when(F.col("value") == F.col("fingerprint"), F.col("node"))
+    lowest = near.groupBy("value").agg(F.min(hub).alias("a"), F.count("*").alias("n")).where("n > 1")
     crowded = (near.join(lowest, "value").where("a <> node").select("a", F.col("node").alias("b"))
                .distinct())
     return few.unionByName(crowded)

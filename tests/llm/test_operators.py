@@ -194,8 +194,9 @@ def test_near_copies(spark):
     assert found == simhash_expected(rows)
 
 
+@pytest.mark.parametrize("distance", [1, 2])
 @pytest.mark.parametrize("crowd", [2, 64])
-def test_fingerprint_links_connect_all_within_distance(spark, crowd):
+def test_fingerprint_links_connect_all_within_distance(spark, crowd, distance):
     """Crowded keys and small ones find the same groups as comparing all pairs."""
     import random
     rng = random.Random(5)
@@ -207,10 +208,10 @@ def test_fingerprint_links_connect_all_within_distance(spark, crowd):
     values = sorted(values)
     signed = [(k, v - (1 << 64) if v >> 63 else v) for k, v in enumerate(values)]
     links = simhash.fingerprint_links(spark.createDataFrame(signed, "node bigint, fingerprint bigint"),
-                                      crowd=crowd)
+                                      distance, crowd=crowd)
     found = {r.node: r.component for r in connected_components(links).collect()}
     label = list(range(len(values)))
-    near = [(a, b) for a in label for b in range(a) if (values[a] ^ values[b]).bit_count() <= 2]
+    near = [(a, b) for a in label for b in range(a) if (values[a] ^ values[b]).bit_count() <= distance]
     for _ in label:
         for a, b in near:
             label[a] = label[b] = min(label[a], label[b])

@@ -53,10 +53,11 @@ def phrase_places(words: list[bytes], phrases: dict[bytes, str]) -> list[tuple[i
     line = b" " + b" ".join(words) + b" "
     found = []
     for phrase, label in phrases.items():
-        at = line.find(b" " + phrase + b" ")
+        at, last, before = line.find(b" " + phrase + b" "), 0, 0
         while at >= 0:
-            found.append((line.count(b" ", 0, at), label))
-            at = line.find(b" " + phrase + b" ", at + 1)
+            before += line.count(b" ", last, at)
+            found.append((before, label))
+            last, at = at, line.find(b" " + phrase + b" ", at + 1)
     return found
 
 

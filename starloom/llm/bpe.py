@@ -9,6 +9,7 @@ puts them together in position order.
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -20,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.chunks import SPLIT_PATTERN, PartCache
-from starloom.llm.packing import read_ranks
+from starloom.llm.packing import SPLIT_PATTERN, read_ranks
 
 # One number orders a word's pairs by rank, then place: rank * 2^21 + pos.
 CONTRACT = """
@@ -85,7 +85,7 @@ class Codec:
     """Encodes and decodes with one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int], memory: str = "200MB", long_word: int = 64,
-                 word_limit: int = 400_000):
+                 word_limit: int = 600_000):
         import duckdb
         import regex
 
@@ -104,7 +104,6 @@ class Codec:
         self.lengths[list(ranks.values())] = [len(t) for t in ranks]
         self.words: dict[str, tuple[bytes, bytes]] = {}
         self.word_limit = word_limit
-        self.parts = PartCache(self._encode_parts, word_limit)
 
     def _table(self, name: str, **columns) -> None:
         arriving = pa.table({k: pa.array(v) for k, v in columns.items()})
@@ -132,21 +131,23 @@ class Codec:
         raw, packed, cuts = self._decode(ids, ends), ids.astype("<i4").tobytes(), (ends * 4).tolist()
         self.words.update(zip(words, zip([packed[a:b] for a, b in zip(cuts, cuts[1:])], raw)))
 
-    def _encode_parts(self, parts: list[str]) -> list[tuple[bytes, bytes]]:
-        """The ids of each part, and the bytes that these ids decode to."""
-        split = list(map(self.split, parts))
-        needed = set(chain.from_iterable(split))
-        if len(self.words) > self.word_limit:
-            self.words = {}
-        self._encode_words([w for w in needed if w not in self.words])
-        known = self.words
-        return [known[words[0]] if len(words) == 1 else _joined([known[w] for w in words])
-                for words in split]
-
     def round_trip(self, texts: list[str]) -> list[tuple[np.ndarray, bytes]]:
         """For each text, its ids and the bytes they decode to."""
-        coded = map(_joined, self.parts.parts(texts))
-        return [(np.frombuffer(ids, "<i4"), raw) for ids, raw in coded]
+        # The many small objects made here form no cycles, but searching them for some is slow.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            split = list(map(self.split, texts))
+            needed = set(chain.from_iterable(split))
+            new = needed.difference(self.words)
+            if len(self.words) + len(new) > self.word_limit:
+                self.words, new = {}, needed
+            self._encode_words(list(new))
+            coded = (zip(*map(self.words.__getitem__, words)) if words else ((), ()) for words in split)
+            return [(np.frombuffer(b"".join(ids), "<i4"), b"".join(raw)) for ids, raw in coded]
+        finally:
+            if collecting:
+                gc.enable()
 
     def decode(self, rows: list[np.ndarray]) -> list[bytes]:
         """The bytes of each array of ids; unknown ids stand for nothing."""
@@ -187,12 +188,6 @@ def _positions(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(lengths)), lengths), np.arange(ends[-1]) - np.repeat(ends[:-1], lengths)
 
 
-def _joined(coded: list[tuple[bytes, bytes]]) -> tuple[bytes, bytes]:
-    if len(coded) == 1:
-        return coded[0]
-    return b"".join([ids for ids, _ in coded]), b"".join([raw for _, raw in coded])
-
-
 def encode_and_decode(docs: DataFrame, ranks_path: str, text: str = "text",
                       output: str = "tokens") -> DataFrame:
     """Add a struct of ``ids`` (array of int) and ``decoded`` (binary) made from each whole text.

@@ -14,6 +14,7 @@ from starloom.jobs.oracle import star_sql
 from starloom.operators import quality as q
 from starloom.operators.contracts import CONTRACTS, contract_violations
 from starloom.operators.storage import AppendTable, path_exists, replace_table
+from starloom.session import new_run_dir
 from starloom.sources.raw import RAW_SCHEMAS, check_every_file, SOURCE_TABLES, read_raw, table_path
 
 # Declared source keys tested for uniqueness: (table, column).
@@ -170,13 +171,13 @@ def declared_checks(spark: SparkSession, location: str,
     for t, cols in (NOT_NULL_SOURCE_COLUMNS | NOT_NULL_LOOKUP_KEYS).items():
         for c in cols:
             checks.append(q.Check(f"source_not_null_{t}_{c}", t,
-                                  lambda t=t, c=c: q.check_not_null(raw(t), c),
+                                  lambda t=t: raw(t), condition=F.col(c).isNull(),
                                   severity=source_key_severity(t, c), column=c))
     for t, c, v in ACCEPTED_SOURCE_VALUES:
         severity = "warn" if c == "l_returnflag" else "error"
         checks.append(q.Check(f"source_accepted_values_{t}_{c}", t,
-                              lambda t=t, c=c, v=v: q.check_accepted_values(raw(t), c, v),
-                              severity=severity, column=c, counted="n_records"))
+                              lambda t=t: raw(t), condition=q.not_accepted(c, v),
+                              severity=severity, column=c))
     for ct, cc, pt, pc in SOURCE_RELATIONSHIPS:
         checks.append(q.Check(f"source_relationships_{ct}_{cc}", ct,
                               lambda ct=ct, cc=cc, pt=pt, pc=pc:
@@ -197,47 +198,46 @@ def declared_checks(spark: SparkSession, location: str,
                               lambda model=model, key=key: q.check_unique(getattr(m, model), key),
                               column=key, counted="n_records"))
         checks.append(q.Check(f"not_null_{model}_{key}", model,
-                              lambda model=model, key=key: q.check_not_null(getattr(m, model), key),
-                              column=key))
+                              lambda model=model: getattr(m, model),
+                              condition=F.col(key).isNull(), column=key))
     checks += [
         q.Check("unique_customer_tiers_customer_key", "customer_tiers",
                 lambda: q.check_unique(m.customer_tiers, "customer_key"),
                 column="customer_key", counted="n_records"),
         q.Check("accepted_values_stg_line_items_return_flag", "stg_line_items",
-                lambda: q.check_accepted_values(m.stg_line_items, "return_flag",
-                                                ["returned", "accepted"]),
-                severity="warn", column="return_flag", counted="n_records"),
+                lambda: m.stg_line_items, severity="warn", column="return_flag",
+                condition=q.not_accepted("return_flag", ["returned", "accepted"])),
         q.Check("accepted_values_stg_line_items_status_code", "stg_line_items",
-                lambda: q.check_accepted_values(m.stg_line_items, "status_code",
-                                                ["returned", "billed", "shipped"]),
-                column="status_code", counted="n_records"),
+                lambda: m.stg_line_items, column="status_code",
+                condition=q.not_accepted("status_code", ["returned", "billed", "shipped"])),
         q.Check("greater_than_or_equal_to_zero_stg_orders_total_price", "stg_orders",
-                lambda: q.check_non_negative(m.stg_orders, "total_price"),
+                lambda: m.stg_orders, condition=F.col("total_price") < 0,
                 column="total_price", store=True),
         q.Check("greater_than_or_equal_to_zero_stg_suppliers_account_balance", "stg_suppliers",
-                lambda: q.check_non_negative(m.stg_suppliers, "account_balance"),
+                lambda: m.stg_suppliers, condition=F.col("account_balance") < 0,
                 severity="warn", column="account_balance", store=True),
         q.Check("relationships_fct_orders_customer_key", "fct_orders",
                 lambda: q.check_relationships(m.fct_orders, "customer_key", m.dim_customers,
                                               "customer_key"),
                 column="customer_key", counted="n_records"),
         q.Check("not_null_fct_order_items_nation_key", "fct_order_items",
-                lambda: q.check_not_null(m.fct_order_items, "nation_key"), column="nation_key"),
+                lambda: m.fct_order_items, condition=F.col("nation_key").isNull(),
+                column="nation_key"),
         q.Check("accepted_values_dim_customers_region", "dim_customers",
-                lambda: q.check_accepted_values(m.dim_customers, "region", CUSTOMER_REGIONS),
-                severity="warn", column="region", counted="n_records"),
+                lambda: m.dim_customers, condition=q.not_accepted("region", CUSTOMER_REGIONS),
+                severity="warn", column="region"),
         q.Check("accepted_range_fct_agg_supplier_orders_total_orders", "agg_supplier_orders",
                 lambda: supplier_order_cap_failures(m), column="total_orders", store=True),
         q.Check("accepted_range_fct_agg_customer_orders_total_orders", "agg_customer_orders",
-                lambda: q.check_between(m.agg_customer_orders, "total_orders", 0),
+                lambda: m.agg_customer_orders, condition=F.col("total_orders") < 0,
                 column="total_orders"),
         q.Check("accepted_range_fct_agg_monthly_gross_revenue_gross_revenue",
                 "agg_monthly_gross_revenue",
-                lambda: q.check_between(m.agg_monthly_gross_revenue, "gross_revenue", 0),
+                lambda: m.agg_monthly_gross_revenue, condition=F.col("gross_revenue") < 0,
                 column="gross_revenue"),
         q.Check("accepted_range_fct_agg_returned_orders_by_month_returned_orders",
                 "agg_returned_orders_by_month",
-                lambda: q.check_between(m.agg_returned_orders_by_month, "returned_orders", 0),
+                lambda: m.agg_returned_orders_by_month, condition=F.col("returned_orders") < 0,
                 column="returned_orders"),
         q.Check("equal_net_sales_fct_order_items_fct_orders", "fct_order_items",
                 lambda: reconciliation_failures(m), column="net_item_sales_amount"),
@@ -248,13 +248,23 @@ def declared_checks(spark: SparkSession, location: str,
     return checks
 
 
+# Models that several tests or other models read, in build order.
+SHARED_MODELS = ["stg_orders", "stg_line_items", "order_items", "customer_value",
+                 "fct_order_items", "fct_orders"]
+
+
 def run_data_tests(spark: SparkSession, location: str) -> DataFrame:
     """One row per declared data test: failure count, severity and status.
 
-    The tests' counts are one union of aggregates, so they run as one Spark job in which
-    identical inputs are shared.
+    Models that many tests read are computed once and written to the shared folder. The tests'
+    counts are then one union of aggregates, in which the null, range and value tests of a table
+    take one pass together.
     """
-    return q.run_checks(spark, declared_checks(spark, location))
+    models, folder = StarModels(spark, location), new_run_dir(spark, "data_tests")
+    for name in SHARED_MODELS:
+        getattr(models, name).write.parquet(f"{folder}/{name}")
+        setattr(models, name, spark.read.parquet(f"{folder}/{name}"))
+    return q.run_checks(spark, declared_checks(spark, location, models))
 
 
 GATE_SCHEMA = "failed_index int, failed_value bigint"

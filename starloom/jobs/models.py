@@ -31,10 +31,11 @@ def publish_model(spark: SparkSession, name: str, df: DataFrame, sort_by=None,
     """
     if contract:
         df = enforce_contract(df, CONTRACTS[contract])
-        if check_widths:
-            for row in width_counts(df, CONTRACTS[contract]).filter("n_records > 0").collect():
-                log.warning("%s.%s: %d values %s", name, row.column_name, row.n_records, row.detail)
     stored = replace_named_table(spark, MODEL_SCHEMA, name, df, sort_by)
+    if contract and check_widths:
+        # Overlong text is only reported, so the stored columns serve and the model runs once.
+        for row in width_counts(stored, CONTRACTS[contract]).filter("n_records > 0").collect():
+            log.warning("%s.%s: %d values %s", name, row.column_name, row.n_records, row.detail)
     publish_view(stored, name)
     return stored
 

@@ -42,9 +42,14 @@ def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
         for c in columns])).alias("r")).select("r.*")
 
 
+def not_accepted(column: str, values: list[str]) -> Column:
+    """Whether a value is filled but outside the list."""
+    return F.col(column).isNotNull() & ~F.col(column).isin(*values)
+
+
 def check_accepted_values(df: DataFrame, column: str, values: list[str]) -> DataFrame:
     """Non-null values outside the list, with counts: (value_field, n_records)."""
-    return (df.filter(F.col(column).isNotNull() & ~F.col(column).isin(*values))
+    return (df.filter(not_accepted(column, values))
             .groupBy(F.col(column).alias("value_field")).agg(F.count(F.lit(1)).alias("n_records")))
 
 
@@ -119,7 +124,9 @@ class Check:
     """A named data test: the failing rows of ``failures`` on ``model``, graded by severity.
 
     ``counted`` names a column whose sum is the failure count (for checks that report values
-    with counts); otherwise each failing row counts once.
+    with counts); otherwise each failing row counts once. With a ``condition``, ``failures``
+    gives the whole table and the rows that meet the condition fail; all such checks of one
+    table are counted in a single pass over it.
     """
     name: str
     model: str
@@ -129,6 +136,7 @@ class Check:
     counted: str | None = None
     store: bool = False
     tags: dict = field(default_factory=dict)
+    condition: Column | None = None
 
 
 RESULT_SCHEMA = T.StructType([
@@ -150,22 +158,35 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return frames[0]
 
 
+def _result(check: Check, failures: Column) -> Column:
+    """A check's row of results, from its failure count."""
+    bad = "warn" if check.severity == "warn" else "fail"
+    return F.struct(F.lit(check.name).alias("test_name"), F.lit(check.model).alias("model_name"),
+                    F.lit(check.column).cast("string").alias("column_name"),
+                    F.lit(check.severity).alias("severity"), failures.alias("failures"),
+                    F.when(failures == 0, "pass").otherwise(bad).alias("status"))
+
+
 def run_checks(spark: SparkSession, checks: list[Check]) -> DataFrame:
     """One row per check: its failure count and status (pass, or its severity).
 
-    The counts are computed by Spark, one aggregate per check, and stacked into one table.
+    The counts are computed by Spark and stacked into one table: one aggregate per table for all
+    its checks with a condition, and one for each other check.
     """
-    frames = []
+    passes: dict[object, tuple[DataFrame, list[tuple[Check, Column]]]] = {}
     for check in checks:
-        failing = check.failures()
-        count = (F.coalesce(F.sum(check.counted), F.lit(0)) if check.counted
-                 else F.count(F.lit(1))).cast("bigint")
-        frames.append(failing.agg(count.alias("failures")).select(
-            F.lit(check.name).alias("test_name"), F.lit(check.model).alias("model_name"),
-            F.lit(check.column).cast("string").alias("column_name"),
-            F.lit(check.severity).alias("severity"), "failures",
-            F.when(F.col("failures") == 0, "pass")
-            .otherwise(F.lit("warn" if check.severity == "warn" else "fail")).alias("status")))
+        rows = check.failures()
+        if check.condition is not None:
+            shared, count = id(rows), F.count_if(check.condition)
+        else:
+            shared = check.name
+            count = F.coalesce(F.sum(check.counted), F.lit(0)) if check.counted else F.count(F.lit(1))
+        passes.setdefault(shared, (rows, []))[1].append((check, count.cast("bigint")))
+    frames = []
+    for rows, counted in passes.values():
+        counts = rows.agg(*[count.alias(f"n{k}") for k, (_, count) in enumerate(counted)])
+        frames.append(counts.select(F.inline(F.array(*[
+            _result(check, F.col(f"n{k}")) for k, (check, _) in enumerate(counted)]))))
     if not frames:
         return spark.createDataFrame([], RESULT_SCHEMA)
     return union_all(frames)

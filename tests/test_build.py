@@ -1,7 +1,11 @@
 """The full build publishes every model with the row count its definition gives."""
 
+from decimal import Decimal
+
 from starloom.jobs import build
 from starloom.jobs.context import StarModels
+from starloom.jobs.models import publish_model
+from starloom.operators.contracts import CONTRACTS
 from tests.support import assert_same_rows
 
 
@@ -23,3 +27,13 @@ def test_build_skips_what_reads_a_failed_model(spark, small):
     assert all((r.row_count is None) == (r.status == "skipped") for r in result.values())
     tests = spark.newSession().table("star_schema.build_test_results")
     assert tests.filter("test_name = 'unique_stg_suppliers_supplier_key'").first().failures == 2
+
+
+def test_overlong_text_is_stored_and_reported(spark, caplog):
+    """A supplier made up for this test has an address beyond the declared width."""
+    row = spark.createDataFrame(
+        [(1, "Supplier", "x" * 41, "FRANCE", "EUROPE", "1", Decimal("1.00"))],
+        CONTRACTS["dim_suppliers"].schema)
+    stored = publish_model(spark, "overlong_suppliers", row, contract="dim_suppliers", check_widths=True)
+    assert stored.count() == 1
+    assert "overlong_suppliers.supplier_address: 1 values longer than 40 characters" in caplog.text

@@ -5,6 +5,7 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.jobs import checks
 from starloom.operators import quality as q
@@ -128,3 +129,18 @@ def test_source_key_failures_are_warnings(spark, small):
     assert severity["source_unique_raw_customer_c_custkey"] == "warn"
     assert severity["source_not_null_raw_nation_n_nationkey"] == "warn"
     assert severity["source_unique_raw_orders_o_orderkey"] == "error"
+
+
+def test_conditions_on_one_table_take_one_pass(spark):
+    """Checks with a condition share one aggregate and count what their filters would."""
+    rows = spark.createDataFrame([(1, "a"), (None, "b"), (-3, None), (-4, "c")], "n int, code string")
+    checks = [q.Check("filled", "t", lambda: rows, condition=F.col("n").isNull()),
+              q.Check("positive", "t", lambda: rows, condition=F.col("n") < 0, severity="warn"),
+              q.Check("known", "t", lambda: rows,
+                            condition=q.not_accepted("code", ["a", "b", "c"])),
+              q.Check("unique", "t", lambda: q.check_unique(rows, "n"), counted="n_records")]
+    result = q.run_checks(spark, checks)
+    assert {r.test_name: (r.failures, r.status) for r in result.collect()} == {
+        "filled": (1, "fail"), "positive": (2, "warn"), "known": (0, "pass"), "unique": (0, "pass")}
+    # One aggregate for the three conditions, two for the values seen more than once.
+    assert result._jdf.queryExecution().analyzed().toString().count("Aggregate [") == 3

@@ -10,5 +10,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task functions travel with the job, so executors need no installed copy of this package.
+# Task functions travel with the job, so executors need no installed copy of this package; only
+# ``bpe``, whose tasks share a codec kept in its module, must be importable there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

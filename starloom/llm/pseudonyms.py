@@ -117,15 +117,22 @@ FIRST_DAY, DAYS = dt.date(1900, 1, 1), (dt.date(2100, 1, 1) - dt.date(1900, 1, 1
 def _date(text: str, permute: Permutation) -> str | None:
     a, mark, b, _, c = re.split(r"([-/.])", text)
     year_first = len(a) == 4
-    year, month, day = (a, b, c) if year_first else (c, b, a)
+    month_first = not year_first and int(b) > 12
+    year, month, day = (a, b, c) if year_first else (c, a, b) if month_first else (c, b, a)
     try:
         number = (dt.date(int(year), int(month), int(day)) - FIRST_DAY).days
     except ValueError:
         return None
     if not 0 <= number < DAYS:
         return None
-    new = FIRST_DAY + dt.timedelta(permute(number, DAYS, "date"))
-    return new.strftime(mark.join(("%Y", "%m", "%d") if year_first else ("%d", "%m", "%Y")))
+    while True:
+        number = permute(number, DAYS, "date")
+        new = FIRST_DAY + dt.timedelta(number)
+        # With a smaller day, a month-first pseudonym would read as another, day-first date.
+        if not month_first or new.day > 12:
+            break
+    order = ("%Y", "%m", "%d") if year_first else ("%m", "%d", "%Y") if month_first else ("%d", "%m", "%Y")
+    return new.strftime(mark.join(order))
 
 
 def _phone(text: str, permute: Permutation) -> str | None:
@@ -148,20 +155,36 @@ def _secret(text: str, permute: Permutation) -> str | None:
     return characters(text, permute, "secret", "0123456789abcdef" if hexadecimal else None)
 
 
-# Kind, pattern and replacement; at one place the first kind whose value is valid applies.
+# Kind, pattern and replacement; at one place the first kind whose value is valid applies. A group
+# named ``run`` in a look-ahead may take in what stands behind the value: the run is tried whole, then
+# without its last groups, and again from each later place where the pattern fits.
 KINDS: list[tuple[str, str, Callable[[str, Permutation], str | None]]] = [
     ("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
     ("secret", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{32,}(?![A-Za-z0-9_-])", _secret),
-    ("iban", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", _iban),
+    ("iban", r"\b(?=(?P<run>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b)", _iban),
+    # The usual groups of a card come first, so that an expiry date or code next to it stays apart.
+    ("card", r"(?<!\d)(?=(?P<run>\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{4,5})|\d{13,19})(?!\d))", _card),
     ("card", r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])", _card),
+    ("card", r"(?<!\d)(?=(?P<run>\d{4,}([ -])\d{4,}(?:\2\d{4,}){0,2}(?:\2\d{1,3})?)(?!\d))", _card),
     ("ssn", r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", _ssn),
     ("ip", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
     ("date", r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}([/.-])\d{2}\1\d{4})(?![\d/-])", _date),
     ("phone", r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
-              r"|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)|(?<![\d-])\d{3}[.-]\d{3}[.-]\d{4}(?!\d)", _phone),
+              r"|(?=(?P<run>\+\d{1,3}(?:[ .-]?\d{2,4}){2,5})(?!\d))"
+              r"|(?<![\d-])\d{3}[.-]\d{3}[.-]\d{4}(?!\d)", _phone),
 ]
 _kinds = [(kind, re.compile(pattern), replace) for kind, pattern, replace in KINDS]
 _any = re.compile(r"[0-9@]")
+_last_group = re.compile(r"[ .-][^ .-]+$")
+
+
+def _candidates(found: re.Match) -> Iterator[str]:
+    """The matched text; a run is followed by what is left of it without its last groups."""
+    run = found.groupdict().get("run")
+    yield run or found[0]
+    while run and (cut := _last_group.search(run)):
+        run = run[:cut.start()]
+        yield run
 
 
 def pseudonymise(text: str | None, permute: Permutation) -> tuple[str | None, list[dict]]:
@@ -171,10 +194,13 @@ def pseudonymise(text: str | None, permute: Permutation) -> tuple[str | None, li
     taken: list[tuple[int, int, str, str]] = []
     for kind, pattern, replace in _kinds:
         for m in pattern.finditer(text):
-            if all(m.end() <= a or b <= m.start() for a, b, *_ in taken):
-                new = replace(m[0], permute)
-                if new is not None:
-                    taken.append((m.start(), m.end(), kind, new))
+            for value in _candidates(m):
+                start, end = m.start(), m.start() + len(value)
+                if all(end <= a or b <= start for a, b, *_ in taken):
+                    new = replace(value, permute)
+                    if new is not None:
+                        taken.append((start, end, kind, new))
+                        break
     out, at = [], 0
     for start, end, _, new in sorted(taken):
         out += [text[at:start], new]

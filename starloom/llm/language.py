@@ -64,6 +64,15 @@ class Model:
         best = int(weights.argmax())
         return self.languages[best], float(weights[best] / weights.sum())
 
+    def known_share(self, text: str | None) -> float:
+        """The share of letters in words known whole or by pairs of letters; 0 without a letter."""
+        letters = known = 0
+        for word, n in Counter(_letter_run.findall((text or "").lower())).items():
+            letters += n * len(word)
+            if word in self.table or any(g in self.table for g in _grams(word, 2)):
+                known += n * len(word)
+        return known / max(1, letters)
+
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = 8_000,
           vocabulary: int = 40_000) -> Model:
@@ -139,7 +148,24 @@ def held_out_predictions(docs: DataFrame) -> DataFrame:
                         "language.score")
 
 
-def keep_identified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts whose language cannot be determined."""
-    found = identify(docs, train(docs), output="_language")
-    return found.where(F.col("_language.lang") != UNDETERMINED).select(docs.columns)
+def keep_identified(docs: DataFrame, least_known: float = 0.5) -> DataFrame:
+    """``docs`` without the texts whose language cannot be recognised.
+
+    A text goes if it has no letter, or if less than ``least_known`` of its letters stand in words
+    known at least by parts, as in a script that no labelled text uses. Without any labels, or with
+    a label too rare to learn from, there is nothing to judge by, and a text with a letter stays.
+    """
+    model, has_letter = train(docs), F.col("text").rlike(r"\p{L}")
+    if not model.languages:
+        return docs.where(has_letter)
+    sent = docs.sparkSession.sparkContext.broadcast((model.languages, model.table))
+
+    def known(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        own = Model(*sent.value)
+        for batch in texts:
+            yield pd.Series([own.known_share(t) for t in batch], dtype=float)
+
+    share = F.pandas_udf(known, "double").asNondeterministic()(F.col("text"))
+    found = docs.withColumn("_known", share)
+    unlearned = F.col("lang").isNotNull() & ~F.col("lang").isin(model.languages)
+    return found.where(has_letter & ((F.col("_known") >= least_known) | unlearned)).select(docs.columns)

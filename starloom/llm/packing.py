@@ -3,7 +3,8 @@
 Each group of pieces is packed best-fit decreasing, and dual-feasible functions give a lower
 bound on the sequences the group needs. A group that meets its bound is done. A group with a
 gap gives up its unfilled sequences: their pieces are exchanged with those of other groups and
-packed again. Only piece lengths move between tasks, never token ids or texts.
+packed again. Only piece lengths move between tasks while packing; token ids join their places
+once at the end.
 """
 
 from __future__ import annotations
@@ -53,11 +54,11 @@ def _encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
 
 
 def token_pieces(docs: DataFrame, ranks_path: str, text: str = "text", capacity: int = 2048,
-                 separator: int = 0) -> DataFrame:
+                 separator: int = 0, id_type: str = "<u4") -> DataFrame:
     """One row per piece of each document, with all its other columns.
 
     Adds ``piece``, ``start`` (ids of the document before it), ``length`` and ``ids`` (unsigned
-    little-endian 32-bit token ids). Every document ends with the ``separator`` id, so a null or
+    little-endian 32-bit token ids, or another numpy ``id_type``). Every document ends with the ``separator`` id, so a null or
     empty text is one piece of one id. Only documents longer than ``capacity`` are cut; their
     first piece takes the remainder. Columns of these names in ``docs`` are replaced.
     """
@@ -66,7 +67,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, text: str = "text", capacity:
         for batch in texts:
             out = []
             for value in batch:
-                ids = np.array([*encode(value or ""), separator], dtype="<u4")
+                ids = np.array([*encode(value or ""), separator], dtype=id_type)
                 edges = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)] \
                     if len(ids) > capacity else [0, len(ids)]
                 out.append([{"piece": k, "start": a, "length": b - a, "ids": ids[a:b].tobytes()}
@@ -196,15 +197,42 @@ def sequences(packed: DataFrame) -> DataFrame:
         F.aggregate(parts, F.lit(b""), lambda whole, part: F.concat(whole, part["ids"])).alias("ids"))
 
 
+def _ranks_path(given: str | None) -> str:
+    return given or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def packed_tokens(docs: DataFrame, ranks_path: str | None = None, capacity: int = 2048) -> DataFrame:
+    """The token ids of every piece of each document and their place in a training sequence.
+
+    Returns ``doc_id``, ``piece``, ``start``, ``length``, ``ids``, ``sequence_id`` and ``offset``;
+    ``sequences`` puts the ids of each sequence together. Documents are tokenized once.
+    """
+    spark, path = docs.sparkSession, f"{new_run_dir(docs.sparkSession, 'pieces')}"
+    ranks_path = _ranks_path(ranks_path)
+    # Ids that fit 16 bits are stored and shuffled so, and widened at the end.
+    narrow = max(read_ranks(ranks_path).values()) < 1 << 16
+    # Numbered by row, since ids of documents may be null or repeated.
+    (token_pieces(docs.select("doc_id", "text"), ranks_path, capacity=capacity,
+                  id_type="<u2" if narrow else "<u4")
+     .withColumn("row", F.monotonically_increasing_id())
+     .write.option("compression", "zstd").parquet(path))
+    pieces = spark.read.parquet(path)
+    places = pack(pieces.select("row", "length"), capacity).drop("length")
+    placed = pieces.join(places, "row").drop("row")
+    if narrow:
+        wide = F.unhex(F.regexp_replace(F.hex("ids"), "(.{4})", "$1" + "0000"))
+        placed = placed.withColumn("ids", wide)
+    return placed
+
+
 def packed_documents(docs: DataFrame, ranks_path: str | None = None,
                      capacity: int = 2048) -> DataFrame:
     """Where each piece of each document lies, with a checksum of its ids.
 
     Documents are tokenized once; the piece table written here holds no ids.
     """
-    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     path = f"{new_run_dir(docs.sparkSession, 'pieces')}"
-    (token_pieces(docs.select("doc_id", "text"), ranks_path, capacity=capacity)
+    (token_pieces(docs.select("doc_id", "text"), _ranks_path(ranks_path), capacity=capacity)
      .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
      .write.parquet(path))
     return pack(docs.sparkSession.read.parquet(path), capacity)

@@ -69,6 +69,13 @@ def test_sequences_rebuild_token_ids(spark):
     assert sum(len(r.ids) for r in whole) == 4 * sum(r.length for r in pieces.collect())
 
 
+def test_packed_tokens_hold_the_ids(spark):
+    found = packing.packed_tokens(documents(spark)).collect()
+    expected = packing.packed_documents(documents(spark)).collect()
+    assert sorted((r.doc_id, r.piece, r.start, r.length, zlib.crc32(r.ids)) for r in found) \
+        == sorted((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in expected)
+
+
 @pytest.mark.parametrize("lengths, bound", [([1500] * 7, 7), ([1024] * 8, 4), ([683] * 7, 4), ([], 0),
                                             ([2048, 1], 2)])
 def test_lower_bound(lengths, bound):

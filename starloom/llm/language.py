@@ -78,13 +78,24 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_ro
           vocabulary: int = 40_000) -> Model:
     """Fit the model on at most about ``sample_rows`` labelled rows.
 
-    The sample is spread over all rows by a hash of the text. Of all words and n-grams the
+    Every language has an equal share of the sample, spread over its rows by a hash of the text;
+    what languages with fewer rows leave over goes to the others. Of all words and n-grams the
     ``vocabulary`` most frequent per language are kept, which bounds the model's size; counting
-    runs in Spark. Rows without a language or text are left out.
+    runs in Spark. Rows without a language or text are left out; without any others the model
+    knows no language.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    share = min(1.0, sample_rows / max(1, rows.count()))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"), F.min(place).alias("first")).collect()
+    if not sizes:
+        return Model([], {})
+    limits, left = [], sample_rows
+    for k, size in enumerate(sorted(sizes, key=lambda r: r["n"])):
+        share = min(1.0, left / (len(sizes) - k) / size["n"])
+        left -= share * size["n"]
+        # At least one text of each language, also where most rows are copies.
+        limits += [F.lit(size["lang"]), F.lit(max(int(share * (1 << 40)), size["first"] + 1))]
+    chosen = rows.where(place < F.create_map(*limits)[F.col("lang")])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, Counter] = {}

@@ -1,10 +1,11 @@
 """Find license notices: exact phrases, and text blocks that contain most of a known notice.
 
 The second search is an exact set-similarity join between notice templates and text blocks.
-Template words are ordered by their frequency over all documents, rarest first. A block that
-holds enough of a template must hold one of its few rarest words (prefix filter), must have
-enough template words at all (length filter), and must have enough of them left after the first
-match (positional filter); only then is the overlap counted.
+Template words are ordered by their frequency over all documents, rarest first. A text with a
+block that holds enough of a template must hold one of its few rarest words (prefix filter), must
+have enough template words at all (length filter), and must have enough of them left after the
+first match (positional filter); only then does a block slide over the text, word by word, to
+count the overlap.
 """
 
 from __future__ import annotations
@@ -66,42 +67,56 @@ class TemplateIndex:
 
     def __init__(self, templates: list[tuple[str, str]], frequency: dict[bytes, int],
                  threshold: float, block_words: int):
-        self.half = block_words // 2
         self.order = {w: k for k, w in enumerate(sorted(frequency, key=lambda w: (frequency[w], w)))}
         self.templates, self.prefix = [], {}
         for label, text in templates:
-            tokens = sorted(set(words_of(text)), key=self.order.__getitem__)
+            words = words_of(text)
+            tokens = sorted(set(words), key=self.order.__getitem__)
             need = math.ceil(threshold * len(tokens) - 1e-9)
             for place, token in enumerate(tokens[:len(tokens) - need + 1]):
                 self.prefix.setdefault(token, []).append((len(self.templates), place))
-            self.templates.append((label, tokens, need))
+            self.templates.append((label, tokens, need, max(block_words, 2 * len(words))))
 
     def matches(self, words: list[bytes]) -> dict[str, float]:
         """For each label, the largest containment of one of its templates in a block.
 
-        Blocks are runs of ``block_words`` words that overlap by half.
+        Blocks start at every word. They are twice as long as the template, and at least
+        ``block_words`` words.
         """
         best: dict[str, float] = {}
         if self.prefix.keys().isdisjoint(words):
             return best
-        starts = {k // self.half for k, w in enumerate(words) if w in self.prefix}
-        for start in sorted(starts | {k - 1 for k in starts if k}):
-            block = set(words[start * self.half:(start + 2) * self.half])
-            known = sorted(block & self.order.keys(), key=self.order.__getitem__)
-            tried = set()
-            for at, token in enumerate(known):
-                for which, place in self.prefix.get(token, ()):
-                    label, tokens, need = self.templates[which]
-                    left = min(len(known) - at, len(tokens) - place)
-                    if which in tried or len(known) < need or left < need:
-                        continue
-                    tried.add(which)
-                    share = len(block.intersection(tokens)) / len(tokens)
-                    if share * len(tokens) >= need:
-                        best[label] = max(best.get(label, 0.0), share)
+        known = sorted(self.order.keys() & set(words), key=self.order.__getitem__)
+        tried = set()
+        for at, token in enumerate(known):
+            for which, place in self.prefix.get(token, ()):
+                label, tokens, need, length = self.templates[which]
+                if which in tried or min(len(known) - at, len(tokens) - place) < need:
+                    continue
+                tried.add(which)
+                most = _most_in_block(words, set(tokens), length)
+                if most >= need:
+                    best[label] = max(best.get(label, 0.0), most / len(tokens))
         return best
 
 
+def _most_in_block(words: list[bytes], tokens: set[bytes], length: int) -> int:
+    """The most different ``tokens`` that any ``length`` words in a row hold."""
+    places = [(k, w) for k, w in enumerate(words) if w in tokens]
+    held: Counter = Counter()
+    most = first = distinct = 0
+    for at, word in places:
+        distinct += not held[word]
+        held[word] += 1
+        while places[first][0] <= at - length:
+            gone = places[first][1]
+            held[gone] -= 1
+            distinct -= not held[gone]
+            first += 1
+        most = max(most, distinct)
+    return most
+
+
 def word_frequencies(docs: DataFrame, words: set[bytes], text: str = "text") -> dict[bytes, int]:
     """How often each of the given words occurs over all texts."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

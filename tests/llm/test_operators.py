@@ -153,7 +153,7 @@ def test_license_report(spark):
 
 
 def test_template_search_loses_no_match():
-    """Filters and index against the containment of every template in every block."""
+    """Filters and index against the containment of every template in a block at every word."""
     import random
     rng = random.Random(3)
     templates = [(str(k), " ".join(rng.sample("abcdefghijklmnop", 6))) for k in range(8)]
@@ -164,12 +164,24 @@ def test_template_search_loses_no_match():
         expected = {}
         for label, text in templates:
             tokens = set(text.encode().split())
-            best = max(len(tokens & set(words[k:k + 8])) for k in range(0, 30, 4)) / 6
+            best = max(len(tokens & set(words[k:k + 12])) for k in range(30)) / 6
             if best >= 5 / 6:
                 expected[label] = best
         assert index.matches(words) == expected
 
 
+def test_templates_are_found_wherever_they_stand():
+    """A notice spread over 46 words, and one with more different words than the shortest block."""
+    notice = dict(licenses.NOTICES)["bsd"].split()
+    spread = " filler filler ".join(list(dict.fromkeys(notice))[:16]).split()
+    whole = [f"w{k}" for k in range(300)]
+    templates = [("bsd", " ".join(notice)), ("whole", " ".join(whole))]
+    index = licenses.TemplateIndex(templates, dict.fromkeys(map(str.encode, notice + whole), 1), 0.8, 60)
+    for before in range(0, 70, 5):
+        text = " ".join(["filler"] * before + spread + ["filler"] * 700 + whole)
+        assert index.matches(licenses.words_of(text)) == {"bsd": 16 / 19, "whole": 1}
+
+
 def simhash_expected(rows):
     import xxhash
     marks = {}

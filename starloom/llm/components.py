@@ -14,12 +14,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     ``edges`` has two columns of comparable ids. Alternates two steps until nothing changes:
     each node hands its larger neighbours to its smallest one, then its smaller ones. Every step
     is an aggregate and a join on the node, so a node with very many links is split like any
-    skewed join key; each round is written to the shared folder.
+    skewed join key. The edges and each round are written to the shared folder.
     """
     spark, base = edges.sparkSession, new_run_dir(edges.sparkSession, "components")
     a, b = edges.columns
-    edges = (edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-             .where("u <> v").distinct())
+    (edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+     .where("u <> v").distinct().write.parquet(f"{base}/edges"))
+    edges = spark.read.parquet(f"{base}/edges")
     seen = None
     for step in range(max_rounds):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))

@@ -58,9 +58,10 @@ def token_pieces(docs: DataFrame, ranks_path: str, text: str = "text", capacity:
     """One row per piece of each document, with all its other columns.
 
     Adds ``piece``, ``start`` (ids of the document before it), ``length`` and ``ids`` (unsigned
-    little-endian 32-bit token ids, or another numpy ``id_type``). Every document ends with the ``separator`` id, so a null or
-    empty text is one piece of one id. Only documents longer than ``capacity`` are cut; their
-    first piece takes the remainder. Columns of these names in ``docs`` are replaced.
+    little-endian 32-bit token ids, or another numpy ``id_type``). Every document ends with the
+    ``separator`` id, so a null or empty text is one piece of one id. Only documents longer than
+    ``capacity`` are cut; their first piece takes the remainder. Columns of these names in
+    ``docs`` are replaced.
     """
     def cut(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode = _encoder(read_ranks(ranks_path))
@@ -214,7 +215,7 @@ def packed_tokens(docs: DataFrame, ranks_path: str | None = None, capacity: int
     # Numbered by row, since ids of documents may be null or repeated.
     (token_pieces(docs.select("doc_id", "text"), ranks_path, capacity=capacity,
                   id_type="<u2" if narrow else "<u4")
-     .withColumn("row", F.monotonically_increasing_id())
+     .drop("text").withColumn("row", F.monotonically_increasing_id())
      .write.option("compression", "zstd").parquet(path))
     pieces = spark.read.parquet(path)
     places = pack(pieces.select("row", "length"), capacity).drop("length")

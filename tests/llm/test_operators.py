@@ -70,7 +70,9 @@ def test_sequences_rebuild_token_ids(spark):
 
 
 def test_packed_tokens_hold_the_ids(spark):
-    found = packing.packed_tokens(documents(spark)).collect()
+    packed = packing.packed_tokens(documents(spark))
+    assert sorted(packed.columns) == ["doc_id", "ids", "length", "offset", "piece", "sequence_id", "start"]
+    found = packed.collect()
     expected = packing.packed_documents(documents(spark)).collect()
     assert sorted((r.doc_id, r.piece, r.start, r.length, zlib.crc32(r.ids)) for r in found) \
         == sorted((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in expected)

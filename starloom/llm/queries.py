@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.llm import (bpe, exact, language, licenses, packing, pseudonyms, quality, shards,
-                          simhash, urls)
+from starloom.llm import (bpe, exact, language, licenses, minhash, packing, pseudonyms, quality,
+                          shards, simhash, urls)
 
 
 def _documents(spark: SparkSession, location: str) -> DataFrame:
@@ -60,3 +60,8 @@ def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
 def quality_report(spark: SparkSession, location: str) -> DataFrame:
     """Quality measures and verdicts for every document."""
     return quality.quality_report(_documents(spark, location))
+
+
+def similar_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of documents whose three-word shingles overlap by 85 percent or more."""
+    return minhash.near_duplicates(_documents(spark, location), width=3, percent=85)

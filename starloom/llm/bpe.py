@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import gc
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -100,6 +100,9 @@ class Codec:
         self._table("merges", left_id=left, right_id=right, merged=merged,
                     stepwise=[m in stepwise for m in merged])
         self._table("vocabulary", id=list(ranks.values()), hex=[t.hex() for t in ranks])
+        # A merge can only cross a place if a token holds the bytes on both sides of it.
+        self.couples = _codes([t for t in ranks if len(t) == 2], 2)
+        self.triples = _codes({t[i:i + 3] for t in ranks for i in range(len(t) - 2)}, 3)
         self.lengths = np.zeros(max(ranks.values()) + 1, "int64")
         self.lengths[list(ranks.values())] = [len(t) for t in ranks]
         self.words: dict[str, tuple[bytes, bytes]] = {}
@@ -118,14 +121,68 @@ class Codec:
         self._keep([w for w, _ in whole], np.array([rank for _, rank in whole], "int64"),
                    np.arange(len(whole) + 1))
         rest = [c for c in coded if c[1] not in self.ranks]
-        for query, some in ((CONTRACT, [c for c in rest if len(c[1]) <= self.long_word]),
-                            (CONTRACT_LONG, [c for c in rest if len(c[1]) > self.long_word])):
-            for at in range(0, len(some), 20_000):
-                names, batch = zip(*some[at:at + 20_000])
-                word, pos = _positions(np.array([0, *np.cumsum([len(w) for w in batch])]))
-                self._table("start", word=word, pos=pos,
-                            id=self.byte_ids[np.frombuffer(b"".join(batch), "uint8")])
-                self._keep(names, *_last_step(self.con.sql(query).to_arrow_table(), len(batch)))
+        short = [c for c in rest if len(c[1]) <= self.long_word]
+        for at in range(0, len(short), 20_000):
+            names, batch = zip(*short[at:at + 20_000])
+            self._keep(names, *self._contract(CONTRACT, batch))
+        for name, raw in rest:
+            if len(raw) > self.long_word:
+                ids = self._encode_long(raw)
+                self._keep([name], ids, np.array([0, len(ids)]))
+
+    def _contract(self, query: str, batch: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and where each word's end."""
+        word, pos = _positions(np.array([0, *np.cumsum([len(w) for w in batch])]))
+        self._table("start", word=word, pos=pos, id=self.byte_ids[np.frombuffer(b"".join(batch), "uint8")])
+        return _last_step(self.con.sql(query).to_arrow_table(), len(batch))
+
+    def _encode_long(self, raw: bytes) -> np.ndarray:
+        """The ids of a long match, whose parts between places no merge can cross stand alone."""
+        data = np.frombuffer(raw, "uint8").astype("int64")
+        couples = data[:-1] << 8 | data[1:]
+        triples = np.isin(couples[:-1] << 8 | data[2:], self.triples)
+        crossed = np.isin(couples, self.couples)
+        crossed[1:] |= triples
+        crossed[:-1] |= triples
+        cuts = [0, *(np.flatnonzero(~crossed) + 1).tolist(), len(raw)]
+        parts = [raw[a:b] for a, b in zip(cuts, cuts[1:])]
+        coded = self._encode_parts([p for p in set(parts) if len(p) <= self.long_word])
+        coded |= {p: self._by_windows(p) for p in set(parts) if len(p) > self.long_word}
+        return np.concatenate([coded[p] for p in parts])
+
+    def _encode_parts(self, parts: list[bytes], rows: int = 2_000_000) -> dict[bytes, np.ndarray]:
+        """The ids of distinct short parts; a batch makes about ``rows`` token rows."""
+        coded, step = {}, max(1, 2 * rows // max(map(len, parts), default=1) ** 2)
+        for at in range(0, len(parts), step):
+            batch = parts[at:at + step]
+            ids, ends = self._contract(CONTRACT, batch)
+            coded.update(zip(batch, [ids[a:b] for a, b in zip(ends, ends[1:])]))
+        return coded
+
+    def _by_windows(self, raw: bytes, size: int = 128) -> np.ndarray:
+        """The ids of a long part, from overlapping windows that are encoded on their own.
+
+        A row of tokens is the encoding of its bytes exactly if that holds for every two
+        neighbours. So two windows may be joined at any token that both have at the same place.
+        Where there is none, wider windows are tried, in the end the part as a whole.
+        """
+        if 2 * size > 2048 or size >= len(raw):
+            return self._contract(CONTRACT_LONG, [raw])[0]
+        starts = range(0, max(1, len(raw) - size // 2), size // 2)
+        windows = [raw[a:a + size] for a in starts]
+        coded = {w: (ids, np.cumsum(self.lengths[ids]) - self.lengths[ids])
+                 for w, ids in self._encode_parts(list(set(windows))).items()}
+        whole, first = [], 0
+        for here, there in zip(windows, windows[1:]):
+            (ids, places), (next_ids, next_places) = coded[here], coded[there]
+            _, a, b = np.intersect1d(places - size // 2, next_places, return_indices=True)
+            shared = np.flatnonzero((ids[a] == next_ids[b]) & (a >= first))
+            if not len(shared):
+                return self._by_windows(raw, 2 * size)
+            middle = shared[len(shared) // 2]
+            whole.append(ids[first:a[middle]])
+            first = b[middle]
+        return np.concatenate([*whole, coded[windows[-1]][0][first:]])
 
     def _keep(self, words: Sequence[str], ids: np.ndarray, ends: np.ndarray) -> None:
         raw, packed, cuts = self._decode(ids, ends), ids.astype("<i4").tobytes(), (ends * 4).tolist()
@@ -182,6 +239,11 @@ def _last_step(tokens: pa.Table, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     return ids[final], np.concatenate([[0], np.cumsum(np.bincount(word[final], minlength=n_words))])
 
 
+def _codes(pieces: Iterable[bytes], size: int) -> np.ndarray:
+    """Each piece of ``size`` bytes as a number."""
+    return np.array([int.from_bytes(p) for p in pieces if len(p) == size], "int64")
+
+
 def _positions(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Group number and place in the group of each element, from the groups' boundaries."""
     lengths = np.diff(ends)

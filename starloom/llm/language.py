@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.names import free_name
+
 UNDETERMINED = "und"
 LONGEST = 4
 _letter_run = re.compile(r"[^\W\d_]+")
@@ -177,6 +179,7 @@ def keep_identified(docs: DataFrame, least_known: float = 0.5) -> DataFrame:
             yield pd.Series([own.known_share(t) for t in batch], dtype=float)
 
     share = F.pandas_udf(known, "double").asNondeterministic()(F.col("text"))
-    found = docs.withColumn("_known", share)
+    known_share = free_name(docs, "known")
+    found = docs.withColumn(known_share, share)
     unlearned = F.col("lang").isNotNull() & ~F.col("lang").isin(model.languages)
-    return found.where(has_letter & ((F.col("_known") >= least_known) | unlearned)).select(docs.columns)
+    return found.where(has_letter & ((F.col(known_share) >= least_known) | unlearned)).select(docs.columns)

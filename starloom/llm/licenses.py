@@ -26,20 +26,42 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Opening words of common license notices.
+# Standard notices, or the part of them that says what is permitted.
 NOTICES = [
     ("gpl", "this program is free software you can redistribute it and or modify it under the "
             "terms of the gnu general public license as published by the free software foundation"),
-    ("gpl", "this work is licensed under the gnu general public license version 3"),
-    ("apache", "licensed under the apache license version 2 0"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms "
+             "of the gnu lesser general public license as published by the free software foundation"),
+    ("agpl", "this program is free software you can redistribute it and or modify it under the terms "
+             "of the gnu affero general public license as published by the free software foundation"),
+    ("apache", "licensed under the apache license version 2 0 the license you may not use this file "
+               "except in compliance with the license you may obtain a copy of the license at"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this "
             "software and associated documentation files"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are "
             "permitted provided that the following conditions are met"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or "
+            "without fee is hereby granted provided that the above copyright notice and this permission "
+            "notice appear in all copies"),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy "
+            "of the mpl was not distributed with this file you can obtain one at"),
 ]
 
+# Words that tell a license from its relatives: those its block must hold, and must not hold.
+TELLING = {
+    "gpl": ("gnu general public", "lesser affero"),
+    "lgpl": ("gnu lesser", "affero"),
+    "agpl": ("gnu affero", "lesser"),
+    "apache": ("apache", ""),
+    "isc": ("purpose fee", ""),
+    "mpl": ("mozilla", ""),
+}
+
+# What may follow the name of the Creative Commons attribution license, and its short form.
+CREATIVE_COMMONS = [b"creative commons attribution", b"cc by"]
+CONDITIONS = {b"nc": "nc", b"noncommercial": "nc", b"sa": "sa", b"sharealike": "sa", b"nd": "nd",
+              b"noderivatives": "nd", b"noderivs": "nd"}
+
 # Lower-cases A-Z; every other ASCII character but digits and letters separates words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122
                    else 32 for b in range(256))
@@ -62,6 +84,27 @@ def phrase_places(words: list[bytes], phrases: dict[bytes, str]) -> list[tuple[i
     return found
 
 
+def creative_commons(words: list[bytes]) -> set[str]:
+    """The Creative Commons licenses named in a text, each with all its conditions."""
+    line, found = b" " + b" ".join(words) + b" ", set()
+    # Some texts write a condition as two words.
+    for apart, joined in ((b" non commercial ", b" noncommercial "), (b" share alike ", b" sharealike "),
+                          (b" no derivatives ", b" noderivatives ")):
+        line = line.replace(apart, joined)
+    for name in CREATIVE_COMMONS:
+        at = line.find(b" " + name + b" ")
+        while at >= 0:
+            at += len(name) + 1
+            conditions = []
+            for word in line[at:at + 60].split():
+                if word not in CONDITIONS:
+                    break
+                conditions.append(CONDITIONS[word])
+            found.add("-".join(["cc-by", *conditions]))
+            at = line.find(b" " + name + b" ", at)
+    return found
+
+
 class TemplateIndex:
     """Templates by the rare words of which any sufficient overlap must hold one."""
 
@@ -75,13 +118,14 @@ class TemplateIndex:
             need = math.ceil(threshold * len(tokens) - 1e-9)
             for place, token in enumerate(tokens[:len(tokens) - need + 1]):
                 self.prefix.setdefault(token, []).append((len(self.templates), place))
-            self.templates.append((label, tokens, need, max(block_words, 2 * len(words))))
+            must, never = (set(t.encode().split()) for t in TELLING.get(label, ("", "")))
+            self.templates.append((label, tokens, need, max(block_words, 2 * len(words)), must, never))
 
     def matches(self, words: list[bytes]) -> dict[str, float]:
         """For each label, the largest containment of one of its templates in a block.
 
         Blocks start at every word. They are twice as long as the template, and at least
-        ``block_words`` words.
+        ``block_words`` words. A block counts only if the license's telling words fit.
         """
         best: dict[str, float] = {}
         if self.prefix.keys().isdisjoint(words):
@@ -90,30 +134,36 @@ class TemplateIndex:
         tried = set()
         for at, token in enumerate(known):
             for which, place in self.prefix.get(token, ()):
-                label, tokens, need, length = self.templates[which]
+                label, tokens, need, length, must, never = self.templates[which]
                 if which in tried or min(len(known) - at, len(tokens) - place) < need:
                     continue
                 tried.add(which)
-                most = _most_in_block(words, set(tokens), length)
+                most = _most_in_block(words, set(tokens), length, must, never)
                 if most >= need:
                     best[label] = max(best.get(label, 0.0), most / len(tokens))
         return best
 
 
-def _most_in_block(words: list[bytes], tokens: set[bytes], length: int) -> int:
-    """The most different ``tokens`` that any ``length`` words in a row hold."""
-    places = [(k, w) for k, w in enumerate(words) if w in tokens]
+def _most_in_block(words: list[bytes], tokens: set[bytes], length: int, must: set[bytes],
+                   never: set[bytes]) -> int:
+    """The most different ``tokens`` that any ``length`` words in a row hold.
+
+    Only rows of words that hold all of ``must`` and none of ``never`` count.
+    """
+    counted = tokens | must | never
+    places = [(k, w) for k, w in enumerate(words) if w in counted]
     held: Counter = Counter()
     most = first = distinct = 0
     for at, word in places:
-        distinct += not held[word]
+        distinct += word in tokens and not held[word]
         held[word] += 1
         while places[first][0] <= at - length:
             gone = places[first][1]
             held[gone] -= 1
-            distinct -= not held[gone]
+            distinct -= gone in tokens and not held[gone]
             first += 1
-        most = max(most, distinct)
+        if distinct > most and all(held[w] for w in must) and not any(held[w] for w in never):
+            most = distinct
     return most
 
 
@@ -140,8 +190,8 @@ def scan_licenses(docs: DataFrame, text: str = "text", output: str = "license",
 
     ``n_words``; ``n_base`` places of PHRASES with the smallest and largest word index
     (``first_word``, ``last_word``; null without any); ``base_labels`` and ``labels``, the latter
-    with those of templates contained to at least ``threshold``; ``score``, the best containment,
-    1 for a phrase, 0 without a finding. A null text counts as empty.
+    with Creative Commons variants and those of templates contained to at least ``threshold``;
+    ``score``, the best containment, 1 for a name, 0 without a finding. A null text counts as empty.
     """
     frequency = word_frequencies(docs, {w for _, t in templates for w in words_of(t)}, text)
     phrases = {p.encode(): label for p, label in PHRASES.items()}
@@ -153,7 +203,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", output: str = "license",
             for value in batch:
                 words = words_of(value)
                 places = phrase_places(words, phrases)
-                near = index.matches(words)
+                near = index.matches(words) | dict.fromkeys(creative_commons(words), 1.0)
                 base = {label for _, label in places}
                 at = [k for k, _ in places]
                 rows.append((len(words), len(at), min(at, default=None), max(at, default=None),

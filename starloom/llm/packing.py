@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.llm.names import free_name
 from starloom.session import new_run_dir
 
 # How the byte-level vocabularies cut a text before merging bytes.
@@ -142,30 +143,31 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_rows: int = 20_000,
     base = f"{new_run_dir(pieces.sparkSession, 'packing')}"
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     left = pieces.select(*columns)
+    group, reopened = free_name(left, "group"), free_name(left, "open")
     schema = T.StructType([*left.schema.fields, T.StructField("sequence_id", T.LongType()),
                            T.StructField("offset", T.LongType()),
-                           T.StructField("_open", T.BooleanType())])
+                           T.StructField(reopened, T.BooleanType())])
     closed = None
     rows = left.count()
     for step in range(rounds):
         groups = -(-rows // group_rows) or 1
         last = step == rounds - 1 or groups == 1
-
-        dealt = left.withColumn("_group", F.pmod(F.xxhash64(F.lit(step), *_plain(left)),
-                                                 F.lit(groups)))
+        # By content, so that a task that is run again deals the same rows to each group.
+        dealt = left.withColumn(group, F.pmod(F.xxhash64(F.lit(step), *_plain(left)), F.lit(groups)))
         path = f"{base}/{step}"
-        dealt.groupBy("_group").applyInArrow(_place(capacity, step, last), schema).write.parquet(path)
+        dealt.groupBy(group).applyInArrow(_place(capacity, step, last, group, reopened),
+                                          schema).write.parquet(path)
         done = left.sparkSession.read.schema(schema).parquet(path)
-        part = done.where("not _open").drop("_open")
+        part = done.where(~F.col(reopened)).drop(reopened)
         closed = part if closed is None else closed.unionByName(part)
-        left = done.where("_open").select(*columns)
+        left = done.where(reopened).select(*columns)
         rows = 0 if last else left.count()
         if not rows:
             break
     return closed
 
 
-def _place(capacity: int, step: int, last: bool) -> Callable[[pa.Table], pa.Table]:
+def _place(capacity: int, step: int, last: bool, group: str, reopened: str) -> Callable[[pa.Table], pa.Table]:
     """Packs one group and marks the pieces that go to the next round."""
     def place(table: pa.Table) -> pa.Table:
         lengths = table["length"].to_numpy().astype("int64")
@@ -177,10 +179,10 @@ def _place(capacity: int, step: int, last: bool) -> Callable[[pa.Table], pa.Tabl
             again = room > 0
         else:
             again = (np.arange(len(room)) == room.argmax()) & (room > 0)
-        sequence = (step << 56) + (table["_group"][0].as_py() << 24) + bins
-        return (table.drop_columns(["_group"]).append_column("sequence_id", pa.array(sequence))
+        sequence = (step << 56) + (table[group][0].as_py() << 24) + bins
+        return (table.drop_columns([group]).append_column("sequence_id", pa.array(sequence))
                 .append_column("offset", pa.array(offsets))
-                .append_column("_open", pa.array(again[bins])))
+                .append_column(reopened, pa.array(again[bins])))
 
     return place
 

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.names import free_name
+
 ROUNDS = 8
 
 
@@ -43,7 +45,13 @@ class Permutation:
 
 
 def characters(text: str, permute: Permutation, purpose: str, alphabet: str | None = None) -> str:
-    """Permute letters among letters and digits among digits; all else and the case stay."""
+    """Permute letters among letters and digits among digits; all else and the case stay.
+
+    Texts of over 256 characters are permuted piece by piece.
+    """
+    if len(text) > 256:
+        return "".join(characters(text[at:at + 256], permute, f"{purpose}:{at}", alphabet)
+                       for at in range(0, len(text), 256))
     kinds = [alphabet or ("0123456789" if c.isdigit() else "abcdefghijklmnopqrstuvwxyz")
              if c.isascii() and c.isalnum() else "" for c in text]
     number = 0
@@ -145,7 +153,8 @@ def _phone(text: str, permute: Permutation) -> str | None:
 
 def _email(text: str, permute: Permutation) -> str | None:
     name, at, domain = text.partition("@")
-    return characters(name, permute, "email") + at + domain
+    own = name.lstrip("._%+-")  # punctuation in front is no part of the address
+    return name[:len(name) - len(own)] + characters(own, permute, "email") + at + domain if own else None
 
 
 def _secret(text: str, permute: Permutation) -> str | None:
@@ -159,7 +168,8 @@ def _secret(text: str, permute: Permutation) -> str | None:
 # named ``run`` in a look-ahead may take in what stands behind the value: the run is tried whole, then
 # without its last groups, and again from each later place where the pattern fits.
 KINDS: list[tuple[str, str, Callable[[str, Permutation], str | None]]] = [
-    ("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
+    # Starts at the first character of a run only, and never goes back in it: long runs are read once.
+    ("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+", _email),
     ("secret", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{32,}(?![A-Za-z0-9_-])", _secret),
     ("iban", r"\b(?=(?P<run>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b)", _iban),
     # The usual groups of a card come first, so that an expiry date or code next to it stays apart.
@@ -192,13 +202,15 @@ def pseudonymise(text: str | None, permute: Permutation) -> tuple[str | None, li
     if not text or not _any.search(text):
         return text, []
     taken: list[tuple[int, int, str, str]] = []
+    covered = bytearray(len(text))
     for kind, pattern, replace in _kinds:
         for m in pattern.finditer(text):
             for value in _candidates(m):
                 start, end = m.start(), m.start() + len(value)
-                if all(end <= a or b <= start for a, b, *_ in taken):
+                if covered.find(1, start, end) < 0:
                     new = replace(value, permute)
                     if new is not None:
+                        covered[start:end] = b"\1" * (end - start)
                         taken.append((start, end, kind, new))
                         break
     out, at = [], 0
@@ -238,9 +250,10 @@ def private_documents(docs: DataFrame) -> DataFrame:
 
 def with_pseudonyms(docs: DataFrame) -> DataFrame:
     """``docs`` with pseudonyms in the texts and ``n_chars`` counted anew."""
-    made = replace_personal_data(docs, _session_key(docs), output="_private")
-    changes = {"text": F.col("_private.text")}
+    private = free_name(docs, "private")
+    made = replace_personal_data(docs, _session_key(docs), output=private)
+    changes = {"text": F.col(f"{private}.text")}
     if "n_chars" in docs.columns:
-        changes["n_chars"] = F.when(F.size("_private.found") > 0, F.length("_private.text")
+        changes["n_chars"] = F.when(F.size(f"{private}.found") > 0, F.length(f"{private}.text")
                                     ).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return made.withColumns(changes).select(docs.columns)

@@ -189,12 +189,11 @@ def find_runs(docs: DataFrame, text: str = "text", output: str = "repeats") -> D
     """
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            rows = []
             for some in _some_at_a_time(batch):
-                for words, runs in zip(some, runs_of_texts(some)):
-                    rows.append(([{"start": a, "length": b - a, "period": p} for a, b, p in runs],
-                                 collapse(words, runs).decode("utf-8", "surrogatepass")))
-            yield pd.DataFrame(rows, columns=["runs", "collapsed"])
+                rows = [([{"start": a, "length": b - a, "period": p} for a, b, p in runs],
+                         collapse(words, runs).decode("utf-8", "surrogatepass"))
+                        for words, runs in zip(some, runs_of_texts(some))]
+                yield pd.DataFrame(rows, columns=["runs", "collapsed"])
 
     result = "runs array<struct<start:bigint,length:bigint,period:bigint>>, collapsed string"
     return docs.withColumn(output, F.pandas_udf(run, result).asNondeterministic()(text))

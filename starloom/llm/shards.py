@@ -1,16 +1,20 @@
 """Shuffle a corpus into shards in two passes.
 
 The first pass scatters whole records by seeded hashes into buckets small enough for memory; the
-second shuffles each bucket (Spark's ``shuffle`` is a Fisher-Yates shuffle) and lays the buckets
-of a shard end to end. Only built-in functions are used.
+second shuffles each bucket (Spark's ``shuffle`` is a Fisher-Yates shuffle) and writes it. The
+buckets of a shard lie end to end. Only built-in functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.session import new_run_dir
+
+PLACES = ("shard", "bucket", "slot", "grown_shard")
+
 
 def record_size(text: str = "text") -> Column:
     """Bytes of the text in UTF-8 plus eight for the id; a null text has none."""
@@ -19,16 +23,16 @@ def record_size(text: str = "text") -> Column:
 
 def shuffle_into_shards(docs: DataFrame, shards: int = 24, key: str = "doc_id", text: str = "text",
                         seed: int = 42, bucket_bytes: int = 16 << 20) -> DataFrame:
-    """Every record of ``docs`` with its ``shard``, ``slot`` and ``grown_shard``.
+    """Every record of ``docs`` with its ``shard``, ``bucket``, ``slot`` and ``grown_shard``.
 
     The key and the number of shards alone decide the shard: the one whose seeded hash with the
     key is largest. With one more shard a record therefore moves only if the new one wins, which
-    ``grown_shard`` tells. ``slot`` counts from 0 without gaps in each shard. Records whose keys
-    are equal or null share a shard; their buckets differ with their contents. Write the result
-    before using it twice, since each run shuffles buckets anew. Columns of the three names are
-    replaced.
+    ``grown_shard`` tells. ``slot`` counts from 0 without gaps in each shard, bucket after bucket.
+    Records whose keys are equal or null share a shard; their buckets differ with their contents.
+    Write the result before using it twice, since each run shuffles buckets anew. Columns of the
+    four names are replaced.
     """
-    columns = [c for c in docs.columns if c not in ("shard", "slot", "grown_shard")]
+    columns = [c for c in docs.columns if c.lower() not in PLACES]
     total = docs.agg(F.sum(record_size(text))).first()[0] or 0
     buckets = -(-total // (shards * bucket_bytes)) or 1
     weight = lambda s: F.xxhash64(F.lit(seed), F.col(f"`{key}`"), s)
@@ -48,19 +52,30 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 24, key: str = "doc_id",
     offsets = (scattered.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
                .select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")))
     return (piles.join(offsets, ["shard", "bucket"])
-            .select("shard", "offset", F.posexplode(F.shuffle("entries", F.lit(seed))))
-            .select("col.record.*", "shard", (F.col("offset") + F.col("pos")).alias("slot"),
+            .select("shard", "bucket", "offset", F.posexplode(F.shuffle("entries", F.lit(seed))))
+            .select("col.record.*", "shard", "bucket", (F.col("offset") + F.col("pos")).alias("slot"),
                     F.col("col.grown_shard").alias("grown_shard")))
 
 
 def write_shards(placed: DataFrame, path: str) -> None:
-    """Write one folder per shard, its files in slot order."""
-    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write one folder per shard and in it one per bucket, each in slot order.
+
+    A bucket is written by the task that shuffled it, so the records do not move again.
+    """
+    (placed.sortWithinPartitions("shard", "bucket", "slot").write.option("compression", "zstd")
+     .partitionBy("shard", "bucket").parquet(path))
+
+
+def read_shards(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
+    """The written records; ``columns`` are those of the placed records."""
+    return spark.read.schema(columns).parquet(path)
 
 
 def shard_plan(docs: DataFrame) -> DataFrame:
-    """Where each document went, with its size and a checksum of its text."""
-    return shuffle_into_shards(docs.select("doc_id", "text")).select(
+    """Write all shards, then tell from them where each document went, with its size and checksum."""
+    placed, path = shuffle_into_shards(docs.select("doc_id", "text")), new_run_dir(docs.sparkSession, "shards")
+    write_shards(placed, path)
+    return read_shards(docs.sparkSession, path, placed.schema).select(
         "doc_id", record_size().alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"), "shard", "slot", "grown_shard")

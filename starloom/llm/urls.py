@@ -71,13 +71,15 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]] = RULES, url: str
     """Add a struct of ``host``, ``path``, ``rule`` (null if none fits) and ``verdict``.
 
     A null address, or one without ``://``, has empty host and path and gets the default. The
-    trie goes to the tasks with the job; it grows with the rules, never with the pages.
+    trie is built once and broadcast; it grows with the rules, never with the pages.
     """
+    trie = pages.sparkSession.sparkContext.broadcast(RuleTrie(rules))
+
     def judge(urls: pd.Series) -> pd.DataFrame:
-        trie, rows = RuleTrie(rules), []
+        rows = []
         for value in urls:
             host, path = host_and_path(value)
-            rule, verdict = trie.longest(host, path) or (None, default)
+            rule, verdict = trie.value.longest(host, path) or (None, default)
             rows.append((host, path, rule, verdict))
         return pd.DataFrame(rows, columns=["host", "path", "rule", "verdict"], dtype=object)
 

@@ -123,6 +123,29 @@ def test_bpe_matches_tiktoken(spark):
                                  hashlib.sha256((text or "").encode()).hexdigest())
 
 
+def test_long_matches():
+    """Texts without a white space, against the native tokenizer; made up for the test."""
+    import random
+    import time
+
+    import tiktoken
+
+    ranks = packing.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encode = tiktoken.Encoding("own", pat_str=packing.SPLIT_PATTERN, mergeable_ranks=ranks,
+                               special_tokens={}).encode_ordinary
+    rng, codec = random.Random(4), bpe.Codec(ranks)
+    texts = ["a" * 1_000_000, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=200_000)), "abc" * 30_000]
+    for _ in range(60):
+        letters = rng.choice(["ab", "aeinst", "=-", "éa", "中文a", "the"])
+        part = "".join(rng.choices(letters, k=rng.randrange(1, 40)))
+        texts.append((part * rng.randrange(1, 60))[:rng.randrange(65, 1500)])
+    start = time.monotonic()
+    found = codec.round_trip(texts)
+    assert time.monotonic() - start < 60
+    for text, (ids, raw) in zip(texts, found):
+        assert ids.tolist() == encode(text) and raw == text.encode()
+
+
 def test_decode_of_any_ids(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     rows = bpe.encode_and_decode(documents(spark), path).select("text", "tokens.ids")
@@ -154,6 +177,34 @@ def test_license_report(spark):
     assert found[0].score == 1 and found[6].score == 0
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by"),
+    ("a Creative Commons Attribution-ShareAlike 4.0 International License", "cc-by-sa"),
+    ("a Creative Commons Attribution-NoDerivatives 4.0 International License", "cc-by-nd"),
+    ("under the Creative Commons Attribution-NonCommercial 4.0 International License", "cc-by-nc"),
+    ("the Creative Commons Attribution-Non Commercial-Share Alike License", "cc-by-nc-sa"),
+    ("Licensed under CC BY 4.0", "cc-by"),
+    # The phrase "cc by" is a finding of its own.
+    ("Licensed under CC BY-SA 4.0", "cc-by,cc-by-sa"),
+    ("Licensed under CC BY-NC 4.0", "cc-by,cc-by-nc"),
+    ("This work is licensed under the MIT license version 3 for general public use", "mit"),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+     "General Public License as published by the Free Software Foundation, either version 3", "gpl"),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+     "Lesser General Public License as published by the Free Software Foundation", "lgpl"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+     "is hereby granted, provided that the above copyright notice and this permission notice appear in all "
+     "copies.", "isc"),
+    ("you may attribute creative people in common", "")])
+def test_related_licenses_keep_apart(text, labels):
+    words = licenses.words_of(text)
+    templates = {w for _, t in licenses.NOTICES for w in licenses.words_of(t)}
+    index = licenses.TemplateIndex(licenses.NOTICES, dict.fromkeys(templates, 1), 0.8, 60)
+    phrases = {p.encode(): label for p, label in licenses.PHRASES.items()}
+    found = {label for _, label in licenses.phrase_places(words, phrases)}
+    assert ",".join(sorted(found | index.matches(words).keys() | licenses.creative_commons(words))) == labels
+
+
 def test_template_search_loses_no_match():
     """Filters and index against the containment of every template in a block at every word."""
     import random
@@ -255,11 +306,42 @@ def test_shards(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     grown = {r.doc_id: r.shard for r in shards.shuffle_into_shards(documents(spark), shards=25).collect()}
     assert grown == {r.doc_id: r.grown_shard for r in found}
+    assert shards.shuffle_into_shards(documents(spark, [])).count() == 0
     for r in shards.shard_plan(documents(spark)).collect():
         text = (dict((d, t) for d, t, *_ in ROWS)[r.doc_id] or "").encode()
         assert (r.size, r.text_crc32) == (len(text) + 8, zlib.crc32(text))
 
 
+def test_written_shards_hold_all_records_in_slot_order(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    shards.write_shards(shards.shuffle_into_shards(documents(spark), bucket_bytes=500), str(tmp_path / "out"))
+    texts = {}
+    for shard in (tmp_path / "out").glob("shard=*"):
+        slots = []
+        for bucket in sorted(shard.glob("bucket=*"), key=lambda p: int(p.name.split("=")[1])):
+            for file in sorted(bucket.glob("*.parquet")):
+                rows = pq.ParquetFile(file).read().to_pylist()
+                slots += [r["slot"] for r in rows]
+                texts |= {r["doc_id"]: r["text"] for r in rows}
+        assert slots == list(range(len(slots)))
+    assert texts == {doc_id: text for doc_id, text, *_ in ROWS}
+
+
+def test_clashing_column_names(spark):
+    """Columns named like intermediate or result ones come through, or are replaced where stated."""
+    from pyspark.sql import functions as F
+
+    from starloom.llm import language, pseudonyms
+
+    names = ["group", "open", "known", "private", "made", "best", "record"]
+    docs = documents(spark).select("*", *[F.lit(n).alias(n) for n in names])
+    for work in (language.keep_identified, exact.drop_copies, simhash.drop_near_copies, pseudonyms.with_pseudonyms,
+                 lambda d: packing.pack(d.withColumn("length", F.lit(9))), shards.shuffle_into_shards):
+        rows = work(docs).select(*names).distinct().collect()
+        assert [tuple(r) for r in rows] == [tuple(names)]
+
+
 def url_expected(url):
     _, mark, rest = (url or "").partition("://")
     host = re.split("[/?#]", rest)[0] if mark else ""

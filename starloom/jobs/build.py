@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.jobs.checks import declared_checks, reconciliation_failures
-from starloom.jobs.context import StarModels, replace_named_table, warehouse_dir
+from starloom.jobs.context import StarModels, replace_named_table
 from starloom.jobs.oracle import star_sql
 from starloom.jobs.models import MODEL_SCHEMA, publish_model
 from starloom.operators.quality import (
     RESULT_SCHEMA, Check, check_non_negative, check_not_null, check_relationships, check_unique,
     run_checks, union_all,
 )
-from starloom.operators.storage import publish_view, replace_table
+from starloom.operators.storage import publish_view
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +38,8 @@ STORED_MODELS = [
     ("dim_customers", "dim_customers", ["customer_key"], "dim_customers"),
     ("dim_suppliers", "dim_suppliers", ["supplier_key"], "dim_suppliers"),
     ("dim_parts", "dim_parts", ["part_key"], None),
-    ("fct_order_items", "fct_order_items", ["order_date", "order_item_key"], "fct_order_items"),
     ("fct_orders", "fct_orders", ["order_date", "order_key"], "fct_orders"),
+    ("fct_order_items", "fct_order_items", ["order_date", "order_item_key"], "fct_order_items"),
     ("time_spine_hourly", "time_spine_hourly", ["date_hour"], None),
     ("time_spine_daily", "time_spine_daily", ["date_day"], None),
     ("fct_agg_customer_orders", "agg_customer_orders", None, None),
@@ -77,7 +77,7 @@ def build_star_schema(spark: SparkSession, location: str, run_tests: bool = True
         test(attribute)
     publish_view(models.part_suppliers_v2, "int_part_suppliers")
     if results:
-        replace_table(spark, f"{warehouse_dir(spark)}/test_results", spark.createDataFrame(results))
+        replace_named_table(spark, MODEL_SCHEMA, "test_results", spark.createDataFrame(results))
     rows = [df.select(F.lit(name).alias("model_name"), F.count(F.lit(1)).alias("row_count"))
             for name, df in counts]
     return union_all(rows)

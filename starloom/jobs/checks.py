@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.times import ntz
-from starloom.jobs.context import StarModels, warehouse_dir
+from starloom.jobs.context import StarModels, replace_named_table, warehouse_dir
 from starloom.jobs.oracle import star_sql
 from starloom.operators import quality as q
-from starloom.operators.contracts import CONTRACTS, contract_violations
-from starloom.operators.storage import AppendTable, path_exists, replace_table
+from starloom.operators.contracts import all_violations
+from starloom.operators.storage import RunTable, path_exists
 from starloom.session import new_run_dir
 from starloom.sources.raw import RAW_SCHEMAS, check_every_file, SOURCE_TABLES, read_raw, table_path
 
+log = logging.getLogger(__name__)
+
 # Declared source keys tested for uniqueness: (table, column).
 UNIQUE_SOURCE_KEYS = [("raw_region", "r_regionkey"), ("raw_nation", "n_nationkey"),
                       ("raw_customer", "c_custkey"), ("raw_supplier", "s_suppkey"),
@@ -117,8 +120,12 @@ def supplier_order_cap_failures(models: StarModels) -> DataFrame:
 
 def check_supplier_order_cap(spark: SparkSession, location: str) -> DataFrame:
     """Suppliers above the order cap; an error-severity test whose failures are stored."""
-    path = f"{warehouse_dir(spark)}/test_failures/check_supplier_order_cap"
-    return q.store_failures(supplier_order_cap_failures(StarModels(spark, location)), path)
+    failures = q.store_failures(supplier_order_cap_failures(StarModels(spark, location)),
+                                "check_supplier_order_cap", f"{warehouse_dir(spark)}/test_failures")
+    found = failures.count()
+    if found:
+        log.error("test check_supplier_order_cap: error with %d failures", found)
+    return failures
 
 
 def reconciliation_failures(models: StarModels) -> DataFrame:
@@ -298,36 +305,30 @@ def log_test_failures(spark: SparkSession, location: str, target: str = "dev") -
     stored = {"check_supplier_order_cap": supplier_order_cap_failures(models),
               "check_non_negative": non_negative_failures(models)}
     central = q.centralize_failures(spark, stored, FAILURE_LOG_RUN_AT)
-    root = warehouse_dir(spark)
-    result = replace_table(spark, f"{root}/test_failures/central", central)
+    result = replace_named_table(spark, "test_failures", "central", central)
     if target != "default":
-        AppendTable(spark, f"{root}/test_failures/history").append(
-            q.with_history_key(result))
+        RunTable(spark, f"{warehouse_dir(spark)}/test_failure_history").write(q.with_history_key(result))
     return result
 
 
 def enforce_model_contracts(spark: SparkSession, location: str) -> DataFrame:
     """Every violation of the five contracted models: structure problems and overlong text."""
     m = StarModels(spark, location)
-    frames = [contract_violations(m.part_suppliers_v1, CONTRACTS["int_part_suppliers_v1"]),
-              contract_violations(m.part_suppliers_v2, CONTRACTS["int_part_suppliers_v2"]),
-              contract_violations(m.dim_customers, CONTRACTS["dim_customers"]),
-              contract_violations(m.dim_suppliers, CONTRACTS["dim_suppliers"]),
-              contract_violations(m.fct_orders, CONTRACTS["fct_orders"]),
-              contract_violations(m.fct_order_items, CONTRACTS["fct_order_items"])]
-    return _stack(frames)
+    return all_violations({
+        "int_part_suppliers_v1": m.part_suppliers_v1, "int_part_suppliers_v2": m.part_suppliers_v2,
+        "dim_customers": m.dim_customers, "dim_suppliers": m.dim_suppliers, "fct_orders": m.fct_orders,
+        "fct_order_items": m.fct_order_items})
 
 
 def land_raw_sources(spark: SparkSession, location: str) -> DataFrame:
     """Read every raw file with its declared schema (refusing mismatches), land it as a
     source table, and report rows read, distinct rows and rows with a null first column."""
-    root = warehouse_dir(spark)
     frames = []
     for name, schema in RAW_SCHEMAS.items():
         if not path_exists(spark, table_path(location, name)):
             raise FileNotFoundError(f"raw table {name} is missing in {location}")
         check_every_file(spark, location, name)
-        landed = replace_table(spark, f"{root}/sources/{name}", read_raw(spark, location, name))
+        landed = replace_named_table(spark, "sources", name, read_raw(spark, location, name))
         first = schema.fieldNames()[0]
         per_row = landed.groupBy(*schema.fieldNames()).agg(F.count(F.lit(1)).alias("copies"))
         frames.append(per_row.agg(

@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.storage import SnapshotTable, name_table
+from starloom.operators.storage import replace_table
 from starloom.plans import intermediate as inter
 from starloom.plans import marts, staging
 from starloom.session import shared_dir
@@ -33,10 +33,7 @@ def warehouse_dir(spark: SparkSession) -> str:
 def replace_named_table(spark: SparkSession, schema: str, name: str, df: DataFrame,
                         sort_by: list[str] | None = None) -> DataFrame:
     """Replace the catalog table ``schema.name``, kept in the warehouse folder, and return it."""
-    folder = f"{warehouse_dir(spark)}/{schema}"
-    path = SnapshotTable(spark, f"{folder}/{name}").write(df, sort_by)
-    name_table(spark, schema, name, path, folder)
-    return spark.read.parquet(path)
+    return replace_table(df, schema, name, f"{warehouse_dir(spark)}/{schema}", sort_by)
 
 
 class StarModels:

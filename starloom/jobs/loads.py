@@ -1,8 +1,9 @@
 """Load jobs: incremental upsert, insert-only append, type-2 snapshots, replays and backfills.
 
-State lives in the warehouse folder as committed versions (see ``starloom.operators.storage``):
-a rerun reads the last committed state, and a run stopped mid-write is simply written again.
-Each job call works in a fresh folder of its own, so the scenarios start from an empty target.
+State is kept in catalog tables with one partition per run (``starloom.operators.storage``): a
+rerun starts from the last completed run, and a run stopped mid-write is simply written again.
+Each job call works in a fresh folder of its own, so the scenarios start from an empty target;
+give it the folder of an earlier call to go on from there.
 """
 
 from __future__ import annotations
@@ -17,12 +18,11 @@ from starloom.functions.times import ntz
 from starloom.jobs.context import StarModels, warehouse_dir
 from starloom.jobs.oracle import star_sql
 from starloom.operators.loads import (
-    DuplicateKeyError, SchemaChangeError, cursor_value, delta_profile, insert_new_rows,
-    refuse_schema_change,
+    SchemaChangeError, cursor_value, insert_new_rows, refuse_duplicate_keys, refuse_schema_change,
 )
 from starloom.operators.snapshot import HistoryTable, midnight
-from starloom.operators.storage import AppendTable, KeyedTable, SnapshotTable
-from starloom.plans.backfill import monthly_deltas, target_after
+from starloom.operators.storage import RunTable, store
+from starloom.plans.backfill import LOAD_MONTH, monthly_deltas
 from starloom.plans import marts
 from starloom.plans.intermediate import order_items, order_items_since
 from starloom.plans.revisions import (
@@ -36,10 +36,9 @@ log = logging.getLogger(__name__)
 
 # Landing time before which the first incremental run sees the raw rows.
 FIRST_LOAD_CUT = "2025-01-01 00:00:00"
-# Runs of the keyed incremental table between compactions of its deltas into the base.
-COMPACT_EVERY = 10
-# First month of the monthly backfill.
+# First month of the monthly backfill, and how many months it loads at a time.
 BACKFILL_START = dt.date(2020, 1, 1)
+BACKFILL_MONTHS = 24
 # Run times of the two-run snapshot, and first and last day of the daily replay.
 SNAPSHOT_RUNS = (dt.datetime(2025, 7, 1), dt.datetime(2025, 7, 9))
 REPLAY_FIRST_RUN = dt.datetime(2025, 7, 1)
@@ -53,90 +52,83 @@ def _run_root(spark: SparkSession, job: str, root: str | None) -> str:
     return f"{warehouse_dir(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def upsert_order_items(spark: SparkSession, table: KeyedTable, raw_orders: DataFrame,
-                       raw_lineitem: DataFrame) -> None:
-    """One incremental run: re-read from the target's newest order day, replace those keys.
+def upsert_order_items(table: RunTable, raw_orders: DataFrame, raw_lineitem: DataFrame) -> None:
+    """One incremental run: re-read from the target's newest order day, replace those keys."""
+    state = table.read()
+    delta = order_items_since(raw_orders, raw_lineitem,
+                              None if state is None else cursor_value(state, "order_date"))
+    refuse_schema_change(state, delta)
+    refuse_duplicate_keys(delta, "order_item_key")
+    table.write(delta)
 
-    The run appends only its delta: the cursor is stored with each run, so the target is not
-    read, and the delta's duplicate check yields the next cursor in the same pass.
-    """
-    done = table.runs()
-    cursor = None
-    if done:
-        stored = table.run_meta(done).get("cursor")
-        if stored:
-            cursor = dt.date.fromisoformat(stored)
-        else:
-            current = table.read()
-            cursor = cursor_value(current, "order_date") if current is not None else None
-    delta = order_items_since(raw_orders, raw_lineitem, cursor)
-    if done:
-        previous = table.deltas.read(upto=done) if table.deltas.batches() else table.base.read()
-        refuse_schema_change(previous.drop(KeyedTable.RUN), delta)
-    repeats, newest = delta_profile(delta, "order_item_key", "order_date")
-    if repeats > 1:
-        raise DuplicateKeyError("the delta holds an order_item_key more than once")
-    next_cursor = max([d for d in (cursor, newest) if d is not None], default=None)
-    table.append_run(delta, done + 1,
-                     meta={"cursor": next_cursor.isoformat() if next_cursor else None})
-    if done + 1 - table.base_run() >= COMPACT_EVERY:
-        table.compact()
+
+def order_items_table(spark: SparkSession, root: str) -> RunTable:
+    """The target of the incremental load in a run folder."""
+    return RunTable(spark, f"{root}/order_items", "order_item_key")
 
 
 def load_order_items_incremental(spark: SparkSession, location: str,
                                  root: str | None = None) -> DataFrame:
     """Two runs: rows landed before the first cut, then everything."""
-    table = KeyedTable(spark, _run_root(spark, "order_items_incremental", root), "order_item_key")
+    table = order_items_table(spark, _run_root(spark, "order_items_incremental", root))
     orders, lines = read_raw(spark, location, "raw_orders"), read_raw(spark, location, "raw_lineitem")
-    if table.runs() < 1:
-        upsert_order_items(spark, table, loaded_before(orders, FIRST_LOAD_CUT),
-                           loaded_before(lines, FIRST_LOAD_CUT))
-    if table.runs() < 2:
-        upsert_order_items(spark, table, orders, lines)
+    if len(table.runs()) < 1:
+        upsert_order_items(table, loaded_before(orders, FIRST_LOAD_CUT), loaded_before(lines, FIRST_LOAD_CUT))
+    if len(table.runs()) < 2:
+        upsert_order_items(table, orders, lines)
     return table.read()
 
 
-def backfill_order_items_by_month(spark: SparkSession, location: str,
-                                  root: str | None = None) -> DataFrame:
+def backfill_table(spark: SparkSession, root: str) -> RunTable:
+    """The backfill's target in a run folder; each run adds the deltas of a block of months."""
+    return RunTable(spark, f"{root}/order_items_by_month", "order_item_key", newest_by=LOAD_MONTH)
+
+
+def backfill_order_items_by_month(spark: SparkSession, location: str, root: str | None = None,
+                                  stop_after: int | None = None) -> DataFrame:
     """Replay the incremental run once per landing month, as a monthly job would have.
 
-    All monthly deltas are computed in one pass and stored with their load month, so the
-    target after any month is the newest row per key over the months up to it; a stopped
-    run is rerun whole and rewrites the same deltas.
+    Months are loaded in blocks, each in one pass, and every delta row keeps its load month. So
+    the target after any month is the newest row per key over the months up to it. A stopped
+    backfill goes on with the block after the last completed one; ``stop_after`` ends it early.
     """
-    table = SnapshotTable(spark, _run_root(spark, "order_items_backfill", root))
-    if not table.versions():
-        orders = read_raw(spark, location, "raw_orders")
-        lines = read_raw(spark, location, "raw_lineitem")
-        newest = orders.select("loaded_at").unionByName(lines.select("loaded_at")) \
-            .agg(F.max("loaded_at")).first()[0]
-        if newest is None:
-            return StarModels(spark, location).order_items.limit(0)
-        deltas = monthly_deltas(orders, lines, BACKFILL_START, newest.date())
-        path = table.write(deltas)
-        log.info("monthly deltas written to %s", path)
-    return target_after(table.read())
-
-
-def insert_only_load(spark: SparkSession, table: AppendTable, batch: DataFrame,
-                     key: str) -> int:
+    table = backfill_table(spark, _run_root(spark, "order_items_backfill", root))
+    orders, lines = read_raw(spark, location, "raw_orders"), read_raw(spark, location, "raw_lineitem")
+    newest = orders.select("loaded_at").unionByName(lines.select("loaded_at")).agg(F.max("loaded_at")).first()[0]
+    if newest is None:
+        return StarModels(spark, location).order_items.limit(0)
+    months = (newest.year - BACKFILL_START.year) * 12 + newest.month - BACKFILL_START.month + 1
+    for block in range(1, -(-months // BACKFILL_MONTHS) + 1):
+        if stop_after is not None and block > stop_after:
+            break
+        if block not in table.runs():
+            stored = table.rows()
+            cursor = None if stored is None else cursor_value(stored, "order_date")
+            first, last = (block - 1) * BACKFILL_MONTHS, min(block * BACKFILL_MONTHS, months) - 1
+            table.write(monthly_deltas(orders, lines, BACKFILL_START, first, last, cursor), block)
+            log.info("months %d to %d of %d loaded", first + 1, last + 1, months)
+    return table.read().drop(LOAD_MONTH)
+
+
+def insert_only_load(table: RunTable, batch: DataFrame, key: str) -> bool:
     """Append the batch rows whose key is new; refuse a batch whose schema differs.
 
-    Returns the number of the committed batch (0 when nothing was new).
+    Tells whether there were any.
     """
     target = table.read()
     new_rows = insert_new_rows(target, batch, key)
     if target is not None and new_rows.isEmpty():
-        return 0
-    return table.append(new_rows)
+        return False
+    table.write(new_rows)
+    return True
 
 
 def load_part_suppliers_batches(spark: SparkSession, batches: list[DataFrame],
                                 root: str | None = None) -> DataFrame:
     """Load part-supplier batches in order with the insert-only rule; return the target."""
-    table = AppendTable(spark, _run_root(spark, "part_suppliers_insert_only", root))
+    table = RunTable(spark, f"{_run_root(spark, 'part_suppliers_insert_only', root)}/part_suppliers")
     for batch in batches:
-        insert_only_load(spark, table, batch, "part_supplier_key")
+        insert_only_load(table, batch, "part_supplier_key")
     return table.read()
 
 
@@ -144,10 +136,10 @@ def reject_schema_change(spark: SparkSession, location: str,
                          root: str | None = None) -> DataFrame:
     """Load version 1 rows, then offer version 2 rows to the same target, which is refused."""
     models = StarModels(spark, location)
-    table = AppendTable(spark, _run_root(spark, "part_suppliers_schema_change", root))
-    insert_only_load(spark, table, models.part_suppliers_v1, "part_supplier_key")
+    table = RunTable(spark, f"{_run_root(spark, 'part_suppliers_schema_change', root)}/part_suppliers")
+    insert_only_load(table, models.part_suppliers_v1, "part_supplier_key")
     try:
-        insert_only_load(spark, table, models.part_suppliers_v2, "part_supplier_key")
+        insert_only_load(table, models.part_suppliers_v2, "part_supplier_key")
     except SchemaChangeError as refused:
         log.warning("second batch refused: %s", refused)
     return table.read()
@@ -162,16 +154,21 @@ def snapshot_run(history: HistoryTable, extract: DataFrame, run_at: dt.datetime)
                   run_at, invalidate_deletes=True)
 
 
+def _starting_orders(spark: SparkSession, location: str, folder: str) -> DataFrame:
+    """The current orders, reduced once and stored in the run folder."""
+    start = RunTable(spark, f"{folder}/current_orders")
+    if not start.runs():
+        start.write(current_orders(read_raw(spark, location, "raw_orders")))
+    return start.read()
+
+
 def snapshot_orders_history(spark: SparkSession, location: str,
                             root: str | None = None) -> DataFrame:
     """Two snapshot runs: current orders, then current orders with the change feed applied."""
     folder = _run_root(spark, "orders_snapshot", root)
-    history = HistoryTable(spark, folder)
+    history = HistoryTable(spark, f"{folder}/orders_history")
     revisions = read_raw(spark, location, "order_revisions")
-    start = SnapshotTable(spark, f"{folder}/current_orders")
-    if not start.versions():
-        start.write(current_orders(read_raw(spark, location, "raw_orders")))
-    orders = start.read()
+    orders = _starting_orders(spark, location, folder)
     extracts = [orders, apply_revisions(orders, latest_revisions(revisions))]
     for index, (extract, run_at) in enumerate(zip(extracts, SNAPSHOT_RUNS), start=1):
         if index > history.runs():
@@ -183,16 +180,12 @@ def replay_order_snapshots(spark: SparkSession, location: str,
                            root: str | None = None) -> DataFrame:
     """One snapshot run per day over the change feed, resuming after the last stored run.
 
-    The current orders are reduced once and stored in the run folder; every run reads that
-    table and applies the revisions changed before its day.
+    Every run applies the revisions changed before its day to the stored current orders.
     """
     folder = _run_root(spark, "orders_snapshot_replay", root)
-    history = HistoryTable(spark, folder)
+    history = HistoryTable(spark, f"{folder}/orders_history")
     revisions = read_raw(spark, location, "order_revisions")
-    start = SnapshotTable(spark, f"{folder}/current_orders")
-    if not start.versions():
-        start.write(current_orders(read_raw(spark, location, "raw_orders")))
-    orders = start.read()
+    orders = _starting_orders(spark, location, folder)
     runs = [(REPLAY_FIRST_RUN, None)]
     day = REPLAY_FIRST_RUN.date() + dt.timedelta(days=1)
     while day <= REPLAY_LAST_DAY:
@@ -208,12 +201,11 @@ def replay_order_snapshots(spark: SparkSession, location: str,
     return history.read()
 
 
-def repair_order_items(spark: SparkSession, table: KeyedTable, correct: DataFrame,
-                       report_root: str) -> DataFrame:
+def repair_order_items(table: RunTable, correct: DataFrame, reports: str) -> DataFrame:
     """Write the missing and outdated lines into the stored table; return what was wrong.
 
-    The differences are stored before the table changes, as one run of it; a stop in between
-    changes nothing, and the next call finds the same differences.
+    The differences are stored under ``reports`` before the table changes, as one run of it; a
+    stop in between changes nothing, and the next call finds the same differences.
     """
     stored = table.read().alias("s")
     same = F.struct(*[F.col(f"c.{c}") for c in correct.columns]).eqNullSafe(
@@ -224,11 +216,9 @@ def repair_order_items(spark: SparkSession, table: KeyedTable, correct: DataFram
                .filter(missing | ~same)
                .select("c.*", F.when(missing, "missing").otherwise("stale").alias("drift"),
                        F.col("s.net_item_sales_amount").alias("stored_net_amount")))
-    reports = SnapshotTable(spark, report_root)
-    report = spark.read.parquet(reports.write(drifted))
+    report = table.spark.read.parquet(store(drifted, reports))
     if not report.isEmpty():
-        done = table.runs()
-        table.append_run(report.select(*correct.columns), done + 1, meta=table.run_meta(done))
+        table.write(report.select(*correct.columns))
     return report.select("order_item_key", "order_key", "order_date", "drift", "stored_net_amount",
                          F.col("net_item_sales_amount").alias("correct_net_amount"))
 
@@ -238,14 +228,14 @@ def repair_missed_order_items(spark: SparkSession, location: str,
     """Mend the incrementally loaded order lines and list those that were missing or outdated."""
     root = _run_root(spark, "order_items_repair", root)
     load_order_items_incremental(spark, location, root)
-    return repair_order_items(spark, KeyedTable(spark, root, "order_item_key"),
-                              StarModels(spark, location).order_items, f"{root}/repairs")
+    return repair_order_items(order_items_table(spark, root), StarModels(spark, location).order_items,
+                              f"{root}/repairs")
 
 
 DELETED = "is_deleted"
 
 
-def apply_changes_to_order_fact(table: KeyedTable, revisions: DataFrame,
+def apply_changes_to_order_fact(table: RunTable, revisions: DataFrame,
                                 raw_lineitem: DataFrame) -> None:
     """Rebuild the fact rows of revised orders only and append them to the stored fact.
 
@@ -258,17 +248,17 @@ def apply_changes_to_order_fact(table: KeyedTable, revisions: DataFrame,
     lines = stage_line_rows(current_lines(raw_lineitem.join(keys, "l_orderkey", "left_semi")))
     facts = marts.fct_orders(orders, order_items(orders, lines))
     revised = latest.select(F.col("o_orderkey").alias("order_key"))
-    table.append_run(revised.join(facts, "order_key", "left")
-                     .withColumn(DELETED, F.col("order_count").isNull()), table.runs() + 1)
+    table.write(revised.join(facts, "order_key", "left").withColumn(DELETED, F.col("order_count").isNull())
+                .select(*table.read().columns))
 
 
 def refresh_order_fact_from_changes(spark: SparkSession, location: str,
                                     root: str | None = None) -> DataFrame:
     """The stored order fact with the order change feed carried through."""
-    table = KeyedTable(spark, _run_root(spark, "order_fact", root), "order_key")
+    table = RunTable(spark, f"{_run_root(spark, 'order_fact', root)}/fct_orders", "order_key")
     models = StarModels(spark, location)
-    if not table.base.versions():
-        table.base.write(models.fct_orders.withColumn(DELETED, F.lit(False)), version=1)
+    if not table.runs():
+        table.write(models.fct_orders.withColumn(DELETED, F.lit(False)))
     apply_changes_to_order_fact(table, models.raw("order_revisions"), models.raw("raw_lineitem"))
     return table.read().filter(~F.col(DELETED)).drop(DELETED)
 

@@ -29,7 +29,7 @@ def stream_monthly_gross_revenue(spark: SparkSession, location: str,
                                  root: str | None = None) -> DataFrame:
     stream = run_order_items_stream(spark, location, _root(spark, "monthly_revenue", root),
                                     keep_totals=True)
-    totals = stream.totals.read()
+    totals = stream.month_totals()
     if totals is None:
         return spark.createDataFrame([], "order_month date, gross_revenue decimal(22,2), "
                                          "line_count bigint")

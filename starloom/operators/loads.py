@@ -38,51 +38,11 @@ def refuse_duplicate_keys(batch: DataFrame, key: list[str] | str) -> None:
         raise DuplicateKeyError(f"key {found[0].asDict()} occurs more than once in the batch")
 
 
-def delta_profile(delta: DataFrame, key: str, cursor: str) -> tuple[int, object]:
-    """(most rows sharing one key, greatest cursor value) of a delta, in one aggregation."""
-    row = (delta.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.max(cursor).alias("_c"))
-           .agg(F.max("_n"), F.max("_c")).first())
-    return (row[0] or 0), row[1]
-
-
-def replace_keys(target: DataFrame | None, delta: DataFrame, key: str) -> DataFrame:
-    """Target rows whose key is not in the delta, plus every delta row."""
-    if target is None:
-        return delta
-    return target.join(delta.select(key), key, "left_anti").unionByName(delta)
-
-
 def cursor_value(target: DataFrame, cursor: str):
     """The greatest cursor value already loaded: one scalar, computed by Spark."""
     return target.agg(F.max(cursor)).first()[0]
 
 
-def upsert_delta(target: DataFrame | None, source: DataFrame, cursor: str) -> DataFrame:
-    """Source rows at or after the target's cursor; everything when there is no target yet.
-
-    The cursor becomes a literal, so the filter reaches the source scan.
-    """
-    if target is None:
-        return source
-    bound = cursor_value(target, cursor)
-    return source if bound is None else source.filter(F.col(cursor) >= F.lit(bound))
-
-
-def incremental_upsert(target: DataFrame | None, source: DataFrame, key: str,
-                       cursor: str) -> DataFrame:
-    """Next state of a keyed table: rows of the delta replace rows with the same key.
-
-    Keys are never deleted, and rows older than the cursor are not looked at again.
-    """
-    refuse_schema_change(target, source)
-    delta = upsert_delta(target, source, cursor)
-    refuse_duplicate_keys(delta, key)
-    if target is None:
-        return delta
-    kept = target.join(delta.select(key), key, "left_anti")
-    return kept.unionByName(delta)
-
-
 def insert_new_rows(target: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
     """Rows of the batch whose key is not in the target yet: the rows an append adds.
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.operators.storage import replace_table
 from starloom.functions import row_to_json, surrogate_key
 from starloom.functions.times import ntz
 
@@ -212,10 +213,9 @@ def block_on_checks(queries: list[DataFrame]) -> None:
             raise GateError(index, value)
 
 
-def store_failures(failures: DataFrame, path: str) -> DataFrame:
-    """Persist a check's failing rows as a table (replacing the last run's) and return it."""
-    from starloom.operators.storage import replace_table
-    return replace_table(failures.sparkSession, path, failures)
+def store_failures(failures: DataFrame, name: str, location: str) -> DataFrame:
+    """Store a check's failing rows as table ``test_failures.<name>``, replacing the last run's."""
+    return replace_table(failures, "test_failures", name, location)
 
 
 FAILURE_LOG_SCHEMA = T.StructType([

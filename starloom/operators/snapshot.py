@@ -3,10 +3,8 @@
 Columns added to the source's: ``scd_id`` (hash of key and ``valid_from``), ``updated_at``,
 ``valid_from`` and ``valid_to`` (null while the version is current).
 
-Only the open versions take part in a run: they are full-outer joined with the extract on the
-key, and closed versions pass through untouched, so a run shuffles one row per live key.
-``HistoryTable`` stores the two parts apart: closed versions are appended once, per run, and
-only the open versions (one per live key) are rewritten.
+A run stores only the versions that it closes or opens, as one partition of a table whose state is
+the newest row per version. Closing a version is a newer row of it with its ``valid_to``.
 """
 
 from __future__ import annotations
@@ -18,35 +16,36 @@ from pyspark.sql import functions as F
 
 from starloom.functions import surrogate_key
 from starloom.functions.times import ntz
-from starloom.operators.storage import (AppendTable, SnapshotTable, committed_paths, new_attempt_id,
-                                        path_exists)
+from starloom.operators.storage import RunTable
 
 META = ["scd_id", "updated_at", "valid_from", "valid_to"]
 
 
-def _versioned(rows: DataFrame, key: str, valid_from: Column) -> DataFrame:
+def _opened(rows: DataFrame, key: str, valid_from: Column, run_at: Column) -> DataFrame:
+    """Rows as open versions; the run's time tells apart versions that start at the same time."""
     return (rows.withColumn("valid_from", valid_from)
-            .withColumn("scd_id", surrogate_key(key, "valid_from"))
+            .withColumn("scd_id", surrogate_key(key, "valid_from", run_at))
             .withColumn("valid_to", F.lit(None).cast("timestamp_ntz")))
 
 
-def scd2_step(current: DataFrame | None, closed: DataFrame | None, source: DataFrame, key: str,
-              updated_at: Column, run_at: dt.datetime,
-              invalidate_deletes: bool = True) -> tuple[DataFrame, DataFrame | None]:
-    """One run of the history: (open versions after the run, versions closed by the run).
+def scd2_changes(history: DataFrame | None, source: DataFrame, key: str, updated_at: Column,
+                 run_at: dt.datetime, invalidate_deletes: bool = True) -> DataFrame:
+    """The versions closed and opened by merging one complete extract taken at ``run_at``.
 
-    ``current`` holds the open versions (one per key) and ``closed`` the closed ones; only the
-    open versions are joined with the extract, and ``closed`` is read for the last
-    ``valid_to`` of keys that return after being closed.
+    * a new key opens a version at its ``updated_at``;
+    * a strictly later ``updated_at`` closes the open version at that time and opens another;
+      an equal or earlier one changes nothing, whatever else changed;
+    * with ``invalidate_deletes``, an open key missing from the extract is closed at ``run_at``;
+    * a key that returns after being closed opens a version at the later of its
+      ``updated_at`` and its last ``valid_to``, so versions never overlap.
     """
     values = source.columns
     extract = source.withColumn("updated_at", updated_at.cast("timestamp_ntz"))
-    columns = values + META
-    if current is None:
-        return _versioned(extract, key, F.col("updated_at")).select(*columns), None
-    run_ts = ntz(run_at)
+    columns, run_ts = values + META, ntz(run_at)
+    if history is None:
+        return _opened(extract, key, F.col("updated_at"), run_ts).select(*columns)
 
-    o = current.select(*[F.col(c).alias(f"o_{c}") for c in columns])
+    o = history.filter("valid_to IS NULL").select(*[F.col(c).alias(f"o_{c}") for c in columns])
     s = extract.select(*[F.col(c).alias(f"s_{c}") for c in values + ["updated_at"]])
     joined = o.join(s, F.col(f"o_{key}") == F.col(f"s_{key}"), "full_outer")
     has_open, has_src = F.col(f"o_{key}").isNotNull(), F.col(f"s_{key}").isNotNull()
@@ -54,90 +53,35 @@ def scd2_step(current: DataFrame | None, closed: DataFrame | None, source: DataF
     newer = has_open & has_src & F.coalesce(F.col("s_updated_at") > F.col("o_updated_at"),
                                             F.lit(False))
     closing = newer | (has_open & ~has_src & F.lit(invalidate_deletes))
-
-    old_cols = [F.col(f"o_{c}").alias(c) for c in values + ["scd_id", "updated_at", "valid_from"]]
-    still_open = joined.filter(has_open & ~closing).select(*old_cols, F.col("o_valid_to")
-                                                           .alias("valid_to"))
-    closed_now = joined.filter(closing).select(
-        *old_cols, F.when(newer, F.col("s_updated_at")).otherwise(run_ts).alias("valid_to"))
+    closed = joined.filter(closing).select(
+        *[F.col(f"o_{c}").alias(c) for c in values + ["scd_id", "updated_at", "valid_from"]],
+        F.when(newer, F.col("s_updated_at")).otherwise(run_ts).alias("valid_to"))
 
     opened = joined.filter(newer | (has_src & ~has_open)).select(
         *[F.col(f"s_{c}").alias(c) for c in values + ["updated_at"]])
-    if closed is not None:
-        returning = opened.select(key).join(closed.select(key, "valid_to"), key, "inner")
-        last_close = returning.groupBy(key).agg(F.max("valid_to").alias("_last_valid_to"))
-        opened = opened.join(last_close, key, "left")
-    else:
-        opened = opened.withColumn("_last_valid_to", F.lit(None).cast("timestamp_ntz"))
-    start = F.greatest(F.col("updated_at"), F.coalesce(F.col("_last_valid_to"),
-                                                       F.col("updated_at")))
-    fresh = _versioned(opened, key, start).drop("_last_valid_to")
-    return (still_open.select(*columns).unionByName(fresh.select(*columns)),
-            closed_now.select(*columns))
-
-
-def snapshot_scd2(history: DataFrame | None, source: DataFrame, key: str, updated_at: Column,
-                  run_at: dt.datetime, invalidate_deletes: bool = True) -> DataFrame:
-    """The history after merging one complete extract of the source taken at ``run_at``.
-
-    * a new key opens a version at its ``updated_at``;
-    * a strictly later ``updated_at`` closes the open version at that time and opens another;
-      an equal or earlier one changes nothing, whatever else changed;
-    * with ``invalidate_deletes``, an open key missing from the extract is closed at ``run_at``;
-    * a key that returns after being closed opens a version at the later of its
-      ``updated_at`` and its last ``valid_to``, so versions never overlap.
-    """
-    if history is None:
-        return scd2_step(None, None, source, key, updated_at, run_at, invalidate_deletes)[0]
-    closed = history.filter(F.col("valid_to").isNotNull())
-    current = history.filter(F.col("valid_to").isNull())
-    still_open, closed_now = scd2_step(current, closed, source, key, updated_at, run_at,
-                                       invalidate_deletes)
-    return closed.unionByName(closed_now).unionByName(still_open)
+    ends = history.filter("valid_to IS NOT NULL").select(key, "valid_to")
+    last_end = (opened.select(key).join(ends, key).groupBy(key).agg(F.max("valid_to").alias("last_end")))
+    start = F.greatest("updated_at", F.coalesce("last_end", "updated_at"))
+    fresh = _opened(opened.join(last_end, key, "left"), key, start, run_ts)
+    return closed.select(*columns).unionByName(fresh.select(*columns))
 
 
 class HistoryTable:
-    """Stored type-2 history: closed versions appended per run, open versions per run.
+    """Stored type-2 history."""
 
-    Run n commits closed batch n first and open version n last, both under one attempt id.
-    Readers take only the closed batches whose attempt also committed its open version, so
-    what a stopped run left behind never mixes with a later run on another extract.
-    """
-
-    def __init__(self, spark, root: str):
-        self.closed = AppendTable(spark, f"{root.rstrip('/')}/closed")
-        self.open = SnapshotTable(spark, f"{root.rstrip('/')}/open")
+    def __init__(self, spark, path: str):
+        self.table = RunTable(spark, path, key="scd_id")
 
     def runs(self) -> int:
-        versions = self.open.versions()
-        return versions[-1] if versions else 0
-
-    def _closed(self, runs: int) -> DataFrame | None:
-        found = committed_paths(self.open.spark, self.open.root)
-        paths = [f"{self.closed.root}/{path.rsplit('/', 1)[1]}"
-                 for run, path in sorted(found.items()) if run <= runs]
-        paths = [p for p in paths if path_exists(self.open.spark, f"{p}/_SUCCESS")]
-        return self.open.spark.read.parquet(*paths) if paths else None
+        return max(self.table.runs(), default=0)
 
     def read(self) -> DataFrame | None:
-        runs = self.runs()
-        if runs == 0:
-            return None
-        current, closed = self.open.read(), self._closed(runs)
-        return current if closed is None else closed.unionByName(current)
+        return self.table.read()
 
     def merge(self, source: DataFrame, key: str, updated_at: Column, run_at: dt.datetime,
               invalidate_deletes: bool = True) -> int:
-        """Merge one extract as the next run and commit it; returns the run number."""
-        runs = self.runs()
-        current = self.open.read() if runs else None
-        new_open, closed_now = scd2_step(current, self._closed(runs), source, key, updated_at,
-                                         run_at, invalidate_deletes)
-        attempt = new_attempt_id()
-        if closed_now is not None:
-            self.closed.append(closed_now, batch=runs + 1, attempt=attempt)
-        self.open.write(new_open, version=runs + 1, attempt=attempt)
-        return runs + 1
+        """Merge one extract as the next run; returns the run number."""
+        return self.table.write(scd2_changes(self.read(), source, key, updated_at, run_at, invalidate_deletes))
 
 
 def midnight(date_col: str) -> Column:

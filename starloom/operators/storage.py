@@ -1,99 +1,36 @@
-"""Publishing tables and keeping table state across runs without a transactional format.
-
-A state folder holds numbered sub-folders, each written by one Spark job and committed by the
-``_SUCCESS`` marker that Spark's file committer writes last. Every write attempt gets a folder
-of its own (number plus attempt id), so nothing is ever overwritten or removed: a run that stops
-mid-write leaves an uncommitted folder that readers ignore, and a restart writes a new attempt.
-Readers take the first committed attempt of each number; attempts of one number are written
-from the same inputs, so any of them holds the same rows.
-
-* ``SnapshotTable``: each committed folder is a full version; readers take the newest.
-  Used where a run replaces keys (upserts, type-2 history).
-* ``AppendTable``: every committed folder is a batch; readers take them all. Used where rows
-  are only ever added (insert-only loads, streaming change logs). A batch written again under
-  its fixed number (a replayed micro-batch) counts once, which makes replays idempotent.
-
-Paths go through the Hadoop file system API, so the same code works on local disk, HDFS or
-an object store.
+"""Stored tables: files written by Spark and named in its catalog.
+
+* ``replace_table`` writes a table anew and points its catalog name at the new files.
+* ``RunTable`` keeps state across runs. Every run of a job fills one partition, written with
+  dynamic partition overwrite: a run that is repeated replaces its own rows, and one that stops
+  leaves no partition behind. With a key, the table's view shows the newest row of each key.
+
+Any session on the same catalog can query both by name.
 """
 
 from __future__ import annotations
 
-import json
 import re
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_PART = re.compile(r"^part-(\d{6,})-([0-9a-f]{12})$")
+STATE_SCHEMA = "loads"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+def file_system(spark: SparkSession, path: str):
+    """The store that holds ``path``, and the path as that store's object."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker file (overwriting it)."""
-    fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
-        return None
-    fs, jpath = _fs(spark, path)
-    stream = fs.open(jpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines, line = [], reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
-def committed_paths(spark: SparkSession, root: str) -> dict[int, str]:
-    """Number -> folder of the first committed attempt, for each committed number."""
-    if not path_exists(spark, root):
-        return {}
-    fs, jpath = _fs(spark, root)
-    found: dict[int, str] = {}
-    for status in sorted(fs.listStatus(jpath), key=lambda st: st.getPath().getName()):
-        match = _PART.match(status.getPath().getName())
-        if not (status.isDirectory() and match):
-            continue
-        number, path = int(match.group(1)), str(status.getPath())
-        if number not in found and path_exists(spark, f"{path}/_SUCCESS"):
-            found[number] = path
-    return found
-
-
-def committed_parts(spark: SparkSession, root: str) -> list[int]:
-    """Numbers of the committed sub-folders of a state folder, ascending."""
-    return sorted(committed_paths(spark, root))
-
-
-def new_attempt_id() -> str:
-    return uuid.uuid4().hex[:12]
-
-
-def attempt_path(root: str, number: int, attempt: str | None = None) -> str:
-    """Folder of one write attempt, a new one unless its id is given."""
-    return f"{root.rstrip('/')}/part-{number:06d}-{attempt or new_attempt_id()}"
+    """Whether a file or folder exists, in any store that Spark can read."""
+    store_of, place = file_system(spark, path)
+    return bool(store_of.exists(place))
 
 
 def publish_table(df: DataFrame, path: str, sort_by: list[str] | None = None,
@@ -113,144 +50,18 @@ def publish_view(df: DataFrame, name: str) -> None:
     df.createOrReplaceTempView(name)
 
 
-class SnapshotTable:
-    """A table whose every committed version is complete; readers see the newest."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def versions(self) -> list[int]:
-        return committed_parts(self.spark, self.root)
-
-    def latest_path(self, upto: int | None = None) -> str | None:
-        paths = committed_paths(self.spark, self.root)
-        versions = [v for v in sorted(paths) if upto is None or v <= upto]
-        return paths[versions[-1]] if versions else None
-
-    def read(self, upto: int | None = None) -> DataFrame | None:
-        """The newest committed version (or the newest at or before ``upto``)."""
-        path = self.latest_path(upto)
-        return self.spark.read.parquet(path) if path else None
-
-    def write(self, df: DataFrame, sort_by: list[str] | None = None,
-              meta: dict | None = None, version: int | None = None,
-              attempt: str | None = None) -> str:
-        """Commit ``df`` as the next (or the given) version, with optional metadata, and
-        return its path."""
-        if version is None:
-            versions = self.versions()
-            version = (versions[-1] + 1) if versions else 1
-        path = attempt_path(self.root, version, attempt)
-        publish_table(df, path, sort_by, mode="errorifexists")
-        if meta is not None:
-            write_text(self.spark, f"{path}/_meta.json", json.dumps(meta))
-        return path
-
-    def read_meta(self) -> dict:
-        """Metadata stored with the newest version ({} when none was stored)."""
-        path = self.latest_path()
-        text = read_text(self.spark, f"{path}/_meta.json") if path else None
-        return json.loads(text) if text else {}
-
-
-class AppendTable:
-    """A table of committed batches; readers see the union of all of them."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def batches(self) -> list[int]:
-        return committed_parts(self.spark, self.root)
-
-    def read(self, schema=None, upto: int | None = None,
-             after: int | None = None) -> DataFrame | None:
-        found = committed_paths(self.spark, self.root)
-        batches = [b for b in sorted(found)
-                   if (upto is None or b <= upto) and (after is None or b > after)]
-        if not batches:
-            return self.spark.createDataFrame([], schema) if schema is not None else None
-        paths = [found[b] for b in batches]
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(*paths)
-
-    def append(self, df: DataFrame, batch: int | None = None, meta: dict | None = None,
-               attempt: str | None = None) -> int:
-        """Commit ``df`` as a batch (the next number, or a fixed one for a replayed batch)."""
-        if batch is None:
-            batches = self.batches()
-            batch = (batches[-1] + 1) if batches else 1
-        path = attempt_path(self.root, batch, attempt)
-        df.write.mode("errorifexists").parquet(path)
-        if meta is not None:
-            write_text(self.spark, f"{path}/_meta.json", json.dumps(meta))
-        return batch
-
-    def read_meta(self, batch: int) -> dict:
-        """Metadata stored with a committed batch ({} when none)."""
-        path = committed_paths(self.spark, self.root).get(batch)
-        text = read_text(self.spark, f"{path}/_meta.json") if path else None
-        return json.loads(text) if text else {}
-
-
-class KeyedTable:
-    """A keyed table kept as a compacted base plus one appended delta per run.
-
-    Run n appends its delta rows as batch n; the table is the newest row per key, the base
-    (the state after run b) counting as run b. A run therefore writes only its delta, and
-    ``compact`` folds the deltas into a new base when reads should get cheaper.
-    """
-
-    RUN = "_run"
-
-    def __init__(self, spark: SparkSession, root: str, key: str):
-        self.spark, self.key = spark, key
-        self.base = SnapshotTable(spark, f"{root.rstrip('/')}/base")
-        self.deltas = AppendTable(spark, f"{root.rstrip('/')}/deltas")
-
-    def base_run(self) -> int:
-        versions = self.base.versions()
-        return versions[-1] if versions else 0
-
-    def runs(self) -> int:
-        batches = self.deltas.batches()
-        return max([self.base_run()] + batches)
-
-    def read(self) -> DataFrame | None:
-        from pyspark.sql import functions as F
-
-        from starloom.sources.current import latest_per_key
-
-        base_run = self.base_run()
-        parts = []
-        if base_run:
-            parts.append(self.base.read().withColumn(self.RUN, F.lit(base_run)))
-        deltas = self.deltas.read(after=base_run)
-        if deltas is not None:
-            parts.append(deltas)
-        if not parts:
-            return None
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return latest_per_key(rows, [self.key], self.RUN).drop(self.RUN)
-
-    def append_run(self, delta: DataFrame, run: int, meta: dict | None = None) -> None:
-        from pyspark.sql import functions as F
-        self.deltas.append(delta.withColumn(self.RUN, F.lit(run)), batch=run, meta=meta)
-
-    def run_meta(self, run: int) -> dict:
-        return self.deltas.read_meta(run)
-
-    def compact(self) -> None:
-        """Store the current state as the base of the newest run."""
-        runs = self.runs()
-        if runs and runs > self.base_run():
-            self.base.write(self.read(), version=runs)
+def store(df: DataFrame, folder: str, sort_by: list[str] | None = None) -> str:
+    """Write the table to a folder of its own under ``folder`` and return that path."""
+    path = f"{folder.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    publish_table(df, path, sort_by, mode="errorifexists")
+    return path
 
 
 def name_table(spark: SparkSession, schema: str, name: str, path: str, location: str) -> None:
-    """Point the catalog table ``schema.name`` at the stored version at ``path``.
+    """Point the catalog table ``schema.name`` at the files at ``path``.
 
-    Any session on the same catalog can then query it. While the columns stay the same the table
-    moves to the new version in one step. ``location`` is the folder of a new schema.
+    While the columns stay the same the table moves to its new files in one step. ``location`` is
+    the folder of a new schema.
     """
     table, columns = f"{schema}.{name}", spark.read.parquet(path).schema
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
@@ -262,12 +73,75 @@ def name_table(spark: SparkSession, schema: str, name: str, path: str, location:
         spark.catalog.createTable(table, path=path, source="parquet", schema=columns)
 
 
-def replace_table(spark: SparkSession, path: str, df: DataFrame,
+def replace_table(df: DataFrame, schema: str, name: str, location: str,
                   sort_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` by committing a new version; return the stored table.
+    """Replace the catalog table ``schema.name``, kept under ``location``; return the stored table.
+
+    Readers always see a whole table, and a stop mid-write leaves the previous one.
+    """
+    path = store(df, f"{location}/{name}", sort_by)
+    name_table(df.sparkSession, schema, name, path, location)
+    return df.sparkSession.read.parquet(path)
+
 
-    Readers always see a whole version, and a stop mid-write leaves the previous one.
+class RunTable:
+    """A catalog table with one partition per run, at a folder that a later session can take up.
+
+    ``stored`` names the table with the rows of all runs, and ``name`` the view on its state:
+    all rows or, with a ``key``, the row of each key that is greatest in ``newest_by``.
     """
-    table = SnapshotTable(spark, path)
-    table.write(df, sort_by)
-    return table.read()
+
+    RUN = "run"
+
+    def __init__(self, spark: SparkSession, path: str, key: str | None = None, newest_by: str = RUN):
+        self.spark, self.path, self.key, self.newest_by = spark, path.rstrip("/"), key, newest_by
+        base = re.sub(r"\W+", "_", self.path.rsplit("/", 1)[-1]).lower()
+        self.name = f"{STATE_SCHEMA}.{base}_{zlib.crc32(self.path.encode()):08x}"
+        self.stored = f"{self.name}_runs"
+        if not self.exists() and path_exists(spark, self.path):
+            self._register(spark.read.parquet(self.path).drop(self.RUN).schema)
+            spark.sql(f"ALTER TABLE {self.stored} RECOVER PARTITIONS")
+
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.stored)
+
+    def _register(self, columns: T.StructType) -> None:
+        """Name the table and the view on its state."""
+        names = [f"`{c}`" for c in columns.fieldNames()]
+        typed = [f"{n} {f.dataType.simpleString()}" for n, f in zip(names, columns.fields)]
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {STATE_SCHEMA} "
+                       f"LOCATION '{self.path.rsplit('/', 1)[0]}'")
+        self.spark.sql(f"CREATE TABLE {self.stored} ({', '.join(typed)}, {self.RUN} int) USING parquet "
+                       f"PARTITIONED BY ({self.RUN}) LOCATION '{self.path}'")
+        key = f"`{self.key}`"
+        shown = [n if n == key else f"max_by({n}, {self.newest_by}) AS {n}" for n in names] if self.key else names
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {', '.join(shown)} FROM {self.stored}"
+                       + (f" GROUP BY {key}" if self.key else ""))
+
+    def runs(self) -> list[int]:
+        """The numbers of the completed runs, ascending."""
+        if not self.exists():
+            return []
+        return sorted(int(r[0].split("=")[1]) for r in self.spark.sql(f"SHOW PARTITIONS {self.stored}").collect())
+
+    def write(self, df: DataFrame, run: int | None = None) -> int:
+        """Fill the partition of a run, the next one unless given; returns its number."""
+        run = run or max(self.runs(), default=0) + 1
+        (df.withColumn(self.RUN, F.lit(run)).write.mode("overwrite").partitionBy(self.RUN)
+         .option("partitionOverwriteMode", "dynamic").parquet(self.path))
+        if not self.exists():
+            self._register(df.schema)
+        self.spark.sql(f"ALTER TABLE {self.stored} ADD IF NOT EXISTS PARTITION ({self.RUN} = {run})")
+        self.spark.catalog.refreshTable(self.stored)
+        return run
+
+    def rows(self, upto: int | None = None) -> DataFrame | None:
+        """The rows of all runs, or of those up to one, with the column ``run``."""
+        if not self.exists():
+            return None
+        rows = self.spark.table(self.stored)
+        return rows if upto is None else rows.where(F.col(self.RUN) <= upto)
+
+    def read(self) -> DataFrame | None:
+        """The table's state, or None before the first run."""
+        return self.spark.table(self.name) if self.exists() else None

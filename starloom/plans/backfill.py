@@ -14,8 +14,9 @@ month; the same result follows from ranges instead:
 * so a pair is in the delta from the start of its overlap until the last month whose cursor
   does not exceed its order date (the cursor is non-decreasing, so that is a prefix).
 
-Every month's delta is produced at once (a pair is typically in one or two deltas), and the
-target after month M is the newest delta row per key over the months up to M.
+The deltas of a block of months are produced at once (a pair is typically in one or two deltas),
+and the target after month M is the newest delta row per key over the months up to M. A block
+takes from the ones before it only the cursor, which is the newest order date they loaded.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from starloom.plans.intermediate import ORDER_ITEM_COLUMNS, order_items
 from starloom.plans.staging import stage_line_rows, stage_orders_rows
-from starloom.sources.current import latest_per_key
+from starloom.sources.current import latest_per_key, loaded_before
 
 LOAD_MONTH = "load_month"
 
@@ -55,13 +56,20 @@ def current_ranges(raw: DataFrame, keys: list[str], first: dt.date, last_month:
     return ranged.filter(F.col(start) <= F.col(end))
 
 
-def monthly_deltas(raw_orders: DataFrame, raw_lineitem: DataFrame, first: dt.date,
-                   last: dt.date) -> DataFrame:
-    """Every month's delta of the replay: ``order_items`` columns plus ``load_month``
-    (the first day of the load month)."""
-    last_month = (last.year - first.year) * 12 + last.month - first.month
-    orders = current_ranges(raw_orders, ["o_orderkey"], first, last_month, "_o")
-    lines = current_ranges(raw_lineitem, ["l_orderkey", "l_linenumber"], first, last_month, "_l")
+def monthly_deltas(raw_orders: DataFrame, raw_lineitem: DataFrame, start: dt.date, first_month: int,
+                   last_month: int, cursor: dt.date | None = None) -> DataFrame:
+    """The deltas of some months of the replay: ``order_items`` columns plus ``load_month``.
+
+    Months count from ``start``, the first of all. ``cursor`` is the newest order date loaded in
+    earlier months; orders before it can no longer enter.
+    """
+    until = F.add_months(F.lit(start), last_month + 1).cast("timestamp_ntz")
+    raw_orders, raw_lineitem = loaded_before(raw_orders, until), loaded_before(raw_lineitem, until)
+    known = F.lit(cursor).cast("date")
+    orders = current_ranges(raw_orders, ["o_orderkey"], start, last_month, "_o")
+    lines = current_ranges(raw_lineitem, ["l_orderkey", "l_linenumber"], start, last_month, "_l")
+    if cursor is not None:
+        orders = orders.filter(F.col("o_orderdate") >= known)
     pairs = order_items(stage_orders_rows(orders, keep=("_o_from", "_o_to")),
                         stage_line_rows(lines, keep=("_l_from", "_l_to")),
                         order_extra=("_o_from", "_o_to"), line_extra=("_l_from", "_l_to"))
@@ -74,7 +82,7 @@ def monthly_deltas(raw_orders: DataFrame, raw_lineitem: DataFrame, first: dt.dat
     months = pairs.sparkSession.range(last_month + 1).select(F.col("id").cast("int").alias("_j"))
     by_month = months.join(starts, months["_j"] == starts["_from"], "left")
     running = Window.orderBy("_j").rowsBetween(Window.unboundedPreceding, -1)
-    cursors = by_month.select("_j", F.max("_newest").over(running).alias("_cursor"))
+    cursors = by_month.select("_j", F.greatest(F.max("_newest").over(running), known).alias("_cursor"))
 
     # Last month whose cursor does not exceed each order date (cursor rows sort first).
     dates = pairs.select(F.col("order_date").alias("_date")).distinct() \
@@ -86,10 +94,11 @@ def monthly_deltas(raw_orders: DataFrame, raw_lineitem: DataFrame, first: dt.dat
              .filter(F.col("_kind") == 1).select(F.col("_date").alias("order_date"), "_reach"))
 
     in_delta = (pairs.join(reach, "order_date", "left")
+                .withColumn("_from", F.greatest("_from", F.lit(first_month)))
                 .withColumn("_until", F.least("_to", "_reach"))
                 .filter(F.col("_from") <= F.col("_until")))
     spread = in_delta.withColumn("_m", F.explode(F.sequence("_from", "_until")))
-    return spread.select(*ORDER_ITEM_COLUMNS, F.add_months(F.lit(first), F.col("_m"))
+    return spread.select(*ORDER_ITEM_COLUMNS, F.add_months(F.lit(start), F.col("_m"))
                          .alias(LOAD_MONTH))
 
 

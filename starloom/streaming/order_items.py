@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.storage import AppendTable, SnapshotTable
+from starloom.operators.storage import RunTable
 from starloom.plans.intermediate import ORDER_ITEM_COLUMNS, order_items
 from starloom.plans.staging import stage_line_rows, stage_orders_rows
 from starloom.sources.current import latest_per_key
@@ -57,12 +57,12 @@ class OrderItemsStream:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self.log = AppendTable(spark, f"{self.root}/log")
-        self.totals = SnapshotTable(spark, f"{self.root}/monthly_gross_revenue")
+        self.log = RunTable(spark, f"{self.root}/log")
+        self.totals = RunTable(spark, f"{self.root}/monthly_gross_revenue", "order_month")
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def read_log(self, upto: int | None = None) -> DataFrame | None:
-        return self.log.read(upto=upto)
+        return self.log.rows(upto)
 
     def current(self) -> DataFrame:
         log = self.read_log()
@@ -85,22 +85,28 @@ class OrderItemsStream:
         log part and the same totals version.
         """
         number = batch_id + 1
-        self.log.append(batch, batch=number)
+        self.log.write(batch, number)
         if not keep_totals:
             return
         keys = batch.select("order_item_key").distinct()
+        before = self.totals.rows(upto=number - 1)
+        if before is not None:
+            before = latest_per_key(before, ["order_month"], RunTable.RUN).drop(RunTable.RUN)
         parts = [self._month_sums(self.read_log(upto=number - 1), keys, -1),
-                 self._month_sums(self.read_log(upto=number), keys, 1),
-                 self.totals.read(upto=number - 1)]
+                 self._month_sums(self.read_log(upto=number), keys, 1), before]
         changes = [p for p in parts if p is not None]
         stacked = changes[0]
         for more in changes[1:]:
             stacked = stacked.unionByName(more)
         totals = (stacked.groupBy("order_month")
                   .agg(F.sum("gross_revenue").cast("decimal(22,2)").alias("gross_revenue"),
-                       F.sum("line_count").cast("bigint").alias("line_count"))
-                  .filter(F.col("line_count") != 0))
-        self.totals.write(totals, version=number)
+                       F.sum("line_count").cast("bigint").alias("line_count")))
+        self.totals.write(totals, number)
+
+    def month_totals(self) -> DataFrame | None:
+        """The months that have lines, or None before the first batch."""
+        totals = self.totals.read()
+        return None if totals is None else totals.filter(F.col("line_count") != 0)
 
     def run(self, orders: DataFrame, lines: DataFrame, keep_totals: bool = False):
         """Start the stream; with the available-now trigger it stops once all files are read."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.storage import AppendTable
+from starloom.operators.storage import RunTable
 from starloom.plans.revisions import apply_revisions, latest_revisions
 from starloom.sources.raw import RAW_SCHEMAS
 from starloom.streaming.sources import read_raw_stream
@@ -19,15 +19,17 @@ from starloom.streaming.sources import read_raw_stream
 class RevisionStream:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self.log = AppendTable(spark, f"{self.root}/revisions")
+        self.log = RunTable(spark, f"{self.root}/revisions")
         self.checkpoint = f"{self.root}/_checkpoint"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.append(latest_revisions(batch), batch=batch_id + 1)
+        self.log.write(latest_revisions(batch), batch_id + 1)
 
     def orders(self, start: DataFrame) -> DataFrame:
         """The start orders with every logged revision applied."""
-        logged = self.log.read(RAW_SCHEMAS["order_revisions"])
+        logged = self.log.read()
+        if logged is None:
+            logged = self.spark.createDataFrame([], RAW_SCHEMAS["order_revisions"])
         return apply_revisions(start, latest_revisions(logged))
 
     def run(self, revisions: DataFrame):

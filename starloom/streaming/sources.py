@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.storage import _fs
+from starloom.operators.storage import file_system
 from starloom.sources.raw import RAW_SCHEMAS
 
 
@@ -19,7 +19,7 @@ def read_raw_stream(spark: SparkSession, location: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = f"{location.rstrip('/')}/{name}.parquet"
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)

@@ -47,17 +47,14 @@ def test_incremental_upsert_two_runs(spark, request, data, tmp_path):
     result = loads.load_order_items_incremental(spark, location, root=root)
     assert result.columns == columns
     assert_rows_equal(result.collect(), list(expected.values()))
-    # A rerun of the second run leaves the same state, before and after compaction.
-    from starloom.operators.storage import KeyedTable
+    # A rerun of the second run leaves the same state, also for a session that asks by name.
     from starloom.sources.raw import read_raw
-    table = KeyedTable(spark, root, "order_item_key")
-    loads.upsert_order_items(spark, table, read_raw(spark, location, "raw_orders"),
+    table = loads.order_items_table(spark, root)
+    loads.upsert_order_items(table, read_raw(spark, location, "raw_orders"),
                              read_raw(spark, location, "raw_lineitem"))
-    assert_rows_equal(table.read().select(*columns).collect(), list(expected.values()))
-    table.compact()
-    loads.upsert_order_items(spark, table, read_raw(spark, location, "raw_orders"),
-                             read_raw(spark, location, "raw_lineitem"))
-    assert_rows_equal(table.read().select(*columns).collect(), list(expected.values()))
+    assert table.runs() == [1, 2, 3]
+    stored = spark.newSession().sql(f"SELECT * FROM {table.name}")
+    assert_rows_equal(stored.select(*columns).collect(), list(expected.values()))
 
 
 @pytest.mark.parametrize("data", ["small", "odd"])
@@ -77,13 +74,19 @@ def test_backfill_by_month(spark, request, data, tmp_path):
         states[month] = dict(state or {})
         month = nxt
     root = str(tmp_path / "backfill")
+    # Stopped after the first block of months, then taken up again.
+    loads.backfill_order_items_by_month(spark, location, root=root, stop_after=1)
+    table = loads.backfill_table(spark, root)
+    assert table.runs() == [1]
+    assert_rows_equal(table.read().drop("load_month").collect(), list(states[dt.date(2021, 12, 1)].values()))
+    first_block = sorted((tmp_path / "backfill").rglob("run=1/*.parquet"))
     result = loads.backfill_order_items_by_month(spark, location, root=root)
     assert_rows_equal(result.collect(), list((state or {}).values()))
+    assert sorted((tmp_path / "backfill").rglob("run=1/*.parquet")) == first_block
     # The stored deltas also give the target after an intermediate month.
-    from starloom.operators.storage import SnapshotTable
     from starloom.plans.backfill import target_after
     middle = dt.date(2023, 6, 1)
-    after = target_after(SnapshotTable(spark, root).read(), middle)
+    after = target_after(table.rows(), middle)
     assert_rows_equal(after.collect(), list(states[middle].values()))
 
 
@@ -191,7 +194,7 @@ def test_history_two_batches_and_restart(spark, tmp_path):
     """
     from pyspark.sql import functions as F
 
-    from starloom.operators.snapshot import HistoryTable, scd2_step
+    from starloom.operators.snapshot import HistoryTable
 
     schema = "k bigint, status string, d date"
     first = spark.createDataFrame([(1, "O", dt.date(2025, 1, 1)), (2, "O", dt.date(2025, 1, 1)),
@@ -201,10 +204,11 @@ def test_history_two_batches_and_restart(spark, tmp_path):
     when = F.col("d").cast("timestamp_ntz")
     history = HistoryTable(spark, str(tmp_path / "h"))
     history.merge(first, "k", when, dt.datetime(2025, 1, 1))
-    # A run that stopped after committing its closed versions but before its open ones.
-    _, closed_now = scd2_step(history.open.read(), None, second, "k", when, dt.datetime(2025, 1, 9))
-    history.closed.append(closed_now, batch=2)
-    assert history.read().count() == 3
+    # A run that stops while it writes leaves the history as it was.
+    broken = second.withColumn("status", F.when(F.col("k") == 4, F.raise_error(F.lit("stop"))).otherwise("O"))
+    with pytest.raises(Exception, match="stop"):
+        history.merge(broken, "k", when, dt.datetime(2025, 1, 9))
+    assert history.read().count() == 3 and history.runs() == 1
     history.merge(second, "k", when, dt.datetime(2025, 1, 9))
     rows = {(r.k, r.valid_from.day, r.valid_to.day if r.valid_to else None, r.status)
             for r in history.read().collect()}
@@ -216,30 +220,30 @@ def test_history_two_batches_and_restart(spark, tmp_path):
             for r in history.read().collect()} == rows
 
 
-@pytest.mark.parametrize("attempt", range(3))
-def test_history_survives_a_stop_and_a_newer_extract(spark, tmp_path, attempt):
+def test_history_survives_a_stop_and_a_newer_extract(spark, tmp_path):
     """A key deleted between a stopped run and its rerun stays in the history (made-up rows)."""
     from pyspark.sql import functions as F
 
-    from starloom.operators.snapshot import HistoryTable, scd2_step
+    from starloom.operators.snapshot import HistoryTable
 
     rows = lambda *keys: spark.createDataFrame([(k, dt.date(2025, 1, 1)) for k in keys], "k int, d date")
     when = F.col("d").cast("timestamp_ntz")
     history = HistoryTable(spark, str(tmp_path / "h"))
     history.merge(rows(1, 2, 3), "k", when, dt.datetime(2025, 1, 1))
-    _, closed_now = scd2_step(history.open.read(), None, rows(1, 2), "k", when, dt.datetime(2025, 1, 2))
-    history.closed.append(closed_now, batch=2)
+    failing = rows(1, 2).withColumn("d", F.when(F.col("k") == 2, F.raise_error(F.lit("stop"))).otherwise(F.col("d")))
+    with pytest.raises(Exception, match="stop"):
+        history.merge(failing, "k", when, dt.datetime(2025, 1, 2))
     history.merge(rows(1), "k", when, dt.datetime(2025, 1, 3))
     assert sorted((r.k, r.valid_to is None) for r in history.read().collect()) \
         == [(1, True), (2, False), (3, False)]
 
 
-def test_batch_numbers_past_six_digits_are_read(spark, tmp_path):
-    from starloom.operators.storage import AppendTable
+def test_run_numbers_have_no_limit(spark, tmp_path):
+    from starloom.operators.storage import RunTable
 
-    table = AppendTable(spark, str(tmp_path / "a"))
-    table.append(spark.range(1), batch=999_999)
-    assert table.append(spark.range(5)) == 1_000_000
+    table = RunTable(spark, str(tmp_path / "a"))
+    table.write(spark.range(1), 999_999)
+    assert table.write(spark.range(5)) == 1_000_000
     assert table.read().count() == 6
 
 
@@ -258,20 +262,25 @@ def test_one_busy_day_spreads_over_files(spark, tmp_path):
     assert len(list((tmp_path / "t").glob("part-*.parquet"))) > 3
 
 
-def test_keyed_table_compaction_keeps_the_state(spark, tmp_path):
-    """Deltas folded into a base give the same table; rows made up for the test."""
-    from starloom.operators.storage import KeyedTable
-
-    table = KeyedTable(spark, str(tmp_path / "k"), "k")
-    schema = "k string, v int"
-    table.append_run(spark.createDataFrame([("a", 1), ("b", 1)], schema), 1)
-    table.append_run(spark.createDataFrame([("a", 2), ("c", 2)], schema), 2)
-    before = sorted(map(tuple, table.read().collect()))
-    table.compact()
-    table.append_run(spark.createDataFrame([("c", 3)], schema), 3)
-    assert before == [("a", 2), ("b", 1), ("c", 2)]
-    assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 1), ("c", 3)]
-    assert table.base_run() == 2 and table.runs() == 3
+def test_state_is_the_newest_row_per_key(spark, tmp_path):
+    """Runs add up, a repeated run replaces itself, and a new catalog finds them; made-up rows."""
+    from starloom.operators.storage import RunTable
+
+    path, schema = str(tmp_path / "k"), "k string, v int"
+    table = RunTable(spark, path, "k")
+    assert table.read() is None and table.runs() == []
+    table.write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 1)
+    for _ in range(2):
+        table.write(spark.createDataFrame([("a", 2), ("c", None)], schema), 2)
+    assert table.rows().count() == 4
+    table.write(spark.createDataFrame([], schema), 3)
+    expected = [("a", 2), ("b", 1), ("c", None)]
+    assert sorted(map(tuple, table.read().collect())) == expected
+    # As in an application whose catalog does not know the table yet.
+    spark.sql(f"DROP VIEW {table.name}")
+    spark.sql(f"DROP TABLE {table.stored}")
+    again = RunTable(spark, path, "k")
+    assert again.runs() == [1, 2, 3] and sorted(map(tuple, again.read().collect())) == expected
 
 
 def test_repair_mends_the_incremental_table(spark, odd, tmp_path):

@@ -71,4 +71,4 @@ def test_stream_month_totals_across_batches(spark, odd, tmp_path):
     run_order_items_stream(spark, str(landing), root, keep_totals=True)
     lines.filter(F.col("loaded_at") < cut).write.mode("append").parquet(lines_dir)
     stream = run_order_items_stream(spark, str(landing), root, keep_totals=True)
-    assert_same_rows(stream.totals.read(), odd, streams.STREAM_MONTHLY_GROSS_REVENUE_SQL)
+    assert_same_rows(stream.month_totals(), odd, streams.STREAM_MONTHLY_GROSS_REVENUE_SQL)

@@ -20,7 +20,7 @@ from starloom.jobs.oracle import star_sql
 from starloom.operators.loads import (
     SchemaChangeError, cursor_value, insert_new_rows, refuse_duplicate_keys, refuse_schema_change,
 )
-from starloom.operators.snapshot import HistoryTable, midnight
+from starloom.operators.snapshot import HistoryTable, at_time, midnight
 from starloom.operators.storage import RunTable, store
 from starloom.plans.backfill import LOAD_MONTH, monthly_deltas
 from starloom.plans import marts
@@ -176,6 +176,15 @@ def snapshot_orders_history(spark: SparkSession, location: str,
     return history.read()
 
 
+def order_terms_at_shipment(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Each order line with its order's customer, status and priority as they stood when it shipped."""
+    history = snapshot_orders_history(spark, location, root)
+    lines = StarModels(spark, location).stg_line_items.select("order_item_key", "order_key", "ship_date")
+    terms = {"o_custkey": "customer_key", "o_orderstatus": "status_code", "o_orderpriority": "priority_code"}
+    return at_time(lines, "order_key", F.col("ship_date"), history, "o_orderkey", terms).select(
+        "order_item_key", "order_key", "ship_date", *terms.values(), "version_from", "superseded")
+
+
 def replay_order_snapshots(spark: SparkSession, location: str,
                            root: str | None = None) -> DataFrame:
     """One snapshot run per day over the change feed, resuming after the last stored run.
@@ -263,7 +272,7 @@ def refresh_order_fact_from_changes(spark: SparkSession, location: str,
     return table.read().filter(~F.col(DELETED)).drop(DELETED)
 
 
-_REVISED_ORDERS = """
+REVISED_ORDERS = """
 WITH newest AS (
   SELECT * FROM order_revisions
   QUALIFY row_number() OVER (PARTITION BY o_orderkey ORDER BY changed_at DESC, revision_id DESC) = 1
@@ -273,4 +282,4 @@ WITH newest AS (
   SELECT * EXCLUDE (op, changed_at, revision_id), changed_at AS loaded_at FROM newest WHERE op <> 'D'
 ), """
 REFRESH_ORDER_FACT_FROM_CHANGES_SQL = star_sql("SELECT * FROM fct_orders") \
-    .replace("FROM raw_orders", "FROM revised_orders").replace("WITH ", _REVISED_ORDERS.lstrip(), 1)
+    .replace("FROM raw_orders", "FROM revised_orders").replace("WITH ", REVISED_ORDERS.lstrip(), 1)

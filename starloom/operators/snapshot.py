@@ -84,6 +84,25 @@ class HistoryTable:
         return self.table.write(scd2_changes(self.read(), source, key, updated_at, run_at, invalidate_deletes))
 
 
+def at_time(rows: DataFrame, key: str, time: Column, history: DataFrame, history_key: str,
+            values: dict[str, str]) -> DataFrame:
+    """Add to each row the version of its key that was valid at ``time``.
+
+    ``values`` maps columns of the history to their new names; ``version_from`` and ``superseded``
+    (whether the version has ended since) are added too. A version counts from its ``valid_from``
+    on and up to, not including, its ``valid_to``. As versions of a key never overlap, rows are
+    neither multiplied nor dropped; those without a version get nulls.
+    """
+    versions = history.select(F.col(history_key).alias("version_key"), "valid_to",
+                              F.col("valid_from").alias("version_from"),
+                              *[F.col(c).alias(name) for c, name in values.items()])
+    valid = ((F.col(key) == F.col("version_key")) & (F.col("version_from") <= F.col("version_time"))
+             & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("version_time"))))
+    ended = F.when(F.col("version_key").isNotNull(), F.col("valid_to").isNotNull())
+    return (rows.withColumn("version_time", time.cast("timestamp_ntz")).join(versions, valid, "left")
+            .withColumn("superseded", ended).drop("version_key", "version_time", "valid_to"))
+
+
 def midnight(date_col: str) -> Column:
     """A date column as a timestamp at midnight, the versioning time of an order."""
     return F.col(date_col).cast("timestamp_ntz")

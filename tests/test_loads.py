@@ -8,7 +8,7 @@ import datetime as dt
 
 import pytest
 
-from starloom.jobs import loads, models
+from starloom.jobs import aggregates, loads, models
 from starloom.jobs.context import StarModels
 from starloom.operators.loads import SchemaChangeError, insert_new_rows
 from tests.support import assert_rows_equal, assert_same_rows, duckdb_rows
@@ -302,3 +302,50 @@ def test_order_fact_follows_the_change_feed(spark, request, data, tmp_path):
     for _ in range(2):
         fact = loads.refresh_order_fact_from_changes(spark, location, root)
         assert_same_rows(fact, location, loads.REFRESH_ORDER_FACT_FROM_CHANGES_SQL)
+
+
+@pytest.mark.parametrize("data", ["small", "odd"])
+def test_aggregates_follow_the_change_feed(spark, request, data, tmp_path):
+    """Equal to a full build over the revised orders, also when the feed is applied again."""
+    location, root = request.getfixturevalue(data), str(tmp_path / "sums")
+    for _ in range(2):
+        rows = aggregates.refresh_aggregates_from_changes(spark, location, root)
+        assert_same_rows(rows, location, aggregates.REFRESH_AGGREGATES_FROM_CHANGES_SQL)
+
+
+def test_version_at_a_time(spark):
+    """Ties, closed versions and unknown keys against a plain lookup; rows made up for the test."""
+    from pyspark.sql import functions as F
+
+    from starloom.operators.snapshot import at_time
+
+    day = lambda n: dt.datetime(2025, 1, n)
+    history = [(1, "a", day(2), day(5)), (1, "b", day(5), day(9)), (2, "c", day(3), None), (3, "d", day(4), day(4))]
+    rows = [(k, day(n).date()) for k in (1, 2, 3, 4, None) for n in range(1, 11)]
+    found = at_time(spark.createDataFrame(rows, "k int, d date"), "k", F.col("d"), spark.createDataFrame(
+        history, "key int, v string, valid_from timestamp_ntz, valid_to timestamp_ntz"), "key", {"v": "value"})
+    expected = []
+    for k, d in rows:
+        at = dt.datetime.combine(d, dt.time())
+        hit = [(v, a, b is not None) for key, v, a, b in history if key == k and a <= at and (b is None or b > at)]
+        expected.append((k, d, *(hit[0] if hit else (None, None, None))))
+    assert_rows_equal(found.select("k", "d", "value", "version_from", "superseded").collect(), expected)
+
+
+@pytest.mark.parametrize("data", ["small", "odd"])
+def test_order_terms_at_shipment(spark, request, data, tmp_path):
+    location, root = request.getfixturevalue(data), str(tmp_path / "h")
+    found = {r.order_item_key: r for r in loads.order_terms_at_shipment(spark, location, root).collect()}
+    versions = {}
+    for v in loads.snapshot_orders_history(spark, location, root).collect():
+        versions.setdefault(v.o_orderkey, []).append(v)
+    lines = StarModels(spark, location).stg_line_items.collect()
+    assert len(found) == len(lines)
+    for line in lines:
+        at = dt.datetime.combine(line.ship_date, dt.time())
+        valid = [v for v in versions.get(line.order_key, []) if v.valid_from <= at
+                 and (v.valid_to is None or v.valid_to > at)]
+        v = valid[0] if valid else None
+        assert tuple(found[line.order_item_key][3:]) == (
+            (v.o_custkey, v.o_orderstatus, v.o_orderpriority, v.valid_from, v.valid_to is not None) if v
+            else (None,) * 5)

@@ -144,6 +144,16 @@ def check_latest_return_rate(spark: SparkSession, location: str) -> DataFrame:
     return q.check_latest_above(monthly, "order_month", "return_rate", RETURN_RATE_THRESHOLD)
 
 
+def newest_load(raw: DataFrame, recent: dt.datetime) -> dt.datetime | None:
+    """The greatest ``loaded_at``; where rows landed since ``recent``, only those are read.
+
+    Parquet keeps the range of each block of rows, so Spark skips all blocks that landed before.
+    """
+    newest = F.max("loaded_at")
+    return (raw.filter(F.col("loaded_at") >= ntz(recent)).agg(newest).first()[0]
+            or raw.agg(newest).first()[0])
+
+
 def check_source_freshness(spark: SparkSession, location: str,
                            as_of: dt.datetime = FRESHNESS_AS_OF) -> DataFrame:
     frames = []
@@ -151,10 +161,11 @@ def check_source_freshness(spark: SparkSession, location: str,
         warn, error = FRESHNESS_DAYS.get(source, DEFAULT_FRESHNESS_DAYS)
         raw = read_raw(spark, location, table)
         if "loaded_at" in RAW_SCHEMAS[table].fieldNames():
-            newest = raw.agg(F.max("loaded_at").alias("max_loaded_at"))
+            value = newest_load(raw, as_of - dt.timedelta(days=30))
         else:
-            newest = spark.range(1).select(ntz(as_of)
-                                           .alias("max_loaded_at"))
+            value = as_of
+        newest = spark.range(1).select((F.lit(None).cast("timestamp_ntz") if value is None else ntz(value))
+                                       .alias("max_loaded_at"))
         frames.append(newest.select(F.lit(source).alias("source_name"), "max_loaded_at",
                                     q.freshness_status(F.col("max_loaded_at"), as_of, warn, error)
                                     .alias("status")))

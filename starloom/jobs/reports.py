@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.jobs.context import StarModels
 from starloom.jobs.oracle import star_sql
-from starloom.plans import customers, restatement
+from starloom.plans import customers, pulse, restatement
 from starloom.plans import reports as r
 
 # First month whose end revenue is restated at.
@@ -21,6 +21,12 @@ def revenue_by_customer_segment(spark: SparkSession, location: str) -> DataFrame
     return r.revenue_by_customer_segment(m.fct_orders, m.dim_customers)
 
 
+def business_pulse(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue, orders and customers for every time grain and combination of dimensions."""
+    m = StarModels(spark, location)
+    return pulse.business_pulse(m.fct_orders, m.dim_customers)
+
+
 def customer_value_profile(spark: SparkSession, location: str) -> DataFrame:
     m = StarModels(spark, location)
     return r.customer_value_profile(m.dim_customers, m.agg_customer_orders)
@@ -265,3 +271,16 @@ known AS (
 SELECT n.*, CAST(n.net_revenue - coalesce(p.net_revenue, 0) AS DECIMAL(38,3)) AS restated_by
 FROM known n LEFT JOIN known p
   ON p.order_month = n.order_month AND p.known_at = CAST(n.known_at - INTERVAL 1 MONTH AS DATE)"""
+
+BUSINESS_PULSE_SQL = star_sql(", placed AS (SELECT f.*, c.region, c.market_segment FROM fct_orders f "
+                              "LEFT JOIN dim_customers c ON f.customer_key = c.customer_key) "
+                              + " UNION ALL ".join(f"""
+SELECT '{grain}' AS grain, CAST(date_trunc('{grain}', order_date) AS DATE) AS period_start,
+       '{"+".join(names)}' AS slice, {"region" if "region" in names else "NULL"} AS region,
+       {"market_segment" if "segment" in names else "NULL"} AS market_segment,
+       {"status_code" if "status" in names else "NULL"} AS status_code, count(*) AS order_count,
+       CAST(sum(gross_item_sales_amount) AS DECIMAL(38,2)) AS total_revenue,
+       count(DISTINCT customer_key) AS total_customers,
+       CAST(sum(gross_item_sales_amount) AS DOUBLE) / nullif(count(DISTINCT customer_key), 0)
+         AS average_revenue_per_customer
+FROM placed GROUP BY ALL""" for grain in pulse.PULSE_GRAINS for names in pulse.SLICES))

@@ -70,7 +70,7 @@ FCT_ORDER_ITEM_COLUMNS = [
     "order_item_status_code", "is_return", "line_number", "ship_date", "commit_date",
     "receipt_date", "ship_mode", "supplier_cost", "base_price", "discount_percentage",
     "discounted_price", "tax_rate", "nation_key", "order_item_count", "quantity",
-    *ACCOUNT_FIELDS, "discounted_item_sales_amount",
+    *standard_account_fields(), "discounted_item_sales_amount",
 ]
 
 
@@ -86,7 +86,7 @@ def fct_order_items(order_items: DataFrame, part_suppliers: DataFrame) -> DataFr
 FCT_ORDER_COLUMNS = [
     "order_key", "order_date", "order_time", "customer_key", "status_code", "status_label",
     "priority_code", "priority_label", "is_high_priority", "clerk_name", "ship_priority",
-    "order_count", "return_count", *ACCOUNT_FIELDS,
+    "order_count", "return_count", *standard_account_fields(),
 ]
 
 

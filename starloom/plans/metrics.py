@@ -192,14 +192,14 @@ def with_customer(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     return fact.join(customers, "customer_key", "left")
 
 
-def with_supplier(fct_order_items: DataFrame, dim_suppliers: DataFrame) -> DataFrame:
-    """Add supplier nation, region and balance band to lines (nulls when unmatched)."""
+def with_supplier(rows: DataFrame, dim_suppliers: DataFrame) -> DataFrame:
+    """Add supplier nation, region and balance band by ``supplier_key`` (nulls when unmatched)."""
     from starloom.functions import supplier_balance_band
     suppliers = dim_suppliers.select(
         "supplier_key", F.col("nation").alias("supplier_nation"),
         F.col("region").alias("supplier_region"),
         supplier_balance_band(F.col("account_balance")).alias("supplier_account_balance"))
-    return fct_order_items.join(suppliers, "supplier_key", "left")
+    return rows.join(suppliers, "supplier_key", "left")
 
 
 def weekly_customers(fct_orders: DataFrame, spine: DataFrame) -> DataFrame:

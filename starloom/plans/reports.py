@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import customer_balance_segment, supplier_balance_band
 from starloom.operators.windows import running_totals
+from starloom.plans.metrics import with_supplier
 
 
 def revenue_by_customer_segment(fct_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
@@ -120,11 +121,8 @@ def supplier_revenue_by_balance_band(fct_order_items: DataFrame,
     per_supplier = fct_order_items.groupBy("supplier_key").agg(
         F.sum("net_item_sales_amount").alias("net"), F.sum("gross_item_sales_amount").alias("gross"),
         F.sum("supplier_cost").alias("cost"))
-    suppliers = dim_suppliers.select(
-        "supplier_key", F.col("region").alias("supplier_region"),
-        supplier_balance_band(F.col("account_balance")).alias("balance_band"))
-    return (per_supplier.join(suppliers, "supplier_key", "left")
-            .groupBy("supplier_region", "balance_band")
+    return (with_supplier(per_supplier, dim_suppliers)
+            .groupBy("supplier_region", F.col("supplier_account_balance").alias("balance_band"))
             .agg(F.sum("net").cast("decimal(26,3)").alias("total_supplier_revenue"),
                  F.sum("gross").cast("decimal(22,2)").alias("total_supplier_gross_revenue"),
                  F.sum("cost").cast("decimal(22,2)").alias("total_expense")))

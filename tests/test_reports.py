@@ -11,7 +11,7 @@ CASES = [
     "supplier_revenue_by_balance_band", "returns_by_supplier_nation_monthly",
     "profit_by_customer_region_monthly", "supplier_offer_coverage", "fulfilment_lag_by_ship_mode",
     "sourcing_savings_by_part", "active_orders_by_supplier_region", "customer_order_gaps",
-    "customer_cohort_retention", "restate_monthly_revenue",
+    "customer_cohort_retention", "restate_monthly_revenue", "business_pulse",
 ]
 
 

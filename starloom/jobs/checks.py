@@ -135,8 +135,9 @@ def reconciliation_failures(models: StarModels) -> DataFrame:
         "orders_net", "items_net", "decimal(28,3)")
 
 
-def reconcile_order_net_sales(spark: SparkSession, location: str) -> DataFrame:
-    return reconciliation_failures(StarModels(spark, location))
+def reconcile_order_net_sales(spark: SparkSession, location: str,
+                              models: StarModels | None = None) -> DataFrame:
+    return reconciliation_failures(models or StarModels(spark, location))
 
 
 def check_latest_return_rate(spark: SparkSession, location: str) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.storage import replace_table
+from starloom.operators.storage import replace_bucketed_table, replace_table
 from starloom.plans import intermediate as inter
 from starloom.plans import marts, staging
 from starloom.session import shared_dir
@@ -31,9 +31,12 @@ def warehouse_dir(spark: SparkSession) -> str:
 
 
 def replace_named_table(spark: SparkSession, schema: str, name: str, df: DataFrame,
-                        sort_by: list[str] | None = None) -> DataFrame:
+                        sort_by: list[str] | None = None, bucket_by: str | None = None) -> DataFrame:
     """Replace the catalog table ``schema.name``, kept in the warehouse folder, and return it."""
-    return replace_table(df, schema, name, f"{warehouse_dir(spark)}/{schema}", sort_by)
+    location = f"{warehouse_dir(spark)}/{schema}"
+    if bucket_by:
+        return replace_bucketed_table(df, schema, name, location, bucket_by, sort_by)
+    return replace_table(df, schema, name, location, sort_by)
 
 
 class StarModels:
@@ -54,6 +57,12 @@ class StarModels:
             self._raw[name] = read_raw(self.spark, self.location, name, self.check_schema)
         return self._raw[name]
 
+    def use_stored(self, schema: str, *names: str) -> StarModels:
+        """Read the named models from their stored tables instead of deriving them."""
+        for name in names:
+            self.__dict__[name] = self.spark.table(f"{schema}.{name}")
+        return self
+
     # Staging.
     @cached_property
     def stg_regions(self) -> DataFrame:

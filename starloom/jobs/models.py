@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 # Catalog schema of the stored models.
 MODEL_SCHEMA = "star_schema"
+# Both facts are split by order, so that they meet and are summed per order without a shuffle.
+BUCKETED_BY = {"fct_orders": "order_key", "fct_order_items": "order_key"}
 
 
 def publish_model(spark: SparkSession, name: str, df: DataFrame, sort_by=None,
@@ -31,7 +33,7 @@ def publish_model(spark: SparkSession, name: str, df: DataFrame, sort_by=None,
     """
     if contract:
         df = enforce_contract(df, CONTRACTS[contract])
-    stored = replace_named_table(spark, MODEL_SCHEMA, name, df, sort_by)
+    stored = replace_named_table(spark, MODEL_SCHEMA, name, df, sort_by, BUCKETED_BY.get(name))
     if contract and check_widths:
         # Overlong text is only reported, so the stored columns serve and the model runs once.
         for row in width_counts(stored, CONTRACTS[contract]).filter("n_records > 0").collect():

@@ -46,8 +46,9 @@ def sales_by_ship_month_and_mode(spark: SparkSession, location: str) -> DataFram
     return r.sales_by_ship_month_and_mode(StarModels(spark, location).fct_order_items)
 
 
-def line_sales_by_order_priority(spark: SparkSession, location: str) -> DataFrame:
-    m = StarModels(spark, location)
+def line_sales_by_order_priority(spark: SparkSession, location: str,
+                                 models: StarModels | None = None) -> DataFrame:
+    m = models or StarModels(spark, location)
     return r.line_sales_by_order_priority(m.fct_order_items, m.fct_orders)
 
 

@@ -1,6 +1,8 @@
 """Stored tables: files written by Spark and named in its catalog.
 
 * ``replace_table`` writes a table anew and points its catalog name at the new files.
+* ``replace_bucketed_table`` does so for tables that are joined or grouped by one key: their files
+  are split by that key once, at write time, so that reading them needs no shuffle on it.
 * ``RunTable`` keeps state across runs. Every run of a job fills one partition, written with
   dynamic partition overwrite: a run that is repeated replaces its own rows, and one that stops
   leaves no partition behind. With a key, the table's view shows the newest row of each key.
@@ -84,6 +86,26 @@ def replace_table(df: DataFrame, schema: str, name: str, location: str,
     return df.sparkSession.read.parquet(path)
 
 
+def replace_bucketed_table(df: DataFrame, schema: str, name: str, location: str, bucket_by: str,
+                           sort_by: list[str], buckets: int | None = None) -> DataFrame:
+    """Replace the catalog table ``schema.name`` by one bucketed by a column; return the stored table.
+
+    Tables with the same number of buckets (the session's shuffle partitions unless given) join on
+    that column without a shuffle. Rows are sorted within each bucket's files, so a filter on the
+    first sort column still skips most blocks. A key with very many rows is written by several tasks.
+    The name is briefly missing while it moves to the new files; frames read before keep the old ones.
+    """
+    spark, table = df.sparkSession, f"{schema}.{name}"
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path, written = f"{location}/{name}/{uuid.uuid4().hex[:12]}", f"{table}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
+    (df.hint("rebalance", buckets, bucket_by).write.bucketBy(buckets, bucket_by).sortBy(*sort_by)
+     .option("path", path).saveAsTable(written))
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {written} RENAME TO {table}")
+    return spark.table(table)
+
+
 class RunTable:
     """A catalog table with one partition per run, at a folder that a later session can take up.
 

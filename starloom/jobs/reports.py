@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.context import StarModels
+from starloom.jobs.context import SPINE_AS_OF, StarModels
 from starloom.jobs.oracle import star_sql
-from starloom.plans import customers, pulse, restatement
+from starloom.plans import customers, fulfilment, pulse, restatement
 from starloom.plans import reports as r
+from starloom.plans.intermediate import order_items
 
 # First month whose end revenue is restated at.
 RESTATED_FROM = dt.date(2020, 1, 1)
@@ -104,6 +105,23 @@ def restate_monthly_revenue(spark: SparkSession, location: str) -> DataFrame:
     return restatement.restate_monthly_revenue(orders, lines, RESTATED_FROM, newest)
 
 
+def allocate_stock_to_open_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The suppliers' stock promised to the lines still to be shipped."""
+    m = StarModels(spark, location)
+    return fulfilment.allocate_stock(m.fct_order_items, m.part_suppliers_v2, SPINE_AS_OF)
+
+
+def suppliers_delaying_orders(spark: SparkSession, location: str) -> DataFrame:
+    m = StarModels(spark, location)
+    return fulfilment.suppliers_delaying_orders(m.order_items, m.dim_suppliers)
+
+
+def returns_known_at_order(spark: SparkSession, location: str) -> DataFrame:
+    m = StarModels(spark, location)
+    lines = order_items(m.stg_orders, m.stg_line_items, line_extra=("return_flag",))
+    return fulfilment.returns_known_at_order(lines)
+
+
 _BALANCE_SEGMENT = """CASE WHEN c.customer_key IS NULL THEN NULL
      WHEN c.account_balance < 0 THEN 'Bad Debt' WHEN c.account_balance < 2500 THEN 'Low'
      WHEN c.account_balance < 7500 THEN 'Medium' ELSE 'High' END"""
@@ -285,3 +303,41 @@ SELECT '{grain}' AS grain, CAST(date_trunc('{grain}', order_date) AS DATE) AS pe
        CAST(sum(gross_item_sales_amount) AS DOUBLE) / nullif(count(DISTINCT customer_key), 0)
          AS average_revenue_per_customer
 FROM placed GROUP BY ALL""" for grain in pulse.PULSE_GRAINS for names in pulse.SLICES))
+ALLOCATE_STOCK_TO_OPEN_LINES_SQL = star_sql("""
+, demand AS (
+  SELECT f.*, ps.available_quantity AS stock, coalesce(sum(f.quantity) OVER (
+           PARTITION BY f.part_key, f.supplier_key ORDER BY f.ship_date, f.order_key, f.line_number
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS taken
+  FROM fct_order_items f JOIN part_suppliers_v2 ps
+    ON f.part_key = ps.part_key AND f.supplier_key = ps.supplier_key
+  WHERE f.ship_date >= DATE '2025-07-01'
+), served AS (
+  SELECT *, CASE WHEN stock IS NULL THEN NULL WHEN stock <= taken THEN 0
+                 WHEN stock - taken < quantity THEN stock - taken ELSE quantity END AS allocated
+  FROM demand)
+SELECT order_item_key, part_key, supplier_key, ship_date, quantity,
+       CAST(allocated AS BIGINT) AS allocated_quantity,
+       CAST(quantity - allocated AS BIGINT) AS short_quantity
+FROM served""")
+SUPPLIERS_DELAYING_ORDERS_SQL = star_sql(f"""
+, late AS (SELECT DISTINCT order_key, supplier_key FROM order_items WHERE receipt_date > commit_date)
+SELECT i.supplier_key, s.nation AS supplier_nation, s.region AS supplier_region,
+       {_BALANCE_BAND} AS supplier_account_balance,
+       count(DISTINCT i.order_key) AS total_orders,
+       (SELECT count(*) FROM late l WHERE l.supplier_key = i.supplier_key) AS late_orders,
+       (SELECT count(*) FROM late l WHERE l.supplier_key = i.supplier_key
+          AND l.order_key IN (SELECT order_key FROM late GROUP BY 1 HAVING count(*) = 1)
+          AND l.order_key IN (SELECT order_key FROM order_items GROUP BY 1
+                              HAVING count(DISTINCT supplier_key) > 1)) AS solely_delayed_orders
+FROM order_items i LEFT JOIN dim_suppliers s ON i.supplier_key = s.supplier_key
+GROUP BY ALL""")
+_KNOWN_RETURNS = ", ".join(
+    f"""CASE WHEN i.{name}_key IS NOT NULL THEN (
+      SELECT count(*) FROM known k WHERE k.{name}_key = i.{name}_key AND k.receipt_date < i.order_date
+        AND k.order_item_key <> i.order_item_key {only}) END AS {name}_{column}"""
+    for name in ("customer", "part", "supplier")
+    for column, only in (("received", ""), ("returned", "AND k.return_flag = 'returned'")))
+RETURNS_KNOWN_AT_ORDER_SQL = star_sql(f"""
+, known AS (SELECT i.*, l.return_flag FROM order_items i JOIN stg_line_items l
+            ON i.order_item_key = l.order_item_key WHERE l.return_flag IN ('returned', 'accepted'))
+SELECT i.order_item_key, i.order_date, {_KNOWN_RETURNS} FROM order_items i""")

@@ -12,6 +12,7 @@ CASES = [
     "profit_by_customer_region_monthly", "supplier_offer_coverage", "fulfilment_lag_by_ship_mode",
     "sourcing_savings_by_part", "active_orders_by_supplier_region", "customer_order_gaps",
     "customer_cohort_retention", "restate_monthly_revenue", "business_pulse",
+    "allocate_stock_to_open_lines", "suppliers_delaying_orders", "returns_known_at_order",
 ]
 
 

@@ -46,19 +46,28 @@ def price_lines(df: DataFrame) -> DataFrame:
     return df.select("*", *[c.alias(n) for n, c in priced.items()])
 
 
+def order_side(stg_orders: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """What priced lines take from their order."""
+    return stg_orders.select("order_key", "customer_key", "order_date",
+                             F.col("status_code").alias("order_status_code"), *extra)
+
+
+def line_side(stg_line_items: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """What priced lines take from their line."""
+    return stg_line_items.select(*extra,
+        "order_item_key", "order_key", "part_key", "supplier_key", "is_return", "line_number",
+        F.col("status_code").alias("order_item_status_code"), "ship_date", "commit_date",
+        "receipt_date", "ship_mode", "extended_price", "quantity", "discount_percentage",
+        "tax_rate")
+
+
 def order_items(stg_orders: DataFrame, stg_line_items: DataFrame,
                 order_extra: tuple[str, ...] = (), line_extra: tuple[str, ...] = ()) -> DataFrame:
     """One priced row per current line whose current order exists.
 
     ``order_extra`` and ``line_extra`` carry further columns of either side to the output.
     """
-    orders = stg_orders.select("order_key", "customer_key", "order_date",
-                               F.col("status_code").alias("order_status_code"), *order_extra)
-    lines = stg_line_items.select(*line_extra,
-        "order_item_key", "order_key", "part_key", "supplier_key", "is_return", "line_number",
-        F.col("status_code").alias("order_item_status_code"), "ship_date", "commit_date",
-        "receipt_date", "ship_mode", "extended_price", "quantity", "discount_percentage",
-        "tax_rate")
+    lines, orders = line_side(stg_line_items, line_extra), order_side(stg_orders, order_extra)
     return price_lines(lines.join(orders, "order_key", "inner")).select(
         *ORDER_ITEM_COLUMNS, *order_extra, *line_extra)
 

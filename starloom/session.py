@@ -14,8 +14,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
-    # Streams keep every order and line version in state (rows may land arbitrarily late);
-    # RocksDB keeps that state on local disk instead of the executor heap.
+    # The order-line stream keeps the newest version of every order and line in its state (rows may
+    # land arbitrarily late); RocksDB keeps it on local disk instead of the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

@@ -1,8 +1,9 @@
 """Streaming upsert of priced order lines, and monthly gross revenue kept current.
 
-Lines and orders arrive as two streams, in any order. A stream-stream join keeps every
-version of both sides in the state store, keyed by order, so a line that arrives before its
-order is emitted when the order arrives, and a correction of either side emits the new pairs.
+Lines and orders arrive as two streams, in any order. Per order, the stream's state holds the
+newest version of the order and of each of its lines, and nothing else: repeats and corrections
+don't make it grow. A line that arrives before its order is emitted when the order arrives, a newer
+version of either side emits the pairs it changes, and repeats and older versions emit nothing.
 Each pair carries the landing times of its line and order versions.
 
 Every micro-batch is written, under its batch id, to a keyed log; a replayed batch overwrites
@@ -16,27 +17,86 @@ touches only the log rows of those keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starloom.operators.storage import RunTable
-from starloom.plans.intermediate import ORDER_ITEM_COLUMNS, order_items
+from starloom.plans.intermediate import ORDER_ITEM_COLUMNS, line_side, order_side, price_lines
 from starloom.plans.staging import stage_line_rows, stage_orders_rows
 from starloom.sources.current import latest_per_key
 from starloom.streaming.sources import read_raw_stream
 
 VERSION_COLUMNS = ("_line_loaded_at", "_order_loaded_at")
+LANDED = "loaded_at"
+# The part of an order that is the order itself; its lines go by their numbers.
+ORDER = "order"
+# Orders whose keys lie this close share an entry of the state: they mostly land together, and
+# Spark's cost per entry is far above that of a row.
+KEYS_TOGETHER = 64
+
+
+def _versions(side: DataFrame, part: Column) -> DataFrame:
+    """Rows of one side as text, with their order, their part of it and their landing time."""
+    values = [c for c in side.columns if c != LANDED]
+    return side.filter("order_key IS NOT NULL").select(
+        F.floor(F.col("order_key") / KEYS_TOGETHER).alias("entry"), "order_key",
+        F.coalesce(part, F.lit("")).alias("part"),
+        F.coalesce(F.col(LANDED).cast("string"), F.lit("")).alias("landed_at"),
+        F.to_json(F.struct(*values)).alias("version"))
+
+
+def newest_pairs():
+    """The state function: keep the newest versions of some orders and return the pairs that change.
+
+    Landing times compare as text, since ISO times sort that way. The function is nested so that
+    executors get it with the query and needn't have this package.
+    """
+    order_part = ORDER
+
+    def changed_pairs(key, batches, state):
+        versions = json.loads(state.get[0]) if state.exists else {}
+        changed = {}
+        for rows in batches:
+            for order, part, landed_at, version in zip(rows["order_key"].astype(str), rows["part"],
+                                                       rows["landed_at"], rows["version"]):
+                known = versions.setdefault(order, {})
+                if part not in known or landed_at > known[part][0]:
+                    known[part] = (landed_at, version)
+                    changed.setdefault(order, set()).add(part)
+        if changed:
+            state.update((json.dumps(versions),))
+        pairs = []
+        for order, parts in changed.items():
+            known = versions[order]
+            if order_part in known:
+                lines = known if order_part in parts else parts
+                pairs += [(*known[line], *known[order_part]) for line in lines if line != order_part]
+        if pairs:
+            yield pd.DataFrame(pairs, columns=["line_landed_at", "line", "order_landed_at", "order"])
+
+    return changed_pairs
 
 
 def priced_pair_stream(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Join line and order streams and price every (line version, order version) pair."""
-    staged_orders = stage_orders_rows(orders.withColumnRenamed("loaded_at", "_order_loaded_at"),
-                                      keep=("_order_loaded_at",))
-    staged_lines = stage_line_rows(lines.withColumnRenamed("loaded_at", "_line_loaded_at"),
-                                   keep=("_line_loaded_at",))
-    items = order_items(staged_orders, staged_lines, order_extra=("_order_loaded_at",),
-                        line_extra=("_line_loaded_at",))
-    return items
+    """Join line and order streams and price each pair of newest versions that a batch changes."""
+    orders = order_side(stage_orders_rows(orders, keep=(LANDED,)), (LANDED,))
+    lines = line_side(stage_line_rows(lines, keep=(LANDED,)), (LANDED,))
+    versions = _versions(orders, F.lit(ORDER)).unionByName(
+        _versions(lines, F.col("line_number").cast("string")))
+    pairs = versions.groupBy("entry").applyInPandasWithState(
+        newest_pairs(), "line_landed_at string, line string, order_landed_at string, order string",
+        "versions string", "append", GroupStateTimeout.NoTimeout)
+    read = pairs.select(
+        F.col("line_landed_at").cast("timestamp_ntz").alias("_line_loaded_at"),
+        F.col("order_landed_at").cast("timestamp_ntz").alias("_order_loaded_at"),
+        F.from_json("line", lines.drop(LANDED).schema).alias("line"),
+        F.from_json("order", orders.drop(LANDED, "order_key").schema).alias("order"))
+    return price_lines(read.select(*VERSION_COLUMNS, "line.*", "order.*")).select(
+        *ORDER_ITEM_COLUMNS, *VERSION_COLUMNS)
 
 
 def current_order_items(log: DataFrame) -> DataFrame:
@@ -88,7 +148,7 @@ class OrderItemsStream:
         self.log.write(batch, number)
         if not keep_totals:
             return
-        keys = batch.select("order_item_key").distinct()
+        keys = self.read_log().filter(F.col(RunTable.RUN) == number).select("order_item_key").distinct()
         before = self.totals.rows(upto=number - 1)
         if before is not None:
             before = latest_per_key(before, ["order_month"], RunTable.RUN).drop(RunTable.RUN)

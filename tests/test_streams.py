@@ -72,3 +72,28 @@ def test_stream_month_totals_across_batches(spark, odd, tmp_path):
     lines.filter(F.col("loaded_at") < cut).write.mode("append").parquet(lines_dir)
     stream = run_order_items_stream(spark, str(landing), root, keep_totals=True)
     assert_same_rows(stream.month_totals(), odd, streams.STREAM_MONTHLY_GROSS_REVENUE_SQL)
+
+
+def test_stream_state_keeps_only_the_newest_versions(spark, odd, tmp_path):
+    """Files landed again, and corrections of every line, leave the state as large as it was."""
+    from pyspark.sql import functions as F
+    from starloom.sources.raw import read_raw
+
+    landing, root = tmp_path / "landing", str(tmp_path / "stream")
+    orders, lines = read_raw(spark, odd, "raw_orders"), read_raw(spark, odd, "raw_lineitem")
+
+    def land(new_lines):
+        new_lines.write.mode("append").parquet(str(landing / "raw_lineitem.parquet"))
+        orders.write.mode("append").parquet(str(landing / "raw_orders.parquet"))
+        stream = run_order_items_stream(spark, str(landing), root)
+        state = spark.read.format("statestore").load(stream.checkpoint)
+        size = state.agg(F.count("*"), F.sum(F.length("value.groupState.versions"))).first()
+        return stream, tuple(size), stream.read_log().count()
+
+    first, size, logged = land(lines)
+    again, repeated, logged_again = land(lines)
+    assert repeated == size and logged_again == logged
+    later = lines.withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 3650 DAYS"))
+    corrected, grown, more = land(later)
+    assert grown == size and more > logged
+    assert_same_rows(corrected.current(), odd, streams.STREAM_ORDER_ITEMS_UPSERT_SQL)

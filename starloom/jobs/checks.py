@@ -16,7 +16,8 @@ from starloom.operators import quality as q
 from starloom.operators.contracts import all_violations
 from starloom.operators.storage import RunTable, path_exists
 from starloom.session import new_run_dir
-from starloom.sources.raw import RAW_SCHEMAS, check_every_file, SOURCE_TABLES, read_raw, table_path
+from starloom.sources.footers import read_footers
+from starloom.sources.raw import RAW_SCHEMAS, SOURCE_TABLES, check_every_file, raw_files, read_raw, table_path
 
 log = logging.getLogger(__name__)
 
@@ -145,26 +146,32 @@ def check_latest_return_rate(spark: SparkSession, location: str) -> DataFrame:
     return q.check_latest_above(monthly, "order_month", "return_rate", RETURN_RATE_THRESHOLD)
 
 
-def newest_load(raw: DataFrame, recent: dt.datetime) -> dt.datetime | None:
-    """The greatest ``loaded_at``; where rows landed since ``recent``, only those are read.
+def newest_loads(spark: SparkSession, location: str, tables: list[str]) -> dict[str, dt.datetime | None]:
+    """The greatest ``loaded_at`` of each table, from the ranges in its files' footers.
 
-    Parquet keeps the range of each block of rows, so Spark skips all blocks that landed before.
+    Only a table with a file whose footer doesn't tell is scanned.
     """
-    newest = F.max("loaded_at")
-    return (raw.filter(F.col("loaded_at") >= ntz(recent)).agg(newest).first()[0]
-            or raw.agg(newest).first()[0])
+    footers = read_footers(spark, {table: raw_files(spark, location, table) for table in tables})
+    told = {r.table: r for r in footers.groupBy("table").agg(
+        F.max("newest").alias("newest"), F.every("complete").alias("complete")).collect()}
+    newest = {}
+    for table in tables:
+        if table in told and told[table].complete:
+            text = told[table].newest
+            newest[table] = text and dt.datetime.fromisoformat(text)
+        else:
+            newest[table] = read_raw(spark, location, table).agg(F.max("loaded_at")).first()[0]
+    return newest
 
 
 def check_source_freshness(spark: SparkSession, location: str,
                            as_of: dt.datetime = FRESHNESS_AS_OF) -> DataFrame:
+    dated = [t for t in SOURCE_TABLES.values() if "loaded_at" in RAW_SCHEMAS[t].fieldNames()]
+    newest_by_table = newest_loads(spark, location, dated)
     frames = []
     for source, table in SOURCE_TABLES.items():
         warn, error = FRESHNESS_DAYS.get(source, DEFAULT_FRESHNESS_DAYS)
-        raw = read_raw(spark, location, table)
-        if "loaded_at" in RAW_SCHEMAS[table].fieldNames():
-            value = newest_load(raw, as_of - dt.timedelta(days=30))
-        else:
-            value = as_of
+        value = newest_by_table.get(table) if table in dated else as_of
         newest = spark.range(1).select((F.lit(None).cast("timestamp_ntz") if value is None else ntz(value))
                                        .alias("max_loaded_at"))
         frames.append(newest.select(F.lit(source).alias("source_name"), "max_loaded_at",
@@ -336,10 +343,11 @@ def land_raw_sources(spark: SparkSession, location: str) -> DataFrame:
     """Read every raw file with its declared schema (refusing mismatches), land it as a
     source table, and report rows read, distinct rows and rows with a null first column."""
     frames = []
-    for name, schema in RAW_SCHEMAS.items():
+    for name in RAW_SCHEMAS:
         if not path_exists(spark, table_path(location, name)):
             raise FileNotFoundError(f"raw table {name} is missing in {location}")
-        check_every_file(spark, location, name)
+    check_every_file(spark, location)
+    for name, schema in RAW_SCHEMAS.items():
         landed = replace_named_table(spark, "sources", name, read_raw(spark, location, name))
         first = schema.fieldNames()[0]
         per_row = landed.groupBy(*schema.fieldNames()).agg(F.count(F.lit(1)).alias("copies"))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.sources.footers import read_footers
+
 MONEY = T.DecimalType(12, 2)
 ORDER_MONEY = T.DecimalType(15, 2)
 LONG, INT, STR = T.LongType(), T.IntegerType(), T.StringType()
@@ -80,21 +84,32 @@ def schema_differences(actual: T.StructType, declared: T.StructType) -> list[str
     return problems
 
 
-def check_every_file(spark: SparkSession, location: str, name: str) -> None:
-    """Refuse a table if any of its files differs from the declared schema.
+def raw_files(spark: SparkSession, location: str, name: str) -> list[str]:
+    """The files of a raw table, listed without opening any."""
+    return list(spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(location, name)).inputFiles())
 
-    Reading a folder takes the columns from one file and fills what another lacks with nulls,
-    so each footer is read on its own, several at a time.
-    """
-    def differences(file: str) -> list[str]:
-        return [f"{file}: {p}" for p in schema_differences(spark.read.parquet(file).schema,
-                                                           RAW_SCHEMAS[name])]
 
+def check_every_file(spark: SparkSession, location: str, names=RAW_TABLES) -> None:
+    """Refuse tables if any of their files differs from the declared schema.
+
+    Reading a folder takes the columns from one file and fills what another lacks with nulls, so
+    every footer counts. One job reads them all; only the different schemas reach the driver, each
+    with one file that has it. Files that the job can't open are read through Spark, several at a time.
+    """
+    footers = read_footers(spark, {name: raw_files(spark, location, name) for name in names}).cache()
+    try:
+        found = [(r.table, r.file, T.StructType.fromJson(json.loads(r.schema))) for r in
+                 footers.filter("schema IS NOT NULL").groupBy("table", "schema")
+                 .agg(F.min("file").alias("file")).collect()]
+        unread = footers.filter("schema IS NULL").select("table", "file").collect()
+    finally:
+        footers.unpersist()
     with ThreadPool(16) as pool:
-        files = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(location, name)).inputFiles()
-        problems = [p for found in pool.imap(differences, files) for p in found]
+        found += pool.map(lambda r: (r.table, r.file, spark.read.parquet(r.file).schema), unread)
+    problems = [f"{file}: {p}" for name, file, schema in sorted(found, key=lambda f: f[:2])
+                for p in schema_differences(schema, RAW_SCHEMAS[name])]
     if problems:
-        raise SchemaMismatchError(f"{name}: " + "; ".join(problems[:20]))
+        raise SchemaMismatchError("; ".join(problems[:20]))
 
 
 def read_raw(spark: SparkSession, location: str, name: str, check: bool = True) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.jobs import checks
 from starloom.operators import quality as q
+from starloom.sources.footers import read_footers
 from tests.support import assert_same_rows
 
 CASES = ["check_unique_keys", "check_not_null_columns", "check_accepted_values",
@@ -115,11 +116,11 @@ def test_landing_checks_every_file_and_needs_every_table(spark, small, tmp_path)
     region = read_raw(spark, small, "raw_region").coalesce(1)
     folder = str(tmp_path / "raw_region.parquet")
     region.write.parquet(folder)
-    check_every_file(spark, str(tmp_path), "raw_region")
+    check_every_file(spark, str(tmp_path), ["raw_region"])
     for _ in range(3):
         region.drop("r_comment").write.mode("append").parquet(folder)
         with pytest.raises(SchemaMismatchError, match="missing column r_comment"):
-            check_every_file(spark, str(tmp_path), "raw_region")
+            check_every_file(spark, str(tmp_path), ["raw_region"])
     with pytest.raises(FileNotFoundError, match="is missing"):
         checks.land_raw_sources(spark, str(tmp_path / "nowhere"))
 
@@ -144,3 +145,21 @@ def test_conditions_on_one_table_take_one_pass(spark):
         "filled": (1, "fail"), "positive": (2, "warn"), "known": (0, "pass"), "unique": (0, "pass")}
     # One aggregate for the three conditions, two for the values seen more than once.
     assert result._jdf.queryExecution().analyzed().toString().count("Aggregate [") == 3
+
+
+def test_newest_load_comes_from_footers_or_else_from_the_rows(spark, small, tmp_path):
+    """Files written with and without column ranges, one of them empty, give the same answer."""
+    from starloom.sources.raw import read_raw
+
+    rows = read_raw(spark, small, "raw_orders")
+    expected = rows.agg(F.max("loaded_at")).first()[0]
+    for name, options in (("told", {}), ("untold", {"parquet.column.statistics.enabled": "false"})):
+        target = str(tmp_path / name / "raw_orders.parquet")
+        rows.repartition(3).write.options(**options).parquet(target)
+        rows.limit(0).write.mode("append").parquet(target)
+        assert checks.newest_loads(spark, str(tmp_path / name), ["raw_orders"]) == {"raw_orders": expected}
+
+
+def test_footers_of_stores_that_tasks_cannot_open(spark):
+    row = read_footers(spark, {"t": ["unknown://store/file.parquet"]}).first()
+    assert row.schema is None and not row.complete

@@ -122,6 +122,10 @@ def returns_known_at_order(spark: SparkSession, location: str) -> DataFrame:
     return fulfilment.returns_known_at_order(lines)
 
 
+def parts_bought_together(spark: SparkSession, location: str) -> DataFrame:
+    return r.parts_bought_together(StarModels(spark, location).order_items)
+
+
 _BALANCE_SEGMENT = """CASE WHEN c.customer_key IS NULL THEN NULL
      WHEN c.account_balance < 0 THEN 'Bad Debt' WHEN c.account_balance < 2500 THEN 'Low'
      WHEN c.account_balance < 7500 THEN 'Medium' ELSE 'High' END"""
@@ -341,3 +345,11 @@ RETURNS_KNOWN_AT_ORDER_SQL = star_sql(f"""
 , known AS (SELECT i.*, l.return_flag FROM order_items i JOIN stg_line_items l
             ON i.order_item_key = l.order_item_key WHERE l.return_flag IN ('returned', 'accepted'))
 SELECT i.order_item_key, i.order_date, {_KNOWN_RETURNS} FROM order_items i""")
+PARTS_BOUGHT_TOGETHER_SQL = star_sql("""
+, b AS (SELECT DISTINCT order_key, part_key FROM order_items),
+  p AS (SELECT part_key, count(*) AS n FROM b GROUP BY 1)
+SELECT x.part_key, y.part_key AS other_part_key, count(*) AS shared_orders, any_value(p.n) AS part_orders,
+       any_value(q.n) AS other_part_orders,
+       count(*)::DOUBLE * (SELECT count(DISTINCT order_key) FROM order_items) / (any_value(p.n) * any_value(q.n)) AS lift
+FROM b x JOIN b y ON x.order_key = y.order_key AND x.part_key < y.part_key
+JOIN p ON p.part_key = x.part_key JOIN p q ON q.part_key = y.part_key GROUP BY 1, 2""")

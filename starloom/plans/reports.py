@@ -264,3 +264,22 @@ def active_orders_by_supplier_region(order_items: DataFrame, dim_suppliers: Data
         F.col("active_orders").cast("bigint").alias("active_orders"),
         F.col("outstanding_lines").cast("bigint").alias("outstanding_lines"),
         F.col("outstanding_amount").cast("decimal(38,2)").alias("outstanding_amount"))
+
+
+def parts_bought_together(order_items: DataFrame) -> DataFrame:
+    """Pairs of parts that share an order, and how much more often than by chance (lift above 1).
+
+    Orders are joined with themselves on the order key, which spreads an order of very many parts over
+    tasks; parts' own orders are counted apart from the pairs.
+    """
+    baskets = order_items.select("order_key", "part_key").distinct()
+    part_orders = baskets.groupBy("part_key").agg(F.count(F.lit(1)).alias("part_orders"))
+    other_orders = part_orders.toDF("other_part_key", "other_part_orders")
+    others = baskets.withColumnRenamed("part_key", "other_part_key")
+    all_orders = order_items.agg(F.count_distinct("order_key")).scalar()
+    return (baskets.join(others, "order_key").filter("part_key < other_part_key")
+            .groupBy("part_key", "other_part_key").agg(F.count(F.lit(1)).alias("shared_orders"))
+            .join(part_orders, "part_key").join(other_orders, "other_part_key")
+            .select("part_key", "other_part_key", "shared_orders", "part_orders", "other_part_orders",
+                    (F.col("shared_orders").cast("double") * all_orders
+                     / (F.col("part_orders").cast("double") * F.col("other_part_orders"))).alias("lift")))

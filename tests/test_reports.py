@@ -13,6 +13,7 @@ CASES = [
     "sourcing_savings_by_part", "active_orders_by_supplier_region", "customer_order_gaps",
     "customer_cohort_retention", "restate_monthly_revenue", "business_pulse",
     "allocate_stock_to_open_lines", "suppliers_delaying_orders", "returns_known_at_order",
+    "parts_bought_together",
 ]
 
 

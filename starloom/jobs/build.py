@@ -49,9 +49,13 @@ STORED_MODELS = [
 ]
 
 
-def build_star_schema(spark: SparkSession, location: str, run_tests: bool = True) -> DataFrame:
-    """Build and publish every model; return (model_name, row_count) per published model."""
-    models = StarModels(spark, location)
+def build_star_schema(spark: SparkSession, location: str, run_tests: bool = True,
+                      models: StarModels | None = None) -> DataFrame:
+    """Build and publish every model; return (model_name, row_count) per published model.
+
+    Given ``models`` read their stored tables afterwards.
+    """
+    models = models or StarModels(spark, location)
     checks = declared_checks(spark, location, models) if run_tests else []
     counts, results = [], []
 

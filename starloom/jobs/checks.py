@@ -14,6 +14,7 @@ from starloom.jobs.context import StarModels, replace_named_table, warehouse_dir
 from starloom.jobs.oracle import star_sql
 from starloom.operators import quality as q
 from starloom.operators.contracts import all_violations
+from starloom.operators.landings import daily_measures, judge_loads
 from starloom.operators.storage import RunTable, path_exists
 from starloom.session import new_run_dir
 from starloom.sources.footers import read_footers
@@ -65,6 +66,10 @@ CUSTOMER_REGIONS = ["AFRICA", "MIDDLE EAST", "ASIA", "EUROPE", "AMERICA"]
 SUPPLIER_ORDER_CAP = 650
 # Return rate above which the newest month alerts.
 RETURN_RATE_THRESHOLD = 0.5
+# Columns whose mean and share of nulls are watched as rows land.
+WATCHED_VALUES = {"raw_supplier": ["s_acctbal"], "raw_part": ["p_retailprice", "p_size"],
+                  "raw_partsupp": ["ps_availqty", "ps_supplycost"], "raw_orders": ["o_totalprice"],
+                  "raw_lineitem": ["l_quantity", "l_extendedprice", "l_discount"]}
 # Time stamped on centrally logged failures.
 FAILURE_LOG_RUN_AT = dt.datetime(2025, 7, 1)
 
@@ -180,6 +185,16 @@ def check_source_freshness(spark: SparkSession, location: str,
     return _stack(frames)
 
 
+def detect_unusual_loads(spark: SparkSession, location: str) -> DataFrame:
+    """Each day's loads per source, scored against the loads before; unusual ones are marked.
+
+    Meant to run before models are built: filter on ``is_unusual`` and the day that just landed.
+    """
+    landed = _stack([daily_measures(read_raw(spark, location, t), "loaded_at", values)
+                    .select(F.lit(t).alias("table_name"), "*") for t, values in WATCHED_VALUES.items()])
+    return judge_loads(landed, ["table_name"])
+
+
 def source_key_severity(table: str, column: str) -> str:
     return "warn" if (table, column) in WARNING_KEYS else "error"
 
@@ -318,18 +333,27 @@ def gate_on_checks(spark: SparkSession, location: str) -> DataFrame:
     return spark.createDataFrame([row], GATE_SCHEMA)
 
 
-def log_test_failures(spark: SparkSession, location: str, target: str = "dev") -> DataFrame:
-    """Collect stored failing rows into the central table and append it to the history."""
-    models = StarModels(spark, location)
+def log_failures(models: StarModels, run_at: dt.datetime, history: RunTable | None,
+                 run: int | None = None) -> DataFrame:
+    """Replace the central table of stored failing rows; append it to the history, if there is one.
+
+    A history run that is repeated replaces its own rows.
+    """
     stored = {"check_supplier_order_cap": supplier_order_cap_failures(models),
               "check_non_negative": non_negative_failures(models)}
-    central = q.centralize_failures(spark, stored, FAILURE_LOG_RUN_AT)
-    result = replace_named_table(spark, "test_failures", "central", central)
-    if target != "default":
-        RunTable(spark, f"{warehouse_dir(spark)}/test_failure_history").write(q.with_history_key(result))
+    central = q.centralize_failures(models.spark, stored, run_at)
+    result = replace_named_table(models.spark, "test_failures", "central", central)
+    if history:
+        history.write(q.with_history_key(result), run)
     return result
 
 
+def log_test_failures(spark: SparkSession, location: str, target: str = "dev") -> DataFrame:
+    """Collect stored failing rows into the central table and append it to the history."""
+    history = None if target == "default" else RunTable(spark, f"{warehouse_dir(spark)}/test_failure_history")
+    return log_failures(StarModels(spark, location), FAILURE_LOG_RUN_AT, history)
+
+
 def enforce_model_contracts(spark: SparkSession, location: str) -> DataFrame:
     """Every violation of the five contracted models: structure problems and overlong text."""
     m = StarModels(spark, location)

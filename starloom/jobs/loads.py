@@ -45,7 +45,7 @@ REPLAY_FIRST_RUN = dt.datetime(2025, 7, 1)
 REPLAY_LAST_DAY = dt.date(2025, 7, 9)
 
 
-def _run_root(spark: SparkSession, job: str, root: str | None) -> str:
+def new_root(spark: SparkSession, job: str, root: str | None) -> str:
     if root:
         return root
     import uuid
@@ -70,7 +70,7 @@ def order_items_table(spark: SparkSession, root: str) -> RunTable:
 def load_order_items_incremental(spark: SparkSession, location: str,
                                  root: str | None = None) -> DataFrame:
     """Two runs: rows landed before the first cut, then everything."""
-    table = order_items_table(spark, _run_root(spark, "order_items_incremental", root))
+    table = order_items_table(spark, new_root(spark, "order_items_incremental", root))
     orders, lines = read_raw(spark, location, "raw_orders"), read_raw(spark, location, "raw_lineitem")
     if len(table.runs()) < 1:
         upsert_order_items(table, loaded_before(orders, FIRST_LOAD_CUT), loaded_before(lines, FIRST_LOAD_CUT))
@@ -92,7 +92,7 @@ def backfill_order_items_by_month(spark: SparkSession, location: str, root: str
     the target after any month is the newest row per key over the months up to it. A stopped
     backfill goes on with the block after the last completed one; ``stop_after`` ends it early.
     """
-    table = backfill_table(spark, _run_root(spark, "order_items_backfill", root))
+    table = backfill_table(spark, new_root(spark, "order_items_backfill", root))
     orders, lines = read_raw(spark, location, "raw_orders"), read_raw(spark, location, "raw_lineitem")
     newest = orders.select("loaded_at").unionByName(lines.select("loaded_at")).agg(F.max("loaded_at")).first()[0]
     if newest is None:
@@ -126,7 +126,7 @@ def insert_only_load(table: RunTable, batch: DataFrame, key: str) -> bool:
 def load_part_suppliers_batches(spark: SparkSession, batches: list[DataFrame],
                                 root: str | None = None) -> DataFrame:
     """Load part-supplier batches in order with the insert-only rule; return the target."""
-    table = RunTable(spark, f"{_run_root(spark, 'part_suppliers_insert_only', root)}/part_suppliers")
+    table = RunTable(spark, f"{new_root(spark, 'part_suppliers_insert_only', root)}/part_suppliers")
     for batch in batches:
         insert_only_load(table, batch, "part_supplier_key")
     return table.read()
@@ -136,7 +136,7 @@ def reject_schema_change(spark: SparkSession, location: str,
                          root: str | None = None) -> DataFrame:
     """Load version 1 rows, then offer version 2 rows to the same target, which is refused."""
     models = StarModels(spark, location)
-    table = RunTable(spark, f"{_run_root(spark, 'part_suppliers_schema_change', root)}/part_suppliers")
+    table = RunTable(spark, f"{new_root(spark, 'part_suppliers_schema_change', root)}/part_suppliers")
     insert_only_load(table, models.part_suppliers_v1, "part_supplier_key")
     try:
         insert_only_load(table, models.part_suppliers_v2, "part_supplier_key")
@@ -165,7 +165,7 @@ def _starting_orders(spark: SparkSession, location: str, folder: str) -> DataFra
 def snapshot_orders_history(spark: SparkSession, location: str,
                             root: str | None = None) -> DataFrame:
     """Two snapshot runs: current orders, then current orders with the change feed applied."""
-    folder = _run_root(spark, "orders_snapshot", root)
+    folder = new_root(spark, "orders_snapshot", root)
     history = HistoryTable(spark, f"{folder}/orders_history")
     revisions = read_raw(spark, location, "order_revisions")
     orders = _starting_orders(spark, location, folder)
@@ -191,7 +191,7 @@ def replay_order_snapshots(spark: SparkSession, location: str,
 
     Every run applies the revisions changed before its day to the stored current orders.
     """
-    folder = _run_root(spark, "orders_snapshot_replay", root)
+    folder = new_root(spark, "orders_snapshot_replay", root)
     history = HistoryTable(spark, f"{folder}/orders_history")
     revisions = read_raw(spark, location, "order_revisions")
     orders = _starting_orders(spark, location, folder)
@@ -235,7 +235,7 @@ def repair_order_items(table: RunTable, correct: DataFrame, reports: str) -> Dat
 def repair_missed_order_items(spark: SparkSession, location: str,
                               root: str | None = None) -> DataFrame:
     """Mend the incrementally loaded order lines and list those that were missing or outdated."""
-    root = _run_root(spark, "order_items_repair", root)
+    root = new_root(spark, "order_items_repair", root)
     load_order_items_incremental(spark, location, root)
     return repair_order_items(order_items_table(spark, root), StarModels(spark, location).order_items,
                               f"{root}/repairs")
@@ -264,7 +264,7 @@ def apply_changes_to_order_fact(table: RunTable, revisions: DataFrame,
 def refresh_order_fact_from_changes(spark: SparkSession, location: str,
                                     root: str | None = None) -> DataFrame:
     """The stored order fact with the order change feed carried through."""
-    table = RunTable(spark, f"{_run_root(spark, 'order_fact', root)}/fct_orders", "order_key")
+    table = RunTable(spark, f"{new_root(spark, 'order_fact', root)}/fct_orders", "order_key")
     models = StarModels(spark, location)
     if not table.runs():
         table.write(models.fct_orders.withColumn(DELETED, F.lit(False)))

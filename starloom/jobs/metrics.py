@@ -100,21 +100,25 @@ def cumulative_metrics_by_dimension(spark: SparkSession, location: str,
     return m.cumulative_metrics_by_dimension(slices, daily_spine(spark, as_of))
 
 
-def export_monthly_revenue_summary(spark: SparkSession, location: str) -> DataFrame:
-    summary = m.monthly_revenue_summary(StarModels(spark, location).fct_orders, SUMMARY_SINCE)
+def export_monthly_revenue_summary(spark: SparkSession, location: str,
+                                   models: StarModels | None = None) -> DataFrame:
+    models = models or StarModels(spark, location)
+    summary = m.monthly_revenue_summary(models.fct_orders, SUMMARY_SINCE)
     return export_table(spark, "monthly_revenue_summary", summary)
 
 
-def export_sales_metrics_by_region(spark: SparkSession, location: str) -> DataFrame:
-    models = StarModels(spark, location)
+def export_sales_metrics_by_region(spark: SparkSession, location: str,
+                                   models: StarModels | None = None) -> DataFrame:
+    models = models or StarModels(spark, location)
     result = m.sales_metrics_by_region(models.fct_orders, models.fct_order_items,
                                        models.dim_customers)
     return export_table(spark, "sales_metrics_by_region", result)
 
 
-def export_cumulative_revenue(spark: SparkSession, location: str) -> DataFrame:
+def export_cumulative_revenue(spark: SparkSession, location: str,
+                              models: StarModels | None = None) -> DataFrame:
     """Trailing twelve-month revenue per spine day, stored and kept cached for re-reads."""
-    models = StarModels(spark, location)
+    models = models or StarModels(spark, location)
     ttm = m.cumulative_revenue_ttm(models.fct_orders, models.daily_spine) \
         .withColumnRenamed("metric_time", "metric_time__day")
     stored = export_table(spark, "cumulative_revenue", ttm)

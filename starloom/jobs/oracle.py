@@ -175,3 +175,10 @@ WITH cur_orders AS (
 def star_sql(select: str) -> str:
     """A query over the model CTEs."""
     return STAR_CTES + select
+
+
+def landed_before(sql: str, cut: str) -> str:
+    """The same query over the orders and lines that had landed before ``cut``."""
+    for table in ("raw_orders", "raw_lineitem"):
+        sql = sql.replace(f"FROM {table}", f"FROM (FROM {table} WHERE loaded_at < TIMESTAMP '{cut}')")
+    return sql

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from starloom.jobs import models as m
 from starloom.jobs.build import MODEL_KEYS, STORED_MODELS
 from starloom.jobs.context import StarModels, replace_named_table
-from starloom.operators.contracts import CONTRACTS
+from starloom.jobs.oracle import landed_before
 from starloom.operators.compare import changed_rows, count_changes
+from starloom.operators.contracts import CONTRACTS
 from starloom.operators.profile import profile_columns
 from starloom.operators.quality import union_all
 from starloom.session import new_run_dir
@@ -87,9 +88,6 @@ def _profile_sql(name: str) -> str:
 
 def _compare_sql(name: str) -> str:
     key, sql = MODEL_KEYS[name], _MODEL_SQL[name]
-    earlier = sql
-    for table in ("raw_orders", "raw_lineitem"):
-        earlier = earlier.replace(f"FROM {table}", f"FROM (FROM {table} WHERE loaded_at < '{OLD_BUILD_CUT}')")
     both = f"o.{key} IS NOT NULL AND n.{key} IS NOT NULL"
     stats = []
     for c in _COLUMNS[name]:
@@ -102,7 +100,7 @@ def _compare_sql(name: str) -> str:
                          f"equal_rows: count(*) FILTER ({both} AND {same}), "
                          f"changed_rows: count(*) FILTER ({both} AND NOT {same})}}")
     return (f"SELECT '{name}' AS model_name, unnest([{', '.join(stats)}], max_depth := 2) "
-            f"FROM ({earlier}) o FULL JOIN ({sql}) n ON o.{key} = n.{key}")
+            f"FROM ({landed_before(sql, OLD_BUILD_CUT)}) o FULL JOIN ({sql}) n ON o.{key} = n.{key}")
 
 
 PROFILE_STAR_SCHEMA_SQL = " UNION ALL ".join(_profile_sql(name) for name in PROFILED)

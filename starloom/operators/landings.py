@@ -48,8 +48,8 @@ def judge_loads(measures: DataFrame, by: list[str]) -> DataFrame:
 
     The usual value is the median of the earlier loads, so that one odd load does not hide the next. The
     usual distance is their median distance from it, but at least what chance alone gives: the root of
-    a count, or the standard error of a mean or share over as many rows as landed. A load with too few
-    before it has no score. There is one row per load and measure here, whatever the table's size.
+    a count, or the standard error of a mean or share over as many rows as landed (for a share no less
+    than one row, so a single null is no event). A load with too few before it has no score. There is one row per load and measure here, whatever the table's size.
     """
     earlier = Window.partitionBy(*by, "measure").orderBy("load_day").rowsBetween(-EARLIER_LOADS, -1)
 
@@ -63,6 +63,8 @@ def judge_loads(measures: DataFrame, by: list[str]) -> DataFrame:
         .otherwise(F.greatest(squares / size - (total / size) * (total / size), F.lit(0.0)))
     scored = (measures.withColumn("before", F.collect_list("value").over(earlier))
               .withColumn("chance", F.sqrt(variance / F.col("size")))
+              .withColumn("chance", F.when(F.col("kind") == "share", F.greatest("chance", 1 / F.col("size")))
+                          .otherwise(F.col("chance")))
               .withColumn("earlier_loads", F.size("before")).withColumn("usual", median(F.col("before")))
               .withColumn("distance", median(F.transform("before", lambda v: F.abs(v - F.col("usual"))))))
     chance = F.when(F.col("kind") == "count", F.sqrt(F.greatest("usual", F.lit(1.0)))).otherwise(F.col("chance"))

@@ -24,6 +24,8 @@ def test_planted_faults_are_found_and_nothing_else(spark):
         for _ in range(400 if day == 20 else rng.randint(90, 110)):
             price = rng.gauss(50, 10) * (3 if day == 35 else 1)
             rows.append((START + dt.timedelta(days=day), None if day == 50 and rng.random() < .3 else price))
+        if day == 40:  # One missing price is nothing unusual.
+            rows.append((START + dt.timedelta(days=day), None))
     rows.append((None, 1.0))
     found = {((r.load_day - START.date()).days, r.measure) for r in _judged(spark, rows) if r.is_unusual}
     assert found == {(20, "rows"), (35, "mean price"), (50, "null share of price"), (68, "days_since_last_load")}

@@ -34,7 +34,8 @@ class Model:
 
     def __init__(self, languages: list[str], table: dict[str, np.ndarray]):
         self.languages, self.table = languages, table
-        self.seen: dict[str, np.ndarray] = {}
+        self.places: dict[str, int] = {}
+        self.evidence = np.zeros((1 << 10, len(languages) + 2))
 
     def word_scores(self, word: str) -> np.ndarray:
         """Log frequency of one word in each language, relative to their mean."""
@@ -47,34 +48,42 @@ class Model:
                 return np.mean(known, axis=0)
         return np.zeros(len(self.languages))
 
-    def part_scores(self, part: str) -> np.ndarray:
-        """Summed scores of the words in a part between white space."""
-        return sum((self.word_scores(w) for w in _letter_run.findall(part)),
-                   np.zeros(len(self.languages)))
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability from the mean evidence per part."""
+    def is_known(self, word: str) -> bool:
+        """Whether training saw the word whole or a pair of its letters."""
+        return word in self.table or any(g in self.table for g in _grams(word, 2))
+
+    def _learn_part(self, part: str) -> None:
+        """Keep the summed scores, letters and letters of known words of a part between white space."""
+        if len(self.places) == len(self.evidence):
+            self.evidence = np.concatenate([self.evidence, np.zeros_like(self.evidence)])
+        row = self.evidence[len(self.places)]
+        words = _letter_run.findall(part)
+        row[:-2] = sum((self.word_scores(w) for w in words), np.zeros(len(self.languages)))
+        row[-2:] = sum(map(len, words)), sum(len(w) for w in words if self.is_known(w))
+        self.places[part] = len(self.places)
+
+    def predict(self, text: str | None, least_known: float = 0.0) -> tuple[str, float]:
+        """The likeliest language and its probability from the mean evidence per part.
+
+        Undetermined without a letter, or if less than ``least_known`` of the letters stand in
+        known words.
+        """
         if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         parts = text.lower().split()
-        if len(self.seen) > 300_000:
-            self.seen.clear()
-        for part in set(parts).difference(self.seen):
-            self.seen[part] = self.part_scores(part)
-        total = np.sum([self.seen[p] for p in parts], axis=0) / math.sqrt(len(parts))
+        if len(self.places) > 300_000:
+            self.places.clear()
+        for part in set(parts).difference(self.places):
+            self._learn_part(part)
+        found = self.evidence[[self.places[p] for p in parts]].sum(axis=0)
+        letters, known = found[-2:]
+        if known < least_known * max(1, letters):
+            return UNDETERMINED, 0.0
+        total = found[:-2] / math.sqrt(len(parts))
         weights = np.exp(total - total.max())
         best = int(weights.argmax())
         return self.languages[best], float(weights[best] / weights.sum())
 
-    def known_share(self, text: str | None) -> float:
-        """The share of letters in words known whole or by pairs of letters; 0 without a letter."""
-        letters = known = 0
-        for word, n in Counter(_letter_run.findall((text or "").lower())).items():
-            letters += n * len(word)
-            if word in self.table or any(g in self.table for g in _grams(word, 2)):
-                known += n * len(word)
-        return known / max(1, letters)
-
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_rows: int = 8_000,
           vocabulary: int = 40_000) -> Model:
@@ -135,18 +144,19 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_ro
     return Model(languages, table)
 
 
-def identify(docs: DataFrame, model: Model, text: str = "text",
-             output: str = "language") -> DataFrame:
+def identify(docs: DataFrame, model: Model, text: str = "text", output: str = "language",
+             least_known: float = 0.0) -> DataFrame:
     """Add a struct of ``lang`` and ``score`` (0 to 1) for each whole text.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0, and so is one with less than
+    ``least_known`` of its letters in words known at least by parts.
     """
     sent = docs.sparkSession.sparkContext.broadcast((model.languages, model.table))
 
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = Model(*sent.value)
         for batch in texts:
-            yield pd.DataFrame([own.predict(t) for t in batch], columns=["lang", "score"])
+            yield pd.DataFrame([own.predict(t, least_known) for t in batch], columns=["lang", "score"])
 
     return docs.withColumn(output, F.pandas_udf(run, "lang string, score double")
                            .asNondeterministic()(F.col(text)))
@@ -162,24 +172,18 @@ def held_out_predictions(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, least_known: float = 0.5) -> DataFrame:
-    """``docs`` without the texts whose language cannot be recognised.
+    """``docs`` without the texts whose language cannot be identified.
 
-    A text goes if it has no letter, or if less than ``least_known`` of its letters stand in words
-    known at least by parts, as in a script that no labelled text uses. Without any labels, or with
-    a label too rare to learn from, there is nothing to judge by, and a text with a letter stays.
+    Each text's language is predicted. A text goes if it has no letter, or if less than
+    ``least_known`` of its letters stand in words known at least by parts, as in a script that no
+    labelled text uses. Without any labels, or with a label too rare to learn from, there is
+    nothing to judge by, and a text with a letter stays.
     """
     model, has_letter = train(docs), F.col("text").rlike(r"\p{L}")
     if not model.languages:
         return docs.where(has_letter)
-    sent = docs.sparkSession.sparkContext.broadcast((model.languages, model.table))
-
-    def known(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = Model(*sent.value)
-        for batch in texts:
-            yield pd.Series([own.known_share(t) for t in batch], dtype=float)
-
-    share = F.pandas_udf(known, "double").asNondeterministic()(F.col("text"))
-    known_share = free_name(docs, "known")
-    found = docs.withColumn(known_share, share)
+    language = free_name(docs, "language")
+    found = identify(docs, model, output=language, least_known=least_known)
     unlearned = F.col("lang").isNotNull() & ~F.col("lang").isin(model.languages)
-    return found.where(has_letter & ((F.col(known_share) >= least_known) | unlearned)).select(docs.columns)
+    identified = F.col(language)["lang"] != UNDETERMINED
+    return found.where(has_letter & (identified | unlearned)).select(docs.columns)

@@ -51,6 +51,18 @@ def test_texts_in_a_script_without_labels_go(spark):
     assert kept == {*range(20), 21, 22}
 
 
+def test_texts_stay_by_their_predicted_language(spark):
+    rows = [(k, f"the grain market and the harbour {k}", "en", None, None) for k in range(20)]
+    rows += [(k, f"der alte Hafen und das Korn {k}", "de", None, None) for k in range(20, 40)]
+    rows += [(40, "der Hafen", None, None, None), (41, "зерно и рынок", None, None, None), (42, "7", None, None, None)]
+    docs = documents(spark, rows)
+    found = language.identify(docs, language.train(docs), least_known=0.5).select("doc_id", "language.lang").collect()
+    assert {r.doc_id: r.lang for r in found} == {
+        **{k: "en" if k < 20 else "de" for k in range(40)}, 40: "de", 41: "und", 42: "und"}
+    kept = {r.doc_id for r in language.keep_identified(docs).collect()}
+    assert kept == {r.doc_id for r in found if r.lang != "und"}
+
+
 def test_rare_languages_are_learned_from_large_tables(spark):
     rows = [(k, f"the grain market {k}", "en", None, None) for k in range(4000)]
     rows += [(-k, f"der alte Hafen {k}", "de", None, None) for k in range(1, 4)]

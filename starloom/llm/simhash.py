@@ -55,34 +55,54 @@ def fingerprints(docs: DataFrame, text: str = "text", output: str = "fingerprint
     return docs.withColumn(output, F.pandas_udf(run, "bigint").asNondeterministic()(F.col(text)))
 
 
-def ring_links(members: list[int], start: int, segments: int, distance: int) -> list[tuple[int, int]]:
-    """Pairs of positions in ``members`` within ``distance`` bits whose run begins at ``start``.
+def ring_pairs(values: np.ndarray, a: np.ndarray, b: np.ndarray, start: np.ndarray, segments: int,
+               distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of the pairs of positions (a, b), those whose fingerprints are within ``distance`` bits.
 
-    Of the links among members only a spanning forest comes back.
+    Each pair's run begins at its ``start``; pairs are dropped at the first prefix of the run
+    that differs in too many bits.
     """
-    values = np.array(members, "int64").view("uint64")
     step = 64 // segments
-    budget = np.arange(1, segments + 1) * distance // segments
-    a, b = np.triu_indices(len(values), 1)
     spent = np.zeros(len(a), "int64")
     for length in range(segments):
-        shift = np.uint64(64 - step * ((start + length) % segments + 1))
+        shift = (64 - step * ((start + length) % segments + 1)).astype("uint64")
         differing = ((values[a] ^ values[b]) >> shift) & np.uint64(2 ** step - 1)
         spent = spent + np.bitwise_count(differing)
-        near = spent <= budget[length]
-        a, b, spent = a[near], b[near], spent[near]
-    root, links = list(range(len(values))), []
+        near = spent <= (length + 1) * distance // segments
+        a, b, start, spent = a[near], b[near], start[near], spent[near]
+    return a, b
+
+
+def ring_links(values: np.ndarray, sizes: np.ndarray, starts: np.ndarray, segments: int, distance: int,
+               at_once: int = 1 << 20) -> list[tuple[int, int]]:
+    """Pairs of positions in ``values`` that belong to one group and are within ``distance`` bits.
+
+    Groups follow each other in ``values``: ``sizes`` has their lengths and ``starts`` where their
+    runs begin. Groups of one size are compared together, about ``at_once`` pairs at a time. Of the
+    links within a group only a spanning forest comes back.
+    """
+    values, first = values.view("uint64"), np.cumsum(sizes) - sizes
+    root: dict[int, int] = {}
+    links = []
 
     def find(x: int) -> int:
-        while root[x] != x:
+        while root.setdefault(x, x) != x:
             root[x] = x = root[root[x]]
         return x
 
-    for x, y in zip(a.tolist(), b.tolist()):
-        x, y = find(x), find(y)
-        if x != y:
-            root[y] = x
-            links.append((x, y))
+    for size in np.unique(sizes):
+        a, b = np.triu_indices(size, 1)
+        groups = np.flatnonzero(sizes == size)
+        step = max(1, at_once // max(1, len(a)))
+        for k in range(0, len(groups), step):
+            some = groups[k:k + step]
+            near = ring_pairs(values, np.add.outer(first[some], a).ravel(), np.add.outer(first[some], b).ravel(),
+                              np.repeat(starts[some], len(a)), segments, distance)
+            for x, y in zip(*(side.tolist() for side in near)):
+                x, y = find(x), find(y)
+                if x != y:
+                    root[y] = x
+                    links.append((x, y))
     return links
 
 
@@ -112,18 +132,17 @@ def fingerprint_links(nodes: DataFrame, distance: int = 2, segments: int = 16,
     keyed.join(shared, ["start", "key"]).write.parquet(path)
     candidates = nodes.sparkSession.read.parquet(path)
 
-    @F.pandas_udf("array<struct<a:bigint,b:bigint>>")
-    def compare(start: pd.Series, members: pd.Series) -> pd.Series:
-        out = []
-        for first, group in zip(start, members):
-            ids = [m["node"] for m in group]
-            links = ring_links([m["fingerprint"] for m in group], first, segments, distance)
-            out.append([{"a": ids[x], "b": ids[y]} for x, y in links])
-        return pd.Series(out)
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                ids, values = np.concatenate(batch["nodes"]), np.concatenate(batch["fingerprints"])
+                links = ring_links(values, batch["nodes"].map(len).to_numpy(), batch["start"].to_numpy("int64"),
+                                   segments, distance)
+                yield pd.DataFrame(ids[np.array(links, "int64").reshape(-1, 2)], columns=["a", "b"])
 
     few = (candidates.where(F.col("n") <= crowd).groupBy("start", "key")
-           .agg(F.collect_list(F.struct("node", "fingerprint")).alias("members"))
-           .select(F.inline(compare("start", "members"))))
+           .agg(F.collect_list("node").alias("nodes"), F.collect_list("fingerprint").alias("fingerprints"))
+           .select("start", "nodes", "fingerprints").mapInPandas(compare, "a bigint, b bigint"))
     flipped = F.array(F.col("fingerprint"), *[F.col("fingerprint").bitwiseXOR(F.lit(v)) for v in
                                               [1 << i for i in range(63)] + [-(1 << 63)]])
     near = (candidates.where(F.col("n") > crowd).select("node", "fingerprint").distinct()

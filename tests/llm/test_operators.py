@@ -290,6 +290,18 @@ def test_fingerprint_links_connect_all_within_distance(spark, crowd, distance):
     assert [found.get(k, k) for k in range(len(values))] == label
 
 
+def test_many_small_groups_are_compared_together():
+    import numpy as np
+    rng = np.random.default_rng(3)
+    sizes, starts = rng.integers(1, 5, 500), rng.integers(0, 16, 500)
+    centres = np.repeat(rng.integers(-2 ** 62, 2 ** 62, 500), sizes)
+    values = centres ^ np.left_shift(1, rng.integers(0, 62, len(centres)))
+    links = simhash.ring_links(values, sizes, starts, segments=16, distance=2, at_once=100)
+    # All of a group differ from its centre in one bit, so each group is one tree.
+    group = np.repeat(np.arange(500), sizes)
+    assert len(links) == (sizes - 1).sum() and all(group[a] == group[b] for a, b in links)
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(k, k + 1) for k in range(100)] + [(500, 400)], "a int, b int")
     found = {r.node: r.component for r in connected_components(chain).collect()}

@@ -52,3 +52,15 @@ def test_incremental_cursor_filter_reaches_the_scan(spark, small):
     df = order_items_since(read_raw(spark, small, "raw_orders"),
                            read_raw(spark, small, "raw_lineitem"), dt.date(2025, 1, 1))
     assert "GreaterThanOrEqual(o_orderdate,2025-01-01)" in plan_text(df)
+
+
+def test_order_lines_are_shuffled_once(spark, small):
+    """One exchange for the lines and one for the orders, also where neither can be broadcast."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = StarModels(spark, small).order_items._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    assert plan.count("Exchange hashpartitioning") == 2

@@ -293,13 +293,18 @@ def test_fingerprint_links_connect_all_within_distance(spark, crowd, distance):
 def test_many_small_groups_are_compared_together():
     import numpy as np
     rng = np.random.default_rng(3)
-    sizes, starts = rng.integers(1, 5, 500), rng.integers(0, 16, 500)
-    centres = np.repeat(rng.integers(-2 ** 62, 2 ** 62, 500), sizes)
-    values = centres ^ np.left_shift(1, rng.integers(0, 62, len(centres)))
-    links = simhash.ring_links(values, sizes, starts, segments=16, distance=2, at_once=100)
-    # All of a group differ from its centre in one bit, so each group is one tree.
+    sizes = rng.integers(1, 5, 500)
     group = np.repeat(np.arange(500), sizes)
-    assert len(links) == (sizes - 1).sum() and all(group[a] == group[b] for a, b in links)
+    values = rng.integers(-2 ** 62, 2 ** 62, 500)[group] ^ np.left_shift(1, rng.integers(0, 62, len(group)))
+    links = {link for start in range(16)
+             for link in simhash.ring_links(values, sizes, np.full(500, start), 16, 2, at_once=100)}
+    assert all(group[a] == group[b] for a, b in links)
+    # All of a group differ from its centre in one bit, so over all starts each group is connected.
+    label = list(range(len(group)))
+    for _ in range(4):
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    assert len(set(label)) == 500
 
 
 def test_components_of_a_long_chain(spark):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starloom.functions import surrogate_key
 from starloom.functions.times import ntz
 from starloom.operators.storage import RunTable
+from starloom.sources.current import latest_per_key
 
 META = ["scd_id", "updated_at", "valid_from", "valid_to"]
 
@@ -80,8 +81,14 @@ class HistoryTable:
 
     def merge(self, source: DataFrame, key: str, updated_at: Column, run_at: dt.datetime,
               invalidate_deletes: bool = True) -> int:
-        """Merge one extract as the next run; returns the run number."""
-        return self.table.write(scd2_changes(self.read(), source, key, updated_at, run_at, invalidate_deletes))
+        """Merge one extract as the next run; returns the run number.
+
+        The stored rows are dealt out by the source's key, on which they then meet the extract.
+        """
+        history = self.table.rows()
+        if history is not None:
+            history = latest_per_key(history.repartition(key), [key, "scd_id"], RunTable.RUN)
+        return self.table.write(scd2_changes(history, source, key, updated_at, run_at, invalidate_deletes))
 
 
 def at_time(rows: DataFrame, key: str, time: Column, history: DataFrame, history_key: str,

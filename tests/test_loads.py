@@ -349,3 +349,16 @@ def test_order_terms_at_shipment(spark, request, data, tmp_path):
         assert tuple(found[line.order_item_key][3:]) == (
             (v.o_custkey, v.o_orderstatus, v.o_orderpriority, v.valid_from, v.valid_to is not None) if v
             else (None,) * 5)
+
+
+def test_snapshots_deal_out_stored_versions_by_the_source_key_only(spark, tmp_path, monkeypatch):
+    from starloom.operators.snapshot import HistoryTable, midnight
+
+    orders = spark.sql("SELECT id AS k, DATE'2025-01-01' AS day, 'a' AS state FROM range(5)")
+    history = HistoryTable(spark, str(tmp_path / "versions"))
+    history.merge(orders, "k", midnight("day"), dt.datetime(2025, 2, 1))
+    monkeypatch.setattr(history.table, "write", lambda changes: changes)
+    later = orders.selectExpr("k", "IF(k < 2, DATE'2025-02-02', day) AS day", "'b' AS state")
+    changes = history.merge(later, "k", midnight("day"), dt.datetime(2025, 3, 1))
+    assert "hashpartitioning(scd_id" not in changes._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.k, r.state) for r in changes.collect()) == [(0, "a"), (0, "b"), (1, "a"), (1, "b")]

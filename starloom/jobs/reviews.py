@@ -13,6 +13,7 @@ from starloom.operators.compare import changed_rows, count_changes
 from starloom.operators.contracts import CONTRACTS
 from starloom.operators.profile import profile_columns
 from starloom.operators.quality import union_all
+from starloom.operators.storage import publish_table
 from starloom.session import new_run_dir
 from starloom.sources.current import loaded_before
 
@@ -27,7 +28,7 @@ ATTRIBUTES = {name: attribute for name, attribute, _, _ in STORED_MODELS}
 def store_models(models: StarModels, names: list[str], folder: str) -> StarModels:
     """Write the named models once, in this order, and let all others read them from there."""
     for name in names:
-        getattr(models, name).write.parquet(f"{folder}/{name}")
+        publish_table(getattr(models, name), f"{folder}/{name}")
         models.__dict__[name] = models.spark.read.parquet(f"{folder}/{name}")
     return models
 

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from starloom.functions import packed_key, unpacked_key
 from starloom.sources.raw import schema_differences
 
 
@@ -32,7 +34,10 @@ def refuse_schema_change(target: DataFrame | None, batch: DataFrame) -> None:
 def refuse_duplicate_keys(batch: DataFrame, key: list[str] | str) -> None:
     """Raise DuplicateKeyError if any key occurs twice in the batch (one aggregation)."""
     keys = [key] if isinstance(key, str) else list(key)
-    repeated = batch.groupBy(*keys).count().filter(F.col("count") > 1).select(*keys).limit(1)
+    text = {f.name for f in batch.schema.fields if isinstance(f.dataType, T.StringType)}
+    repeated = (batch.groupBy(*[packed_key(k).alias(k) if k in text else F.col(k) for k in keys]).count()
+                .filter(F.col("count") > 1)
+                .select(*[unpacked_key(k).alias(k) if k in text else F.col(k) for k in keys]).limit(1))
     found = repeated.collect()
     if found:
         raise DuplicateKeyError(f"key {found[0].asDict()} occurs more than once in the batch")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions import (
     customer_balance_segment, customer_tier, high_value_flag, is_high_priority_order, is_return,
-    line_status_label, low_value_flag, mid_value_flag, order_priority_label,
+    line_status_label, low_value_flag, mid_value_flag, order_priority_label, packed_key,
     order_status_label, return_flag_label, stock_status, supplier_balance_band, surrogate_key,
+    unpacked_key,
 )
 from starloom.plans.intermediate import customer_flags, customer_tiers, price_lines
 
@@ -105,3 +106,13 @@ def test_surrogate_key(spark):
     empty = spark.createDataFrame([("",)], "a string").select(surrogate_key("a")).first()[0]
     null = spark.createDataFrame([(None,)], "a string").select(surrogate_key("a")).first()[0]
     assert empty != null
+
+
+def test_packed_keys_stay_apart_and_give_their_text_back(spark):
+    """Keys made up for the test: hashes, and text that is nearly one."""
+    keys = ["ea66c06c1e1c05fa9f1aa39d98dc5bc1", "EA66C06C1E1C05FA9F1AA39D98DC5BC1", "abc", "0abc", "ab", "AB", "", "x y", None]
+    rows = spark.createDataFrame([(k,) for k in keys], "k string")
+    packed = rows.groupBy(packed_key("k").alias("p")).count().select(unpacked_key("p").alias("k"), "count").collect()
+    assert sorted((r.k or "-", r["count"]) for r in packed) == sorted((k or "-", 1) for k in keys)
+    size = rows.limit(1).select(F.octet_length(packed_key("k")["hex"])).first()[0]
+    assert size == 16

@@ -7,6 +7,7 @@ import pytest
 
 from starloom.jobs import metrics, reports
 from starloom.jobs.context import StarModels
+from starloom.jobs.models import to_publish
 
 
 def plan_text(df) -> str:
@@ -45,8 +46,7 @@ def test_line_scan_reads_only_needed_columns(spark, small):
 
 
 def test_incremental_cursor_filter_reaches_the_scan(spark, small):
-    import datetime as dt
-
+    
     from starloom.plans.intermediate import order_items_since
     from starloom.sources.raw import read_raw
     df = order_items_since(read_raw(spark, small, "raw_orders"),
@@ -64,3 +64,9 @@ def test_order_lines_are_shuffled_once(spark, small):
     finally:
         spark.conf.set(setting, before)
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_hashed_keys_and_amounts_are_added_after_the_shuffles(spark, small):
+    lines = StarModels(spark, small).offered_lines
+    assert not {"order_item_key", "net_item_sales_amount"} & set(lines.columns)
+    assert "rangepartitioning" not in plan_text(to_publish(StarModels(spark, small), "order_items")["df"])

@@ -43,10 +43,11 @@ def current_ranges(raw: DataFrame, keys: list[str], first: dt.date, last_month:
                    prefix: str) -> DataFrame:
     """Each distinct version with the months ``[<prefix>_from, <prefix>_to]`` it is current.
 
-    Copies collapse first (map-side), so the window per key sorts at most one row per
-    distinct landing of that key.
+    Rows are dealt out once by the first key column, the order. Copies of a landing then collapse
+    where they are, and so do the window and the join of lines with their order, without moving
+    rows again; columns that no later step uses are not read.
     """
-    versions = raw.distinct()
+    versions = latest_per_key(raw.repartition(keys[0]), [*keys, "loaded_at"], "loaded_at")
     w = Window.partitionBy(*keys).orderBy("loaded_at")
     nxt = F.lead("loaded_at").over(w)
     start, end = f"{prefix}_from", f"{prefix}_to"
@@ -93,7 +94,8 @@ def monthly_deltas(raw_orders: DataFrame, raw_lineitem: DataFrame, start: dt.dat
     reach = (marks.unionByName(dates).withColumn("_reach", F.max("_j").over(sweep))
              .filter(F.col("_kind") == 1).select(F.col("_date").alias("order_date"), "_reach"))
 
-    in_delta = (pairs.join(reach, "order_date", "left")
+    # One row per order day: small however many lines there are.
+    in_delta = (pairs.join(F.broadcast(reach), "order_date", "left")
                 .withColumn("_from", F.greatest("_from", F.lit(first_month)))
                 .withColumn("_until", F.least("_to", "_reach"))
                 .filter(F.col("_from") <= F.col("_until")))

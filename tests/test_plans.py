@@ -1,13 +1,16 @@
 """Plan shape: built-in expressions only, no cartesian products, pruning reaches the scan."""
 
 import contextlib
+import datetime as dt
 import io
+import re
 
 import pytest
 
 from starloom.jobs import metrics, reports
 from starloom.jobs.context import StarModels
 from starloom.jobs.models import to_publish
+from starloom.plans.backfill import monthly_deltas
 
 
 def plan_text(df) -> str:
@@ -46,7 +49,8 @@ def test_line_scan_reads_only_needed_columns(spark, small):
 
 
 def test_incremental_cursor_filter_reaches_the_scan(spark, small):
-    
+    import datetime as dt
+
     from starloom.plans.intermediate import order_items_since
     from starloom.sources.raw import read_raw
     df = order_items_since(read_raw(spark, small, "raw_orders"),
@@ -66,6 +70,13 @@ def test_order_lines_are_shuffled_once(spark, small):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_backfill_deals_out_lines_once(spark, small):
+    raw = StarModels(spark, small).raw
+    text = plan_text(monthly_deltas(raw("raw_orders"), raw("raw_lineitem"), dt.date(2020, 1, 1), 0, 66))
+    shuffles = re.findall(r"hashpartitioning\((.*)", text)
+    assert shuffles and not [s for s in shuffles if "l_linenumber" in s]
+
+
 def test_hashed_keys_and_amounts_are_added_after_the_shuffles(spark, small):
     lines = StarModels(spark, small).offered_lines
     assert not {"order_item_key", "net_item_sales_amount"} & set(lines.columns)

@@ -15,6 +15,8 @@ from starloom.plans.intermediate import order_items
 
 # First month whose end revenue is restated at.
 RESTATED_FROM = dt.date(2020, 1, 1)
+# Order lines whose pairs of parts one task counts; a line makes a few pairs.
+LINES_A_TASK = 250_000
 
 
 def revenue_by_customer_segment(spark: SparkSession, location: str) -> DataFrame:
@@ -123,7 +125,10 @@ def returns_known_at_order(spark: SparkSession, location: str) -> DataFrame:
 
 
 def parts_bought_together(spark: SparkSession, location: str) -> DataFrame:
-    return r.parts_bought_together(StarModels(spark, location).order_items)
+    models = StarModels(spark, location)
+    tasks = max(-(-models.raw("raw_lineitem").count() // LINES_A_TASK),
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return r.parts_bought_together(models.order_items, tasks)
 
 
 _BALANCE_SEGMENT = """CASE WHEN c.customer_key IS NULL THEN NULL

@@ -266,13 +266,15 @@ def active_orders_by_supplier_region(order_items: DataFrame, dim_suppliers: Data
         F.col("outstanding_amount").cast("decimal(38,2)").alias("outstanding_amount"))
 
 
-def parts_bought_together(order_items: DataFrame) -> DataFrame:
+def parts_bought_together(order_items: DataFrame, tasks: int) -> DataFrame:
     """Pairs of parts that share an order, and how much more often than by chance (lift above 1).
 
     Orders are joined with themselves on the order key, which spreads an order of very many parts over
-    tasks; parts' own orders are counted apart from the pairs.
+    tasks; parts' own orders are counted apart from the pairs. Orders are dealt out to a given number
+    of ``tasks``: their rows are short and make several pairs each, so partitions merged by their
+    size on disk would take too much memory.
     """
-    baskets = order_items.select("order_key", "part_key").distinct()
+    baskets = order_items.select("order_key", "part_key").repartition(tasks, "order_key").distinct()
     part_orders = baskets.groupBy("part_key").agg(F.count(F.lit(1)).alias("part_orders"))
     other_orders = part_orders.toDF("other_part_key", "other_part_orders")
     others = baskets.withColumnRenamed("part_key", "other_part_key")

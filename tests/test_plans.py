@@ -70,6 +70,13 @@ def test_order_lines_are_shuffled_once(spark, small):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_pairs_of_parts_are_counted_by_more_tasks_over_more_lines(spark, small, monkeypatch):
+    monkeypatch.setattr(reports, "LINES_A_TASK", 10)
+    lines = StarModels(spark, small).raw("raw_lineitem").count()
+    text = reports.parts_bought_together(spark, small)._jdf.queryExecution().toString()
+    assert re.search(rf"hashpartitioning\(order_key#\d+L, {-(-lines // 10)}\)", text)
+
+
 def test_backfill_deals_out_lines_once(spark, small):
     raw = StarModels(spark, small).raw
     text = plan_text(monthly_deltas(raw("raw_orders"), raw("raw_lineitem"), dt.date(2020, 1, 1), 0, 66))

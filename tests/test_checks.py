@@ -163,3 +163,10 @@ def test_newest_load_comes_from_footers_or_else_from_the_rows(spark, small, tmp_
 def test_footers_of_stores_that_tasks_cannot_open(spark):
     row = read_footers(spark, {"t": ["unknown://store/file.parquet"]}).first()
     assert row.schema is None and not row.complete
+
+
+def test_data_tests_store_no_comments(spark, small, monkeypatch):
+    stored, publish = [], checks.publish_table
+    monkeypatch.setattr(checks, "publish_table", lambda df, path: (stored.append(df.columns), publish(df, path)))
+    assert checks.run_data_tests(spark, small).count() > 50
+    assert len(stored) == len(checks.SHARED_MODELS) and not [c for c in stored if "comment" in c]

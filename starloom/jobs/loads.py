@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions import same_within
 from starloom.functions.times import ntz
 from starloom.jobs.context import StarModels, warehouse_dir
 from starloom.jobs.oracle import star_sql
@@ -60,13 +61,14 @@ def upsert_order_items(table: RunTable, raw_orders: DataFrame, raw_lineitem: Dat
     delta = order_items_since(raw_orders, raw_lineitem,
                               None if state is None else cursor_value(loaded, "order_date"))
     refuse_schema_change(state, delta)
-    refuse_duplicate_keys(delta, "order_item_key")
+    # The key is made from the order and line number, so equal ones meet within their order.
+    refuse_duplicate_keys(delta, ["order_key", "order_item_key"])
     table.write(delta)
 
 
 def order_items_table(spark: SparkSession, root: str) -> RunTable:
     """The target of the incremental load in a run folder."""
-    return RunTable(spark, f"{root}/order_items", "order_item_key")
+    return RunTable(spark, f"{root}/order_items", "order_item_key", split_by="order_key")
 
 
 def load_order_items_incremental(spark: SparkSession, location: str,
@@ -223,7 +225,8 @@ def repair_order_items(table: RunTable, correct: DataFrame, reports: str) -> Dat
         F.struct(*[F.col(f"s.{c}") for c in correct.columns]))
     missing = F.col("s.order_item_key").isNull()
     drifted = (correct.alias("c")
-               .join(stored, F.col("c.order_item_key") == F.col("s.order_item_key"), "left")
+               .join(stored, (F.col("c.order_key") == F.col("s.order_key"))
+                     & same_within(F.col("c.order_item_key"), F.col("s.order_item_key")), "left")
                .filter(missing | ~same)
                .select("c.*", F.when(missing, "missing").otherwise("stale").alias("drift"),
                        F.col("s.net_item_sales_amount").alias("stored_net_amount")))

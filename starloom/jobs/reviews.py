@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.jobs import models as m
 from starloom.jobs.build import MODEL_KEYS, STORED_MODELS
 from starloom.jobs.context import StarModels, replace_named_table
+from starloom.jobs.models import to_publish
 from starloom.jobs.oracle import landed_before
 from starloom.operators.compare import changed_rows, count_changes
 from starloom.operators.contracts import CONTRACTS
 from starloom.operators.profile import profile_columns
 from starloom.operators.quality import union_all
-from starloom.operators.storage import publish_table
+from starloom.operators.storage import publish_table, replace_bucketed_table
 from starloom.session import new_run_dir
 from starloom.sources.current import loaded_before
 
@@ -22,14 +25,26 @@ COMPARED = PROFILED + ["fct_agg_customer_orders", "fct_agg_supplier_orders",
                        "fct_agg_monthly_gross_revenue", "fct_agg_returned_orders_by_month"]
 # Landing time before which the older of the two compared builds sees orders and lines.
 OLD_BUILD_CUT = "2025-01-01 00:00:00"
+SPLIT = ["order_items", "fct_orders", "fct_order_items"]
 ATTRIBUTES = {name: attribute for name, attribute, _, _ in STORED_MODELS}
 
 
 def store_models(models: StarModels, names: list[str], folder: str) -> StarModels:
-    """Write the named models once, in this order, and let all others read them from there."""
+    """Write the named models once, in this order, and let all others read them from there.
+
+    Order lines and facts are split by order, so that they meet each other, and another build's, in place.
+    """
+    stored_lines = False
     for name in names:
-        publish_table(getattr(models, name), f"{folder}/{name}")
-        models.__dict__[name] = models.spark.read.parquet(f"{folder}/{name}")
+        if name in SPLIT:
+            models.__dict__[name] = replace_bucketed_table(
+                **to_publish(models, name, stored_lines), schema="reviews",
+                name=f"{name}_{zlib.crc32(folder.encode()):08x}", location=folder, bucket_by="order_key",
+                sort_by=["order_date"])
+            stored_lines |= name == "order_items"
+        else:
+            publish_table(getattr(models, name), f"{folder}/{name}")
+            models.__dict__[name] = models.spark.read.parquet(f"{folder}/{name}")
     return models
 
 
@@ -49,7 +64,8 @@ def compare_models(old: StarModels, new: StarModels) -> DataFrame:
     for name in COMPARED:
         before, after = getattr(old, ATTRIBUTES[name]), getattr(new, ATTRIBUTES[name])
         key = MODEL_KEYS[name]
-        changes = replace_named_table(new.spark, "build_changes", name, changed_rows(before, after, key))
+        changes = replace_named_table(new.spark, "build_changes", name, changed_rows(
+            before, after, key, "order_key" if name in SPLIT else None))
         counts.append(count_changes(changes, before, key).select(F.lit(name).alias("model_name"), "*"))
     return union_all(counts)
 
@@ -58,9 +74,8 @@ def compare_builds(spark: SparkSession, location: str) -> DataFrame:
     """Compare the build of what had landed by the end of 2024 with the build of everything."""
     folder, raw = new_run_dir(spark, "builds"), StarModels(spark, location)
     earlier = {t: loaded_before(raw.raw(t), OLD_BUILD_CUT) for t in ("raw_orders", "raw_lineitem")}
-    heavy = ["order_items", "fct_orders", "fct_order_items"]
-    return compare_models(store_models(StarModels(spark, location, raw=earlier), heavy, f"{folder}/old"),
-                          store_models(raw, heavy, f"{folder}/new"))
+    return compare_models(store_models(StarModels(spark, location, raw=earlier), SPLIT, f"{folder}/old"),
+                          store_models(raw, SPLIT, f"{folder}/new"))
 
 
 # Columns of the models without a declared contract, for the reference SQL.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions import same_within
+
 # Doubles that differ by less than this share of the larger one count as equal.
 DOUBLE_TOLERANCE = 1e-9
 
@@ -18,22 +20,28 @@ def _same(dtype: str, old: Column, new: Column) -> Column:
     return same
 
 
-def changed_rows(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+def changed_rows(old: DataFrame, new: DataFrame, key: str, split_by: str | None = None) -> DataFrame:
     """The rows that differ between two versions of a table with a unique key.
 
     ``change`` is 'added', 'removed' or 'changed'; ``old`` and ``new`` hold the rows' values side by
-    side, and ``columns`` names the ones that changed.
+    side, and ``columns`` names the ones that changed. Tables that are both stored split by a column
+    meet without a shuffle if it is given as ``split_by``; it is never null and has one value per key.
     """
     values = [(c, t) for c, t in new.dtypes if c != key]
 
     def side(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.col(key).alias(f"{name}_key"), F.struct(*[c for c, _ in values]).alias(name))
+        part = [F.col(split_by).alias(f"{name}_part")] if split_by else []
+        return df.select(F.col(key).alias(f"{name}_key"), *part, F.struct(*[c for c, _ in values]).alias(name))
+
+    same_key = F.col("old_key").eqNullSafe(F.col("new_key"))
+    if split_by:
+        same_key = (F.col("old_part") == F.col("new_part")) & same_within(F.col("old_key"), F.col("new_key"))
 
     differing = F.array_compact(F.array(*[
         F.when(~_same(t, F.col(f"old.{c}"), F.col(f"new.{c}")), F.lit(c)) for c, t in values]))
     removed, added = F.col("new").isNull(), F.col("old").isNull()
     change = F.when(added, "added").when(removed, "removed").when(F.size("columns") > 0, "changed")
-    return (side(old, "old").join(side(new, "new"), F.col("old_key").eqNullSafe(F.col("new_key")), "full_outer")
+    return (side(old, "old").join(side(new, "new"), same_key, "full_outer")
             .withColumn("columns", F.when(~added & ~removed, differing))
             .select(F.when(added, F.col("new_key")).otherwise(F.col("old_key")).alias(key),
                     change.alias("change"), "columns", "old", "new")

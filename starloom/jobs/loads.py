@@ -53,13 +53,16 @@ def new_root(spark: SparkSession, job: str, root: str | None) -> str:
     return f"{warehouse_dir(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def upsert_order_items(table: RunTable, raw_orders: DataFrame, raw_lineitem: DataFrame) -> None:
-    """One incremental run: re-read from the target's newest order day, replace those keys."""
+def upsert_order_items(table: RunTable, raw_orders: DataFrame, raw_lineitem: DataFrame, dealt: bool = False) -> None:
+    """One incremental run: re-read from the target's newest order day, replace those keys.
+
+    Raw rows that are ``dealt`` out by their order already stay where they are.
+    """
     state = table.read()
     # The keys of one run are unique, so its rows are the state and need no reduction.
     loaded = table.rows() if len(table.runs()) == 1 else state
     delta = order_items_since(raw_orders, raw_lineitem,
-                              None if state is None else cursor_value(loaded, "order_date"))
+                              None if state is None else cursor_value(loaded, "order_date"), dealt)
     refuse_schema_change(state, delta)
     # The key is made from the order and line number, so equal ones meet within their order.
     refuse_duplicate_keys(delta, ["order_key", "order_item_key"])

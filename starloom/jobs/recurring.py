@@ -12,12 +12,14 @@ from starloom.jobs import metrics
 from starloom.jobs.build import build_star_schema
 from starloom.jobs.checks import log_failures
 from starloom.jobs.context import StarModels
-from starloom.jobs.loads import new_root, order_items_table, snapshot_run, upsert_order_items
+from starloom.jobs.loads import SNAPSHOT_KEY, new_root, order_items_table, snapshot_run, upsert_order_items
 from starloom.jobs.oracle import landed_before, star_sql
+from starloom.operators.loads import cursor_value
 from starloom.operators.quality import union_all
 from starloom.operators.snapshot import HistoryTable
 from starloom.operators.storage import RunTable
-from starloom.sources.current import current_orders, loaded_before
+from starloom.plans.staging import stage_line_rows
+from starloom.sources.current import current_lines, current_orders, loaded_before
 
 RUN_TIMES = [dt.datetime(2025, 5, 1), dt.datetime(2025, 6, 1), dt.datetime(2025, 7, 1)]
 # The models that follow the landed rows: published name, attribute and the column with net sales.
@@ -36,9 +38,24 @@ def _report(name: str, model: DataFrame, run_at: dt.datetime, net_sales: str | N
         .select(ntz(run_at).alias("run_at"), F.lit(name).alias("model_name"), "row_count", "net_sales")
 
 
+def land_new_rows(table: RunTable, raw: DataFrame, run: int, run_at: dt.datetime) -> DataFrame:
+    """The raw rows landed before ``run_at``, split by their order.
+
+    A run deals out and stores only the rows that landed after those of the runs before it.
+    """
+    if run not in table.runs():
+        new, before = loaded_before(raw, ntz(run_at)), table.rows(run - 1)
+        newest = None if before is None else cursor_value(before, "loaded_at")
+        if newest is not None:
+            new = new.filter(F.col("loaded_at") > ntz(newest))
+        table.write(new.repartition(table.split_by), run)
+    return table.rows(run).drop(RunTable.RUN)
+
+
 def run_build(spark: SparkSession, location: str, root: str, run: int, run_at: dt.datetime) -> None:
     """One scheduled build over the orders and lines landed before ``run_at``.
 
+    The landed rows are kept split by order, so that every later step by order finds them in place.
     Order lines are loaded incrementally and the order history gains one snapshot; facts and
     aggregates are built anew from the stored lines, so a line that the load missed is missing there
     too. Every step keeps what it stored under the run's number: a stopped run goes on where it
@@ -48,16 +65,19 @@ def run_build(spark: SparkSession, location: str, root: str, run: int, run_at: d
     if run in reports.runs():
         return
     raw = StarModels(spark, location)
-    landed = {t: loaded_before(raw.raw(t), ntz(run_at)) for t in ("raw_orders", "raw_lineitem")}
-    lines, history = order_items_table(spark, root), HistoryTable(spark, f"{root}/orders_snapshot")
+    landed = {t: land_new_rows(RunTable(spark, f"{root}/{t}", split_by=key), raw.raw(t), run, run_at)
+              for t, key in (("raw_orders", SNAPSHOT_KEY), ("raw_lineitem", "l_orderkey"))}
+    lines = order_items_table(spark, root)
+    history = HistoryTable(spark, f"{root}/orders_snapshot", split_by=SNAPSHOT_KEY)
     if run not in lines.runs():
-        upsert_order_items(lines, landed["raw_orders"], landed["raw_lineitem"])
+        upsert_order_items(lines, landed["raw_orders"], landed["raw_lineitem"], dealt=True)
     if run > history.runs():
         snapshot_run(history, current_orders(landed["raw_orders"]), run_at)
 
     models = StarModels(spark, location, raw=landed, as_of=run_at.date())
+    models.stg_line_items = stage_line_rows(current_lines(landed["raw_lineitem"], dealt=True))
     models.order_items = lines.read()
-    build_star_schema(spark, location, models=models)
+    build_star_schema(spark, location, models=models, kept={"int_order_items": lines})
     for export in (metrics.export_monthly_revenue_summary, metrics.export_sales_metrics_by_region,
                    metrics.export_cumulative_revenue):
         export(spark, location, models)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import surrogate_key
 from starloom.functions.times import ntz
-from starloom.operators.storage import RunTable
+from starloom.operators.storage import RunTable, store
 from starloom.sources.current import latest_per_key
 
 META = ["scd_id", "updated_at", "valid_from", "valid_to"]
@@ -68,10 +68,10 @@ def scd2_changes(history: DataFrame | None, source: DataFrame, key: str, updated
 
 
 class HistoryTable:
-    """Stored type-2 history."""
+    """Stored type-2 history. Split by the source's key, its versions meet an extract in place."""
 
-    def __init__(self, spark, path: str):
-        self.table = RunTable(spark, path, key="scd_id")
+    def __init__(self, spark, path: str, split_by: str | None = None):
+        self.table = RunTable(spark, path, key="scd_id", split_by=split_by)
 
     def runs(self) -> int:
         return max(self.table.runs(), default=0)
@@ -83,12 +83,18 @@ class HistoryTable:
               invalidate_deletes: bool = True) -> int:
         """Merge one extract as the next run; returns the run number.
 
-        The stored rows are dealt out by the source's key, on which they then meet the extract.
+        The stored rows are dealt out by the source's key, on which they then meet the extract,
+        unless they are split by it.
         """
         history = self.table.rows()
         if history is not None:
-            history = latest_per_key(history.repartition(key), [key, "scd_id"], RunTable.RUN)
-        return self.table.write(scd2_changes(history, source, key, updated_at, run_at, invalidate_deletes))
+            dealt = history if self.table.split_by == key else history.repartition(key)
+            history = latest_per_key(dealt, [key, "scd_id"], RunTable.RUN)
+        changes = scd2_changes(history, source, key, updated_at, run_at, invalidate_deletes)
+        if history is not None and self.table.split_by:
+            # A split table is written through the catalog, which refuses rows that still read the table.
+            changes = self.table.spark.read.parquet(store(changes, f"{self.table.path}_changes")).repartition(key)
+        return self.table.write(changes)
 
 
 def at_time(rows: DataFrame, key: str, time: Column, history: DataFrame, history_key: str,
